@@ -1,0 +1,56 @@
+"""The few folder operations that DataFrames lack, on whatever file system a path names."""
+
+from pyspark.sql import SparkSession
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, so that it means the same on every machine."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.exists(location)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless it is there."""
+    filesystem, location = _resolve(spark, path)
+    filesystem.mkdirs(location)
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of a folder's direct entries; none if the folder is missing."""
+    filesystem, location = _resolve(spark, path)
+    if not filesystem.exists(location):
+        return []
+    return [status.getPath().getName() for status in filesystem.listStatus(location)]
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Store a short text, such as a progress mark, replacing any earlier one."""
+    filesystem, location = _resolve(spark, path)
+    stream = filesystem.create(location, True)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text stored by :func:`write_note`; empty if there is none."""
+    filesystem, location = _resolve(spark, path)
+    if not filesystem.exists(location):
+        return ""
+    stream = filesystem.open(location)
+    try:
+        return bytes(spark._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)).decode()
+    finally:
+        stream.close()

@@ -1,5 +1,7 @@
 """The few folder operations that DataFrames lack, on whatever file system a path names."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -26,6 +28,28 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(location)
 
 
+class ScratchFolder:
+    """A new folder inside ``parent``, which is removed on request or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/scratch-{uuid.uuid4().hex}"
+        self._filesystem, self._location = _resolve(spark, self.path)
+        self._filesystem.mkdirs(self._location)
+        self._filesystem.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._filesystem.delete(self._location, True)
+        self._filesystem.cancelDeleteOnExit(self._location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path, at which there must be nothing yet."""
+    filesystem, location = _resolve(spark, source)
+    if exists(spark, target) or not filesystem.rename(location, _resolve(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The names of a folder's direct entries; none if the folder is missing."""
     filesystem, location = _resolve(spark, path)
@@ -34,23 +58,31 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(location)]
 
 
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """The values in the names of a folder's ``COLUMN=VALUE`` entries, sorted as text."""
+    prefix = f"{column}="
+    names = child_names(spark, path)
+    return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Store a short text, such as a progress mark, replacing any earlier one."""
     filesystem, location = _resolve(spark, path)
     stream = filesystem.create(location, True)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(f"{text}\n".encode()))
     finally:
         stream.close()
 
 
 def read_note(spark: SparkSession, path: str) -> str:
-    """The text stored by :func:`write_note`; empty if there is none."""
+    """The text stored by :func:`write_note`; empty if there is none or it was cut short."""
     filesystem, location = _resolve(spark, path)
     if not filesystem.exists(location):
         return ""
     stream = filesystem.open(location)
     try:
-        return bytes(spark._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)).decode()
+        text = bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
+    return text[:-1] if text.endswith("\n") else ""

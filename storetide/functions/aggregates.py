@@ -3,14 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from storetide.functions.columns import as_column
+
 
 def sum_if(condition: Column, value: Column | str) -> Column:
     """The sum of ``value`` over the rows that meet the condition; 0 if none does."""
-    value = F.col(value) if isinstance(value, str) else value
-    return F.coalesce(F.sum(F.when(condition, value)), F.lit(0))
+    return F.coalesce(F.sum(F.when(condition, as_column(value))), F.lit(0))
 
 
-def busiest(label: Column | str, count: str) -> Column:
+def busiest(label: str, count: str) -> Column:
     """The label with the highest count, the lowest label on a tie."""
     return F.min_by(label, F.struct(-F.col(count), label))
 
@@ -23,6 +24,10 @@ def percentile_of_histogram(value: str, running: str, total: str, percent: int)
     return F.min(F.when(F.col(running) * 100 >= F.col(total) * percent, F.col(value)))
 
 
-def set_digest(*columns: str) -> list[Column]:
-    """Two aggregates that name a set of distinct rows in 128 bits, without collecting it."""
-    return [F.bit_xor(F.xxhash64(F.lit(seed), *columns)) for seed in (1, 2)]
+def distinct_days_in_month(day: Column | str) -> Column:
+    """The number of distinct non-null dates in a group that lies within one month.
+
+    One bit per day of the month saves the extra shuffle of a distinct count.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.dayofmonth(day))
+    return F.coalesce(F.bit_count(F.bit_or(bit)), F.lit(0))

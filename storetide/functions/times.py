@@ -8,13 +8,11 @@ that daylight saving skips. Nothing here depends on that zone.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The only accepted spellings: yyyy-MM-dd and yyyy-MM-dd HH:mm:ss.
-DATE_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
-TIME_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
-
+from storetide.functions.columns import as_column
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+# The only accepted spellings: yyyy-MM-dd and yyyy-MM-dd HH:mm:ss.
+DATE_SHAPE = r"\A(?!0000)\d\d\d\d-\d\d-\d\d\z"
+TIME_SHAPE = r"\A(?!0000)\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
 def parse_time(text: Column | str) -> Column:
@@ -25,17 +23,17 @@ def parse_time(text: Column | str) -> Column:
 
 def parse_date(text: Column | str) -> Column:
     """The date in unpadded ``text``; null if it is misspelled or impossible."""
-    return F.when(_column(text).rlike(DATE_SHAPE), _column(text).try_cast("date"))
+    return F.when(as_column(text).rlike(DATE_SHAPE), as_column(text).try_cast("date"))
 
 
 def date_of(time: Column | str) -> Column:
     """The calendar date of a time."""
-    return _column(time).cast("date")
+    return as_column(time).cast("date")
 
 
 def at_hour(day: Column | str, hour: Column | int) -> Column:
     """The start of the given hour of a day."""
-    return _column(day).cast("timestamp_ntz") + F.make_dt_interval(hours=F.lit(hour))
+    return as_column(day).cast("timestamp_ntz") + F.make_dt_interval(hours=F.lit(hour))
 
 
 def hour_start(time: Column | str) -> Column:
@@ -51,7 +49,7 @@ def ten_minute_slot(time: Column | str) -> Column:
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Whole elapsed seconds; negative if ``end`` is the earlier time."""
-    return (_column(end) - _column(start)).cast("long")
+    return (as_column(end) - as_column(start)).cast("long")
 
 
 def minutes_between(start: Column | str, end: Column | str) -> Column:
@@ -70,7 +68,7 @@ def epoch_seconds(time: Column | str) -> Column:
 
 def from_epoch_seconds(seconds: Column | str) -> Column:
     """The inverse of :func:`epoch_seconds`."""
-    return _epoch() + _column(seconds).cast("interval second")
+    return _epoch() + as_column(seconds).cast("interval second")
 
 
 def sunday_of(day: Column | str) -> Column:

@@ -1,19 +1,27 @@
 """The Spark session, and the shared folder in which jobs keep intermediate results."""
 
+import contextlib
+import contextvars
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from storetide import filesystem
+
 # Hot stores, days and addresses are split at run time by adaptive execution.
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
+_scratch_parent = contextvars.ContextVar("scratch_parent", default=None)
+
 
 def build_session(app_name: str = "storetide", settings: dict | None = None) -> SparkSession:
     """Start a session with the library's defaults, overridden by ``settings``."""
@@ -27,12 +35,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a session that runs on a single machine may go without the setting.
     """
     context = spark.sparkContext
-    named = spark.conf.get("spark.checkpoint.dir", None)
-    if context.getCheckpointDir() is None:
-        if not named and not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="storetide-"))
-    return (named or context.getCheckpointDir()).rstrip("/")
+    named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if named:
+        return named.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="storetide-"))
+    return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -40,7 +49,39 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+@contextlib.contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what this thread materializes inside the block, as a long-running stream must."""
+    folder = filesystem.ScratchFolder(spark, shared_folder(spark))
+    outer = _scratch_parent.set(folder.path)
+    try:
+        yield
+    finally:
+        _scratch_parent.reset(outer)
+        folder.remove()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, where they outlive any executor.
+
+    Later joins are planned by the size of the files, not by an estimate. The files last as long
+    as the application, or the enclosing :func:`scratch_scope`.
+    """
+    spark = rows.sparkSession
+    parent = _scratch_parent.get() or filesystem.ScratchFolder(spark, shared_folder(spark)).path
+    path = f"{parent}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to use for work whose cost cannot be told from its input's size."""
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return max(spark.sparkContext.defaultParallelism, int(configured or 0))
+
+
+def in_parallel(spark: SparkSession, *steps: Callable) -> list:
+    """Run independent Spark actions side by side, wait for all and return their results."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

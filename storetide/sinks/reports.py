@@ -1,76 +1,113 @@
 """The CSV reports that stores receive, one small file per store, subject and day."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storetide.functions.names import folder_name
-from storetide.sinks.text_files import csv_line, write_csv_files
+from storetide.session import task_count
+from storetide.sinks.tables import PartitionedTable
+from storetide.sinks.text_files import csv_line, write_csv_files, write_files
 from storetide.sinks.warehouse import Warehouse
 
-# The published metrics: folder name and the header of its files.
-DAILY_METRICS = {
-    "unique_per_hour": "time,visits",
-    "daily_total_unique": "visits",
-    "daily_avg_duration": "duration",
-}
-WEEKLY_METRICS = {
-    "unique_per_day_by_week": "day,visits",
-    "weekly_total_unique": "visits",
-    "weekly_total_repeat_customers": "repeat_customers",
-    "weekly_avg_duration": "duration",
-    "weekly_crossover": "num_devices",
-    "total_crossover": "num_devices",
-}
-MONTHLY_METRICS = {
-    "monthly_unique_per_week": "week,visits",
-    "monthly_total_unique": "visits",
-    "monthly_total_repeat": "repeat_customers",
-    "monthly_avg_duration": "duration",
-}
-
 REPORTS = "reports"
 
 
+@dataclass(frozen=True)
+class Report:
+    """A scheduled report: one series of visits over time, and some single figures.
+
+    ``figures`` maps each figure's metric name to the header of its file.
+    """
+
+    name: str
+    series: str
+    bucket: str
+    bucket_type: str
+    figures: dict[str, str]
+
+    def table(self, warehouse: Warehouse) -> PartitionedTable:
+        """The published values of all stores and days, for SQL users."""
+        schema = (
+            f"store string, dt date, metric string, {self.bucket} {self.bucket_type}, value double"
+        )
+        return warehouse.partitioned(f"{self.name}_metrics", schema)
+
+
+DAILY = Report(
+    name="daily",
+    series="unique_per_hour",
+    bucket="time",
+    bucket_type="timestamp_ntz",
+    figures={"daily_total_unique": "visits", "daily_avg_duration": "duration"},
+)
+WEEKLY = Report(
+    name="weekly",
+    series="unique_per_day_by_week",
+    bucket="day",
+    bucket_type="date",
+    figures={
+        "weekly_total_unique": "visits",
+        "weekly_total_repeat_customers": "repeat_customers",
+        "weekly_avg_duration": "duration",
+        "weekly_crossover": "num_devices",
+        "total_crossover": "num_devices",
+    },
+)
+MONTHLY = Report(
+    name="monthly",
+    series="monthly_unique_per_week",
+    bucket="week",
+    bucket_type="date",
+    figures={
+        "monthly_total_unique": "visits",
+        "monthly_total_repeat": "repeat_customers",
+        "monthly_avg_duration": "duration",
+    },
+)
+
+
 def _report_path(*parts: Column) -> Column:
     segments = [part.cast("string") for part in parts]
-    return F.concat(F.concat_ws("/", folder_name(F.col("store")), *segments), F.lit(".csv"))
+    path = F.concat(F.concat_ws("/", folder_name(F.col("store")), *segments), F.lit(".csv"))
+    return path.alias("path")
 
 
 def publish_metrics(
-    warehouse: Warehouse,
-    metrics: DataFrame,
-    store_days: DataFrame,
-    headers: dict[str, str],
-    bucket: str,
-) -> None:
-    """Write ``reports/STORE/METRIC/DAY.csv`` for each store day and each metric in ``headers``.
-
-    ``metrics`` holds store, dt, metric, value and the ``bucket`` column that orders a series.
-    A series without rows still gets its file, so nothing from an earlier run is left standing.
+    warehouse: Warehouse, report: Report, metrics: DataFrame, store_days: DataFrame, days: list[str]
+) -> DataFrame:
+    """Replace a report's values for some store days, in its table and in its files.
+
+    Each metric goes to ``reports/STORE/METRIC/DAY.csv``. A series without rows still gets its
+    file, so nothing from an earlier run is left standing. Returns the values as stored.
     """
+    table = report.table(warehouse)
+    table.replace(days, store_days, metrics)
+    stored = table.read(days).join(store_days, ["store", "dt"], "left_semi")
+
     metric, value = F.col("metric"), F.col("value")
-    path = _report_path(metric, F.col("dt")).alias("path")
+    path = _report_path(metric, F.col("dt"))
+    headers = {report.series: f"{report.bucket},visits"} | report.figures
     layout = F.create_map(*(F.lit(text) for entry in headers.items() for text in entry))
     files = store_days.select("store", "dt", F.explode(layout).alias("metric", "header"))
-
-    series = [name for name, header in headers.items() if header.startswith(f"{bucket},")]
     means = [name for name, header in headers.items() if header == "duration"]
     text = (
-        F.when(metric.isin(series), csv_line(bucket, value.cast("long")))
+        F.when(metric == report.series, csv_line(report.bucket, value.cast("long")))
         .when(metric.isin(means), csv_line(value))
         .otherwise(csv_line(value.cast("long")))
     )
-    lines = metrics.select(path, text.alias("text"), F.col(bucket).alias("position"))
+    lines = stored.select(path, text.alias("text"), F.col(report.bucket).alias("position"))
     write_csv_files(files.select(path, "header"), lines, warehouse.path(REPORTS))
+    return stored
 
 
 def publish_campaigns(warehouse: Warehouse, owners: DataFrame, hours: DataFrame) -> None:
     """Write ``target.csv`` and ``compare.csv`` to ``reports/STORE/campaigns/NAME``.
 
-    ``owners`` holds the one request per store and name; ``hours`` the series of all requests.
+    ``owners`` holds the one request per store and name, and ``hours`` their series.
     """
-    name = folder_name(F.col("campaign_name"))
-    path = _report_path(F.lit("campaigns"), name, F.col("series")).alias("path")
+    path = _report_path(F.lit("campaigns"), folder_name(F.col("campaign_name")), F.col("series"))
     files = owners.withColumn("series", F.explode(F.lit(["target", "compare"])))
     files = files.select("campaign_id", "series", path, F.lit("hour,time,visits").alias("header"))
     lines = hours.join(files, ["campaign_id", "series"]).select(
@@ -82,10 +119,9 @@ def publish_campaigns(warehouse: Warehouse, owners: DataFrame, hours: DataFrame)
 def publish_run_results(warehouse: Warehouse, results: DataFrame) -> None:
     """Write the figures of scheduled runs to ``reports/STORE/JOB/DAY.csv``."""
     figures = ["visits", "devices", "duration"]
-    lines = results.select(
-        _report_path(F.col("job"), F.col("output_day")).alias("path"),
-        csv_line(*figures).alias("text"),
-        F.lit(0).alias("position"),
-    ).distinct()
-    files = lines.select("path", F.lit(",".join(figures)).alias("header"))
-    write_csv_files(files, lines, warehouse.path(REPORTS))
+    distinct = results.select("store", "job", "output_day", *figures).distinct()
+    text = F.concat(F.lit(",".join(figures) + "\n"), csv_line(*figures))
+    files = distinct.repartition(task_count(warehouse.spark), "store", "job").select(
+        _report_path(F.col("job"), F.col("output_day")), text.alias("text")
+    )
+    write_files(files, warehouse.path(REPORTS))

@@ -3,24 +3,34 @@
 Each table expects one writer at a time.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from storetide.sinks import filesystem
+from storetide import filesystem
+from storetide.functions.columns import same_key
 
 
-def distinct_values(rows: DataFrame, column: str) -> list[str]:
+def distinct_values(rows: DataFrame, column: str = "dt") -> list[str]:
     """The values of a partition column, such as days or buckets, as sorted text."""
     values = rows.select(column).distinct().select(F.col(column).cast("string"))
     return sorted(row[0] for row in values.collect())
 
 
-def batches_of(values: list[str], size: int) -> list[list[str]]:
-    """Partition values in consecutive groups of at most ``size``."""
-    return [values[start : start + size] for start in range(0, len(values), size)]
+def clustered(rows: DataFrame, *by: str) -> DataFrame:
+    """The rows arranged for writing into folders, sorted by store within each.
+
+    Rebalancing gives a small folder one file and shares a large one between many tasks.
+    """
+    return rows.hint("rebalance", *by).sortWithinPartitions(*by, "store")
+
+
+def overwrite_partitions(rows: DataFrame, path: str, *by: str) -> None:
+    """Replace the folders that ``rows`` fall in, and leave the others alone."""
+    writer = clustered(rows, *by).write.mode("overwrite").partitionBy(*by)
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
 class Table:
@@ -34,71 +44,36 @@ class Table:
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self._load([self.path] if filesystem.exists(self.spark, self.path) else [])
+        stored = filesystem.exists(self.spark, self.path)
+        return self._load([self.path] if stored else [], self.schema)
 
-    def _load(self, paths: list[str], *extra: str) -> DataFrame:
-        schema = ", ".join([self.schema.toDDL(), *extra])
-        if not paths:
-            nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)]
+    def _load(self, folders: list[str], schema: StructType) -> DataFrame:
+        if not folders:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(1).select(*nulls).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(StructType.fromDDL(schema).fieldNames())
-
-
-class Snapshot(Table):
-    """A table that each run replaces as a whole."""
+        return reader.parquet(*folders).select(schema.fieldNames())
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` and return them as stored."""
-        rows.select(self.columns).write.mode("overwrite").parquet(self.path)
-        return self.read()
+    def _folders(self, column: str, values: Iterable[str]) -> list[str]:
+        stored = set(filesystem.partition_values(self.spark, self.path, column))
+        return [f"{self.path}/{column}={value}" for value in sorted(stored.intersection(values))]
 
 
 class Ledger(Table):
-    """A growing set of keys, such as the runs or days that are finished."""
+    """A table that only grows and holds each key once, such as the runs that are finished."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: list[str] | None = None):
+        super().__init__(spark, path, schema)
+        self.keys = keys or self.columns
 
     def unrecorded(self, rows: DataFrame) -> DataFrame:
         """The rows whose key has not been recorded."""
-        return rows.join(self.read(), self.columns, "left_anti").select(rows.columns)
+        return rows.join(self.read(), self.keys, "left_anti").select(rows.columns)
 
     def record(self, rows: DataFrame) -> None:
-        """Add the keys of ``rows`` that are not there yet."""
-        keys = self.unrecorded(rows.select(self.columns).distinct())
-        keys.write.mode("append").parquet(self.path)
-
-
-class BatchLog(Table):
-    """The output of a stream, one folder per micro-batch.
-
-    A batch that is replayed after a stop replaces its own folder, so every batch is stored
-    exactly once.
-    """
-
-    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store one batch and return it as stored."""
-        rows.select(self.columns).write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
-        return self.batch(batch_id)
-
-    def batch(self, batch_id: int) -> DataFrame:
-        """The rows of one batch."""
-        folder = f"{self.path}/batch={batch_id}"
-        return self._load([folder] if filesystem.exists(self.spark, folder) else [])
-
-    def before(self, batch_id: int) -> DataFrame:
-        """The rows of all earlier batches, which a replay of this batch sees unchanged."""
-        if batch_id == 0:
-            return self._load([])
-        return self._numbered().where(F.col("batch") < batch_id).drop("batch")
-
-    def latest(self, *keys: str) -> DataFrame:
-        """For each key, the row of the last batch that wrote it."""
-        values = [column for column in self.columns if column not in keys]
-        newest = [F.max_by(column, "batch").alias(column) for column in values]
-        return self._numbered().groupBy(*keys).agg(*newest).select(self.columns)
-
-    def _numbered(self) -> DataFrame:
-        paths = [self.path] if filesystem.exists(self.spark, self.path) else []
-        return self._load(paths, "batch bigint")
+        """Add those of ``rows`` that are not there yet."""
+        new = self.unrecorded(rows.select(self.columns).distinct())
+        new.write.mode("append").parquet(self.path)
 
 
 class PartitionedTable(Table):
@@ -106,83 +81,71 @@ class PartitionedTable(Table):
 
     A folder per store as well would make millions of tiny files; sorting lets Parquet's
     statistics skip other stores instead.
-
-    Rows that derive from the table itself go through :meth:`stage` and :meth:`publish`, so
-    that a stop between dropping an old folder and moving in the new one loses nothing: the
-    next use of the table finishes the swap from the staged copy.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str | StructType, by: str = "dt"):
         super().__init__(spark, path, schema)
         self.by = by
-        self._staging = f"{path}.staged"
-        self._publishing = f"{path}.publishing"
+        self._staged = Table(spark, f"{path}.staged", self.schema)
+        self._rewriting = f"{path}.rewriting"
 
     def partitions(self) -> list[str]:
         """The stored values of the partition column, as sorted text."""
-        self._finish_publishing()
-        prefix = f"{self.by}="
-        names = filesystem.child_names(self.spark, self.path)
-        return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
+        return filesystem.partition_values(self.spark, self.path, self.by)
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """All rows, or those of some partitions without listing the others."""
+        """All rows, or those of some partitions without listing the files of the others."""
         if partitions is None:
-            self._finish_publishing()
             return super().read()
-        stored = set(self.partitions()).intersection(partitions)
-        return self._load([self._folder(value) for value in sorted(stored)])
+        return self._load(self._folders(self.by, partitions), self.schema)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in. The rows must come from elsewhere."""
-        self._finish_publishing()
-        self._write(rows)
-
-    def replace_stores(self, rows: DataFrame, stores: DataFrame, partitions: list[str]) -> None:
-        """Replace what some stores have in some partitions, keeping the other stores' rows."""
-        if set(partitions).isdisjoint(self.partitions()):
-            self._write(rows)
+        self.recover()
+        overwrite_partitions(rows.select(self.columns), self.path, self.by)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows to the partitions that they fall in."""
+        self.recover()
+        writer = clustered(rows.select(self.columns), self.by).write.mode("append")
+        writer.partitionBy(self.by).parquet(self.path)
+
+    def replace(self, partitions: list[str], keys: DataFrame, rows: DataFrame) -> None:
+        """In some partitions, put ``rows`` in place of the stored rows that match ``keys``."""
+        self.recover()
+        if not self._folders(self.by, partitions):
+            self.overwrite(rows)
             return
-        others = self.read(partitions).join(stores, "store", "left_anti")
-        self.stage(others.unionByName(rows.select(self.columns)))
-        self.publish(partitions)
 
-    def stage(self, rows: DataFrame) -> DataFrame:
-        """Store the next contents of some partitions beside the table, and return them.
+        def swap(stored: DataFrame) -> DataFrame:
+            matching = same_key("stored", "keys", keys.columns)
+            kept = stored.alias("stored").join(keys.alias("keys"), matching, "left_anti")
+            return kept.unionByName(rows.select(self.columns))
 
-        The returned rows, which may have extra columns, are valid until the next call.
-        """
-        self._finish_publishing()
-        rows.write.mode("overwrite").parquet(self._staging)
-        return self.spark.read.schema(rows.schema).parquet(self._staging)
+        self.rewrite(partitions, swap)
 
-    def publish(self, partitions: list[str]) -> None:
-        """Make the staged rows the contents of these partitions, even where there are none."""
-        if partitions:
-            filesystem.write_note(self.spark, self._publishing, " ".join(partitions))
-            self._finish_publishing()
+    def rewrite(self, partitions: list[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace some partitions by what ``change`` makes of their rows.
 
-    def _finish_publishing(self) -> None:
-        partitions = filesystem.read_note(self.spark, self._publishing).split()
-        if not partitions:
-            return
-        staged = self.spark.read.schema(self.schema).parquet(self._staging)
-        staged = staged.where(F.col(self.by).cast("string").isin(partitions))
-        self._write(staged)
-        for value in set(partitions).difference(distinct_values(staged, self.by)):
-            self._load([]).drop(self.by).write.mode("overwrite").parquet(self._folder(value))
-        filesystem.write_note(self.spark, self._publishing, "")
-
-    def _write(self, rows: DataFrame) -> None:
-        (
-            rows.select(self.columns)
-            .hint("rebalance", self.by)
-            .sortWithinPartitions(self.by, "store")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.by)
-            .parquet(self.path)
-        )
-
-    def _folder(self, value: str) -> str:
-        return f"{self.path}/{self.by}={value}"
+        Spark drops an old folder before it moves in the new one, and a stop in between would
+        lose the only copy. So the new rows are first stored beside the table.
+        """
+        self.recover()
+        if partitions:
+            changed = change(self.read(partitions)).select(self.columns)
+            changed.write.mode("overwrite").parquet(self._staged.path)
+            filesystem.write_note(self.spark, self._rewriting, " ".join(partitions))
+            self._publish_staged(partitions)
+
+    def recover(self) -> None:
+        """Finish a rewrite that was stopped. A writer calls this before it reads the table."""
+        if partitions := filesystem.read_note(self.spark, self._rewriting).split():
+            self._publish_staged(partitions)
+
+    def _publish_staged(self, partitions: list[str]) -> None:
+        staged = self._staged.read()
+        overwrite_partitions(staged, self.path, self.by)
+        emptied = set(partitions).difference(distinct_values(staged, self.by))
+        for folder in self._folders(self.by, emptied):
+            staged.limit(0).drop(self.by).write.mode("overwrite").parquet(folder)
+        filesystem.write_note(self.spark, self._rewriting, "")

@@ -6,10 +6,17 @@ its share directly. A file appears whole or not at all, and writing it again is
 retried task does no damage.
 """
 
+import itertools
+import operator
+import posixpath
+import uuid
+
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storetide.sinks import filesystem
+from storetide import filesystem
+from storetide.session import task_count
 
 # Standard CSV: quotes are doubled and spaces kept.
 CSV_OPTIONS = {
@@ -17,6 +24,7 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+ROWS_PER_WRITE = 10_000
 
 
 def csv_line(*fields: Column | str) -> Column:
@@ -34,17 +42,10 @@ def write_files(pieces: DataFrame, root: str) -> None:
     location = filesystem.qualified(pieces.sparkSession, root)
 
     def write_partition(batches):
-        import itertools
-        import operator
-        import posixpath
-        import uuid
-
-        import pyarrow.fs
-
         if location.startswith("file:"):
-            files, base = pyarrow.fs.LocalFileSystem(), location.removeprefix("file:")
+            files, base = LocalFileSystem(), location.removeprefix("file:")
         else:
-            files, base = pyarrow.fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
+            files, base = FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
         rows = itertools.chain.from_iterable(
             zip(batch["path"].to_pylist(), batch["text"].to_pylist()) for batch in batches
         )
@@ -55,7 +56,7 @@ def write_files(pieces: DataFrame, root: str) -> None:
             files.create_dir(folder)
             draft = f"{folder}/{draft_name}"
             with files.open_output_stream(draft, compression=None) as stream:
-                while chunk := list(itertools.islice(group, 10_000)):
+                for chunk in itertools.batched(group, ROWS_PER_WRITE):
                     stream.write(b"".join(text for _, text in chunk))
             files.move(draft, target)
         yield from ()
@@ -74,8 +75,7 @@ def write_csv_files(files: DataFrame, lines: DataFrame, root: str) -> None:
         lines.select("path", "text", "position", F.lit(1).alias("section")),
         allowMissingColumns=True,
     )
-    tasks = files.sparkSession.sparkContext.defaultParallelism
-    ordered = pieces.repartition(tasks, "path").sortWithinPartitions(
+    ordered = pieces.repartition(task_count(files.sparkSession), "path").sortWithinPartitions(
         "path", "section", F.col("position").asc_nulls_last()
     )
     write_files(ordered, root)

@@ -1,21 +1,16 @@
 """The folder that holds everything the jobs write."""
 
 import hashlib
+import itertools
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from storetide import filesystem
 from storetide.session import new_folder
-from storetide.sinks import filesystem
-from storetide.sinks.tables import (
-    BatchLog,
-    Ledger,
-    PartitionedTable,
-    Snapshot,
-    batches_of,
-    distinct_values,
-)
+from storetide.sinks.logs import BatchLog, DayLog
+from storetide.sinks.tables import Ledger, PartitionedTable, Table
 
 VISIT_SCHEMA = (
     "store string, mac string, dt date, first_seen timestamp_ntz, last_seen timestamp_ntz, "
@@ -39,7 +34,7 @@ class Warehouse:
         if not re.fullmatch(r"\w+(\.\w+){0,2}", self.visit_table):
             raise ValueError(f"not a table name: {self.visit_table!r}")
         self.visits = self.partitioned("visits", VISIT_SCHEMA)
-        self.registered_days = self.ledger("registered_days", "store string, dt date")
+        self.visit_days = self.ledger("visit_days", "store string, dt date")
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> "Warehouse":
@@ -54,22 +49,37 @@ class Warehouse:
         """A table that is replaced one partition at a time."""
         return PartitionedTable(self.spark, self.path(name), schema, by)
 
+    def ledger(self, name: str, schema: str, keys: list[str] | None = None) -> Ledger:
+        """A table that records each key once."""
+        return Ledger(self.spark, self.path(name), schema, keys)
+
     def batch_log(self, name: str, schema: str | StructType) -> BatchLog:
         """A table that a stream writes batch by batch."""
         return BatchLog(self.spark, self.path(name), schema)
 
-    def ledger(self, name: str, schema: str) -> Ledger:
-        """A record of finished work."""
-        return Ledger(self.spark, self.path(f"ledgers/{name}"), schema)
+    def day_log(self, name: str, schema: str | StructType) -> DayLog:
+        """A table that a stream writes batch by batch and reads back by day."""
+        return DayLog(self.spark, self.path(name), schema)
 
-    def save(self, name: str, rows: DataFrame) -> DataFrame:
+    def save(self, name: str, rows: DataFrame, *by: str) -> DataFrame:
         """Replace a whole table with ``rows`` and return them as stored."""
-        return Snapshot(self.spark, self.path(name), rows.schema).replace(rows)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(*by).parquet(self.path(name))
+        return Table(self.spark, self.path(name), rows.schema).read()
+
+    def progress(self, job: str) -> str:
+        """How far a job got, as it last noted; empty at first."""
+        return filesystem.read_note(self.spark, self.path(f"progress/{job}"))
+
+    def note_progress(self, job: str, mark: str) -> None:
+        """Note how far a job has got, for it to go on from there after a stop."""
+        filesystem.write_note(self.spark, self.path(f"progress/{job}"), mark)
 
-    def register(self, store_days: DataFrame, days: list[str] | None = None) -> None:
+    def register(self, store_days: DataFrame, days: list[str]) -> None:
         """Make store days visible to readers of the visit table; known ones are skipped.
 
-        ``days`` saves a pass over ``store_days`` where the caller already has their dates.
+        The catalog gets one partition for each of ``days``. The (store, dt) pairs are too many
+        for a catalog and go to ``visit_days``, which tells what is there without a scan.
         """
         filesystem.make_folder(self.spark, self.visits.path)
         location = self.visits.path.replace("\\", "\\\\").replace("'", "\\'")
@@ -77,9 +87,8 @@ class Warehouse:
             f"CREATE TABLE IF NOT EXISTS {self.visit_table} ({VISIT_SCHEMA}) "
             f"USING parquet PARTITIONED BY (dt) LOCATION '{location}'"
         )
-        days = distinct_values(store_days, "dt") if days is None else days
-        for batch in batches_of(days, DAYS_PER_STATEMENT):
-            partitions = " ".join(f"PARTITION (dt='{day}')" for day in batch)
+        for some_days in itertools.batched(days, DAYS_PER_STATEMENT):
+            partitions = " ".join(f"PARTITION (dt='{day}')" for day in some_days)
             self.spark.sql(f"ALTER TABLE {self.visit_table} ADD IF NOT EXISTS {partitions}")
         self.spark.catalog.refreshTable(self.visit_table)
-        self.registered_days.record(store_days)
+        self.visit_days.record(store_days)

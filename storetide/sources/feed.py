@@ -1,42 +1,51 @@
-"""The scan feed: a folder to which scans are appended as Parquet files, in order of receipt."""
+"""The scan feed: a folder to which scans are added as Parquet files, in order of receipt."""
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from storetide import filesystem
 from storetide.functions.times import epoch_seconds, from_epoch_seconds
-from storetide.sinks import filesystem
 from storetide.sources.tables import SCHEMAS
 
 
 def stream_scans(spark: SparkSession, feed: str) -> DataFrame:
     """The scans of a feed folder as a stream."""
     filesystem.make_folder(spark, feed)
-    return spark.readStream.schema(SCHEMAS["scans"]).parquet(feed)
+    reader = spark.readStream.schema(SCHEMAS["scans"]).option("recursiveFileLookup", True)
+    return reader.parquet(feed)
 
 
-def receipt_slices(scans: DataFrame, count: int) -> list[DataFrame]:
-    """All scans in ``count`` consecutive, equally long spans of ``received_at``."""
+def receipt_slice(scans: DataFrame, count: int) -> Column:
+    """Numbers ``count`` consecutive, equally long spans of ``received_at`` that hold all scans."""
     received = F.col("received_at")
-    first, last = scans.agg(epoch_seconds(F.min(received)), epoch_seconds(F.max(received))).first()
-    if first is None:
-        return [scans]
-    cuts = [from_epoch_seconds(F.lit(first + (last - first) * i // count)) for i in range(1, count)]
-    after = [F.lit(True)] + [received >= cut for cut in cuts]
-    before = [received < cut for cut in cuts] + [F.lit(True)]
-    return [scans.where(low & high) for low, high in zip(after, before)]
+    bounds = scans.agg(epoch_seconds(F.min(received)), epoch_seconds(F.max(received))).first()
+    first, last = (bound or 0 for bound in bounds)
+    cuts = [first + (last - first) * number // count for number in range(1, count)]
+    passed = [(received >= from_epoch_seconds(F.lit(cut))).cast("int") for cut in cuts]
+    return sum(passed, F.lit(0))
 
 
 def replay(
     scans: DataFrame, feed: str, start: Callable[[DataFrame], StreamingQuery], slices: int = 3
 ) -> None:
-    """Run stored scans through a streaming job, oldest first, to bring the job up to date.
+    """Run stored scans through a streaming job, oldest first, to bring a new job up to date.
 
-    Each slice is appended to the feed only when the job has caught up with the one before, so
-    the job sees scans in order of receipt however many files a slice has.
+    The scans are copied once, in slices of receipt time. Each slice enters the feed when the job
+    has caught up with the one before, so the job sees scans in order however many files a slice
+    has. Called again with the same feed, a replay goes on where it stopped.
     """
-    for scans_of_slice in receipt_slices(scans, slices):
-        scans_of_slice.write.mode("append").parquet(feed)
-        start(stream_scans(scans.sparkSession, feed)).awaitTermination()
+    spark = scans.sparkSession
+    waiting, copied = f"{feed}.waiting", f"{feed}.copied"
+    if filesystem.read_note(spark, copied):
+        start(stream_scans(spark, feed)).awaitTermination()
+    else:
+        sliced = scans.withColumn("slice", receipt_slice(scans, slices))
+        sliced.write.mode("overwrite").partitionBy("slice").parquet(waiting)
+        filesystem.make_folder(spark, feed)
+        filesystem.write_note(spark, copied, "yes")
+    for number in sorted(filesystem.partition_values(spark, waiting, "slice"), key=int):
+        filesystem.move(spark, f"{waiting}/slice={number}", f"{feed}/replay-{number}")
+        start(stream_scans(spark, feed)).awaitTermination()

@@ -5,8 +5,8 @@ from urllib.parse import urlsplit
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from storetide import filesystem
 from storetide.functions.names import unescape_name
-from storetide.sinks import filesystem
 
 # Side files describe the data file beside them and hold no scans or visits.
 SIDE_FILE_SUFFIX = "metadata"

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storetide import filesystem
+from storetide.functions.columns import evaluated_once
 from storetide.functions.names import escape_name
 from storetide.functions.times import parse_time
-from storetide.sinks import filesystem
 from storetide.sinks.text_files import write_files
 from storetide.sources.locations import is_side_file, store_and_rest
 
@@ -40,7 +41,7 @@ def stream_upload_lines(
         reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     store, name = store_and_rest(spark, inbox)
     lines = reader.text(inbox).select(
-        F.inline(F.array(F.struct(name.alias("file_path"), store.alias("store")))),
+        evaluated_once(file_path=name, store=store),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
         F.col("value").alias("line"),
     )
@@ -53,16 +54,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     A line is ``bad_fields`` unless it has exactly four, and ``bad_time`` unless both times can
     be read. Blank lines and headers are dropped. An unreadable power only becomes null.
     """
-    split = lines.withColumn("fields", F.explode(F.array(F.split("line", ",", len(FIELDS) + 1))))
+    split = lines.select("*", evaluated_once(fields=F.split("line", ",", len(FIELDS) + 1)))
     mac, first_seen, last_seen, power = (F.trim(F.get("fields", i)) for i in range(len(FIELDS)))
-    typed = F.struct(
-        F.nullif(mac, F.lit("")).alias("mac"),
-        parse_time(first_seen).alias("first_seen"),
-        parse_time(last_seen).alias("last_seen"),
-        F.when(power.rlike(POWER_SHAPE), power.try_cast("int")).alias("power"),
+    typed = evaluated_once(
+        mac=F.nullif(mac, F.lit("")),
+        first_seen=parse_time(first_seen),
+        last_seen=parse_time(last_seen),
+        power=F.when(power.rlike(POWER_SHAPE), power.try_cast("int")),
     )
-    content = split.where((F.trim("line") != "") & (mac != FIELDS[0]))
-    parsed = content.select("*", F.inline(F.array(typed)))
+    parsed = split.where((F.trim("line") != "") & (mac != FIELDS[0])).select("*", typed)
     status = (
         F.when(F.size("fields") != len(FIELDS), "bad_fields")
         .when(F.col("first_seen").isNull() | F.col("last_seen").isNull(), "bad_time")

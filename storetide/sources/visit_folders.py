@@ -5,9 +5,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storetide import filesystem
+from storetide.functions.columns import evaluated_once
 from storetide.functions.names import escape_name, folder_name
 from storetide.functions.times import parse_date
-from storetide.sinks import filesystem
 from storetide.sinks.text_files import CSV_OPTIONS, csv_line, write_files
 from storetide.sources.locations import SIDE_FILE_SUFFIX, is_side_file, store_and_rest
 
@@ -42,7 +43,6 @@ def read_visit_folders(spark: SparkSession, root: str) -> DataFrame:
     """
     filesystem.make_folder(spark, root)
     store, rest = store_and_rest(spark, root)
-    place = F.struct(store.alias("store"), rest.alias("rest"))
     # With a null marker that no field holds, a quoted empty address stays apart from a missing one.
     reader = spark.read.schema(", ".join(f"{field} string" for field in FIELDS)).options(
         **CSV_OPTIONS,
@@ -51,7 +51,7 @@ def read_visit_folders(spark: SparkSession, root: str) -> DataFrame:
         lineSep="\n",
         recursiveFileLookup=True,
     )
-    rows = reader.csv(root).select(F.inline(F.array(place)), *FIELDS)
+    rows = reader.csv(root).select(evaluated_once(store=store, rest=rest), *FIELDS)
     return rows.select(
         "store",
         parse_date(F.regexp_extract("rest", r"\Adt=([^/]*)/", 1)).alias("dt"),

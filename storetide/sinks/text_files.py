@@ -30,7 +30,7 @@ ROWS_PER_WRITE = 10_000
 def csv_line(*fields: Column | str) -> Column:
     """The fields as one line of CSV, line end included."""
     options = CSV_OPTIONS | {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
-    return F.concat(F.to_csv(F.struct(*fields), options), F.lit("\n"))
+    return F.concat_ws("", F.to_csv(F.struct(*fields), options), F.lit("\n"))
 
 
 def write_files(pieces: DataFrame, root: str) -> None:

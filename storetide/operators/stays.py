@@ -23,6 +23,11 @@ LONG_VISIT_MINUTES = 240
 NO_READING = -1
 
 
+def power_reading() -> Column:
+    """A scan's power in dBm; null where the sensor had no reading."""
+    return F.when(F.col("power") < NO_READING, F.col("power"))
+
+
 def merge_spans(spans: DataFrame, gap: datetime.timedelta, *totals: Column) -> DataFrame:
     """Join the spans of each store and device into sessions that lie more than ``gap`` apart.
 
@@ -84,7 +89,7 @@ def daily_peaks(visits: DataFrame) -> DataFrame:
 
 def daily_capture(scans: DataFrame, min_power: int = -70, min_seconds: int = 300) -> DataFrame:
     """Per store and day: the share of devices heard strongly and long enough to have come in."""
-    strength = F.max(F.when(F.col("power") < NO_READING, F.col("power"))).alias("strength")
+    strength = F.max(power_reading()).alias("strength")
     visits = compact(same_day_scans(scans.where(is_device())), strength)
     stayed = seconds_between("first_seen", "last_seen") >= min_seconds
     entered = F.count_if((F.col("strength") >= min_power) & stayed)

@@ -74,6 +74,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextlib.contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that the block uses several times, and free them after it."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use for work whose cost cannot be told from its input's size."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)

@@ -7,9 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from storetide.functions.columns import same_key
 from storetide.functions.times import at_hour
 from storetide.operators.visits import VISIT_KEY, same_day_scans, with_times
+from storetide.session import cached
 from storetide.sinks.tables import PartitionedTable, distinct_values
 from storetide.sinks.warehouse import Warehouse
-from storetide.streaming.runner import cached, start_stream
+from storetide.streaming.runner import start_stream
 
 # A visit is booked into an hour with +1, and out of it again with -1.
 BOOKING_SCHEMA = "store string, mac string, dt date, hour int, change int"

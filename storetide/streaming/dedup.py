@@ -7,12 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from storetide.functions.columns import same_key
 from storetide.functions.times import date_of
 from storetide.operators.visits import TIMES, has_unreadable_time, with_times
-from storetide.session import in_parallel
+from storetide.session import cached, in_parallel
 from storetide.sinks.logs import BatchLog, DayLog
 from storetide.sinks.tables import distinct_values
 from storetide.sinks.warehouse import VISIT_SCHEMA, Warehouse
 from storetide.sources.tables import SCHEMAS
-from storetide.streaming.runner import cached, start_stream
+from storetide.streaming.runner import start_stream
 
 SCAN_KEY = ["store", "mac", *TIMES, "power"]
 

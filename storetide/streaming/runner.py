@@ -60,16 +60,6 @@ def start_stream(
         return writer.start()
 
 
-@contextlib.contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that one micro-batch uses several times, and free them after it."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def event_time(time: str) -> Column:
     """A wall-clock time as the zoned type that watermarks need, read as UTC."""
     return F.timestamp_seconds(epoch_seconds(time))

@@ -15,10 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 from storetide.functions.times import date_of
 from storetide.operators.stays import SESSION_GAP, merge_spans, sessions
 from storetide.operators.visits import device_spans, received_within, with_times
-from storetide.session import in_parallel
+from storetide.session import cached, in_parallel
 from storetide.sinks.logs import BatchLog, DayLog
 from storetide.sinks.warehouse import Warehouse
-from storetide.streaming.runner import cached, start_stream
+from storetide.streaming.runner import start_stream
 
 MAX_DELAY = datetime.timedelta(hours=3)
 DEVICE = ["store", "mac"]

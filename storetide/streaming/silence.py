@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from storetide.functions.times import date_of
-from storetide.session import in_parallel
+from storetide.session import cached, in_parallel
 from storetide.sinks.logs import BatchLog
 from storetide.sinks.warehouse import Warehouse
-from storetide.streaming.runner import cached, start_stream
+from storetide.streaming.runner import start_stream
 
 MAX_SILENCE = datetime.timedelta(hours=24)
 

@@ -8,11 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from storetide.jobs.visit_table import merge_visits
 from storetide.operators.visits import same_day_scans
-from storetide.session import in_parallel, scratch_scope
+from storetide.session import cached, in_parallel, scratch_scope
 from storetide.sinks.logs import BatchLog
 from storetide.sinks.warehouse import Warehouse
 from storetide.sources.uploads import parse_lines
-from storetide.streaming.runner import cached, start_stream
+from storetide.streaming.runner import start_stream
 
 SCAN_LOADER = "scan_loader"
 VISIT_UPDATER = "visit_updater"

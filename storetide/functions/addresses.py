@@ -23,7 +23,9 @@ def is_well_formed(mac: str = "mac") -> Column:
 
 def clean_address(mac: str = "mac") -> Column:
     """Twelve upper-case hex digits, whatever the separators were; null if it is no address."""
-    digits = F.translate(mac, " :-", "")
+    digits = F.col(mac)
+    for separator in " :-":
+        digits = F.replace(digits, F.lit(separator))
     return F.when(digits.rlike(r"\A\p{XDigit}{12}\z"), F.upper(digits))
 
 

@@ -69,9 +69,10 @@ def erase_opt_outs(
     """
     spark = warehouse.spark
     usable = F.coalesce(clean_address() != CLEAN_PLACEHOLDER, F.lit(False))
+    addresses = opt_outs.where(usable).select(clean_address().alias("address")).distinct()
     opted_out, _ = in_parallel(
         spark,
-        lambda: materialize(opt_outs.where(usable).select(clean_address().alias("address")).distinct()),
+        lambda: materialize(addresses),
         lambda: warehouse.save("quarantine/opt_outs", opt_outs.where(~usable)),
     )
     erasures = [functools.partial(_erase_from, table, opted_out) for table in tables.values()]

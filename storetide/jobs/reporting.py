@@ -64,11 +64,20 @@ def run_daily(
 
 
 def run_weekly(
-    warehouse: Warehouse, visits: DataFrame, stores: Stores, run_day: datetime.date
+    warehouse: Warehouse,
+    visits: DataFrame,
+    stores: Stores,
+    run_day: datetime.date,
+    ever_seen: DataFrame | None = None,
 ) -> DataFrame:
-    """Publish the weekly report for the seven days before ``run_day``, under the run day."""
+    """Publish the weekly report for the seven days before ``run_day``, under the run day.
+
+    All-time crossover needs only stores and addresses. Given those as ``ever_seen``, for instance
+    from the device ledger, no more than the week is read of ``visits``.
+    """
     listed = store_list(warehouse.spark, stores)
-    values = metrics.weekly_metrics(visits, listed, run_day)
+    ever_seen = visits if ever_seen is None else ever_seen
+    values = metrics.weekly_metrics(visits, ever_seen, listed, run_day)
     return _publish(warehouse, WEEKLY, values, listed, run_day)
 
 

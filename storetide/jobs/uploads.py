@@ -3,7 +3,6 @@
 import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from storetide.jobs.reporting import Stores
 from storetide.jobs.visit_table import merge_visits

@@ -103,7 +103,8 @@ def import_history(warehouse: Warehouse, history: DataFrame) -> DataFrame:
 
 def import_folders(warehouse: Warehouse, root: str) -> DataFrame:
     """Like :func:`import_history`, from CSV day folders, whose many files are read only once."""
-    return import_history(warehouse, materialize(read_visit_folders(warehouse.spark, root)))
+    rows = read_visit_folders(warehouse.spark, root)
+    return import_history(warehouse, materialize(rows.hint("rebalance")))
 
 
 def audit_history(warehouse: Warehouse, history: DataFrame) -> DataFrame:

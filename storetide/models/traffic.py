@@ -19,6 +19,8 @@ PRIOR_DEVICES = 10
 FULL_WEIGHT_DEVICES = 50
 HALF_LIFE_DAYS = 28
 RECENT_WEEKS = 5
+# A day with more than this many times the usual devices says nothing about the days to come.
+FREAK_FACTOR = 3
 
 
 def _usual(exposure: Column) -> Column:
@@ -67,11 +69,14 @@ def forecast_devices(
     fewer than ``min_history`` observed days get no forecast.
     """
     past = daily_devices(visits.where(F.col("dt") < first_day))
-    fitted = fit_days(materialize(past.withColumnRenamed("devices", "known")))
+    typical = F.median("devices").over(Window.partitionBy("store", F.weekday("dt")))
+    ordinary = F.col("devices") <= FREAK_FACTOR * typical + PRIOR_DEVICES
+    fitted = fit_days(materialize(past.withColumn("known", F.when(ordinary, F.col("devices")))))
     age = F.datediff(F.max("dt").over(Window.partitionBy("store")), "dt")
+    weight = F.when(F.col("known").isNotNull(), F.pow(0.5, age / HALF_LIFE_DAYS))
     weeks_back = F.row_number().over(Window.partitionBy("store", "weekday").orderBy(F.desc("dt")))
     weekdays = (
-        fitted.withColumns({"weight": F.pow(0.5, age / HALF_LIFE_DAYS), "weeks_back": weeks_back})
+        fitted.withColumns({"weight": weight, "weeks_back": weeks_back})
         .groupBy("store", "weekday")
         .agg(
             F.count("*").alias("days"),
@@ -84,7 +89,7 @@ def forecast_devices(
         F.sum("days").alias("days"),
         F.map_from_entries(F.collect_list(F.struct("weekday", "level"))).alias("levels"),
         F.avg("level").alias("mean_level"),
-        (F.sum("known") / F.sum("usual")).alias("drift"),
+        ((F.sum("known") + PRIOR_DEVICES) / (F.sum("usual") + PRIOR_DEVICES)).alias("drift"),
     )
     ahead = F.explode(F.sequence(F.lit(first_day), F.date_add(F.lit(first_day), days - 1)))
     level = F.coalesce(F.try_element_at("levels", F.weekday("dt")), "mean_level")

@@ -14,8 +14,11 @@ ROWS_PER_TASK = 100_000
 
 
 def as_vector(*features: Column | str) -> Column:
-    """The features as one MLlib vector."""
-    return array_to_vector(F.array(*features).cast("array<double>"))
+    """The features as one MLlib vector.
+
+    Null becomes 0, since Spark may build the vector even for rows that a filter then drops.
+    """
+    return array_to_vector(F.array(*map(F.zeroifnull, features)).cast("array<double>"))
 
 
 @contextlib.contextmanager

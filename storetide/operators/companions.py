@@ -40,7 +40,7 @@ class Togetherness:
 
 
 def _stays(visits: DataFrame, rule: Togetherness) -> DataFrame:
-    """The stays on the grid, of those devices that have enough occasions to be linked at all.
+    """The stays on the grid, of those devices that have enough visits to be linked at all.
 
     A device's departures within one cell are kept as a range. Such a range is no wider than the
     tolerance, so whatever is near it is near one of its ends.
@@ -53,8 +53,7 @@ def _stays(visits: DataFrame, rule: Togetherness) -> DataFrame:
         epoch_seconds("last_seen").alias("departure"),
     )
     timed = timed.dropna(subset=["arrival", "departure"])
-    occasions = timed.groupBy("mac").agg(F.count_distinct(*OCCASION).alias("occasions"))
-    frequent = occasions.where(F.col("occasions") >= rule.occasions)
+    frequent = timed.groupBy("mac").count().where(F.col("count") >= rule.occasions)
     cells = {f"{time}_cell": F.floor(F.col(time) / width) for time in ("arrival", "departure")}
     ranges = (
         timed.withColumns(cells)

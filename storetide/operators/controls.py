@@ -30,7 +30,8 @@ def _quiet_spells(periods: DataFrame, chained: DataFrame) -> DataFrame:
     closing = chained.withColumns({"start": F.lit(FOREVER), "end": F.lit(FOREVER)})
     busy = periods.drop("campaign_id").unionByName(closing)
     busy = busy.groupBy("chain", "store", "start").agg(F.max("end").alias("end"))
-    earlier = Window.partitionBy("store").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("store").orderBy("start")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     spells = busy.select(
         "chain",
         "store",

@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storetide.functions.times import sunday_of
+from storetide.operators.skew import join_summary
 
 
 def listed_only(rows: DataFrame, listed: DataFrame) -> DataFrame:
     """The rows of the listed stores."""
-    return rows.join(listed, "store", "left_semi")
+    return join_summary(rows, listed, ["store"], "left_semi")
 
 
 def crosses_over(list_size: Column, *scope: str) -> Column:

@@ -42,21 +42,23 @@ def same_day_moves(visits: DataFrame) -> DataFrame:
 
 
 def with_previous_store(visits: DataFrame) -> DataFrame:
-    """Each visit of a device with the store of its visit before, over all dates.
+    """Each distinct visit of a device with the store of its visit before, over all dates.
 
     One address may have any share of all visits, so they are first put in order hour by hour.
     Only the first and last visit of each hour then meet in a window over the whole history.
     """
     order = ["first_seen", "store"]
     in_hour = Window.partitionBy("mac", "hour").orderBy(*order)
+    neighbours = {"before": F.lag("store").over(in_hour), "after": F.lead("store").over(in_hour)}
     stops = (
         _timed_visits(visits)
-        .select("mac", *order, hour_start("first_seen").alias("hour"))
-        .withColumns({"before": F.lag("store").over(in_hour), "after": F.lead("store").over(in_hour)})
+        .select("mac", *order)
+        .distinct()
+        .withColumn("hour", hour_start("first_seen"))
+        .withColumns(neighbours)
     )
     inner_hour = F.when(F.col("before").isNotNull() & F.col("after").isNotNull(), F.col("hour"))
-    # Of two equal visits that open and close an hour, the opening one must stay first.
-    across_hours = Window.partitionBy("mac", inner_hour).orderBy(*order, F.col("before").isNotNull())
+    across_hours = Window.partitionBy("mac", inner_hour).orderBy(*order)
     previous = F.coalesce("before", F.lag("store").over(across_hours))
     return stops.select("mac", *order, previous.alias("previous_store"))
 
@@ -70,6 +72,7 @@ def anchor_scores(visits: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("weight"))
     )
     is_move = F.col("source").isNotNull()
-    stores = flows.groupBy(F.col("target").alias("node")).agg(sum_if(is_move, "weight").alias("inflow"))
+    inflow = sum_if(is_move, "weight").alias("inflow")
+    stores = flows.groupBy(F.col("target").alias("node")).agg(inflow)
     scores = pagerank(stores.select("node"), flows.where(is_move))
     return scores.join(stores, "node").withColumnRenamed("node", "store")

@@ -19,10 +19,40 @@ ROWS_PER_TASK = 1_000_000
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one among itself and its neighbours that a seeded hash puts first."""
-    ranked = [F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("node")) for end in "ab"]
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("best"))
-    return ends.groupBy("node").agg(F.min("best")["node"].alias("leader"))
+    """For each node, a connected one that a seeded hash puts ahead of all its neighbours.
+
+    Each Arrow batch of edges proposes the best node that it can reach by itself, in the manner of
+    a map-side combiner, and the best proposal for a node wins.
+    """
+
+    def propose(batches):
+        for batch in batches:
+            ends, nodes = pd.factorize(pd.concat([batch["a"], batch["b"]]))
+            one, other = ends.reshape(2, -1)
+            ranks = np.empty(len(nodes), np.int64)
+            ranks[one], ranks[other] = batch["rank_a"], batch["rank_b"]
+            by_rank = np.argsort(ranks)
+            one, other = np.argsort(by_rank)[[one, other]]
+            best = np.arange(len(nodes))
+            while (best[one] != best[other]).any():
+                met = np.sort([best[one], best[other]], axis=0)
+                np.minimum.at(best, met[1], met[0])
+                while (best != best[best]).any():
+                    best = best[best]
+            leaders = by_rank[best]
+            yield pd.DataFrame(
+                {"node": nodes[by_rank], "leader": nodes[leaders], "rank": ranks[leaders]}
+            )
+
+    ranked = edges.select(
+        *(F.col(end).cast("binary") for end in "ab"),
+        *(F.xxhash64(end, F.lit(seed)).alias(f"rank_{end}") for end in "ab"),
+    )
+    proposals = ranked.mapInPandas(propose, "node binary, leader binary, rank bigint")
+    leaders = proposals.groupBy("node").agg(F.min(F.struct("rank", "leader")).alias("best"))
+    return leaders.select(
+        F.col("node").cast("string"), F.col("best.leader").cast("string").alias("leader")
+    )
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -33,41 +63,19 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return edges.where(F.col("a") != F.col("b")).select(*ordered_pair("a", "b")).distinct()
 
 
-def _roots_of_remainder(edges: DataFrame) -> DataFrame:
-    """One node of each component for every node, by union-find in a single task."""
-
-    def union_find(batches):
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for one, other in zip(batch["a"], batch["b"]):
-                parent[root(other)] = root(one)
-        if parent:
-            yield pd.DataFrame({"node": list(parent), "root": [root(node) for node in parent]})
-
-    return edges.coalesce(1).mapInPandas(union_find, "node string, root string")
-
-
-def connected_components(links: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """For each end of a link (two text columns): ``node``, its ``component`` and that one's size.
 
     A component is named after its smallest node. The graph is shrunk by randomised contraction
-    (Bögeholz, Brand and Todor, 2020), which takes logarithmically many steps even on a long
-    chain, until what remains fits one task.
+    (Bögeholz, Brand and Todor, 2020) until no edge is left, which takes logarithmically many steps
+    even on a long chain.
     """
-    edges = materialize(links.toDF("a", "b"))
-    steps = []
-    while edges.count() > rows_per_task:
+    edges, steps = materialize(links.toDF("a", "b")), []
+    while not steps or not edges.isEmpty():
         steps.append(materialize(_choose_leaders(edges, seed=len(steps))))
         edges = materialize(_contract(edges, steps[-1]))
 
-    roots = materialize(_roots_of_remainder(edges))
+    roots = steps.pop().withColumnRenamed("leader", "root")
     for leaders in reversed(steps):
         led = leaders.join(roots.withColumnRenamed("node", "leader"), "leader", "left")
         roots = materialize(led.select("node", F.coalesce("root", "leader").alias("root")))
@@ -96,7 +104,7 @@ def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-13,
+    tolerance: float = 1e-11,
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """The converged PageRank ``score`` of each ``node``, over (source, target, weight) edges.

@@ -31,8 +31,24 @@ def arrivals(visits: DataFrame, *buckets: Column | str) -> DataFrame:
     return visits.groupBy("store", *buckets).agg(F.count("*").alias("visits"))
 
 
+def unique_devices(visits: DataFrame, *period: str) -> DataFrame:
+    """The distinct addresses per store and period, which reports call ``visits`` as well."""
+    return visits.groupBy("store", *period).agg(F.count_distinct("mac").alias("visits"))
+
+
+def repeat_customers(visits: DataFrame, *period: str) -> DataFrame:
+    """The addresses with several visits per store and period. Null counts as one address."""
+    repeaters = F.count_if(F.col("visits") > 1).alias("repeat_customers")
+    return arrivals(visits, *period, "mac").groupBy("store", *period).agg(repeaters)
+
+
+def mean_duration(visits: DataFrame, *period: str) -> DataFrame:
+    """The mean ``duration`` of a visit in whole minutes, per store and period."""
+    return visits.groupBy("store", *period).agg(F.avg(visit_minutes()).alias("duration"))
+
+
 def period_figures(visits: DataFrame, *period: str, listed: DataFrame | None = None) -> DataFrame:
-    """Per store and period: visits, devices, repeat_customers and mean duration in minutes.
+    """Per store and period: visits, devices, repeat_customers and duration, all in one pass.
 
     Visits without an address are no device, but several of them make one repeat customer. With
     a store list, only its stores are kept and their ``crossover`` is added.
@@ -82,15 +98,17 @@ def daily_metrics(visits: DataFrame, wanted: DataFrame) -> DataFrame:
     )
 
 
-def weekly_metrics(visits: DataFrame, listed: DataFrame, run_day: datetime.date) -> DataFrame:
+def weekly_metrics(
+    visits: DataFrame, ever_seen: DataFrame, listed: DataFrame, run_day: datetime.date
+) -> DataFrame:
     """The weekly report of each listed store, for the seven days before the run day.
 
-    ``visits`` is the whole history, since ``total_crossover`` is not limited to the week.
+    ``total_crossover`` comes from ``ever_seen``, the stores and addresses of all history.
     """
     week = visits.where(F.col("dt").between(*week_before(run_day)))
     by_day = listed_only(arrivals(week, date_of("first_seen").alias("day")), listed)
     figures = store_days(listed, run_day)
-    for part in (period_figures(week, listed=listed), crossover(visits, listed)):
+    for part in (period_figures(week, listed=listed), crossover(ever_seen, listed)):
         figures = fill_missing(figures, part, ["store"])
     return _report_rows(
         by_day.withColumn("dt", F.lit(run_day)),

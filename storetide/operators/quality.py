@@ -112,7 +112,7 @@ def missing_days(
 
 
 def visits_with_lateness(scans: DataFrame) -> DataFrame:
-    """Visits from all scans, with their ``late_scans`` and their times as the daily job saw them."""
+    """Visits from all scans, with their ``late_scans`` and the times that the daily job saw."""
     late = F.col("received_at") >= at_hour(F.date_add("dt", 1), DAILY_RUN_HOUR)
     return compact(
         same_day_scans(scans).withColumn("late", late),

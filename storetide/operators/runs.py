@@ -52,8 +52,8 @@ def run_figures(runs: DataFrame, visits: DataFrame) -> DataFrame:
         .when(job == "weekly", _days_before(F.col("period"), WEEK_DAYS))
         .otherwise(F.array("period"))
     )
-    covered = asked.select(question).distinct()
-    covered = covered.select("*", (job == "monthly").alias("by_month"), F.explode(slots).alias("slot"))
+    questions = asked.select(*question, (job == "monthly").alias("by_month")).distinct()
+    covered = questions.withColumn("slot", F.explode(slots))
     own_slots = F.create_map(F.lit(False), F.unix_date("dt"), F.lit(True), F.month("first_seen"))
     slotted = visits.select("*", F.explode(own_slots).alias("by_month", "slot"))
 
@@ -86,7 +86,8 @@ def crossover_by_list(requests: DataFrame, visits: DataFrame) -> DataFrame:
     addressed = visits.where(F.col("mac").isNotNull())
     ever = addressed.select("store", "mac").distinct().join(lists, "store")
     in_week = addressed.select("store", "mac", "dt").join(list_days, ["store", "dt"])
-    weekly = _list_crossover(in_week.drop("dt").distinct(), "weekly_crossover", "list_id", "run_day")
+    that_week = in_week.drop("dt").distinct()
+    weekly = _list_crossover(that_week, "weekly_crossover", "list_id", "run_day")
     total = _list_crossover(ever, "total_crossover", "list_id")
 
     answered = fill_missing(asked, weekly, ["list_id", "run_day", "store"])

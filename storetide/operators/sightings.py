@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from storetide.functions.columns import as_column, ordered_pair
 from storetide.functions.times import epoch_seconds
-from storetide.operators.skew import join_summary
+from storetide.operators.skew import join_summary, salted_join
 from storetide.operators.visits import device_spans
 from storetide.session import materialize, task_count
 
@@ -38,7 +38,7 @@ def _contested_days(spans: DataFrame) -> DataFrame:
         .agg(F.max("end").alias("end"))
     )
     carried = (
-        overnight.join(start_days, "mac")
+        salted_join(overnight, start_days, ["mac"])
         .where(F.col("later_day").between(F.col("day") + 1, _number("end", DAY_SECONDS)))
         .withColumns({"day": F.col("later_day"), "start": F.col("later_day") * DAY_SECONDS - 1})
     )

@@ -51,18 +51,18 @@ def devices_by_period(sketches: DataFrame) -> DataFrame:
 
 
 def audience_samples(visits: DataFrame, size: int = 2**SKETCH_BITS) -> DataFrame:
-    """Per store, about ``size`` of its devices at most: the ``hashes`` that lie below its ``rate``.
+    """Per store: its number of ``devices``, and the lowest ``hashes`` of about ``size`` of them.
 
-    All stores use the same hash, so a shared device is in both samples or in neither, up to the
-    lower of the two rates.
+    All stores use the same hash. So a shared device that is in the sample of a larger store is in
+    that of a smaller one too.
     """
     hashed = visits.where(is_device()).select("store", address_fraction("audience").alias("hash"))
     distinct = hashed.distinct()
-    rates = distinct.groupBy("store").agg(F.least(F.lit(1.0), size / F.count("*")).alias("rate"))
+    sizes = distinct.groupBy("store").agg(F.count("*").alias("devices"))
     return (
-        join_summary(distinct, rates, ["store"])
-        .where(F.col("hash") < F.col("rate"))
-        .groupBy("store", "rate")
+        join_summary(distinct, sizes, ["store"])
+        .where(F.col("hash") < size / F.col("devices"))
+        .groupBy("store", "devices")
         .agg(F.sort_array(F.collect_list("hash")).alias("hashes"))
     )
 
@@ -72,14 +72,16 @@ def similar_audiences(samples: DataFrame, min_jaccard: float = 0.025) -> DataFra
     sampled = F.size("hashes")
     needs = samples.select(
         "store",
-        "rate",
-        (sampled / F.col("rate")).alias("devices"),
-        F.floor(sampled * min_jaccard).alias("needed"),
+        "devices",
+        (F.col("devices") / sampled).alias("scale"),
+        F.ceil(sampled * min_jaccard).alias("needed"),
     )
     reached = with_reach(samples.select("store", F.explode("hashes").alias("device")))
     pairs = strong_pairs(materialize(reached.where(F.col("reach") > 1)), needs)
-    shared = F.least(F.col("shared") / F.least("rate_a", "rate_b"), "devices_a", "devices_b")
-    jaccard = shared / (F.col("devices_a") + F.col("devices_b") - shared)
+    size_a, size_b = F.col("devices_a"), F.col("devices_b")
+    scale_of_larger = F.when(size_a > size_b, F.col("scale_a")).otherwise(F.col("scale_b"))
+    shared = F.least(F.col("shared") * scale_of_larger, size_a, size_b)
+    jaccard = shared / (size_a + size_b - shared)
     return pairs.select(*PAIR, jaccard.alias("jaccard")).where(F.col("jaccard") >= min_jaccard)
 
 

@@ -31,8 +31,8 @@ def daily_figures(visits: DataFrame) -> DataFrame:
 
 
 def _devices_earlier(position: Column, distance: int) -> Column:
-    exactly_before = Window.partitionBy("store").orderBy(position).rangeBetween(-distance, -distance)
-    return F.max("devices").over(exactly_before)
+    in_order = Window.partitionBy("store").orderBy(position)
+    return F.max("devices").over(in_order.rangeBetween(-distance, -distance))
 
 
 def monthly_figures(visits: DataFrame) -> DataFrame:

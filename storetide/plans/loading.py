@@ -9,7 +9,7 @@ from storetide.jobs.uploads import ingest_uploads
 from storetide.operators.visits import VISIT_KEY, same_day_scans, with_times
 from storetide.plans.inputs import filled_inbox, stored_sightings, timed_scans
 from storetide.sinks.warehouse import Warehouse
-from storetide.sources.feed import receipt_slice
+from storetide.sources.feed import receipt_slices
 from storetide.sources.tables import read_table
 from storetide.sources.uploads import FIELDS
 from storetide.sources.visit_folders import write_visit_folders
@@ -64,8 +64,6 @@ def device_ledger_merge(
     warehouse = warehouse or Warehouse.fresh(spark)
     device_ledger.record_sightings(warehouse, stored_sightings(spark, data_dir))
     scans = read_table(spark, data_dir, "scans")
-    batch = receipt_slice(scans, batches)
-    for number in range(batches):
-        sightings = same_day_scans(with_times(scans.where(batch == number)))
-        device_ledger.record_sightings(warehouse, sightings)
+    for in_batch in receipt_slices(scans, batches):
+        device_ledger.record_sightings(warehouse, same_day_scans(with_times(scans.where(in_batch))))
     return device_ledger.read_ledger(warehouse)

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storetide.functions.times import date_of, hour_start, monday_of, sunday_of
+from storetide.operators import metrics
 from storetide.operators.crossover import crossover
-from storetide.operators.metrics import arrivals, fill_missing, period_figures
 from storetide.plans.inputs import listed_stores, scan_visits, stored_sightings, stored_visits
 
 
@@ -21,14 +21,6 @@ def _by_month(visits: DataFrame) -> DataFrame:
     return visits.withColumn("month", F.month("first_seen")).where(F.col("month").isNotNull())
 
 
-def _distinct_addresses(visits: DataFrame, period: str) -> DataFrame:
-    return visits.groupBy("store", period).agg(F.count_distinct("mac").alias("visits"))
-
-
-def _figure(visits: DataFrame, period: str, name: str) -> DataFrame:
-    return period_figures(visits, period).select("store", period, name)
-
-
 def visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scans compacted to one visit per store, address and day."""
     return scan_visits(spark, data_dir)
@@ -36,38 +28,38 @@ def visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits per store and hour of arrival."""
-    return arrivals(scan_visits(spark, data_dir), hour_start("first_seen").alias("time"))
+    return metrics.arrivals(scan_visits(spark, data_dir), hour_start("first_seen").alias("time"))
 
 
 def daily_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct addresses per store and day."""
-    return _distinct_addresses(scan_visits(spark, data_dir), "dt")
+    return metrics.unique_devices(scan_visits(spark, data_dir), "dt")
 
 
 def daily_avg_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean visit minutes per store and day."""
-    return _figure(scan_visits(spark, data_dir), "dt", "duration")
+    return metrics.mean_duration(scan_visits(spark, data_dir), "dt")
 
 
 def weekly_visits_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits per store, week and day of arrival."""
     weeks = _by_week(stored_visits(spark, data_dir))
-    return arrivals(weeks, "week_start", date_of("first_seen").alias("day"))
+    return metrics.arrivals(weeks, "week_start", date_of("first_seen").alias("day"))
 
 
 def weekly_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct addresses per store and week."""
-    return _distinct_addresses(_by_week(stored_sightings(spark, data_dir)), "week_start")
+    return metrics.unique_devices(_by_week(stored_sightings(spark, data_dir)), "week_start")
 
 
 def weekly_repeat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses with several visits, per store and week."""
-    return _figure(_by_week(stored_visits(spark, data_dir)), "week_start", "repeat_customers")
+    return metrics.repeat_customers(_by_week(stored_sightings(spark, data_dir)), "week_start")
 
 
 def weekly_avg_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean visit minutes per store and week."""
-    return _figure(_by_week(stored_visits(spark, data_dir)), "week_start", "duration")
+    return metrics.mean_duration(_by_week(stored_visits(spark, data_dir)), "week_start")
 
 
 def weekly_crossover(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,25 +71,26 @@ def weekly_crossover(spark: SparkSession, data_dir: str) -> DataFrame:
 def total_crossover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listed store, the addresses that another listed store ever saw."""
     listed = listed_stores(spark, data_dir)
-    return fill_missing(listed, crossover(stored_sightings(spark, data_dir), listed), ["store"])
+    shared = crossover(stored_sightings(spark, data_dir), listed)
+    return metrics.fill_missing(listed, shared, ["store"])
 
 
 def monthly_visits_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits per store, month of the year and Monday-to-Sunday week of arrival."""
     months = _by_month(stored_visits(spark, data_dir))
-    return arrivals(months, "month", monday_of(date_of("first_seen")).alias("week"))
+    return metrics.arrivals(months, "month", monday_of(date_of("first_seen")).alias("week"))
 
 
 def monthly_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct addresses per store and month of the year."""
-    return _distinct_addresses(_by_month(stored_visits(spark, data_dir)), "month")
+    return metrics.unique_devices(_by_month(stored_visits(spark, data_dir)), "month")
 
 
 def monthly_repeat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses with several visits, per store and month of the year."""
-    return _figure(_by_month(stored_visits(spark, data_dir)), "month", "repeat_customers")
+    return metrics.repeat_customers(_by_month(stored_visits(spark, data_dir)), "month")
 
 
 def monthly_avg_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean visit minutes per store and month of the year."""
-    return _figure(_by_month(stored_visits(spark, data_dir)), "month", "duration")
+    return metrics.mean_duration(_by_month(stored_visits(spark, data_dir)), "month")

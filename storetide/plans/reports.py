@@ -39,8 +39,9 @@ def weekly_job(
 ) -> DataFrame:
     """Publish last week's visits per day, devices, repeaters, mean minutes and crossover."""
     warehouse = warehouse or Warehouse.fresh(spark)
-    visits = stored_visits(spark, data_dir)
-    return reporting.run_weekly(warehouse, visits, _chosen(spark, data_dir, stores), run_day)
+    visits, chosen = stored_visits(spark, data_dir), _chosen(spark, data_dir, stores)
+    ever_seen = stored_sightings(spark, data_dir)
+    return reporting.run_weekly(warehouse, visits, chosen, run_day, ever_seen)
 
 
 def monthly_job(

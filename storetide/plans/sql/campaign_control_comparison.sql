@@ -5,7 +5,8 @@ WITH members AS (
     JOIN stores member ON member.chain = own.chain
     WHERE member.store = c.store OR NOT EXISTS (
         FROM campaign_periods o
-        WHERE o.store = member.store AND o.first_day <= c.last_day AND o.last_day >= c.first_day - 28
+        WHERE o.store = member.store
+            AND o.first_day <= c.last_day AND o.last_day >= c.first_day - 28
     )
 ),
 traffic AS (

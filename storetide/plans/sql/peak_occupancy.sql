@@ -3,7 +3,8 @@ WITH stays AS (
 ),
 peaks AS (
     SELECT store, dt, count(*) AS peak_devices, peak_time
-    FROM (SELECT DISTINCT store, dt, first_seen AS peak_time FROM stays) JOIN stays USING (store, dt)
+    FROM (SELECT DISTINCT store, dt, first_seen AS peak_time FROM stays)
+    JOIN stays USING (store, dt)
     WHERE peak_time BETWEEN first_seen AND last_seen
     GROUP BY store, dt, peak_time
     QUALIFY row_number() OVER (PARTITION BY store, dt ORDER BY peak_devices DESC, peak_time) = 1

@@ -65,7 +65,8 @@ weekly_shared AS (
     SELECT DISTINCT store, week_start, mac
     FROM listed_visits v
     WHERE mac IS NOT NULL AND ((SELECT count(*) FROM stores) = 1 OR EXISTS (
-        FROM listed_visits o WHERE o.mac = v.mac AND o.week_start = v.week_start AND o.store <> v.store
+        FROM listed_visits o
+        WHERE o.mac = v.mac AND o.week_start = v.week_start AND o.store <> v.store
     ))
 ),
 ever_shared AS (
@@ -129,6 +130,8 @@ campaign_hours AS (
 ),
 run_stores AS (
     SELECT DISTINCT *
-    FROM (SELECT run_id, job, fired_at::DATE AS run_day, unnest(store_list) AS store FROM run_requests)
+    FROM (
+        SELECT run_id, job, fired_at::DATE AS run_day, unnest(store_list) AS store FROM run_requests
+    )
     WHERE store IS NOT NULL AND job IN ('daily', 'weekly', 'monthly')
 )

@@ -15,6 +15,11 @@ def stated_queries() -> list[str]:
     return sorted({file.name.removesuffix(".sql") for file in files} - {SHARED})
 
 
+def with_shared_inputs(sql: str) -> str:
+    """SQL that may use the shared inputs, made to stand by itself."""
+    return f"{_text(SHARED)}SELECT * FROM (\n{sql})"
+
+
 def statement(name: str) -> str:
     """A query's SQL, over views that are named after the input tables."""
-    return f"{_text(SHARED)}SELECT * FROM (\n{_text(name)})"
+    return with_shared_inputs(_text(name))

@@ -1,7 +1,7 @@
 """The streaming jobs, run over stored input.
 
-Scans are replayed in order of receipt in ``batches`` steps, with a restart from the checkpoint
-between every two. Each query returns what its job has stored at the end.
+Scans are replayed in order of receipt in ``batches`` steps, or more if they are many, with a
+restart from the checkpoint after each. A query returns what its job has stored at the end.
 """
 
 from collections.abc import Callable
@@ -25,7 +25,7 @@ from storetide.streaming import (
     uploads,
 )
 
-BATCHES = 3
+BATCHES = 2
 
 
 def _replayed(

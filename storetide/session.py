@@ -17,6 +17,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -51,7 +52,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextlib.contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove what this thread materializes inside the block, as a long-running stream must."""
+    """Remove what is materialized inside the block, as a long-running stream must."""
     folder = filesystem.ScratchFolder(spark, shared_folder(spark))
     outer = _scratch_parent.set(folder.path)
     try:
@@ -90,8 +91,21 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(configured or 0))
 
 
+def list_files_in_bulk(spark: SparkSession) -> None:
+    """Have each task list many small files, unless the session says how many tasks to use.
+
+    By default Spark starts a task for every path, which takes longer than reading the files.
+    """
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, task_count(spark))
+
+
 def in_parallel(spark: SparkSession, *steps: Callable) -> list:
     """Run independent Spark actions side by side, wait for all and return their results."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [
+            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
+        ]
     return [step.result() for step in running]

@@ -6,12 +6,14 @@ so every batch takes effect exactly once.
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from storetide import filesystem
-from storetide.sinks.tables import Table, overwrite_partitions
+from storetide.functions.columns import same_key
+from storetide.session import cached
+from storetide.sinks.tables import Table, distinct_values, overwrite_partitions
 
 
 def _with_batch(schema: StructType) -> StructType:
@@ -53,11 +55,27 @@ class DayLog(Table):
         numbered = rows.select(*self.columns, F.lit(batch_id).alias("batch"))
         overwrite_partitions(numbered, self.path, "dt", "batch")
 
+    def write_unseen(self, rows: DataFrame, keys: list[str], batch_id: int) -> list[str]:
+        """Store the rows whose key no earlier batch wrote, and return the days of all the rows."""
+        with cached(rows):
+            days = distinct_values(rows)
+            known = self.before(batch_id, days).alias("known")
+            unseen = rows.alias("new").join(known, same_key("new", "known", keys), "left_anti")
+            self.write(unseen, batch_id)
+        return days
+
     def days(self) -> list[str]:
         """The days that have rows, in order."""
         return filesystem.partition_values(self.spark, self.path, "dt")
 
+    def _of_days(self, days: Iterable[str], batches: Column) -> DataFrame:
+        rows = self._load(self._folders("dt", days), _with_batch(self.schema))
+        return rows.where(batches).drop("batch")
+
+    def of_batch(self, batch_id: int, days: Iterable[str]) -> DataFrame:
+        """What one batch wrote for some days."""
+        return self._of_days(days, F.col("batch") == batch_id)
+
     def before(self, batch_id: int, days: Iterable[str]) -> DataFrame:
         """What the batches before this one wrote for some days."""
-        rows = self._load(self._folders("dt", days), _with_batch(self.schema))
-        return rows.where(F.col("batch") < batch_id).drop("batch")
+        return self._of_days(days, F.col("batch") < batch_id)

@@ -66,9 +66,13 @@ class Ledger(Table):
         super().__init__(spark, path, schema)
         self.keys = keys or self.columns
 
+    def read(self) -> DataFrame:
+        """One row per key, even if the files of a killed append were committed by the next."""
+        return super().read().dropDuplicates(self.keys)
+
     def unrecorded(self, rows: DataFrame) -> DataFrame:
         """The rows whose key has not been recorded."""
-        return rows.join(self.read(), self.keys, "left_anti").select(rows.columns)
+        return rows.join(super().read(), self.keys, "left_anti").select(rows.columns)
 
     def record(self, rows: DataFrame) -> None:
         """Add those of ``rows`` that are not there yet."""

@@ -25,6 +25,7 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 ROWS_PER_WRITE = 10_000
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def csv_line(*fields: Column | str) -> Column:
@@ -33,6 +34,11 @@ def csv_line(*fields: Column | str) -> Column:
     return F.concat_ws("", F.to_csv(F.struct(*fields), options), F.lit("\n"))
 
 
+def keeping_leading_mark(text: Column) -> Column:
+    """The text, after a blank line if it starts with a byte order mark, which readers drop."""
+    return F.when(text.startswith(BYTE_ORDER_MARK), F.concat(F.lit("\n"), text)).otherwise(text)
+
+
 def write_files(pieces: DataFrame, root: str) -> None:
     """Write each ``path`` below ``root`` as the concatenation of its ``text`` rows.
 

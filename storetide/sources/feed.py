@@ -1,5 +1,6 @@
 """The scan feed: a folder to which scans are added as Parquet files, in order of receipt."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,9 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from storetide import filesystem
-from storetide.functions.times import epoch_seconds, from_epoch_seconds
+from storetide.functions.times import date_of
 from storetide.sources.tables import SCHEMAS
 
+ROWS_PER_SLICE = 10_000_000_000
+
 
 def stream_scans(spark: SparkSession, feed: str) -> DataFrame:
     """The scans of a feed folder as a stream."""
@@ -18,22 +21,31 @@ def stream_scans(spark: SparkSession, feed: str) -> DataFrame:
     return reader.parquet(feed)
 
 
-def receipt_slice(scans: DataFrame, count: int) -> Column:
-    """Numbers ``count`` consecutive, equally long spans of ``received_at`` that hold all scans."""
+def receipt_slices(scans: DataFrame, count: int, max_rows: float = math.inf) -> list[Column]:
+    """Conditions that cut the scans into ``count`` slices of similar size, in order of receipt.
+
+    A slice holds whole days, so there may be fewer. There are more if they would otherwise exceed
+    ``max_rows``.
+    """
+    per_day = scans.groupBy(date_of("received_at").alias("day")).count()
+    days = sorted(per_day.select(F.col("day").cast("string"), "count").collect())
+    total = sum(rows for _, rows in days)
+    wanted = max(count, math.ceil(total / max_rows))
+    first_days, earlier = {}, 0
+    for day, rows in days:
+        first_days.setdefault((earlier + rows // 2) * wanted // total, day)
+        earlier += rows
     received = F.col("received_at")
-    bounds = scans.agg(epoch_seconds(F.min(received)), epoch_seconds(F.max(received))).first()
-    first, last = (bound or 0 for bound in bounds)
-    cuts = [first + (last - first) * number // count for number in range(1, count)]
-    passed = [(received >= from_epoch_seconds(F.lit(cut))).cast("int") for cut in cuts]
-    return sum(passed, F.lit(0))
+    begun = [received >= F.lit(day).cast("timestamp_ntz") for day in first_days.values()]
+    return [this & ~following for this, following in zip(begun, [*begun[1:], F.lit(False)])]
 
 
 def replay(
-    scans: DataFrame, feed: str, start: Callable[[DataFrame], StreamingQuery], slices: int = 3
+    scans: DataFrame, feed: str, start: Callable[[DataFrame], StreamingQuery], slices: int
 ) -> None:
     """Run stored scans through a streaming job, oldest first, to bring a new job up to date.
 
-    The scans are copied once, in slices of receipt time. Each slice enters the feed when the job
+    The scans are copied once, in :func:`receipt_slices`. Each slice enters the feed when the job
     has caught up with the one before, so the job sees scans in order however many files a slice
     has. Called again with the same feed, a replay goes on where it stopped.
     """
@@ -41,8 +53,9 @@ def replay(
     waiting, copied = f"{feed}.waiting", f"{feed}.copied"
     if filesystem.read_note(spark, copied):
         start(stream_scans(spark, feed)).awaitTermination()
-    else:
-        sliced = scans.withColumn("slice", receipt_slice(scans, slices))
+    elif conditions := receipt_slices(scans, slices, ROWS_PER_SLICE):
+        numbers = (F.when(condition, number) for number, condition in enumerate(conditions))
+        sliced = scans.withColumn("slice", F.coalesce(*numbers))
         sliced.write.mode("overwrite").partitionBy("slice").parquet(waiting)
         filesystem.make_folder(spark, feed)
         filesystem.write_note(spark, copied, "yes")

@@ -7,38 +7,35 @@ from storetide import filesystem
 from storetide.functions.columns import evaluated_once
 from storetide.functions.names import escape_name
 from storetide.functions.times import parse_time
-from storetide.sinks.text_files import write_files
+from storetide.session import list_files_in_bulk
+from storetide.sinks.text_files import keeping_leading_mark, write_files
 from storetide.sources.locations import is_side_file, store_and_rest
 
 # The fields of a line, in order. Sensors never quote them.
 FIELDS = ("mac", "first_seen", "last_seen", "power")
 POWER_SHAPE = r"\A-?\d{1,9}\z"
-BYTE_ORDER_MARK = "\ufeff"
+FILES_PER_BATCH = 100_000
 
 
 def land_uploads(uploads: DataFrame, inbox: str) -> None:
-    """Put uploads that were kept in a table (file_path, store, body) into the inbox.
-
-    Spark drops a byte order mark at the very start of a file, so such a body is moved down by
-    a blank line and is read back as it was sent.
-    """
-    body = F.coalesce("body", F.lit(""))
-    text = F.when(body.startswith(BYTE_ORDER_MARK), F.concat(F.lit("\n"), body)).otherwise(body)
+    """Put uploads that were kept in a table (file_path, store, body) into the inbox."""
+    text = keeping_leading_mark(F.coalesce("body", F.lit("")))
     path = F.concat_ws("/", escape_name(F.col("store")), escape_name(F.col("file_path")))
     write_files(uploads.select(path.alias("path"), text.alias("text")), inbox)
 
 
 def stream_upload_lines(
-    spark: SparkSession, inbox: str, bytes_per_batch: int | None = None
+    spark: SparkSession, inbox: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The lines of each upload, once, as a stream. Side files are skipped.
 
-    ``file_path`` is the upload's name within its store's folder.
+    ``file_path`` is the upload's name within its store's folder. A file counts however old it is.
     """
     filesystem.make_folder(spark, inbox)
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
-    if bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    list_files_in_bulk(spark)
+    reader = spark.readStream.options(
+        recursiveFileLookup=True, maxFileAge="36500d", maxFilesPerTrigger=files_per_batch
+    )
     store, name = store_and_rest(spark, inbox)
     lines = reader.text(inbox).select(
         evaluated_once(file_path=name, store=store),

@@ -9,10 +9,13 @@ from storetide import filesystem
 from storetide.functions.columns import evaluated_once
 from storetide.functions.names import escape_name, folder_name
 from storetide.functions.times import parse_date
-from storetide.sinks.text_files import CSV_OPTIONS, csv_line, write_files
+from storetide.session import list_files_in_bulk
+from storetide.sinks.text_files import CSV_OPTIONS, csv_line, keeping_leading_mark, write_files
 from storetide.sources.locations import SIDE_FILE_SUFFIX, is_side_file, store_and_rest
 
 FIELDS = ("mac", "first_seen", "last_seen", "power")
+# Characters. Most files are tiny, and the CSV reader allocates its buffer anew for each.
+READ_BUFFER = 16_384
 
 
 def write_visit_folders(history: DataFrame, root: str) -> None:
@@ -32,16 +35,18 @@ def write_visit_folders(history: DataFrame, root: str) -> None:
     path = F.format_string(
         "%s/dt=%s/%d-%s", escape_name(F.col("store")), day, F.spark_partition_id(), "name"
     )
-    write_files(files.select(path.alias("path"), csv_line(*FIELDS).alias("text")), root)
+    text = keeping_leading_mark(csv_line(*FIELDS))
+    write_files(files.select(path.alias("path"), text.alias("text")), root)
 
 
 def read_visit_folders(spark: SparkSession, root: str) -> DataFrame:
-    """The rows of all files, shaped like the ``visit_history`` table.
+    """The rows of all data files, shaped like the ``visit_history`` table.
 
-    Store and day come from the folder names. Nothing is dropped: header lines and the rows of
-    side files come through as text, for the caller to tell apart.
+    Store and day come from the folder names, and side files are never opened. Header lines come
+    through as text, for the caller to tell apart.
     """
     filesystem.make_folder(spark, root)
+    list_files_in_bulk(spark)
     store, rest = store_and_rest(spark, root)
     # With a null marker that no field holds, a quoted empty address stays apart from a missing one.
     reader = spark.read.schema(", ".join(f"{field} string" for field in FIELDS)).options(
@@ -50,8 +55,10 @@ def read_visit_folders(spark: SparkSession, root: str) -> DataFrame:
         multiLine=True,
         lineSep="\n",
         recursiveFileLookup=True,
+        inputBufferSize=READ_BUFFER,
     )
-    rows = reader.csv(root).select(evaluated_once(store=store, rest=rest), *FIELDS)
+    data = reader.csv(root).where(~is_side_file("_metadata.file_name"))
+    rows = data.select(evaluated_once(store=store, rest=rest), *FIELDS)
     return rows.select(
         "store",
         parse_date(F.regexp_extract("rest", r"\Adt=([^/]*)/", 1)).alias("dt"),

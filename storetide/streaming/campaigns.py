@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from storetide.operators.campaigns import campaign_periods, during, running_totals
 from storetide.operators.metrics import arrivals
+from storetide.operators.skew import join_summary
 from storetide.operators.visits import VISIT_KEY, same_day_scans, with_times
 from storetide.sinks.logs import BatchLog
 from storetide.sinks.warehouse import Warehouse
@@ -25,21 +26,25 @@ def campaign_progress(warehouse: Warehouse) -> DataFrame:
 def start_campaign_monitor(
     warehouse: Warehouse, scans: DataFrame, campaigns: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """After each batch, write the figures of the campaigns that gained visits.
+    """After each batch, write the figures of the campaigns that run on its days.
 
-    A scan counts however late it is, so there is no watermark. The state is bounded by the
-    campaigns instead: it holds only visits between a store's first and last campaign day.
+    A scan counts however late it is, so visits are remembered by day, though only those between a
+    store's first and last campaign day.
     """
     periods = campaign_periods(campaigns)
     seasons = periods.groupBy("store").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    daily = warehouse.batch_log("campaign_store_days", "store string, dt date, visits bigint")
-
-    def store_batch(changed: DataFrame, batch_id: int) -> None:
-        daily.write(changed, batch_id)
-        since = daily.batches([batch_id]).groupBy("store").agg(F.min("dt").alias("since"))
-        affected = periods.join(since, "store").where(F.col("end") >= F.col("since"))
-        _figures(warehouse).write(running_totals(affected, daily.latest("store", "dt")), batch_id)
-
-    in_season = same_day_scans(with_times(scans)).join(seasons, "store").where(during())
-    counts = arrivals(in_season.select(VISIT_KEY).dropDuplicates(), "dt")
-    return start_stream(warehouse, "campaign_monitor", counts, store_batch, interval, "update")
+    visits = warehouse.day_log("campaign_visits", "store string, mac string, dt date")
+    gains = warehouse.batch_log("campaign_gains", "store string, dt date, visits bigint")
+
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
+        in_season = join_summary(batch.distinct(), seasons, ["store"]).where(during())
+        days = visits.write_unseen(in_season.select(VISIT_KEY), VISIT_KEY, batch_id)
+        if not days:
+            return
+        gains.write(arrivals(visits.of_batch(batch_id, days), "dt"), batch_id)
+        running = periods.where((F.col("end") >= days[0]) & (F.col("start") <= days[-1]))
+        daily = gains.read().groupBy("store", "dt").agg(F.sum("visits").alias("visits"))
+        _figures(warehouse).write(running_totals(running, daily), batch_id)
+
+    dated = same_day_scans(with_times(scans)).select(VISIT_KEY)
+    return start_stream(warehouse, "campaign_monitor", dated, store_batch, interval)

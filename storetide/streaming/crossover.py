@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from storetide.operators.crossover import listed_only, sharing_moments
 from storetide.operators.visits import same_day_scans, with_times
+from storetide.session import cached
 from storetide.sinks.logs import BatchLog
 from storetide.sinks.warehouse import Warehouse
 from storetide.streaming.runner import start_stream
@@ -17,12 +18,19 @@ def shared_addresses(warehouse: Warehouse) -> BatchLog:
     return warehouse.batch_log("shared_addresses", schema)
 
 
-def _newly_shared(new: DataFrame, known: DataFrame) -> DataFrame:
+def _with_earlier(firsts: DataFrame, stored: DataFrame) -> DataFrame:
+    """All first sightings of a batch's addresses, and whether each was ``known`` before it."""
+    earlier = stored.join(firsts, "mac", "left_semi").withColumn("known", F.lit(True))
+    both = firsts.withColumn("known", F.lit(False)).unionByName(earlier)
+    return both.groupBy("store", "mac").agg(
+        F.min("since").alias("since"), F.bool_or("known").alias("known")
+    )
+
+
+def _newly_shared(sightings: DataFrame) -> DataFrame:
     """The new sightings that are shared, and known ones that were alone until now."""
-    earlier = known.join(new, "mac", "left_semi").withColumn("known", F.lit(True))
-    moments = sharing_moments(new.withColumn("known", F.lit(False)).unionByName(earlier))
-    known_stores = F.count_if("known").over(Window.partitionBy("mac"))
-    return moments.withColumn("reported", F.col("known") & (known_stores > 1)).where("NOT reported")
+    reported = F.col("known") & (F.count_if("known").over(Window.partitionBy("mac")) > 1)
+    return sharing_moments(sightings).withColumn("reported", reported).where(~F.col("reported"))
 
 
 def start_crossover(
@@ -31,17 +39,18 @@ def start_crossover(
     """Report each listed store and address when a second listed store has it.
 
     An address can turn up elsewhere years later, so first sightings are kept for good, in a table
-    with one row per store and address.
+    with one row per store and address. A batch scans it once for its own addresses.
     """
-    sightings = warehouse.batch_log("first_sightings", "store string, mac string, since timestamp_ntz")
+    log = warehouse.batch_log("first_sightings", "store string, mac string, since timestamp_ntz")
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        known = sightings.batches(range(batch_id))
         firsts = batch.groupBy("store", "mac").agg(F.min("received_at").alias("since"))
-        unknown = listed_only(firsts, listed).join(known, ["store", "mac"], "left_anti")
-        sightings.write(unknown, batch_id)
-        shared = _newly_shared(sightings.batches([batch_id]), known)
-        shared_addresses(warehouse).write(shared, batch_id)
+        with (
+            cached(listed_only(firsts, listed)) as new,
+            cached(_with_earlier(new, log.batches(range(batch_id)))) as sightings,
+        ):
+            log.write(sightings.where(~F.col("known")), batch_id)
+            shared_addresses(warehouse).write(_newly_shared(sightings), batch_id)
 
     addressed = same_day_scans(with_times(scans.where(F.col("mac").isNotNull())))
     rows = addressed.select("store", "mac", "received_at")

@@ -4,12 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from storetide.functions.columns import same_key
 from storetide.functions.times import date_of
 from storetide.operators.visits import TIMES, has_unreadable_time, with_times
-from storetide.session import cached, in_parallel
+from storetide.session import in_parallel
 from storetide.sinks.logs import BatchLog, DayLog
-from storetide.sinks.tables import distinct_values
 from storetide.sinks.warehouse import VISIT_SCHEMA, Warehouse
 from storetide.sources.tables import SCHEMAS
 from storetide.streaming.runner import start_stream
@@ -35,7 +33,6 @@ def start_dedup(
     warehouse: Warehouse, scans: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Append each distinct scan once. A batch is checked against only the days that it touches."""
-    log = _log(warehouse)
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
         firsts = (
@@ -45,10 +42,7 @@ def start_dedup(
             .agg(F.min("received_at").alias("received_at"))
             .withColumn("dt", date_of("first_seen"))
         )
-        with cached(firsts):
-            known = log.before(batch_id, distinct_values(firsts)).alias("known")
-            is_copy = same_key("new", "known", SCAN_KEY)
-            log.write(firsts.alias("new").join(known, is_copy, "left_anti"), batch_id)
+        _log(warehouse).write_unseen(firsts, SCAN_KEY, batch_id)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         in_parallel(

@@ -15,16 +15,19 @@ from storetide.streaming.runner import event_time, start_stream
 
 WINDOW, STEP = "15 minutes", "5 minutes"
 MAX_DELAY = datetime.timedelta(minutes=60)
+# A window's devices are hashed into shards, whose counts add up. No task holds a busy store whole.
+SHARDS = 64
 
 
 def _log(warehouse: Warehouse) -> BatchLog:
-    schema = "store string, window_start timestamp_ntz, devices bigint"
+    schema = "store string, window_start timestamp_ntz, shard bigint, devices bigint"
     return warehouse.batch_log("live_devices", schema)
 
 
 def window_counts(warehouse: Warehouse) -> DataFrame:
     """The latest count of every store and window, open windows included."""
-    return _log(warehouse).latest("store", "window_start")
+    shards = _log(warehouse).latest("store", "window_start", "shard")
+    return shards.groupBy("store", "window_start").agg(F.sum("devices").alias("devices"))
 
 
 def start_live_devices(
@@ -33,17 +36,24 @@ def start_live_devices(
     """Write the counts that changed after each batch.
 
     Scans that arrive more than ``MAX_DELAY`` late, or ahead of their own time, are left out before
-    they can move the watermark. It therefore drops nothing else, and frees each window's state
-    about an hour after its end.
+    they can move the watermark, which therefore drops nothing else. The windows that end in one
+    hour share an entry in the state, and the watermark frees it an hour later.
     """
+
+    def store_batch(changed: DataFrame, batch_id: int) -> None:
+        start = from_epoch_seconds(F.unix_seconds("start")).alias("window_start")
+        present = changed.select("store", "shard", F.inline("present"))
+        counts = present.groupBy("store", start, "shard").agg(F.count("*").alias("devices"))
+        _log(warehouse).write(counts, batch_id)
+
     heard = with_times(scans, ["last_seen"]).where(is_device() & received_within(MAX_DELAY))
-    counts = (
-        heard.withColumn("heard_at", event_time("last_seen"))
+    shard = F.pmod(F.xxhash64("mac"), F.lit(SHARDS)).alias("shard")
+    hours = (
+        heard.select("store", "mac", event_time("last_seen").alias("heard_at"))
         .withWatermark("heard_at", f"{MAX_DELAY.seconds} seconds")
         .select("store", "mac", F.window("heard_at", WINDOW, STEP))
-        .dropDuplicates()
-        .groupBy("store", "window")
-        .agg(F.count("*").alias("devices"))
-        .withColumn("window_start", from_epoch_seconds(F.unix_seconds("window.start")))
+        .withColumn("start", F.col("window.start"))
+        .groupBy("store", shard, F.window("window", "1 hour"))
+        .agg(F.collect_set(F.struct("start", "mac")).alias("present"))
     )
-    return start_stream(warehouse, "live_devices", counts, _log(warehouse).write, interval, "update")
+    return start_stream(warehouse, "live_devices", hours, store_batch, interval, "update")

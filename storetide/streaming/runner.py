@@ -1,6 +1,7 @@
 """How every streaming job is started."""
 
 import contextlib
+import threading
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,8 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+_starting = threading.Lock()
+
 
 @contextlib.contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
@@ -56,7 +59,7 @@ def start_stream(
         .option("checkpointLocation", warehouse.path(f"checkpoints/{name}"))
         .trigger(**trigger)
     )
-    with _stream_defaults(warehouse.spark):
+    with _starting, _stream_defaults(warehouse.spark):
         return writer.start()
 
 

@@ -58,7 +58,8 @@ def start_silence_watch(
             F.min("received_at").alias("first"), F.max("received_at").alias("last")
         )
         before = last_heard.batches([batch_id - 1])
-        with cached(days.drop("day").unionByName(before.withColumn("first", F.col("last")))) as spans:
+        carried = before.withColumn("first", F.col("last"))
+        with cached(days.drop("day").unionByName(carried)) as spans:
             latest = spans.groupBy("store").agg(F.max("last").alias("last"))
             in_parallel(
                 warehouse.spark,

@@ -43,10 +43,12 @@ def _start(
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         readable = F.col("status") == "ok"
         with cached(batch.withColumn("line", F.when(~readable, F.col("line")))) as parsed:
+            # Thousands of small uploads must not become thousands of small Parquet files.
+            good, bad = (parsed.where(kept).hint("rebalance") for kept in (readable, ~readable))
             in_parallel(
                 warehouse.spark,
-                lambda: store_scans(parsed.where(readable), batch_id),
-                lambda: bad_lines(warehouse, job).write(parsed.where(~readable), batch_id),
+                lambda: store_scans(good, batch_id),
+                lambda: bad_lines(warehouse, job).write(bad, batch_id),
             )
 
     return start_stream(warehouse, job, parse_lines(lines), store_batch, interval)

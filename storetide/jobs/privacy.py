@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from storetide.functions.addresses import CLEAN_PLACEHOLDER, address_token, clean_address
 from storetide.functions.aggregates import sum_if
 from storetide.functions.times import date_of
+from storetide.operators.skew import join_summary
 from storetide.session import in_parallel, materialize
 from storetide.sinks.tables import PartitionedTable, clustered, distinct_values
 from storetide.sinks.warehouse import Warehouse
@@ -36,20 +37,23 @@ def archive_raw_tables(warehouse: Warehouse, raw_scans: DataFrame, history: Data
     )
 
 
+def _count_rows(rows: DataFrame, opted_out: DataFrame, *by: str) -> DataFrame:
+    """The ``rows`` per opted-out ``address`` and spelling. Both are null for all other rows."""
+    spellings = rows.groupBy(*by, "mac").agg(F.count("*").alias("rows"))
+    marked = spellings.join(opted_out, clean_address() == F.col("address"), "left")
+    spelling = F.when(F.col("address").isNotNull(), F.col("mac")).alias("mac")
+    return marked.groupBy(*by, "address", spelling).agg(F.sum("rows").alias("rows"))
+
+
 def _erase_from(table: PartitionedTable, opted_out: DataFrame) -> DataFrame:
     """Rewrite the partitions that hold opted-out devices, check them, and count per store."""
-    is_listed = clean_address() == F.col("address")
     table.recover()
-    counts = materialize(
-        table.read()
-        .join(opted_out, is_listed, "left")
-        .groupBy("store", table.by, "address")
-        .agg(F.count("*").alias("rows"))
-    )
+    counts = materialize(_count_rows(table.read(), opted_out, "store", table.by))
     erased = F.col("address").isNotNull()
     affected = distinct_values(counts.where(erased), table.by)
-    table.rewrite(affected, lambda rows: rows.join(opted_out, is_listed, "left_anti"))
-    if table.read(affected).join(opted_out, is_listed, "left_semi").count():
+    spellings = counts.where(erased).select("mac").distinct()
+    table.rewrite(affected, lambda rows: join_summary(rows, spellings, ["mac"], "left_anti"))
+    if _count_rows(table.read(affected), opted_out).where(erased).count():
         raise ErasureIncomplete(table.path)
     return counts.groupBy("store").agg(
         sum_if(erased, "rows").alias("erased_rows"),

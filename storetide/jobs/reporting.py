@@ -42,8 +42,8 @@ def run_daily(
     listed, days = store_list(spark, stores), [str(day)]
 
     # Looking for the date in the text spares the parsing of all other days.
-    of_day = listed_only(raw_scans.where(F.col("first_seen").contains(str(day))), listed)
-    visits = compact(same_day_scans(with_times(of_day)).where(F.col("dt") == day))
+    of_day = with_times(raw_scans.where(F.col("first_seen").contains(str(day))))
+    visits = listed_only(compact(same_day_scans(of_day).where(F.col("dt") == day)), listed)
     received = raw_scans.withColumn("dt", date_of("received_at")).where(F.col("dt") == day)
     unreadable = listed_only(received.where(has_unreadable_time()), listed)
     quarantine = warehouse.partitioned("quarantine/unreadable_scans", unreadable.schema)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storetide.functions.columns import evaluated_once
-from storetide.functions.times import parse_date, parse_time
+from storetide.functions.times import parse_time
 from storetide.operators.quality import audit_folders
 from storetide.operators.visits import (
     VISIT_KEY,
@@ -26,32 +26,28 @@ from storetide.sources.visit_folders import read_visit_folders
 BACKFILL = "backfill"
 
 
-def _store_days(warehouse: Warehouse, visits: DataFrame, days: list[str]) -> None:
-    """Replace and register those of ``days`` on which there are visits."""
-    warehouse.visits.overwrite(visits)
-    stored = sorted(set(days).intersection(warehouse.visits.partitions()))
-    warehouse.register(warehouse.visits.read(stored), stored)
-
-
 def backfill_visits(
     warehouse: Warehouse, raw_scans: DataFrame, days_per_step: int = 61
 ) -> DataFrame:
     """Rebuild the visits of every day in the scans, and return the visit table.
 
-    Days are stored ``days_per_step`` at a time and noted as finished, so a backfill that was
-    stopped goes on with the other days. One that ran to its end leaves no such note, and the next
-    replaces all days. Scans that fit no day go to ``quarantine/dropped_scans`` with the reason.
+    The scans are compacted in one pass. Days are then stored ``days_per_step`` at a time and noted
+    as finished, so a backfill that was stopped goes on with the other days. One that ran to its end
+    leaves no such note, and the next replaces all days. Scans that fit no day go to
+    ``quarantine/dropped_scans`` with the reason.
     """
     written_day = F.substring(F.trim("first_seen"), 1, len("yyyy-MM-dd"))
 
     def store_unfinished_days() -> None:
         finished = warehouse.progress(BACKFILL).split()
-        spellings = raw_scans.select(written_day.alias("text")).distinct()
-        days = distinct_values(spellings.select(evaluated_once(dt=parse_date("text"))).dropna())
-        for step in itertools.batched(sorted(set(days).difference(finished)), days_per_step):
-            scans = with_times(raw_scans.where(written_day.isin(*step)))
-            _store_days(warehouse, compact(same_day_scans(scans)), list(step))
-            finished += step
+        unfinished = with_times(raw_scans.where(~written_day.isin(finished)))
+        visits = materialize(compact(same_day_scans(unfinished)))
+        for step in itertools.batched(distinct_values(visits), days_per_step):
+            days = list(step)
+            of_days = visits.where(F.col("dt").between(days[0], days[-1]))
+            warehouse.visits.overwrite(of_days)
+            warehouse.register(of_days, days)
+            finished += days
             warehouse.note_progress(BACKFILL, " ".join(finished))
 
     in_parallel(

@@ -62,6 +62,8 @@ def audience_samples(visits: DataFrame, size: int = 2**SKETCH_BITS) -> DataFrame
     return (
         join_summary(distinct, sizes, ["store"])
         .where(F.col("hash") < size / F.col("devices"))
+        # Were the samples gathered in the join's own tasks, it could not split a busy store.
+        .hint("rebalance")
         .groupBy("store", "devices")
         .agg(F.sort_array(F.collect_list("hash")).alias("hashes"))
     )

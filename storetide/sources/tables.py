@@ -32,8 +32,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def store_list(spark: SparkSession, stores: DataFrame | Iterable[str]) -> DataFrame:
-    """The distinct store names of a table with a ``store`` column, or of a plain list."""
-    if not isinstance(stores, DataFrame):
-        names = F.lit(list(stores)).cast("array<string>")
-        stores = spark.range(1).select(F.explode(names).alias("store"))
-    return stores.select("store").where(F.col("store").isNotNull()).distinct()
+    """The ``store`` column of a table with one row per store, or the distinct names in a list."""
+    if isinstance(stores, DataFrame):
+        return stores.select("store")
+    names = F.lit(sorted(set(stores) - {None})).cast("array<string>")
+    return spark.range(1, numPartitions=1).select(F.explode(names).alias("store"))

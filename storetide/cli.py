@@ -45,6 +45,7 @@ OPTIONS = {
     "last_day": {"type": day, "required": True, "help": "the last day of the period"},
     "stores": {"nargs": "+", "help": "the stores to report on; by default the stores table"},
     "same_year": {"action": "store_true", "help": "leave out the same month of other years"},
+    "from_warehouse": {"action": "store_true", "help": "read the visit table, not the history"},
     "secret": {"type": secret_file, "required": True, "help": "a file that holds the secret"},
     "batches": {"type": int, "help": "the least number of steps in which scans are fed in"},
     "size": {"type": int, "help": "the number of rows"},

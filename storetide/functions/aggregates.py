@@ -16,14 +16,6 @@ def busiest(label: str, count: str) -> Column:
     return F.min_by(label, F.struct(-F.col(count), label))
 
 
-def percentile_of_histogram(value: str, running: str, total: str, percent: int) -> Column:
-    """The smallest value that at least ``percent`` of all rows do not exceed.
-
-    Aggregates a histogram whose ``running`` column counts the rows up to each value.
-    """
-    return F.min(F.when(F.col(running) * 100 >= F.col(total) * percent, F.col(value)))
-
-
 def distinct_days_in_month(day: Column | str) -> Column:
     """The number of distinct non-null dates in a group that lies within one month.
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 PLAIN_NAME = r"\A[A-Za-z0-9][A-Za-z0-9_-]{0,79}\z"
 LONGEST_SEGMENT = 200
+# A slash between two escaped names, as opposed to one between the segments of a long name.
+NAME_SEPARATOR = r"(?<!~)/|/(?!~)"
 
 
 def folder_name(text: Column) -> Column:

@@ -14,6 +14,8 @@ from storetide.functions.columns import as_column
 DATE_SHAPE = r"\A(?!0000)\d\d\d\d-\d\d-\d\d\z"
 TIME_SHAPE = r"\A(?!0000)\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
+SECONDS_BEFORE_1970 = 62_135_596_800
+
 
 def parse_time(text: Column | str) -> Column:
     """The time in ``text`` once spaces are trimmed; null if it is misspelled or impossible."""
@@ -71,6 +73,19 @@ def from_epoch_seconds(seconds: Column | str) -> Column:
     return _epoch() + as_column(seconds).cast("interval second")
 
 
+def event_time(time: Column | str) -> Column:
+    """A wall-clock time in the zoned type that watermarks need.
+
+    A watermark starts at 1970 and would drop anything earlier, so year 1 is moved there.
+    """
+    return F.timestamp_seconds(epoch_seconds(time) + SECONDS_BEFORE_1970)
+
+
+def from_event_time(time: Column | str) -> Column:
+    """The inverse of :func:`event_time`."""
+    return from_epoch_seconds(F.unix_seconds(time) - SECONDS_BEFORE_1970)
+
+
 def sunday_of(day: Column | str) -> Column:
     """The first day of the Sunday-to-Saturday week that a date falls in."""
     return F.date_sub(day, F.dayofweek(day) - 1)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from storetide.functions.addresses import CLEAN_PLACEHOLDER, address_token, clean_address
 from storetide.functions.aggregates import sum_if
 from storetide.functions.times import date_of
+from storetide.jobs.device_ledger import ledger_table
 from storetide.operators.skew import join_summary
 from storetide.session import in_parallel, materialize
 from storetide.sinks.tables import PartitionedTable, clustered, distinct_values
@@ -27,6 +28,12 @@ def archives(warehouse: Warehouse) -> dict[str, PartitionedTable]:
     }
 
 
+def tables_with_addresses(warehouse: Warehouse) -> dict[str, PartitionedTable]:
+    """The archives, and the visit table and the device ledger if the warehouse has them."""
+    derived = {"visits": warehouse.visits, "device_ledger": ledger_table(warehouse)}
+    return archives(warehouse) | {name: table for name, table in derived.items() if table.exists()}
+
+
 def archive_raw_tables(warehouse: Warehouse, raw_scans: DataFrame, history: DataFrame) -> None:
     """Copy scans, by day of receipt, and text visit rows into :func:`archives`."""
     copies = archives(warehouse)
@@ -84,6 +91,7 @@ def erase_opt_outs(
         counts.select(F.lit(name).alias("source"), "*")
         for name, counts in zip(tables, in_parallel(spark, *erasures))
     ]
+    warehouse.refresh()
     return functools.reduce(DataFrame.unionByName, reports)
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storetide.functions.addresses import is_device
-from storetide.functions.aggregates import distinct_days_in_month, percentile_of_histogram
+from storetide.functions.aggregates import distinct_days_in_month
 from storetide.functions.times import month_of, sunday_of
+from storetide.operators.histograms import exact_percentile, with_ranks
 from storetide.operators.metrics import WEEK_DAYS
 from storetide.operators.visits import latest_day
 
@@ -117,17 +118,11 @@ def gaps_between_visits(visits: DataFrame, regular_days: int = 3, lapse: int = 2
         .groupBy("store", "gap")
         .agg(F.count("gap").alias("times"), F.count_if("lapsed").alias("lapsed"))
     )
-    of_store = Window.partitionBy("store")
-    histogram = histogram.withColumns(
-        {
-            "running": F.sum("times").over(of_store.orderBy("gap")),
-            "total": F.sum("times").over(of_store),
-        }
-    )
-    return histogram.groupBy("store").agg(
+    ranked = with_ranks(histogram, "gap", "store")
+    return ranked.groupBy("store").agg(
         F.sum("times").alias("gaps"),
         F.try_divide(F.sum(F.col("gap") * F.col("times")), F.sum("times")).alias("mean_gap"),
-        percentile_of_histogram("gap", "running", "total", 50).alias("median_gap"),
-        percentile_of_histogram("gap", "running", "total", 90).alias("p90_gap"),
+        exact_percentile("gap", 50).alias("median_gap"),
+        exact_percentile("gap", 90).alias("p90_gap"),
         F.sum("lapsed").alias("lapsed_devices"),
     )

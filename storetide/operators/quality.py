@@ -2,7 +2,7 @@
 
 import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storetide.functions.addresses import (
@@ -111,11 +111,15 @@ def missing_days(
     return gaps.withColumn("days", F.datediff("gap_end", "gap_start") + 1).where(F.col("days") > 0)
 
 
+def misses_daily_run(day: Column | str) -> Column:
+    """True for a scan that was received when the report on the given day had already run."""
+    return F.col("received_at") >= at_hour(F.date_add(day, 1), DAILY_RUN_HOUR)
+
+
 def visits_with_lateness(scans: DataFrame) -> DataFrame:
     """Visits from all scans, with their ``late_scans`` and the times that the daily job saw."""
-    late = F.col("received_at") >= at_hour(F.date_add("dt", 1), DAILY_RUN_HOUR)
     return compact(
-        same_day_scans(scans).withColumn("late", late),
+        same_day_scans(scans).withColumn("late", misses_daily_run("dt")),
         F.count_if("late").alias("late_scans"),
         F.min(F.when(~F.col("late"), F.col("first_seen"))).alias("reported_first"),
         F.max(F.when(~F.col("late"), F.col("last_seen"))).alias("reported_last"),

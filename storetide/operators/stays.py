@@ -6,13 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storetide.functions.addresses import is_device
-from storetide.functions.aggregates import (
-    busiest,
-    distinct_days_in_month,
-    percentile_of_histogram,
-    sum_if,
-)
+from storetide.functions.aggregates import busiest, distinct_days_in_month, sum_if
 from storetide.functions.times import epoch_seconds, month_of, seconds_between
+from storetide.operators.histograms import exact_percentile, with_ranks
 from storetide.operators.visits import compact, device_spans, same_day_scans, visit_minutes
 
 SESSION_GAP = datetime.timedelta(minutes=30)
@@ -107,17 +103,11 @@ def monthly_dwell(visits: DataFrame) -> DataFrame:
         .groupBy("store", month_of("dt").alias("month"), visit_minutes().alias("minutes"))
         .agg(F.count("*").alias("times"))
     )
-    of_month = Window.partitionBy("store", "month")
-    histogram = histogram.withColumns(
-        {
-            "running": F.sum("times").over(of_month.orderBy("minutes")),
-            "total": F.sum("times").over(of_month),
-        }
-    )
-    return histogram.groupBy("store", "month").agg(
+    ranked = with_ranks(histogram, "minutes", "store", "month")
+    return ranked.groupBy("store", "month").agg(
         F.sum("times").alias("visits"),
-        percentile_of_histogram("minutes", "running", "total", 50).alias("median_minutes"),
-        percentile_of_histogram("minutes", "running", "total", 90).alias("p90_minutes"),
+        exact_percentile("minutes", 50).alias("median_minutes"),
+        exact_percentile("minutes", 90).alias("p90_minutes"),
         sum_if(F.col("minutes") < SHORT_VISIT_MINUTES, "times").alias("short_visits"),
         sum_if(F.col("minutes") >= LONG_VISIT_MINUTES, "times").alias("long_visits"),
     )

@@ -40,6 +40,5 @@ def listed_stores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filled_inbox(warehouse: Warehouse, data_dir: str) -> str:
     """The warehouse's inbox, once the uploads kept in ``scan_files`` lie in it as files."""
-    inbox = warehouse.path("inbox")
-    land_uploads(read_table(warehouse.spark, data_dir, "scan_files"), inbox)
-    return inbox
+    land_uploads(read_table(warehouse.spark, data_dir, "scan_files"), warehouse.inbox)
+    return warehouse.inbox

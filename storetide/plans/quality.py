@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storetide.jobs.cleaning import clean_addresses, validate_scans
 from storetide.jobs.visit_table import audit_history
+from storetide.operators import sensors
 from storetide.operators.quality import missing_days
 from storetide.operators.sightings import clashing_stores
+from storetide.operators.visits import with_times
 from storetide.plans.inputs import listed_stores, stored_sightings, timed_scans
 from storetide.sinks.warehouse import Warehouse
 from storetide.sources.tables import read_table
@@ -56,3 +58,18 @@ def missing_visit_days(
 def simultaneous_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of stores that hear one device at once, so that their crossover is overstated."""
     return clashing_stores(timed_scans(spark, data_dir))
+
+
+def scan_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each store's scans take to arrive, to choose run hours and waiting times by."""
+    return sensors.delivery_delays(with_times(read_table(spark, data_dir, "scans"), ["last_seen"]))
+
+
+def sensor_clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a store's sensor filed scans under a date that cannot be right."""
+    return sensors.clock_faults(with_times(read_table(spark, data_dir, "scans"), ["last_seen"]))
+
+
+def resent_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uploads that repeat an earlier one under a new name, and so double its scans."""
+    return sensors.repeated_uploads(read_table(spark, data_dir, "scan_files"))

@@ -1,4 +1,8 @@
-"""The scheduled reports, and the requests that ask for them."""
+"""The scheduled reports, and the requests that ask for them.
+
+Weekly and monthly reports read the visit history. With ``from_warehouse`` they read the visit table
+instead, which the daily job fills and of which they open only the days that they need.
+"""
 
 from datetime import date
 
@@ -36,11 +40,13 @@ def weekly_job(
     run_day: date = date(2024, 3, 3),
     stores: list[str] | None = None,
     warehouse: Warehouse | None = None,
+    from_warehouse: bool = False,
 ) -> DataFrame:
     """Publish last week's visits per day, devices, repeaters, mean minutes and crossover."""
-    warehouse = warehouse or Warehouse.fresh(spark)
-    visits, chosen = stored_visits(spark, data_dir), _chosen(spark, data_dir, stores)
-    ever_seen = stored_sightings(spark, data_dir)
+    warehouse, chosen = warehouse or Warehouse.fresh(spark), _chosen(spark, data_dir, stores)
+    if from_warehouse:
+        return reporting.run_weekly(warehouse, warehouse.visits.read(), chosen, run_day)
+    visits, ever_seen = stored_visits(spark, data_dir), stored_sightings(spark, data_dir)
     return reporting.run_weekly(warehouse, visits, chosen, run_day, ever_seen)
 
 
@@ -51,10 +57,15 @@ def monthly_job(
     stores: list[str] | None = None,
     same_year: bool = False,
     warehouse: Warehouse | None = None,
+    from_warehouse: bool = False,
 ) -> DataFrame:
     """Publish visits per week, devices, repeaters and mean minutes for the run day's month."""
-    warehouse = warehouse or Warehouse.fresh(spark)
-    visits, chosen = stored_visits(spark, data_dir), _chosen(spark, data_dir, stores)
+    warehouse, chosen = warehouse or Warehouse.fresh(spark), _chosen(spark, data_dir, stores)
+    if from_warehouse:
+        days = map(date.fromisoformat, warehouse.visits.partitions())
+        visits = warehouse.visits.read(str(day) for day in days if day.month == run_day.month)
+    else:
+        visits = stored_visits(spark, data_dir)
     return reporting.run_monthly(warehouse, visits, chosen, run_day, same_year)
 
 

@@ -1,6 +1,6 @@
 """The streaming jobs, run over stored input.
 
-Scans are replayed in order of receipt in ``batches`` steps, or more if they are many, with a
+Input is replayed in order of receipt, in ``batches`` steps or more if there is very much, with a
 restart from the checkpoint after each. A query returns what its job has stored at the end.
 """
 
@@ -9,11 +9,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from storetide.plans.inputs import filled_inbox, listed_stores
+from storetide.plans.inputs import listed_stores
 from storetide.sinks.warehouse import Warehouse
-from storetide.sources.feed import replay
+from storetide.sources.feed import receipt_slices, replay
 from storetide.sources.tables import read_table
-from storetide.sources.uploads import stream_upload_lines
+from storetide.sources.uploads import land_uploads, stream_upload_lines
 from storetide.streaming import (
     arrivals,
     campaigns,
@@ -43,12 +43,15 @@ def _replayed(
 
 
 def stream_file_to_visits(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, batches: int = BATCHES, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """The visit table, kept current from uploads as they land."""
     warehouse = warehouse or Warehouse.fresh(spark)
-    lines = stream_upload_lines(spark, filled_inbox(warehouse, data_dir))
-    uploads.start_visit_updater(warehouse, lines).awaitTermination()
+    files = read_table(spark, data_dir, "scan_files")
+    for arriving in receipt_slices(files, batches):
+        land_uploads(files.where(arriving), warehouse.inbox)
+        lines = stream_upload_lines(spark, warehouse.inbox)
+        uploads.start_visit_updater(warehouse, lines).awaitTermination()
     return warehouse.visits.read()
 
 

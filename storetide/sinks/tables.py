@@ -42,10 +42,13 @@ class Table:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.columns = self.schema.fieldNames()
 
+    def exists(self) -> bool:
+        """Whether the table was ever written."""
+        return filesystem.exists(self.spark, self.path)
+
     def read(self) -> DataFrame:
         """All rows."""
-        stored = filesystem.exists(self.spark, self.path)
-        return self._load([self.path] if stored else [], self.schema)
+        return self._load([self.path] if self.exists() else [], self.schema)
 
     def _load(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from storetide import filesystem
-from storetide.session import new_folder
+from storetide.session import in_parallel, new_folder
 from storetide.sinks.logs import BatchLog, DayLog
 from storetide.sinks.tables import Ledger, PartitionedTable, Table
 
@@ -33,6 +33,7 @@ class Warehouse:
         self.visit_table = visit_table or f"visits_{digest[:12]}"
         if not re.fullmatch(r"\w+(\.\w+){0,2}", self.visit_table):
             raise ValueError(f"not a table name: {self.visit_table!r}")
+        self.inbox = self.path("inbox")
         self.visits = self.partitioned("visits", VISIT_SCHEMA)
         self.visit_days = self.ledger("visit_days", "store string, dt date")
 
@@ -81,14 +82,25 @@ class Warehouse:
         The catalog gets one partition for each of ``days``. The (store, dt) pairs are too many
         for a catalog and go to ``visit_days``, which tells what is there without a scan.
         """
-        filesystem.make_folder(self.spark, self.visits.path)
-        location = self.visits.path.replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.visit_table} ({VISIT_SCHEMA}) "
-            f"USING parquet PARTITIONED BY (dt) LOCATION '{location}'"
+        in_parallel(
+            self.spark, lambda: self._catalog_days(days), lambda: self.visit_days.record(store_days)
         )
+
+    def refresh(self) -> None:
+        """Have the catalog forget the files of the visit table, after some were replaced."""
+        if self.spark.catalog.tableExists(self.visit_table):
+            self.spark.catalog.refreshTable(self.visit_table)
+
+    def _catalog_days(self, days: list[str]) -> None:
+        if not self.spark.catalog.tableExists(self.visit_table):
+            filesystem.make_folder(self.spark, self.visits.path)
+            location = self.visits.path.replace("\\", "\\\\").replace("'", "\\'")
+            self.spark.sql(
+                f"CREATE TABLE {self.visit_table} ({VISIT_SCHEMA}) "
+                f"USING parquet PARTITIONED BY (dt) LOCATION '{location}'"
+            )
+            days = sorted({*days, *self.visits.partitions()})
         for some_days in itertools.batched(days, DAYS_PER_STATEMENT):
             partitions = " ".join(f"PARTITION (dt='{day}')" for day in some_days)
             self.spark.sql(f"ALTER TABLE {self.visit_table} ADD IF NOT EXISTS {partitions}")
-        self.spark.catalog.refreshTable(self.visit_table)
-        self.visit_days.record(store_days)
+        self.refresh()

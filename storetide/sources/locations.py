@@ -2,11 +2,12 @@
 
 from urllib.parse import urlsplit
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storetide import filesystem
-from storetide.functions.names import unescape_name
+from storetide.functions.columns import evaluated_once
+from storetide.functions.names import NAME_SEPARATOR, unescape_name
 
 # Side files describe the data file beside them and hold no scans or visits.
 SIDE_FILE_SUFFIX = "metadata"
@@ -17,10 +18,13 @@ def is_side_file(path: Column | str = "file_path") -> Column:
     return F.endswith(path, F.lit(SIDE_FILE_SUFFIX))
 
 
-def store_and_rest(spark: SparkSession, root: str) -> tuple[Column, Column]:
-    """For rows read from files below ``root``: the store, and the path inside its folder."""
-    folders = urlsplit(filesystem.qualified(spark, root), allow_fragments=False).path
+def with_location(rows: DataFrame, root: str) -> DataFrame:
+    """Add ``store``, and ``file_path`` within its folder, to rows read from below ``root``."""
+    folders = urlsplit(filesystem.qualified(rows.sparkSession, root), allow_fragments=False).path
     depth = len([name for name in folders.split("/") if name])
-    layout = rf"\A\w+:(?://[^/]*)?(?:/[^/]+){{{depth}}}/(.+?)(?!(?<=~)/~)/(.+)\z"
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    return tuple(unescape_name(F.regexp_extract(path, layout, group)) for group in (1, 2))
+    prefix = rf"\A\w+:(?://[^/]*+)?(?:/[^/]++){{{depth}}}/"
+    encoded = F.split("_metadata.file_path", prefix, 2)[1]
+    below_root = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    located = rows.select("*", evaluated_once(parts=F.split(below_root, NAME_SEPARATOR, 2)))
+    store, file_path = (unescape_name(F.get("parts", place)) for place in (0, 1))
+    return located.select(*rows.columns, evaluated_once(store=store, file_path=file_path))

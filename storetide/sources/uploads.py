@@ -9,7 +9,7 @@ from storetide.functions.names import escape_name
 from storetide.functions.times import parse_time
 from storetide.session import list_files_in_bulk
 from storetide.sinks.text_files import keeping_leading_mark, write_files
-from storetide.sources.locations import is_side_file, store_and_rest
+from storetide.sources.locations import is_side_file, with_location
 
 # The fields of a line, in order. Sensors never quote them.
 FIELDS = ("mac", "first_seen", "last_seen", "power")
@@ -36,13 +36,9 @@ def stream_upload_lines(
     reader = spark.readStream.options(
         recursiveFileLookup=True, maxFileAge="36500d", maxFilesPerTrigger=files_per_batch
     )
-    store, name = store_and_rest(spark, inbox)
-    lines = reader.text(inbox).select(
-        evaluated_once(file_path=name, store=store),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
-        F.col("value").alias("line"),
-    )
-    return lines.where(~is_side_file())
+    landed = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    lines = reader.text(inbox).select(F.col("value").alias("line"), landed.alias("received_at"))
+    return with_location(lines, inbox).where(~is_side_file())
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storetide import filesystem
-from storetide.functions.columns import evaluated_once
 from storetide.functions.names import escape_name, folder_name
 from storetide.functions.times import parse_date
 from storetide.session import list_files_in_bulk
 from storetide.sinks.text_files import CSV_OPTIONS, csv_line, keeping_leading_mark, write_files
-from storetide.sources.locations import SIDE_FILE_SUFFIX, is_side_file, store_and_rest
+from storetide.sources.locations import SIDE_FILE_SUFFIX, is_side_file, with_location
 
 FIELDS = ("mac", "first_seen", "last_seen", "power")
 # Characters. Most files are tiny, and the CSV reader allocates its buffer anew for each.
@@ -47,7 +46,6 @@ def read_visit_folders(spark: SparkSession, root: str) -> DataFrame:
     """
     filesystem.make_folder(spark, root)
     list_files_in_bulk(spark)
-    store, rest = store_and_rest(spark, root)
     # With a null marker that no field holds, a quoted empty address stays apart from a missing one.
     reader = spark.read.schema(", ".join(f"{field} string" for field in FIELDS)).options(
         **CSV_OPTIONS,
@@ -58,13 +56,12 @@ def read_visit_folders(spark: SparkSession, root: str) -> DataFrame:
         inputBufferSize=READ_BUFFER,
     )
     data = reader.csv(root).where(~is_side_file("_metadata.file_name"))
-    rows = data.select(evaluated_once(store=store, rest=rest), *FIELDS)
-    return rows.select(
+    return with_location(data, root).select(
         "store",
-        parse_date(F.regexp_extract("rest", r"\Adt=([^/]*)/", 1)).alias("dt"),
+        parse_date(F.regexp_extract("file_path", r"\Adt=([^/]*)/", 1)).alias("dt"),
         "mac",
         "first_seen",
         "last_seen",
         F.trim("power").try_cast("int").alias("power"),
-        F.concat_ws("/", "store", "rest").alias("file_path"),
+        F.concat_ws("/", "store", "file_path").alias("file_path"),
     )

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from storetide.functions.addresses import is_device
-from storetide.functions.times import from_epoch_seconds
+from storetide.functions.times import event_time, from_event_time
 from storetide.operators.visits import received_within, with_times
 from storetide.sinks.logs import BatchLog
 from storetide.sinks.warehouse import Warehouse
-from storetide.streaming.runner import event_time, start_stream
+from storetide.streaming.runner import start_stream
 
 WINDOW, STEP = "15 minutes", "5 minutes"
 MAX_DELAY = datetime.timedelta(minutes=60)
@@ -41,7 +41,7 @@ def start_live_devices(
     """
 
     def store_batch(changed: DataFrame, batch_id: int) -> None:
-        start = from_epoch_seconds(F.unix_seconds("start")).alias("window_start")
+        start = from_event_time("start").alias("window_start")
         present = changed.select("store", "shard", F.inline("present"))
         counts = present.groupBy("store", start, "shard").agg(F.count("*").alias("devices"))
         _log(warehouse).write(counts, batch_id)

@@ -60,8 +60,8 @@ class OddRows:
         return self.mostly([f" {time}", f"{time}", f"  {time} "], ODD_TIMES, 0.05)
 
     def scan(self) -> tuple:
-        start, end = self.span(self.pick(SCAN_DAYS))
-        delay = self.pick([0, 0.5, 600, 600, 3600, 3600.001, 10800, 10801, 86400, 400_000, -1])
+        start, end = self.span(self.mostly(SCAN_DAYS, [date(1969, 12, 31)], 0.01))
+        delay = self.pick([0, 0.5, 600, 600, 3600, 3600.001, 10800, 10801, 86400, 400_000, -1, -60])
         times, received = map(self.text, (start, end)), end + timedelta(seconds=delay)
         return self.store(), self.address(), *times, self.pick(POWERS), received
 
@@ -110,10 +110,12 @@ class OddRows:
         kinds = ["customer", "passerby", "staff", "fixture", "Staff", "unsure", None]
         listed = [*PLAIN_STORES[:3], *self.random.sample(ODD_STORES, 12), "silent"]
         opted_out = [*self.random.sample(ODD_ADDRESSES, 15), ADDRESSES[5], ADDRESSES[5].lower()]
+        uploads = [self.upload(number) for number in range(80)]
+        resent = [(f"again/{path}", *rest) for path, *rest in uploads[:8]]
         return {
             "scans": self.repeated([self.scan() for _ in range(1500)]),
             "visit_history": self.repeated([self.visit() for _ in range(2500)]),
-            "scan_files": [self.upload(number) for number in range(80)],
+            "scan_files": uploads + resent,
             "stores": [(store, self.pick(groups), self.pick(groups)) for store in listed],
             "campaigns": [self.campaign(number) for number in range(40)],
             "run_requests": self.repeated([self.request(number) for number in range(80)]),

@@ -18,6 +18,15 @@ def test_a_job_takes_its_day_stores_and_folders(spark, data, root, tmp_path):
     assert spark.read.parquet(output).count() == 5
 
 
+def test_weekly_and_monthly_jobs_can_follow_the_daily_one(spark, data, root):
+    tables = data(scans=[scan("a", "x", "2025-01-01 10:00")], stores=[("a", None, None)])
+    common = ["--data", tables, "--warehouse", str(root), "--run-day", "2025-01-02"]
+    main(["daily_job", *common])
+    for period in ("weekly", "monthly"):
+        main([f"{period}_job", *common, "--from-warehouse"])
+        assert lines_of(root / f"reports/a/{period}_total_unique/2025-01-02.csv") == ["visits", "1"]
+
+
 def test_a_stream_can_be_watched(data, warehouse, root, tmp_path):
     feed, scans = tmp_path / "feed", [scan(store, "x", "2025-01-01 10:00") for store in "ab"]
     feed.mkdir()

@@ -4,6 +4,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from storetide.jobs import privacy
+from storetide.jobs.device_ledger import record_sightings
+from storetide.jobs.visit_table import import_history
 from storetide.operators.visits import with_times
 from storetide.sinks import tables
 from tests.support import data_files, rows_of, stopped_at
@@ -23,7 +25,11 @@ def erase(warehouse, frame):
     privacy.archive_raw_tables(warehouse, frame("scans", scans), frame("visit_history", history))
     typed = enumerate([" aa-bb-cc-00-00-01", PLACEHOLDER, "AA:BB"])
     requests = frame("opt_outs", [(*request, moment("2024-04-01")) for request in typed])
-    return lambda: privacy.erase_opt_outs(warehouse, requests, privacy.archives(warehouse))
+
+    def run():
+        return privacy.erase_opt_outs(warehouse, requests, privacy.tables_with_addresses(warehouse))
+
+    return run
 
 
 def test_erasure_leaves_no_spelling_in_any_file(spark, warehouse, erase, root):
@@ -36,6 +42,15 @@ def test_erasure_leaves_no_spelling_in_any_file(spark, warehouse, erase, root):
     assert rows_of(refused, "opt_out_id") == [(1,), (2,)]
 
 
+def test_erasure_reaches_the_visit_table_and_the_ledger(warehouse, erase, root):
+    visits = import_history(warehouse, privacy.archives(warehouse)["visit_history"].read())
+    record_sightings(warehouse, visits)
+    assert warehouse.spark.table(warehouse.visit_table).count() == 2
+    assert {("visits", 1), ("device_ledger", 1)} < set(rows_of(erase(), "source", "erased_rows"))
+    assert GONE not in all_stored_text(root).upper()
+    assert rows_of(warehouse.spark.table(warehouse.visit_table), "mac") == [(KEPT,)]
+
+
 def test_a_stopped_erasure_is_finished_by_the_next(erase, root):
     with stopped_at(tables, "overwrite_partitions"):
         erase()

@@ -88,6 +88,13 @@ def test_an_audit_registers_each_folder_once(spark, warehouse, frame):
     assert spark.sql(f"SHOW PARTITIONS {warehouse.visit_table}").count() == 2
 
 
+def test_a_new_catalog_learns_of_the_days_that_were_stored_before(spark, warehouse, frame):
+    visit_table.backfill_visits(warehouse, frame("scans", SCANS[:1]))
+    spark.sql(f"DROP TABLE {warehouse.visit_table}")
+    visit_table.backfill_visits(warehouse, frame("scans", SCANS[1:]))
+    assert spark.table(warehouse.visit_table).count() == 2
+
+
 def test_the_ledger_takes_days_twice_and_out_of_order(warehouse, frame):
     first, second = day("2024-03-01"), day("2024-03-02")
     later = [("a", "x", second), ("b", "x", second)]

@@ -67,14 +67,16 @@ def merge_visits(warehouse: Warehouse, dated: DataFrame) -> DataFrame:
     """
     table = warehouse.visits
     table.recover()
+    if not table.partitions():
+        table.overwrite(compact(dated))
+        first_visits = table.read()
+        warehouse.register(first_visits, table.partitions())
+        return first_visits.withColumn("change", F.lit("inserted"))
+
     incoming = materialize(compact(dated))
     days = distinct_values(incoming)
-    if set(days).isdisjoint(table.partitions()):
-        changes, changed_days = incoming.withColumn("change", F.lit("inserted")), days
-    else:
-        changes = materialize(visit_changes(table.read(days), incoming))
-        changed_days = distinct_values(changes)
-    if changed_days:
+    changes = materialize(visit_changes(table.read(days), incoming))
+    if changed_days := distinct_values(changes):
         table.replace(changed_days, changes.select(VISIT_KEY), changes)
     warehouse.register(incoming, days)
     return changes

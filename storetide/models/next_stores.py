@@ -9,6 +9,7 @@ first ``reach + picks`` places is therefore exact, and the work stays linear in
 """
 
 import datetime
+import itertools
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 from storetide.functions.addresses import is_device
 from storetide.session import materialize
 
-# Bands per factor e of audience size. Any audience falls in one of fewer than 3,000.
-BAND_DENSITY = 64
+# Bands per factor e of audience size. Any audience falls in one of fewer than 700.
+BAND_DENSITY = 16
 VISITED, NEIGHBOUR, POPULAR = range(3)
 
 
@@ -44,12 +45,14 @@ def _neighbours(known: DataFrame) -> DataFrame:
 
 def _by_popularity(known: DataFrame) -> DataFrame:
     """The ``place`` of each store by audience, counted in bands of size that are then added up."""
-    band = F.floor(F.log("count") * BAND_DENSITY)
+    band = F.floor(F.log("count") * BAND_DENSITY).cast("int")
     stores = known.groupBy("store").count().withColumn("band", band)
-    ahead = F.sum("count").over(Window.orderBy(F.desc("band"))) - F.col("count")
-    bands = stores.groupBy("band").count().select("band", ahead.alias("ahead"))
+    sizes = dict(stores.groupBy("band").count().collect())
+    bands = sorted(sizes, reverse=True)
+    totals = [*itertools.accumulate(map(sizes.get, bands), initial=0)][:-1]
+    ahead = F.map_from_arrays(F.lit(bands).cast("array<int>"), F.lit(totals).cast("array<long>"))
     in_band = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("count"), "store"))
-    return stores.join(bands, "band").select("store", (F.col("ahead") + in_band).alias("place"))
+    return stores.select("store", (ahead[F.col("band")] + in_band).alias("place"))
 
 
 def likely_next_stores(

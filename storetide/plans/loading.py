@@ -50,7 +50,8 @@ def late_scan_merge(
 ) -> DataFrame:
     """Upsert the scans into the stored visits, and tell what that did to each visit."""
     warehouse = warehouse or Warehouse.fresh(spark)
-    visit_table.import_history(warehouse, read_table(spark, data_dir, "visit_history"))
+    history = read_table(spark, data_dir, "visit_history")
+    warehouse.once("history_in_visits", lambda: visit_table.import_history(warehouse, history))
     changes = visit_table.merge_visits(warehouse, same_day_scans(timed_scans(spark, data_dir)))
     visits = warehouse.visits.read().alias("visit")
     marked = visits.join(changes.alias("merged"), same_key("visit", "merged", VISIT_KEY), "left")
@@ -62,8 +63,8 @@ def device_ledger_merge(
 ) -> DataFrame:
     """Start the device ledger from the history, and add the scans in order of receipt."""
     warehouse = warehouse or Warehouse.fresh(spark)
-    device_ledger.record_sightings(warehouse, stored_sightings(spark, data_dir))
-    scans = read_table(spark, data_dir, "scans")
+    history, scans = stored_sightings(spark, data_dir), read_table(spark, data_dir, "scans")
+    warehouse.once("history_in_ledger", lambda: device_ledger.record_sightings(warehouse, history))
     for in_batch in receipt_slices(scans, batches):
         device_ledger.record_sightings(warehouse, same_day_scans(with_times(scans.where(in_batch))))
     return device_ledger.read_ledger(warehouse)

@@ -14,12 +14,12 @@ EXAMPLE_SECRET = "example-secret"
 def opt_out_erasure(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Archive scans and history, erase opted-out devices from the warehouse, and count."""
+    """Erase opted-out devices from the warehouse, which at first copies scans and history."""
     warehouse = warehouse or Warehouse.fresh(spark)
     scans, history, opt_outs = (
         read_table(spark, data_dir, name) for name in ("scans", "visit_history", "opt_outs")
     )
-    privacy.archive_raw_tables(warehouse, scans, history)
+    warehouse.once("archive", lambda: privacy.archive_raw_tables(warehouse, scans, history))
     return privacy.erase_opt_outs(warehouse, opt_outs, privacy.tables_with_addresses(warehouse))
 
 

@@ -3,12 +3,13 @@
 import hashlib
 import itertools
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from storetide import filesystem
-from storetide.session import in_parallel, new_folder
+from storetide.session import in_parallel, list_files_in_bulk, new_folder
 from storetide.sinks.logs import BatchLog, DayLog
 from storetide.sinks.tables import Ledger, PartitionedTable, Table
 
@@ -33,6 +34,7 @@ class Warehouse:
         self.visit_table = visit_table or f"visits_{digest[:12]}"
         if not re.fullmatch(r"\w+(\.\w+){0,2}", self.visit_table):
             raise ValueError(f"not a table name: {self.visit_table!r}")
+        list_files_in_bulk(spark)
         self.inbox = self.path("inbox")
         self.visits = self.partitioned("visits", VISIT_SCHEMA)
         self.visit_days = self.ledger("visit_days", "store string, dt date")
@@ -76,6 +78,12 @@ class Warehouse:
         """Note how far a job has got, for it to go on from there after a stop."""
         filesystem.write_note(self.spark, self.path(f"progress/{job}"), mark)
 
+    def once(self, name: str, step: Callable[[], object]) -> None:
+        """Carry out a step that sets the warehouse up, unless it has run to its end before."""
+        if not self.progress(name):
+            step()
+            self.note_progress(name, "finished")
+
     def register(self, store_days: DataFrame, days: list[str]) -> None:
         """Make store days visible to readers of the visit table; known ones are skipped.
 

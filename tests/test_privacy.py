@@ -7,6 +7,7 @@ from storetide.jobs import privacy
 from storetide.jobs.device_ledger import record_sightings
 from storetide.jobs.visit_table import import_history
 from storetide.operators.visits import with_times
+from storetide.plans.privacy import opt_out_erasure
 from storetide.sinks import tables
 from tests.support import data_files, rows_of, stopped_at
 from tests.tables import moment, scan, visit
@@ -58,6 +59,14 @@ def test_a_stopped_erasure_is_finished_by_the_next(erase, root):
     assert GONE not in all_stored_text(root).upper()
 
 
+def test_a_second_run_does_not_copy_erased_rows_in_again(spark, data, warehouse):
+    scans = [scan("a", mac, "2024-03-01 10:00") for mac in (GONE, KEPT)]
+    data_dir = data(scans=scans, opt_outs=[(1, GONE, moment("2024-04-01"))])
+    for erased in (1, 0):
+        report = opt_out_erasure(spark, data_dir, warehouse)
+        assert rows_of(report, "erased_rows", "remaining_rows") == [(erased, 1)]
+
+
 def test_erasure_fails_if_an_address_is_left(erase, monkeypatch):
     monkeypatch.setattr(tables.PartitionedTable, "rewrite", lambda *_: None)
     with pytest.raises(privacy.ErasureIncomplete):

@@ -1,6 +1,8 @@
-"""Every query with an exact result against its SQL: on sample, odd and empty tables."""
+"""Every query against its SQL and its documented columns: on sample, odd and empty tables."""
 
 import functools
+import re
+from pathlib import Path
 
 import pytest
 
@@ -9,11 +11,20 @@ from storetide.plans.statements import stated_queries
 from storetide.session import in_parallel
 from tests.support import assert_as_stated
 
+GUIDE = (Path(__file__).parents[1] / "docs/queries.md").read_text("utf-8")
+DOCUMENTED = dict(re.findall(r"^- \*\*(\w+)\*\*: .*\n  `(.*)`$", GUIDE, re.MULTILINE))
+
+
+def run(spark, name: str, data_dir: str):
+    result = named_queries()[name](spark, data_dir)
+    assert ", ".join(map(" ".join, result.dtypes)) == DOCUMENTED[name]
+    return result
+
 
 @pytest.mark.parametrize("name", stated_queries())
 def test_query_returns_what_its_sql_states(spark, name, small_data, odd_data, empty_data):
     def compare(data_dir):
-        assert_as_stated(named_queries()[name](spark, data_dir), name, data_dir)
+        assert_as_stated(run(spark, name, data_dir), name, data_dir)
 
     folders = (small_data, odd_data, empty_data)
     in_parallel(spark, *(functools.partial(compare, folder) for folder in folders))
@@ -21,4 +32,8 @@ def test_query_returns_what_its_sql_states(spark, name, small_data, odd_data, em
 
 @pytest.mark.parametrize("name", sorted(named_queries().keys() - set(stated_queries())))
 def test_other_queries_give_nothing_for_empty_tables(spark, name, empty_data):
-    assert named_queries()[name](spark, empty_data).collect() == []
+    assert run(spark, name, empty_data).collect() == []
+
+
+def test_only_existing_queries_are_documented():
+    assert DOCUMENTED.keys() == named_queries().keys()

@@ -31,20 +31,17 @@ def _contested_days(spans: DataFrame) -> DataFrame:
     A span that runs past midnight is repeated on those later days on which the device starts a
     scan, since only there can an overlap begin. A clock error of fifty years thus adds few rows.
     """
-    start_days = spans.select("mac", F.col("day").alias("later_day")).distinct()
-    overnight = (
-        spans.where(_number("end", DAY_SECONDS) > F.col("day"))
-        .groupBy("mac", "store", "day")
-        .agg(F.max("end").alias("end"))
-    )
-    carried = (
+    days = materialize(spans.groupBy("mac", "store", "day").agg(F.max("end").alias("end")))
+    start_days = days.select("mac", F.col("day").alias("later_day")).distinct()
+    overnight = days.where(_number("end", DAY_SECONDS) > F.col("day"))
+    carried = materialize(
         salted_join(overnight, start_days, ["mac"])
         .where(F.col("later_day").between(F.col("day") + 1, _number("end", DAY_SECONDS)))
-        .withColumns({"day": F.col("later_day"), "start": F.col("later_day") * DAY_SECONDS - 1})
+        .select("mac", "store", F.col("later_day").alias("day"), "end")
     )
-    pieces = spans.unionByName(carried.drop("later_day"))
-    device_days = pieces.groupBy("mac", "day").agg(F.count_distinct("store").alias("stores"))
-    contested = device_days.where(F.col("stores") > 1).drop("stores")
+    heard = days.unionByName(carried).groupBy("mac", "day")
+    contested = heard.agg(F.count_distinct("store").alias("stores")).where(F.col("stores") > 1)
+    pieces = spans.unionByName(carried.withColumn("start", F.col("day") * DAY_SECONDS - 1))
     return join_summary(pieces, contested, ["mac", "day"], "left_semi")
 
 
@@ -71,7 +68,7 @@ def clashing_stores(scans: DataFrame) -> DataFrame:
         epoch_seconds("first_seen").alias("start"),
         epoch_seconds("last_seen").alias("end"),
     )
-    spans = materialize(spans).withColumn("day", _number("start", DAY_SECONDS))
+    spans = spans.withColumn("day", _number("start", DAY_SECONDS))
     leading = _leading_spans(materialize(_contested_days(spans)))
 
     slots = F.sequence(_number("start", SLOT_SECONDS), _number("leads_until", SLOT_SECONDS))

@@ -1,6 +1,7 @@
 """The input tables in the forms from which queries start."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storetide.operators.visits import compact, same_day_scans, with_times
 from storetide.sinks.warehouse import Warehouse
@@ -28,6 +29,12 @@ def stored_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_times(_stored_rows(spark, data_dir))
 
 
+def stored_visits_in_month(spark: SparkSession, data_dir: str, month: int) -> DataFrame:
+    """Like :func:`stored_visits`, but skips other months by their text before any is parsed."""
+    spelled_so = F.col("first_seen").contains(f"-{month:02}-")
+    return with_times(_stored_rows(spark, data_dir).where(spelled_so))
+
+
 def stored_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only store, address and day of the stored visits, so that no time is read or parsed."""
     return _stored_rows(spark, data_dir).select("store", "mac", "dt")

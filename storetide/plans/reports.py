@@ -12,7 +12,13 @@ from storetide.jobs import reporting
 from storetide.jobs.dispatch import dispatch_runs
 from storetide.jobs.uploads import report_from_uploads
 from storetide.operators.runs import crossover_by_list
-from storetide.plans.inputs import filled_inbox, listed_stores, stored_sightings, stored_visits
+from storetide.plans.inputs import (
+    filled_inbox,
+    listed_stores,
+    stored_sightings,
+    stored_visits,
+    stored_visits_in_month,
+)
 from storetide.sinks.warehouse import Warehouse
 from storetide.sources.tables import read_table
 
@@ -65,7 +71,7 @@ def monthly_job(
         days = map(date.fromisoformat, warehouse.visits.partitions())
         visits = warehouse.visits.read(str(day) for day in days if day.month == run_day.month)
     else:
-        visits = stored_visits(spark, data_dir)
+        visits = stored_visits_in_month(spark, data_dir, run_day.month)
     return reporting.run_monthly(warehouse, visits, chosen, run_day, same_year)
 
 

@@ -1,5 +1,6 @@
 """The jobs that fill and repair the visit table."""
 
+import functools
 import itertools
 
 from pyspark.sql import DataFrame
@@ -21,7 +22,7 @@ from storetide.session import in_parallel, materialize
 from storetide.sinks.tables import distinct_values
 from storetide.sinks.warehouse import Warehouse
 from storetide.sources.locations import is_side_file
-from storetide.sources.visit_folders import read_visit_folders
+from storetide.sources.visit_folders import read_visit_folders, store_folders
 
 BACKFILL = "backfill"
 
@@ -99,10 +100,15 @@ def import_history(warehouse: Warehouse, history: DataFrame) -> DataFrame:
     return warehouse.visits.read()
 
 
-def import_folders(warehouse: Warehouse, root: str) -> DataFrame:
-    """Like :func:`import_history`, from CSV day folders, whose many files are read only once."""
-    rows = read_visit_folders(warehouse.spark, root)
-    return import_history(warehouse, materialize(rows.hint("rebalance")))
+def import_folders(warehouse: Warehouse, root: str, stores_per_step: int = 1_000) -> DataFrame:
+    """Like :func:`import_history`, from CSV day folders, whose many files are read only once.
+
+    Spark keeps the list of a query's files in one process, so stores are read a number at a time.
+    """
+    spark = warehouse.spark
+    steps = list(itertools.batched(store_folders(spark, root), stores_per_step)) or [()]
+    parts = [materialize(read_visit_folders(spark, root, step).hint("rebalance")) for step in steps]
+    return import_history(warehouse, functools.reduce(DataFrame.unionByName, parts))
 
 
 def audit_history(warehouse: Warehouse, history: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """The named queries. Each takes a session and the folder of the input tables.
 
-A query that stores something takes a ``warehouse`` as well, and works in a new one without it.
+A query that stores something takes a ``warehouse`` as well. Without one it starts a new one in
+the cluster's shared folder, and leaves it there.
+
 Where SQL can state a result, ``sql/NAME.sql`` does so for DuckDB and the tests compare the two.
 """

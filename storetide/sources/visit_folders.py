@@ -1,6 +1,8 @@
 """Visits kept as text: ``ROOT/STORE/dt=DATE/NAME.csv``, with side files in between."""
 
+import re
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,8 +40,13 @@ def write_visit_folders(history: DataFrame, root: str) -> None:
     write_files(files.select(path.alias("path"), text.alias("text")), root)
 
 
-def read_visit_folders(spark: SparkSession, root: str) -> DataFrame:
-    """The rows of all data files, shaped like the ``visit_history`` table.
+def store_folders(spark: SparkSession, root: str) -> list[str]:
+    """The names of the stores' folders, without those that Spark treats as hidden."""
+    return sorted(name for name in filesystem.child_names(spark, root) if name[0] not in "._")
+
+
+def read_visit_folders(spark: SparkSession, root: str, folders: Iterable[str] = ()) -> DataFrame:
+    """The rows in some of the :func:`store_folders`, or in all, shaped like ``visit_history``.
 
     Store and day come from the folder names, and side files are never opened. Header lines come
     through as text, for the caller to tell apart.
@@ -55,7 +62,9 @@ def read_visit_folders(spark: SparkSession, root: str) -> DataFrame:
         recursiveFileLookup=True,
         inputBufferSize=READ_BUFFER,
     )
-    data = reader.csv(root).where(~is_side_file("_metadata.file_name"))
+    paths = [f"{root}/{name}" for name in folders] or [root]
+    not_patterns = [re.sub(r"[][*?{}\\]", r"\\\g<0>", path) for path in paths]
+    data = reader.csv(not_patterns).where(~is_side_file("_metadata.file_name"))
     return with_location(data, root).select(
         "store",
         parse_date(F.regexp_extract("file_path", r"\Adt=([^/]*)/", 1)).alias("dt"),

@@ -80,6 +80,16 @@ def test_an_import_undoes_reruns_and_can_be_repeated(spark, warehouse, root, tmp
     assert spark.table(warehouse.visit_table).count() == 1
 
 
+def test_an_import_takes_its_stores_in_steps(warehouse, tmp_path):
+    stores = ["a", "a*", "b[1]", "c?", "cc"]
+    for store in stores:
+        folder = tmp_path / f"text/{store}/dt=2024-03-01"
+        folder.mkdir(parents=True)
+        (folder / "a.csv").write_text("x, 2024-03-01 10:00:00, 2024-03-01 11:00:00,-60\n")
+    imported = visit_table.import_folders(warehouse, str(tmp_path / "text"), stores_per_step=2)
+    assert rows_of(imported, "store") == [(store,) for store in stores]
+
+
 def test_an_audit_registers_each_folder_once(spark, warehouse, frame):
     history = [visit("a", "x", "2024-03-01 10:00"), visit("b", "x", "2024-03-02 10:00")]
     for rows in (history[:1], history):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 PLAIN_NAME = r"\A[A-Za-z0-9][A-Za-z0-9_-]{0,79}\z"
 LONGEST_SEGMENT = 200
 # A slash between two escaped names, as opposed to one between the segments of a long name.
-NAME_SEPARATOR = r"(?<!~)/|/(?!~)"
+NAME_SEPARATOR = r"(?<!@)/|/(?!@)"
 
 
 def folder_name(text: Column) -> Column:
@@ -31,7 +31,7 @@ def folder_name(text: Column) -> Column:
 def escape_name(text: Column) -> Column:
     """A percent-encoded name from which :func:`unescape_name` gets the text back.
 
-    ``~`` guards a name that would be empty or hidden, and joins the segments of one that is
+    ``~`` guards a name that would be empty or hidden, and ``@`` joins the segments of one that is
     too long for a file system. A dot survives only in the CSV suffixes, since Spark would
     take others for a compression format.
     """
@@ -39,10 +39,10 @@ def escape_name(text: Column) -> Column:
     encoded = F.replace(encoded, F.lit("*"), F.lit("%2A"))
     encoded = F.regexp_replace(encoded, r"\.(?!(?:csv|metadata|csv\.metadata)\z)", "%2E")
     guarded = F.regexp_replace(encoded, r"\A(?=[_.]|\z)", "~")
-    return F.regexp_replace(guarded, rf"(.{{{LONGEST_SEGMENT}}})(?=.)", "$1~/~")
+    return F.regexp_replace(guarded, rf"(.{{{LONGEST_SEGMENT}}})(?=.)", "$1@/@")
 
 
 def unescape_name(name: Column) -> Column:
     """The text behind an escaped name. Ordinary names pass through unchanged."""
-    joined = F.regexp_replace(name, r"\A~|~/~", "")
+    joined = F.regexp_replace(name, r"\A~|@/@", "")
     return F.coalesce(F.try_url_decode(F.replace(joined, F.lit("+"), F.lit("%2B"))), name)

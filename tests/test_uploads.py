@@ -1,11 +1,14 @@
 """From files in the inbox to scans, visits and the week's figures."""
 
+import itertools
+
 import pytest
 
 from storetide.jobs import uploads
 from storetide.sinks.logs import BatchLog
-from storetide.sources.uploads import stream_upload_lines
+from storetide.sources.uploads import land_uploads, stream_upload_lines
 from storetide.streaming.uploads import VISIT_UPDATER, bad_lines, scan_table, start_visit_updater
+from tests.odd_rows import ODD_STORES
 from tests.support import data_files, rows_of, stopped_at
 from tests.tables import day, moment
 
@@ -41,6 +44,14 @@ def test_bad_lines_are_quarantined_and_side_files_skipped(warehouse, upload):
     ]
 
 
+def test_any_store_and_file_name_survives_the_inbox(warehouse, frame):
+    names = sorted(itertools.product([*ODD_STORES, "@"], repeat=2))
+    files = [(name, store, moment("2024-05-02"), line("x", 10)) for store, name in names]
+    land_uploads(frame("scan_files", files), warehouse.inbox)
+    uploads.ingest_uploads(warehouse, warehouse.inbox)
+    assert rows_of(scan_table(warehouse).read(), "store", "file_path") == names
+
+
 def test_no_file_is_loaded_twice(warehouse, upload):
     with stopped_at(BatchLog, "write", call=2, after=True):
         uploads.ingest_uploads(warehouse, upload("a/1.csv", line("x", 10)))

@@ -21,6 +21,8 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scratch_parent = contextvars.ContextVar("scratch_parent", default=None)
 
 
@@ -62,17 +64,37 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """A new path in the shared folder, which lasts as long as the application or scratch scope."""
+    parent = _scratch_parent.get() or filesystem.ScratchFolder(spark, shared_folder(spark)).path
+    return f"{parent}/{uuid.uuid4().hex}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor.
 
     Later joins are planned by the size of the files, not by an estimate. The files last as long
     as the application, or the enclosing :func:`scratch_scope`.
     """
-    spark = rows.sparkSession
-    parent = _scratch_parent.get() or filesystem.ScratchFolder(spark, shared_folder(spark)).path
-    path = f"{parent}/{uuid.uuid4().hex}"
+    path = scratch_path(rows.sparkSession)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextlib.contextmanager
+def working_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A :func:`scratch_scope` for a job of several large steps, which then needs disk for one.
+
+    Shuffle files are freed as each step ends. The block is given a form of :func:`materialize`
+    for its result, which outlives it.
+    """
+    outside, before = contextvars.copy_context(), spark.conf.get(RELEASE_SHUFFLES)
+    spark.conf.set(RELEASE_SHUFFLES, "true")
+    try:
+        with scratch_scope(spark):
+            yield lambda rows: outside.run(materialize, rows)
+    finally:
+        spark.conf.set(RELEASE_SHUFFLES, before)
 
 
 @contextlib.contextmanager

@@ -14,8 +14,6 @@ KINDS = ["customer", "passerby", "staff", "fixture"]
 DEVICE = ["store", "mac"]
 # Labels of addresses that end like this are never learned from, and so can score the model.
 HELD_OUT_ENDINGS = ["0", "1", "2", "3"]
-# With fewer labelled devices than this, fixed rules do better than a model.
-MIN_EXAMPLES = 20
 FIXTURE_MINUTES = 16 * 60
 # Stands for an unknown value. It lies below any power, hour or length, so trees can split it off.
 UNKNOWN = -200
@@ -72,11 +70,14 @@ def _kind_by_rules() -> Column:
 
 
 def classify_devices(scans: DataFrame, labels: DataFrame) -> DataFrame:
-    """The ``predicted_kind`` of every store and device, by a random forest over hand labels."""
+    """The ``predicted_kind`` of every store and device, by a random forest over hand labels.
+
+    Any usable label is learned from. Only without a single one does the length of stays decide.
+    """
     devices = materialize(behaviour(scans))
     features = as_vector(*(name for name in devices.columns if name not in DEVICE))
     with training_set(devices.join(_majority_labels(labels), DEVICE), *DEVICE) as (examples, count):
-        if count < MIN_EXAMPLES:
+        if not count:
             return devices.select(*DEVICE, _kind_by_rules().alias("predicted_kind"))
         forest = RandomForestClassifier(numTrees=20, maxDepth=6, minInstancesPerNode=2, seed=1)
         model = forest.fit(examples.withColumn("features", features))

@@ -76,7 +76,7 @@ def coincidence_rates(stays: DataFrame) -> DataFrame:
     )
 
 
-def estimate_people(scans: DataFrame, labels: DataFrame, carried_share: float = 0.5) -> DataFrame:
+def estimate_people(scans: DataFrame, labels: DataFrame, carried_share: float) -> DataFrame:
     """Per store and day: the addresses heard, what is deducted from them, and the ``people`` left.
 
     Sensors cannot tell a second device from a companion. ``carried_share`` is the assumed share of
@@ -95,11 +95,11 @@ def estimate_people(scans: DataFrame, labels: DataFrame, carried_share: float =
     )
 
     def bounded(rate: str) -> Column:
-        return F.least(F.greatest(rate, F.lit(0.0)), F.lit(0.5))
+        return F.least(F.greatest(rate, F.lit(0.0)), F.lit(1.0))
 
     changed = F.col("customer_addresses") * bounded("handovers")
     devices = F.col("customer_addresses") - changed
-    second = devices * bounded("twins") * carried_share
+    second = F.least(F.col("customer_addresses") * bounded("twins"), devices) * carried_share
     rates = coincidence_rates(stays.where(kind == "customer"))
     return join_summary(days, rates, ["store"], "left").select(
         *days.columns,

@@ -9,7 +9,7 @@ import datetime
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storetide.functions.addresses import is_device, is_private, is_well_formed
@@ -41,6 +41,16 @@ def _histories(calendars: DataFrame, days_back: int, period: int) -> DataFrame:
     return histories.where(F.col("recent_days") > 0)
 
 
+def _prior(spark: SparkSession) -> DataFrame:
+    """Imagined outcomes that weigh half a device, by which the odds grow with the recent days."""
+    outcomes = [(1, 0, 3 / 16), (1, 1, 1 / 16), (9, 0, 1 / 16), (9, 1, 3 / 16)]
+    rows = (
+        F.struct(*map(F.lit, (recent_days, 0, 1, 0, 0, 0, returned, devices)))
+        for recent_days, returned, devices in outcomes
+    )
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
+
+
 def _features() -> Column:
     # A private address that was seen just once has probably been thrown away since.
     return as_vector(
@@ -58,8 +68,8 @@ def return_probabilities(
 ) -> DataFrame:
     """The ``probability`` that a device is at a store again in the period from ``first_day``.
 
-    Covers each store and device seen in the period before. Without an earlier period to learn
-    from, the probability simply grows with the device's recent days.
+    Covers each store and device seen in the period before. With little or nothing to learn from,
+    the same regression falls back on its prior.
     """
     calendars = materialize(
         visits.where(is_device() & (F.col("dt") < first_day))
@@ -69,14 +79,13 @@ def return_probabilities(
     )
     outcomes = (
         _histories(calendars, period, period)
+        .select(*HISTORY, "returned", F.lit(1.0).alias("devices"))
+        .union(_prior(visits.sparkSession))
         .groupBy(*HISTORY, "returned")
-        .agg(F.count("*").alias("devices"))
+        .agg(F.sum("devices").alias("devices"))
     )
     current = _histories(calendars, 0, period)
     with training_set(outcomes, *HISTORY, "returned") as (examples, _):
-        if examples.select("returned").distinct().count() < 2:
-            guess = F.col("recent_days") / (F.col("recent_days") + 3)
-            return current.select("store", "mac", guess.alias("probability"))
         regression = LogisticRegression(labelCol="returned", weightCol="devices", regParam=1e-3)
         model = regression.fit(examples.withColumn("features", _features()))
     scored = model.transform(current.withColumn("features", _features()))

@@ -1,21 +1,22 @@
 """Connected components and PageRank on graphs of stores or devices.
 
-Both iterate with joins, and write each step to the shared folder so that a lost executor costs
-at most that step. A task works on edges in memory only up to a counted limit.
+Both iterate with joins, at every size, and write their progress to the shared folder so that a
+lost executor costs at most a few steps.
 """
 
-import math
+import functools
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storetide.filesystem import ScratchFolder
 from storetide.functions.columns import ordered_pair
 from storetide.operators.skew import join_summary
-from storetide.session import materialize
+from storetide.session import materialize, scratch_path, working_space
 
-ROWS_PER_TASK = 1_000_000
+STEPS_PER_CHECKPOINT = 8
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -83,66 +84,43 @@ def connected_components(links: DataFrame) -> DataFrame:
     return join_summary(roots, names, ["root"]).drop("root")
 
 
-def _settle_blocks(nodes: DataFrame, edges: DataFrame, tolerance: float) -> DataFrame:
-    """Solve score = ``supply`` + what the edges inside a block carry, for each block on its own."""
-
-    def settle(block_nodes: pd.DataFrame, block_edges: pd.DataFrame) -> pd.DataFrame:
-        index = pd.Index(block_nodes["node"])
-        source, target = (index.get_indexer(block_edges[end]) for end in ("source", "target"))
-        share, supply = block_edges["share"].to_numpy(float), block_nodes["supply"].to_numpy()
-        score, change = supply, math.inf
-        while change > tolerance:
-            updated = supply + np.bincount(target, share * score[source], len(index))
-            score, change = updated, np.max(np.abs(updated - score) / updated)
-        return block_nodes[["node", "previous"]].assign(score=score)
-
-    blocks = nodes.groupBy("block").cogroup(edges.groupBy("block"))
-    return blocks.applyInPandas(settle, "node string, previous double, score double")
+def _walk(scores: DataFrame, shares: DataFrame) -> DataFrame:
+    """One step of score = 1 + inflow."""
+    carried = shares.join(scores.withColumnRenamed("node", "source"), "source")
+    inflow = F.sum(F.col("share") * F.col("score"))
+    return carried.groupBy(F.col("target").alias("node")).agg((1 + inflow).alias("score"))
 
 
 def pagerank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-11,
-    rows_per_task: int = ROWS_PER_TASK,
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
 ) -> DataFrame:
     """The converged PageRank ``score`` of each ``node``, over (source, target, weight) edges.
 
     Jumps land on all nodes alike, so they only scale the result: it is the solution of
-    score = 1 + damping × inflow, divided by its sum. That system is solved by block Jacobi
-    iteration. Nodes are hashed into blocks that fit a task, each task settles the flow inside its
-    block, and a join carries the flow between blocks. Both inputs are read repeatedly and should
-    be stored.
+    score = 1 + damping × inflow, divided by its sum. Each step is a join and an aggregate. Every
+    few steps the scores are stored and the ones before are freed, until none moves by more than
+    ``tolerance`` of itself in between.
     """
-    block_count = max(1, math.ceil((nodes.count() + edges.count()) / rows_per_task))
-
-    def block(node: str) -> Column:
-        return F.pmod(F.xxhash64(node), F.lit(block_count))
-
+    spark = nodes.sparkSession
     outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
     shares = join_summary(edges, outflow, ["source"]).select(
         "source", "target", (damping * F.col("weight") / F.col("outflow")).alias("share")
     )
-    if block_count > 1:
-        shares = materialize(shares)
-    inside = shares.where(block("source") == block("target")).withColumn("block", block("target"))
-    between = shares.where(block("source") != block("target"))
-
-    supplied = nodes.select("node", F.lit(0.0).alias("previous"), F.lit(1.0).alias("supply"))
-    while True:
-        blocked = supplied.withColumn("block", block("node"))
-        scores = materialize(_settle_blocks(blocked, inside, tolerance))
-        moved = F.abs(F.col("score") - F.col("previous")) > tolerance * F.col("score")
-        if block_count == 1 or scores.where(moved).isEmpty():
-            total = scores.agg(F.sum("score")).scalar()
-            return scores.select("node", (F.col("score") / total).alias("score"))
-        inflow = (
-            between.join(scores.withColumnRenamed("node", "source"), "source")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("share") * F.col("score")).alias("inflow"))
-        )
-        supply = 1 + F.coalesce("inflow", F.lit(0.0))
-        supplied = scores.join(inflow, "node", "left").select(
-            "node", F.col("score").alias("previous"), supply.alias("supply")
-        )
+    # A loop that carries nothing keeps a node without inflow in the result.
+    loops = nodes.select("node", "node", F.lit(0.0))
+    with working_space(spark) as keep:
+        shares = materialize(shares.union(loops).hint("rebalance"))
+        scores, earlier = nodes.select("node", F.lit(1 / (1 - damping)).alias("score")), None
+        while True:
+            stepped = functools.reduce(_walk, [shares] * STEPS_PER_CHECKPOINT, scores)
+            previous = scores.withColumnRenamed("score", "previous")
+            folder = ScratchFolder(spark, scratch_path(spark))
+            stepped.write.parquet(f"{folder.path}/scores")
+            scores = spark.read.schema(stepped.schema).parquet(f"{folder.path}/scores")
+            moved = F.abs(F.col("score") - F.col("previous")) > tolerance * F.col("score")
+            if scores.join(previous, "node").where(moved).isEmpty():
+                total = scores.agg(F.sum("score")).scalar()
+                return keep(scores.select("node", (F.col("score") / total).alias("score")))
+            if earlier:
+                earlier.remove()
+            earlier = folder

@@ -1,5 +1,7 @@
 """How well the sensors deliver: how late, by what clock, and how often the same file."""
 
+import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,29 +12,37 @@ from storetide.operators.skew import join_summary
 from storetide.session import materialize
 from storetide.sources.locations import is_side_file
 
-# A scan that claims to be older than this on arrival comes from a clock that was reset.
+# By default, a scan that claims to be older than this on arrival comes from a clock that was reset.
 MAX_AGE_DAYS = 365
 
 
-def _with_age(scans: DataFrame) -> DataFrame:
-    """The scans with a last time, with the ``minutes`` from then until they were received."""
-    minutes = minutes_between("last_seen", "received_at")
-    judged = {"minutes": minutes, "ahead": minutes < 0, "reset": minutes > MAX_AGE_DAYS * 24 * 60}
-    return scans.dropna(subset="last_seen").withColumns(judged)
+def _with_clock(scans: DataFrame, max_age_days: int) -> DataFrame:
+    """The scans, with whether their clock ran ``ahead`` or was ``reset``; null without a time."""
+    ended, received = F.col("last_seen"), F.col("received_at")
+    oldest = received - F.lit(datetime.timedelta(max_age_days))
+    return scans.withColumns({"ahead": ended > received, "reset": ended < oldest})
 
 
-def delivery_delays(scans: DataFrame) -> DataFrame:
+def delivery_delays(scans: DataFrame, max_age_days: int = MAX_AGE_DAYS) -> DataFrame:
     """Per store: exact percentiles of the minutes until a scan arrives, and the ``late_share``.
 
-    A scan is late if it misses the daily run for its day. Scans from a wrong clock are left out.
+    A scan is late if it misses the daily run for its day. ``scans`` counts those whose delay can
+    be told. All others are counted by the reason: no time, or a clock that is ahead or was reset.
     """
+    reasons = {
+        "untimed_scans": F.col("last_seen").isNull(),
+        "ahead_scans": F.col("ahead"),
+        "reset_scans": F.col("reset"),
+    }
+    sound = ~F.col("ahead") & ~F.col("reset")
+    minutes = F.when(sound, minutes_between("last_seen", "received_at")).alias("minutes")
     histogram = (
-        _with_age(scans)
-        .where(~F.col("ahead") & ~F.col("reset"))
-        .groupBy("store", "minutes")
+        _with_clock(scans, max_age_days)
+        .groupBy("store", minutes)
         .agg(
-            F.count("*").alias("times"),
-            F.count_if(misses_daily_run(date_of("last_seen"))).alias("late"),
+            F.count_if(sound).alias("times"),
+            F.count_if(sound & misses_daily_run(date_of("last_seen"))).alias("late"),
+            *(F.count_if(reason).alias(name) for name, reason in reasons.items()),
         )
     )
     return (
@@ -43,17 +53,19 @@ def delivery_delays(scans: DataFrame) -> DataFrame:
             exact_percentile("minutes", 50).alias("median_minutes"),
             exact_percentile("minutes", 90).alias("p90_minutes"),
             exact_percentile("minutes", 99).alias("p99_minutes"),
-            (F.sum("late") / F.sum("times")).alias("late_share"),
+            F.try_divide(F.sum("late"), F.sum("times")).alias("late_share"),
+            *(F.sum(name).alias(name) for name in reasons),
         )
     )
 
 
-def clock_faults(scans: DataFrame) -> DataFrame:
+def clock_faults(scans: DataFrame, max_age_days: int = MAX_AGE_DAYS) -> DataFrame:
     """The stores and days of receipt with scans dated in the future, or impossibly long ago.
 
     Such scans make visits on days that are never reported, and are missing from their true day.
     """
-    days = _with_age(scans).groupBy("store", date_of("received_at").alias("dt"))
+    timed = _with_clock(scans.dropna(subset="last_seen"), max_age_days)
+    days = timed.groupBy("store", date_of("received_at").alias("dt"))
     counts = days.agg(
         F.count("*").alias("scans"),
         F.count_if("ahead").alias("ahead_scans"),

@@ -21,10 +21,12 @@ def device_kind_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify_devices(timed_scans(spark, data_dir), labels)
 
 
-def people_count_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+def people_count_estimate(
+    spark: SparkSession, data_dir: str, carried_share: float = 0.5
+) -> DataFrame:
     """The customers behind each store's daily addresses, with every deduction shown."""
     labels = read_table(spark, data_dir, "device_labels")
-    return estimate_people(timed_scans(spark, data_dir), labels)
+    return estimate_people(timed_scans(spark, data_dir), labels, carried_share)
 
 
 def traffic_forecast(

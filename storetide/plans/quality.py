@@ -60,14 +60,20 @@ def simultaneous_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     return clashing_stores(timed_scans(spark, data_dir))
 
 
-def scan_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_delay_profile(
+    spark: SparkSession, data_dir: str, max_age_days: int = sensors.MAX_AGE_DAYS
+) -> DataFrame:
     """How long each store's scans take to arrive, to choose run hours and waiting times by."""
-    return sensors.delivery_delays(with_times(read_table(spark, data_dir, "scans"), ["last_seen"]))
+    scans = with_times(read_table(spark, data_dir, "scans"), ["last_seen"])
+    return sensors.delivery_delays(scans, max_age_days)
 
 
-def sensor_clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_clock_faults(
+    spark: SparkSession, data_dir: str, max_age_days: int = sensors.MAX_AGE_DAYS
+) -> DataFrame:
     """The days on which a store's sensor filed scans under a date that cannot be right."""
-    return sensors.clock_faults(with_times(read_table(spark, data_dir, "scans"), ["last_seen"]))
+    scans = with_times(read_table(spark, data_dir, "scans"), ["last_seen"])
+    return sensors.clock_faults(scans, max_age_days)
 
 
 def resent_uploads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 SELECT store, received_at::DATE AS dt, count(*) AS scans,
-    count(*) FILTER (minutes < 0) AS ahead_scans,
-    count(*) FILTER (minutes > 365 * 24 * 60) AS reset_scans,
+    count(*) FILTER (last_seen > received_at) AS ahead_scans,
+    count(*) FILTER (last_seen < received_at - INTERVAL 365 DAY) AS reset_scans,
     (ahead_scans + reset_scans) / count(*) AS faulty_share
-FROM (SELECT *, date_sub('minute', last_seen, received_at) AS minutes FROM timed_scans)
+FROM timed_scans
 WHERE last_seen IS NOT NULL
 GROUP BY store, dt
 HAVING faulty_share > 0

@@ -2,7 +2,9 @@
 
 import contextlib
 import contextvars
+import functools
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -24,6 +26,7 @@ SESSION_DEFAULTS = {
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scratch_parent = contextvars.ContextVar("scratch_parent", default=None)
+_making_folder = threading.Lock()
 
 
 def build_session(app_name: str = "storetide", settings: dict | None = None) -> SparkSession:
@@ -32,10 +35,16 @@ def build_session(app_name: str = "storetide", settings: dict | None = None) ->
     return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
 
 
+@functools.cache
+def _own_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="storetide-", ignore_cleanup_errors=True)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a session that runs on a single machine may go without the setting.
+    Only a session that runs on a single machine may go without the setting. It gets a temporary
+    folder, which is removed when the process ends.
     """
     context = spark.sparkContext
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -43,8 +52,8 @@ def shared_folder(spark: SparkSession) -> str:
         return named.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="storetide-"))
-    return context.getCheckpointDir()
+    with _making_folder:
+        return _own_folder().name
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -88,13 +97,15 @@ def working_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
     Shuffle files are freed as each step ends. The block is given a form of :func:`materialize`
     for its result, which outlives it.
     """
-    outside, before = contextvars.copy_context(), spark.conf.get(RELEASE_SHUFFLES)
-    spark.conf.set(RELEASE_SHUFFLES, "true")
+    outside, releasing = contextvars.copy_context(), spark.conf.get(RELEASE_SHUFFLES) == "true"
+    if not releasing:
+        spark.conf.set(RELEASE_SHUFFLES, "true")
     try:
         with scratch_scope(spark):
             yield lambda rows: outside.run(materialize, rows)
     finally:
-        spark.conf.set(RELEASE_SHUFFLES, before)
+        if not releasing:
+            spark.conf.set(RELEASE_SHUFFLES, "false")
 
 
 @contextlib.contextmanager

@@ -1,14 +1,16 @@
-"""Components and PageRank against plain versions, also when the graph does not fit one task."""
+"""Components and PageRank against plain versions."""
 
 import collections
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from storetide.operators.graphs import connected_components, pagerank
 from storetide.plans.network import store_flow_rank
-from tests.support import ask, rows_of
+from storetide.session import shared_folder
+from tests.support import ask, data_files, rows_of
 
 
 def plain_components(links):
@@ -49,15 +51,18 @@ def test_components_of_a_chain_a_star_and_odd_names(frame):
     assert rows_of(found) == plain_components(links)
 
 
-def test_pagerank_carries_flow_between_blocks(frame):
+def test_pagerank_converges_and_keeps_only_its_result(spark, frame):
     nodes, draw = list("abcdefgh"), random.Random(2)
     edges = [(draw.choice("abcdef"), draw.choice("abcdefg"), draw.randint(1, 9)) for _ in range(16)]
     graph = (
         frame("node string", [(node,) for node in nodes]),
         frame("source string, target string, weight bigint", edges),
     )
-    scores = pagerank(*graph, damping=0.3, tolerance=1e-5, rows_per_task=8)
-    assert dict(scores.collect()) == pytest.approx(plain_pagerank(nodes, edges, 0.3), rel=1e-5)
+    shared = Path(shared_folder(spark))
+    before = data_files(shared)
+    scores = pagerank(*graph)
+    assert dict(scores.collect()) == pytest.approx(plain_pagerank(nodes, edges), rel=1e-9)
+    assert len(data_files(shared) - before) == len(scores.inputFiles())
 
 
 @pytest.mark.parametrize("tables", ["medium_data", "odd_data"])

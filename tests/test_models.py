@@ -52,6 +52,14 @@ def test_without_labels_kinds_follow_from_the_length_of_stays(spark, data):
     assert rows_of(found) == [("a", kind, kind) for kind in lengths]
 
 
+@pytest.mark.parametrize(("kind", "count"), [("staff", 19), ("staff", 1), ("customer", 2)])
+def test_even_a_few_labels_are_learned_from(spark, data, kind, count):
+    scans = [scan("a", f"{number}x", "2024-03-10 10:00", minutes=1) for number in range(30)]
+    labels = [(number, "a", f"{number}x", kind) for number in range(count)]
+    found = predictions.device_kind_classifier(spark, data(scans=scans, device_labels=labels))
+    assert rows_of(found, "predicted_kind") == [(kind,)] * 30
+
+
 def test_the_forecast_beats_the_stores_mean(spark, large_data):
     [(days, error_ratio)] = ask(
         large_data,
@@ -103,6 +111,13 @@ def test_without_an_earlier_period_frequent_visitors_are_likelier(spark, data):
     assert 0 < once[2] < twice[2] < 1
 
 
+def test_it_is_learned_that_nobody_ever_returns(spark, data):
+    history = [visit("a", str(number), "2024-01-01 10:00") for number in range(200)]
+    history.append(visit("a", "new", "2024-01-29 10:00"))
+    found = predictions.return_propensity(spark, data(visit_history=history))
+    assert found.first().probability < 0.02
+
+
 def test_most_devices_try_one_of_the_predicted_stores(spark, large_data):
     [(devices, hit_rate)] = ask(
         large_data,

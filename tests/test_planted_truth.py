@@ -53,8 +53,11 @@ def test_every_odd_campaign_gets_its_visits_and_a_range_or_none(spark, odd_data)
         assert row.extra_low <= row.extra_visits <= row.extra_high <= row.visits
 
 
-def day_at_a_store(draw, date, customers: int, changing: float, carrying: float) -> list[tuple]:
-    """Scans of customers, of whom some change address and some carry two devices, and of others."""
+def day_at_a_store(draw, date, changing: float, carrying: float, accompanied: float) -> tuple:
+    """The scans of a day, and the true number of customers.
+
+    Of 500 parties, some change address, some carry two devices, and some are two people.
+    """
 
     def heard(first_byte: str, second: float, minutes: float) -> tuple:
         address = ":".join([first_byte, *(f"{byte:02X}" for byte in draw.integers(256, size=5))])
@@ -62,28 +65,46 @@ def day_at_a_store(draw, date, customers: int, changing: float, carrying: float)
         return scan("a", address, str(start), minutes)
 
     scans = [heard("A0", 0, 480), *(heard("A2", draw.uniform(0, 36_000), 1) for _ in range(100))]
-    for _ in range(customers):
-        second, minutes, luck = draw.uniform(0, 36_000), int(draw.integers(10, 60)), draw.random()
-        scans.append(heard("A2" if luck < 0.5 else "A0", second, minutes))
-        if luck < changing:
+    people = 500
+    for _ in range(people):
+        second, minutes = draw.uniform(0, 36_000), int(draw.integers(10, 60))
+        privacy, company = draw.random(2)
+        scans.append(heard("A2" if privacy < 0.5 else "A0", second, minutes))
+        if privacy < changing:
             scans.append(heard("A6", second + 60 * minutes + 20, 15))
-        if luck > 1 - carrying:
+        if company < carrying + accompanied:
             scans.append(heard("A4", second + draw.integers(30), minutes))
+            people += company >= carrying
     store, address, *rest = scans[-1]
-    return [*scans, (store, address.lower(), *rest), (store, None, *rest)]
-
-
-@pytest.mark.parametrize(("changing", "carrying"), [(0, 0), (0.2, 0.3)])
-def test_changed_addresses_and_twins_are_told_from_chance(spark, data, changing, carrying):
-    draw, customers = np.random.default_rng(2), 500
-    days = [day_at_a_store(draw, date, customers, changing, carrying) for date in DAYS[:20]]
-    found = people_count_estimate(spark, data(scans=[row for rows in days for row in rows]))
+    return [*scans, (store, address.lower(), *rest), (store, None, *rest)], people
+
+
+@pytest.mark.parametrize(
+    ("changing", "carrying", "accompanied", "carried_share"),
+    [(0, 0, 0, 0.5), (0.2, 0.15, 0.15, 0.5), (0.2, 0.3, 0, 1)],
+)
+def test_people_are_counted_if_the_share_of_second_devices_is_known(
+    spark, data, changing, carrying, accompanied, carried_share
+):
+    draw = np.random.default_rng(2)
+    habits = changing, carrying, accompanied
+    days, people = zip(*(day_at_a_store(draw, date, *habits) for date in DAYS[:20]))
+    tables = data(scans=[row for rows in days for row in rows])
+    found = people_count_estimate(spark, tables, carried_share)
     daily = found.drop("store", "dt").toPandas().mean()
     assert (daily["passersby"], daily["staff"], daily["fixtures"]) == (100, 1, 0)
-    assert daily["changed_addresses"] == pytest.approx(changing * customers, abs=15)
-    # Half of all twins are taken for companions.
-    assert daily["second_devices"] == pytest.approx(carrying * customers / 2, abs=15)
-    assert daily["people"] == pytest.approx(customers * (1 + carrying / 2), rel=0.04)
+    assert daily["changed_addresses"] == pytest.approx(changing * 500, abs=15)
+    assert daily["second_devices"] == pytest.approx(carrying * 500, abs=15)
+    assert daily["people"] == pytest.approx(np.mean(people), rel=0.04)
+
+
+def test_phones_that_keep_changing_address_count_once(spark, data):
+    scans = [
+        scan("a", f"A2:00:00:00:{hour}:0{part}", f"2024-03-01 {hour}:{part}0", minutes=9.5)
+        for hour in range(10, 20)
+        for part in range(4)
+    ]
+    assert rows_of(people_count_estimate(spark, data(scans=scans)), "people") == [(10,)]
 
 
 def test_people_never_exceed_the_addresses_of_odd_scans(spark, odd_data):

@@ -99,33 +99,65 @@ def _meetings_of(pairs: DataFrame, stays: DataFrame, rule: Togetherness) -> Data
     return _meetings(own.join(_as_other(stays, OCCASION), [*OCCASION, "other_mac"]), rule)
 
 
+def _alike(stays: DataFrame, *traits: Column | str) -> DataFrame:
+    """Each device with the lowest other address whose stays have the very same set of traits."""
+    marks = stays.select("mac", F.struct(*traits).alias("mark")).distinct()
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "mark")) for seed in range(2))
+    signed = marks.groupBy("mac").agg(F.array(*halves).alias("signature"))
+    lowest = signed.groupBy("signature").agg(F.min("mac").alias("other_mac"))
+    paired = join_summary(signed, lowest, ["signature"]).select(PAIR)
+    return paired.where(F.col("mac") != F.col("other_mac"))
+
+
+def _sure_links(stays: DataFrame, rule: Togetherness) -> DataFrame:
+    """Links that need no comparing, since all stays in a cell meet.
+
+    Devices are linked that share all their cells, on this grid or one shifted by half a cell, and
+    so is one that often shares a cell with its lowest address.
+    """
+    width = rule.seconds + 1
+    shifted = (F.floor(F.col(time) / width + 0.5) for time in ("arrival", "left_from"))
+    lowest = stays.groupBy(CELL).agg(F.min("mac").alias("other_mac"))
+    with_lowest = join_summary(stays, lowest, CELL).where(F.col("mac") != F.col("other_mac"))
+    alike = _alike(stays, *CELL).union(_alike(stays, *OCCASION, *shifted))
+    return alike.unionByName(_links(with_lowest, rule))
+
+
+def _neighbouring_groups(grouped: DataFrame, rule: Togetherness) -> DataFrame:
+    """The pairs of groups that are in adjacent cells often enough for members to be linked.
+
+    The smaller ``group`` comes first, since its stays are the ones that are copied for each pair.
+    """
+    sizes = grouped.groupBy("group").agg(F.struct(F.count("*"), "group").alias("mac"))
+    presence = join_summary(grouped.select(*CELL, "group").distinct(), sizes, ["group"])
+    near = salted_join(_looking(presence, AHEAD), _as_other(presence, CELL), CELL)
+    apart = near.where(F.col("mac") != F.col("other_mac")).select(*ordered_pair(*PAIR), *OCCASION)
+    return _links(apart, rule).select("mac.group", "other_mac.group").toDF("group", "other_group")
+
+
 def _crowd_links(crowded: DataFrame, rule: Togetherness) -> DataFrame:
     """Links that connect the same devices as all links made in crowds alone would.
 
-    Only devices that are in a crowd often enough take part. Each is first compared with just the
-    lowest address of its cell, which connects a crowd that moves as one. After that, a stay looks
-    at the members of that address's group only if it is not in the group itself.
+    Only devices that are in a crowd often enough take part, and of those with equal stays only
+    one. Sure links gather them into groups. A crowd is then paired by its groups, not its devices,
+    and devices are compared only between groups that keep being near each other.
     """
     occasions = crowded.groupBy("mac").agg(F.count_distinct(*OCCASION).alias("occasions"))
     habitual = occasions.where(F.col("occasions") >= rule.occasions)
     stays = materialize(join_summary(crowded, habitual, ["mac"], "left_semi"))
+    twins = materialize(_alike(stays, *OCCASION, "arrival", "left_from", "left_until"))
+    stays = materialize(stays.join(twins, "mac", "left_anti"))
 
-    lowest = stays.groupBy(CELL).agg(F.min("mac").alias("other_mac"))
-    with_lowest = join_summary(stays, lowest, CELL).where(F.col("mac") != F.col("other_mac"))
-    stars = materialize(_links(with_lowest, rule))
-    groups = connected_components(stars).select(F.col("node").alias("mac"), "component")
+    sure = materialize(_sure_links(stays, rule))
+    groups = connected_components(sure).select(F.col("node").alias("mac"), "component")
     grouped = stays.join(groups, "mac", "left").withColumn("group", F.coalesce("component", "mac"))
     grouped = materialize(grouped.drop("component"))
 
-    main = grouped.groupBy(CELL).agg(F.min_by("group", "mac").alias("main"))
-    in_main = F.col("group") == F.col("main")
-    targets = join_summary(grouped, main, CELL).withColumn("in_main", in_main)
-    sought = F.explode(F.when(in_main, F.lit([False])).otherwise(F.lit([False, True])))
-    seekers = join_summary(_looking(grouped, AHEAD), main, CELL).withColumn("in_main", sought)
-    part = [*CELL, "in_main"]
-    compared = salted_join(materialize(seekers), _as_other(targets, part), part)
-    apart = compared.where(F.col("group") != F.col("other_group"))
-    return stars.unionByName(_links(_meetings(apart, rule), rule))
+    candidates = materialize(_neighbouring_groups(grouped, rule))
+    seekers = materialize(salted_join(grouped, candidates, ["group"]))
+    place = [*CELL, "other_group"]
+    compared = salted_join(_looking(seekers, ADJACENT), _as_other(grouped, CELL), place)
+    return twins.union(sure).unionByName(_links(_meetings(compared, rule), rule))
 
 
 def _all_links(stays: DataFrame, rule: Togetherness) -> DataFrame:

@@ -15,7 +15,7 @@ from storetide.functions.columns import as_column, ordered_pair
 from storetide.functions.times import epoch_seconds
 from storetide.operators.skew import join_summary, salted_join
 from storetide.operators.visits import device_spans
-from storetide.session import materialize, task_count
+from storetide.session import materialize
 
 DAY_SECONDS = 86_400
 SLOT_SECONDS = 300
@@ -69,7 +69,7 @@ def clashing_stores(scans: DataFrame) -> DataFrame:
         epoch_seconds("last_seen").alias("end"),
     )
     spans = spans.withColumn("day", _number("start", DAY_SECONDS))
-    leading = _leading_spans(materialize(_contested_days(spans)))
+    leading = materialize(_leading_spans(materialize(_contested_days(spans))))
 
     slots = F.sequence(_number("start", SLOT_SECONDS), _number("leads_until", SLOT_SECONDS))
     timelines = leading.withColumnRenamed("store", "store_a").withColumn("slot", F.explode(slots))
@@ -81,10 +81,8 @@ def clashing_stores(scans: DataFrame) -> DataFrame:
         F.col("start").alias("moment"),
         F.col("end").alias("own_end"),
     )
-    place, tasks = ["mac", "day", "slot"], task_count(scans.sparkSession)
     return (
-        starts.repartition(tasks, *place)
-        .join(timelines.repartition(tasks, *place).hint("merge"), place)
+        salted_join(starts, timelines, ["mac", "day", "slot"])
         .where(F.col("moment").between(F.col("start"), F.col("leads_until")))
         .where(F.col("store_a") != F.col("store_b"))
         .groupBy(*ordered_pair("store_a", "store_b"))

@@ -27,6 +27,17 @@ def local_session(folder: Path) -> SparkSession:
     return build_session("storetide tests", settings)
 
 
+def rows_moved(spark: SparkSession, job_group: str) -> int:
+    """The rows that a group of finished jobs shuffled or wrote, by their stages' metrics."""
+    context = spark.sparkContext
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(job_group))
+    ids = {stage for job in jobs for stage in job.stageIds}
+    stages = map(store.lastStageAttempt, filter(tracker.getStageInfo, ids))
+    return sum(stage.shuffleWriteRecords() + stage.outputRecords() for stage in stages)
+
+
 def in_order(rows) -> list[tuple]:
     """Rows sorted by everything but their floats, nulls first."""
 

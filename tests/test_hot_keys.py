@@ -10,8 +10,9 @@ from storetide.operators.companions import Togetherness, companions
 from storetide.operators.skew import salted_join
 from storetide.plans.inputs import stored_sightings, stored_visits
 from storetide.plans.network import trade_areas
-from tests.support import ask, assert_as_stated, rows_of
-from tests.tables import visit
+from storetide.plans.quality import simultaneous_sightings
+from tests.support import ask, assert_as_stated, rows_moved, rows_of
+from tests.tables import scan, visit
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -58,3 +59,31 @@ def test_companions_do_not_depend_on_what_counts_as_a_crowd(spark, data, crowd):
     groups = companions(stored_visits(spark, data_dir), Togetherness(crowd=crowd))
     assert_as_stated(groups, "companion_groups", data_dir)
     assert groups.select("group_mac").distinct().count() > 2
+
+
+def test_twice_the_crowd_is_about_twice_the_work(spark, data):
+    def moved(devices: int) -> int:
+        draw, group = random.Random(5), f"crowd of {devices}"
+        history = [
+            visit("a", f"x{number}", f"2024-01-0{day} 1{draw.randrange(6)}:00:0{draw.randrange(9)}")
+            for day in "123"
+            for number in range(devices)
+        ]
+        visits = stored_visits(spark, data(visit_history=history))
+        spark.sparkContext.setJobGroup(group, group)
+        assert companions(visits).select("group_mac").distinct().count() == 6**3
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return rows_moved(spark, group)
+
+    assert moved(6000) < 2.2 * moved(3000)
+
+
+def test_an_address_heard_everywhere_at_once_clashes_exactly(spark, data):
+    draw = random.Random(6)
+    scans = [
+        scan(f"store{number}", "x", f"2024-03-01 10:0{minute}:{draw.randrange(60):02}", 0.5)
+        for number in range(60)
+        for minute in range(5)
+    ]
+    data_dir = data(scans=scans)
+    assert_as_stated(simultaneous_sightings(spark, data_dir), "simultaneous_sightings", data_dir)

@@ -10,12 +10,13 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from storetide.plans.catalog import named_queries
+from storetide.plans.inputs import campaign_requests, listed_stores, stored_visits
 from storetide.session import build_session
 from storetide.sinks.warehouse import Warehouse
-from storetide.sources.feed import stream_scans
-from storetide.sources.tables import read_table
+from storetide.sources.feed import stream_campaign_requests, stream_scans
 from storetide.sources.uploads import stream_upload_lines
 from storetide.streaming.arrivals import start_hourly_arrivals
+from storetide.streaming.campaign_requests import start_campaign_desk
 from storetide.streaming.campaigns import start_campaign_monitor
 from storetide.streaming.crossover import start_crossover
 from storetide.streaming.dedup import start_dedup
@@ -38,16 +39,24 @@ def secret_file(path: str) -> str:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
+TODAY = datetime.date.today()
+
 # How each optional parameter of a query is given on the command line.
 OPTIONS = {
-    "run_day": {"type": day, "required": True, "help": "the day on which the job is due"},
+    "run_day": {"type": day, "default": TODAY, "help": "the day on which it is due; else today"},
+    "run_days": {"type": day, "nargs": "+", "default": [TODAY], "help": "such days; else today"},
     "first_day": {"type": day, "required": True, "help": "the first day of the period"},
     "last_day": {"type": day, "required": True, "help": "the last day of the period"},
     "stores": {"nargs": "+", "help": "the stores to report on; by default the stores table"},
     "same_year": {"action": "store_true", "help": "leave out the same month of other years"},
-    "from_warehouse": {"action": "store_true", "help": "read the visit table, not the history"},
+    "from_warehouse": {"action": "store_true", "help": "read the warehouse, not the input tables"},
     "secret": {"type": secret_file, "required": True, "help": "a file that holds the secret"},
     "batches": {"type": int, "help": "the least number of steps in which scans are fed in"},
+    "buckets": {"type": int, "help": "the buckets of a new ledger; about one per 200 MB of it"},
+    "keep_days": {"type": int, "help": "for how many days after their receipt scans are kept"},
+    "max_age_days": {"type": int, "help": "a scan that seems older comes from a reset clock"},
+    "carried_share": {"type": float, "help": "the share of twin stays that are one person"},
+    "request": {"nargs": 5, "metavar": ("STORE", "NAME", "TYPE", "START", "END")},
     "size": {"type": int, "help": "the number of rows"},
     "weight": {"type": int, "help": "one device in this many is chosen"},
     "warehouse": {"required": True, "help": "the folder for tables, reports and checkpoints"},
@@ -61,9 +70,10 @@ STREAMS = {
     "hourly_arrivals": (stream_scans, start_hourly_arrivals, []),
     "live_devices": (stream_scans, start_live_devices, []),
     "sessions": (stream_scans, start_sessions, []),
-    "crossover": (stream_scans, start_crossover, ["stores"]),
-    "campaign_monitor": (stream_scans, start_campaign_monitor, ["campaigns"]),
+    "crossover": (stream_scans, start_crossover, [listed_stores]),
+    "campaign_monitor": (stream_scans, start_campaign_monitor, [campaign_requests]),
     "sensor_silence": (stream_scans, start_silence_watch, []),
+    "campaign_requests": (stream_campaign_requests, start_campaign_desk, [stored_visits]),
 }
 
 
@@ -80,20 +90,20 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--output", help="a new folder for the result; else it is shown")
         for parameter in _parameters(query):
             flag = f"--{parameter.replace('_', '-')}"
-            command.add_argument(flag, default=argparse.SUPPRESS, **OPTIONS[parameter])
+            command.add_argument(flag, **{"default": argparse.SUPPRESS} | OPTIONS[parameter])
 
     watch = commands.add_parser("watch", help="Run a streaming job on files as they arrive.")
     watch.add_argument("job", choices=STREAMS)
     watch.add_argument("--source", required=True, help="the inbox of uploads, or the scan feed")
     watch.add_argument("--warehouse", **OPTIONS["warehouse"])
-    watch.add_argument("--data", help="the folder of the stores and campaigns tables")
+    watch.add_argument("--data", help="the folder of the input tables that the job needs")
     watch.add_argument("--interval", help='such as "5 minutes"; without it, stop once caught up')
     return parser
 
 
 def _start_stream(spark: SparkSession, arguments: argparse.Namespace) -> StreamingQuery:
-    source, start, names = STREAMS[arguments.job]
-    tables = [read_table(spark, arguments.data, name) for name in names]
+    source, start, readers = STREAMS[arguments.job]
+    tables = [read(spark, arguments.data) for read in readers]
     rows = source(spark, arguments.source)
     return start(arguments.warehouse, rows, *tables, interval=arguments.interval)
 

@@ -6,7 +6,8 @@ from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    # Naming the class in one piece saves a call into the JVM for each of its packages.
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
@@ -50,6 +51,21 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The bytes of each Parquet file directly in a folder, by name; none if it is missing."""
+    filesystem, location = _resolve(spark, folder)
+    entries = filesystem.listStatus(location) if filesystem.exists(location) else []
+    named = ((entry.getPath().getName(), entry) for entry in entries)
+    return {name: entry.getLen() for name, entry in named if name.endswith(".parquet")}
+
+
+def move_files(spark: SparkSession, source: str, target: str, prefix: str) -> None:
+    """Move a folder's Parquet files into another, with a prefix before each name."""
+    make_folder(spark, target)
+    for name in file_sizes(spark, source):
+        move(spark, f"{source}/{name}", f"{target}/{prefix}{name}")
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The names of a folder's direct entries; none if the folder is missing."""
     filesystem, location = _resolve(spark, path)

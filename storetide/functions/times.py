@@ -73,6 +73,16 @@ def from_epoch_seconds(seconds: Column | str) -> Column:
     return _epoch() + as_column(seconds).cast("interval second")
 
 
+def epoch_micros(time: Column | str) -> Column:
+    """Like :func:`epoch_seconds`, in microseconds."""
+    return ((as_column(time) - _epoch()).cast("decimal(18, 6)") * 1_000_000).cast("long")
+
+
+def from_epoch_micros(micros: Column) -> Column:
+    """The inverse of :func:`epoch_micros`."""
+    return from_epoch_seconds(micros.cast("decimal(19)") / 1_000_000)
+
+
 def event_time(time: Column | str) -> Column:
     """A wall-clock time in the zoned type that watermarks need.
 

@@ -1,4 +1,4 @@
-"""The job that answers campaign requests."""
+"""The jobs that answer campaign requests: all at once, a few as they come, or a single one."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,12 +9,20 @@ from storetide.operators.campaigns import (
     hourly_series,
     hourly_visits,
     latest_per_name,
+    request_status,
 )
 from storetide.operators.skew import join_summary
 from storetide.session import in_parallel, materialize
 from storetide.sinks.reports import publish_campaigns
+from storetide.sinks.tables import at_stores_of, matching
 from storetide.sinks.warehouse import Warehouse
 
+CLAIM = ["campaign_id", "store", "campaign_name", "requested_at"]
+OUTCOME = [
+    *("campaign_id", "status", "target_visits", "compare_visits"),
+    *("target_hours", "compare_hours", "latest"),
+]
+
 
 def run_campaigns(warehouse: Warehouse, campaigns: DataFrame, visits: DataFrame) -> DataFrame:
     """Return the hourly series of every request, and publish them under store and campaign name.
@@ -23,8 +31,9 @@ def run_campaigns(warehouse: Warehouse, campaigns: DataFrame, visits: DataFrame)
     Requests of other types are ignored. Those with unreadable or reversed dates, or for a store
     without visits, are listed in ``quarantine/campaign_requests``.
     """
-    hourly = materialize(hourly_visits(visits))
     requests = dated_requests(campaigns)
+    asked = requests.select("store").distinct()
+    hourly = materialize(hourly_visits(visits).join(asked, "store", "left_semi"))
     known = hourly.select("store", F.lit(True).alias("known")).distinct()
     problem = (
         F.when(~has_dates(), "bad_dates")
@@ -41,3 +50,41 @@ def run_campaigns(warehouse: Warehouse, campaigns: DataFrame, visits: DataFrame)
         lambda: publish_campaigns(warehouse, owners, series),
     )
     return series
+
+
+def answer_requests(
+    warehouse: Warehouse, requests: DataFrame, visits: DataFrame, earlier: DataFrame | None = None
+) -> DataFrame:
+    """Publish the files of just these requests, and return each with its status and totals.
+
+    A request leaves its folder alone if one that was made after it is among these or among the
+    ``earlier`` outcomes.
+    """
+    hourly = materialize(hourly_visits(at_stores_of(visits, requests)))
+    outcomes, served = materialize(request_status(requests, hourly)), F.col("status") == "served"
+    claims = outcomes.where(served).select(CLAIM)
+    rivals = claims.limit(0) if earlier is None else earlier.where(served).select(CLAIM)
+    winners = latest_per_name(claims.union(matching(rivals, claims, ["store", "campaign_name"])))
+    owners = matching(outcomes, winners, ["campaign_id"])
+    publish_campaigns(warehouse, owners, hourly_series(owners, hourly))
+    return outcomes
+
+
+def answer_request(
+    warehouse: Warehouse, visits: DataFrame, store: str, name: str, kind: str, start: str, end: str
+) -> DataFrame:
+    """Publish one campaign, which is asked for now and so takes its folder. Returns its outcome."""
+    texts = {
+        "store": store,
+        "campaign_name": name,
+        "campaign_type": kind,
+        "campaign_start": start,
+        "campaign_end": end,
+    }
+    request = warehouse.spark.range(1, numPartitions=1).select(
+        F.col("id").alias("campaign_id"),
+        *(F.lit(text).cast("string").alias(field) for field, text in texts.items()),
+        F.localtimestamp().alias("requested_at"),
+    )
+    outcome = answer_requests(warehouse, request, visits)
+    return outcome.withColumn("latest", F.col("status") == "served").select(OUTCOME)

@@ -8,47 +8,58 @@ wider, and reading takes the widest. :func:`consolidate` folds those in from tim
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storetide.sinks.tables import PartitionedTable
+from storetide.session import task_count
+from storetide.sinks.upserts import BucketedTable
 from storetide.sinks.warehouse import Warehouse
 
-SCHEMA = "store string, mac string, first_day date, last_day date, bucket int"
+SCHEMA = "store string, mac string, first_day date, last_day date"
 KEY = ["store", "mac"]
-BUCKETS = 8
+# Each upsert adds a file to each bucket. With more than these, the ledger is consolidated.
+FILES_PER_BUCKET = 16
 
 
-def ledger_table(warehouse: Warehouse) -> PartitionedTable:
-    """The stored entries, in folders by a hash of the address."""
-    return warehouse.partitioned("device_ledger", SCHEMA, by="bucket")
+def ledger_table(warehouse: Warehouse, buckets: int | None = None) -> BucketedTable:
+    """The stored entries. A new ledger gets ``buckets``, by default as many as a shuffle has."""
+    spark, path = warehouse.spark, warehouse.path("device_ledger")
+    return BucketedTable(spark, path, SCHEMA, KEY, buckets or task_count(spark))
 
 
 def _widest(entries: DataFrame, first: str = "first_day", last: str = "last_day") -> DataFrame:
-    spans = entries.groupBy(KEY).agg(F.min(first).alias("first_day"), F.max(last).alias("last_day"))
-    return spans.withColumn("bucket", F.pmod(F.xxhash64("mac"), F.lit(BUCKETS)).cast("int"))
+    return entries.groupBy(KEY).agg(F.min(first).alias("first_day"), F.max(last).alias("last_day"))
 
 
-def record_sightings(warehouse: Warehouse, sightings: DataFrame) -> None:
-    """Upsert (store, mac, dt) rows. Rows that the ledger already covers add nothing to it."""
-    table = ledger_table(warehouse)
-    table.recover()
+def new_entries(ledger: DataFrame, sightings: DataFrame) -> DataFrame:
+    """The entries for (store, mac, dt) rows, less those that the ledger covers."""
     new = _widest(sightings.where(F.col("mac").isNotNull()), "dt", "dt")
-    old = table.read()
     covered = [
-        *(new[key] == old[key] for key in KEY),
-        old.first_day <= new.first_day,
-        old.last_day >= new.last_day,
+        *(new[key] == ledger[key] for key in KEY),
+        ledger.first_day <= new.first_day,
+        ledger.last_day >= new.last_day,
     ]
-    table.append(new.join(old, covered, "left_anti"))
+    return new.join(ledger, covered, "left_anti")
+
+
+def record_sightings(
+    warehouse: Warehouse, sightings: DataFrame, buckets: int | None = None
+) -> None:
+    """Upsert (store, mac, dt) rows. Only they are shuffled, to the ledger's buckets."""
+    table = ledger_table(warehouse, buckets)
+    table.recover()
+    table.append(table.with_part(new_entries(table.read(), sightings)))
+    files = sum(len(table.file_sizes(part)) for part in table.partitions())
+    if files > FILES_PER_BUCKET * table.buckets:
+        consolidate(warehouse)
 
 
 def consolidate(warehouse: Warehouse) -> None:
-    """Rewrite the ledger with one entry per store and address, one bucket at a time."""
+    """Rewrite the ledger with one entry per store and address, one folder at a time."""
     table = ledger_table(warehouse)
     table.recover()
-    for bucket in table.partitions():
-        table.rewrite([bucket], _widest)
+    for part in table.partitions():
+        table.rewrite([part], lambda entries: table.with_part(_widest(entries)))
 
 
 def read_ledger(warehouse: Warehouse) -> DataFrame:
     """One row per store and address, with the number of ``other_stores`` that know it."""
-    entries = _widest(ledger_table(warehouse).read()).drop("bucket")
+    entries = _widest(ledger_table(warehouse).read())
     return entries.withColumn("other_stores", F.count("*").over(Window.partitionBy("mac")) - 1)

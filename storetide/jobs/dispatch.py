@@ -1,62 +1,92 @@
-"""The job that carries out scheduled run requests, each exactly once."""
+"""The jobs that carry out scheduled run requests, each exactly once.
 
-import datetime
+Requests are served oldest first, ``days_per_step`` run days in one pass over the visits, and are
+recorded as finished after each pass. Those with an unknown job or without stores are listed in
+``quarantine/run_requests``. The visits may still have their times as text, and then only those
+that a pass needs are parsed.
+"""
+
+import functools
 import itertools
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from storetide.operators.metrics import week_before
-from storetide.operators.runs import checked_requests, run_figures
+from storetide.operators.runs import (
+    asked_stores,
+    checked_requests,
+    in_slots,
+    run_figures,
+    run_reports,
+)
+from storetide.operators.visits import arriving_in_months, with_times
 from storetide.session import in_parallel, materialize
-from storetide.sinks.reports import publish_run_results
-from storetide.sinks.tables import Ledger
+from storetide.sinks.reports import (
+    DAILY,
+    MONTHLY,
+    WEEKLY,
+    Report,
+    publish_metrics,
+    publish_run_results,
+)
+from storetide.sinks.tables import Ledger, distinct_values
 from storetide.sinks.warehouse import Warehouse
 
+DAYS_PER_STEP = 183
 RESULT_SCHEMA = (
     "run_id bigint, store string, job string, output_day date, visits bigint, devices bigint, "
     "duration double"
 )
+VALUE_SCHEMA = "run_id bigint, store string, metric string, bucket timestamp_ntz, value double"
 
-
-def run_results(warehouse: Warehouse) -> Ledger:
-    """The figures of every run and store so far."""
-    return warehouse.ledger("run_results", RESULT_SCHEMA, ["run_id", "store"])
+# The folder in which each report publishes a run's metrics.
+METRIC_FOLDERS = {
+    "daily": {
+        "visits": "unique_per_hour",
+        "unique": "daily_total_unique",
+        "duration": "daily_avg_duration",
+    },
+    "weekly": {
+        "visits": "unique_per_day_by_week",
+        "unique": "weekly_total_unique",
+        "repeat": "weekly_total_repeat_customers",
+        "duration": "weekly_avg_duration",
+        "crossover": "weekly_crossover",
+        "total_crossover": "total_crossover",
+    },
+    "monthly": {
+        "visits": "monthly_unique_per_week",
+        "unique": "monthly_total_unique",
+        "repeat": "monthly_total_repeat",
+        "duration": "monthly_avg_duration",
+    },
+}
 
 
 def finished_runs(warehouse: Warehouse) -> Ledger:
-    """The runs whose results are all stored and published."""
+    """The runs whose figures are all stored and published."""
     return warehouse.ledger("finished_runs", "run_id bigint")
 
 
-def _visits_needed(visits: DataFrame, run_days: tuple[Row, ...]) -> DataFrame:
-    """Without a monthly run, only the day folders just before the run days are read."""
-    first, last = week_before(run_days[0].run_day)[0], run_days[-1].run_day - datetime.timedelta(1)
+def visits_needed(visits: DataFrame, run_days: Sequence[Row]) -> DataFrame:
+    """The visits for runs on some sorted days, in slots. Each kind of slot has its own filter."""
+    first, last = week_before(run_days[0].run_day)[0], week_before(run_days[-1].run_day)[1]
     months = sorted({day.run_day.month for day in run_days if day.monthly})
-    needed = F.col("dt").between(first, last)
-    return visits.where(needed | F.month("first_seen").isin(months) if months else needed)
-
-
-def _carry_out(warehouse: Warehouse, runs: DataFrame, visits: DataFrame) -> None:
-    results = materialize(run_figures(runs, visits))
-    in_parallel(
-        warehouse.spark,
-        lambda: run_results(warehouse).record(results),
-        lambda: publish_run_results(warehouse, results),
-    )
-    finished_runs(warehouse).record(runs)
-
+    of_days = with_times(visits.where(F.col("dt").between(first, last)))
+    return in_slots(of_days, arriving_in_months(visits, months))
 
-def dispatch_runs(
-    warehouse: Warehouse, requests: DataFrame, visits: DataFrame, days_per_step: int = 183
-) -> DataFrame:
-    """Carry out the requests that are not finished yet, and return the results of all runs.
 
-    Requests are served oldest first, ``days_per_step`` run days in one pass over the visits, and
-    are recorded as finished after each pass. Those with an unknown job or without stores are
-    listed in ``quarantine/run_requests``.
-    """
-    checked = materialize(finished_runs(warehouse).unrecorded(checked_requests(requests)))
+def _serve(
+    warehouse: Warehouse,
+    finished: Ledger,
+    requests: DataFrame,
+    visits: DataFrame,
+    days_per_step: int,
+    carry_out: Callable[[DataFrame, DataFrame], None],
+) -> None:
+    checked = materialize(finished.unrecorded(checked_requests(requests)))
     pending = checked.where(F.col("problem").isNull())
     calendar = pending.groupBy("run_day").agg(F.bool_or(F.col("job") == "monthly").alias("monthly"))
     run_days, _ = in_parallel(
@@ -66,5 +96,61 @@ def dispatch_runs(
     )
     for step in itertools.batched(sorted(run_days), days_per_step):
         runs = pending.where(F.col("run_day").between(step[0].run_day, step[-1].run_day))
-        _carry_out(warehouse, runs, _visits_needed(visits, step))
-    return run_results(warehouse).read()
+        carry_out(runs, visits_needed(visits, step))
+        finished.record(runs)
+
+
+def dispatch_runs(
+    warehouse: Warehouse, requests: DataFrame, visits: DataFrame, days_per_step: int = DAYS_PER_STEP
+) -> DataFrame:
+    """Publish three figures per store for each unfinished request, and return those of all runs."""
+    results = warehouse.ledger("run_results", RESULT_SCHEMA, ["run_id", "store"])
+
+    def carry_out(runs: DataFrame, slotted: DataFrame) -> None:
+        figures = materialize(run_figures(runs, slotted).select(results.columns))
+        in_parallel(
+            warehouse.spark,
+            lambda: results.record(figures),
+            lambda: publish_run_results(warehouse, figures),
+        )
+
+    _serve(warehouse, finished_runs(warehouse), requests, visits, days_per_step, carry_out)
+    return results.read()
+
+
+def _publish_report(warehouse: Warehouse, report: Report, owned: DataFrame) -> None:
+    own = owned.where(F.col("job") == report.name)
+    own = own.replace(METRIC_FOLDERS[report.name], subset=["metric"])
+    values = own.withColumn(report.bucket, F.col("bucket").cast(report.bucket_type))
+    if days := distinct_values(own):
+        publish_metrics(warehouse, report, values, own.select("store", "dt").distinct(), days)
+
+
+def publish_runs(
+    warehouse: Warehouse, requests: DataFrame, visits: DataFrame, days_per_step: int = DAYS_PER_STEP
+) -> DataFrame:
+    """Publish the full report of each unfinished request, and return the values of all runs.
+
+    The files are those of the daily, weekly and monthly jobs. Where several requests ask for one,
+    the request that fired last decides what it holds.
+    """
+    values = warehouse.ledger("run_reports", VALUE_SCHEMA, ["run_id", "store", "metric", "bucket"])
+    asked = asked_stores(checked_requests(requests))
+    folders = asked.groupBy("job", "store", F.col("output_day").alias("dt"))
+    owners = folders.agg(F.max(F.struct("fired_at", "run_id"))["run_id"].alias("run_id"))
+
+    def carry_out(runs: DataFrame, slotted: DataFrame) -> None:
+        reports = materialize(run_reports(runs, slotted, visits))
+        owned = materialize(reports.join(owners, ["run_id", "store"]))
+        in_parallel(
+            warehouse.spark,
+            lambda: values.record(reports),
+            *(
+                functools.partial(_publish_report, warehouse, report, owned)
+                for report in (DAILY, WEEKLY, MONTHLY)
+            ),
+        )
+
+    finished = warehouse.ledger("published_runs", "run_id bigint")
+    _serve(warehouse, finished, requests, visits, days_per_step, carry_out)
+    return values.read()

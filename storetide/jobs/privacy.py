@@ -10,7 +10,7 @@ from storetide.functions.aggregates import sum_if
 from storetide.functions.times import date_of
 from storetide.jobs.device_ledger import ledger_table
 from storetide.operators.skew import join_summary
-from storetide.session import in_parallel, materialize
+from storetide.session import in_parallel, materialize, working_space
 from storetide.sinks.tables import PartitionedTable, clustered, distinct_values
 from storetide.sinks.warehouse import Warehouse
 from storetide.sources.tables import SCHEMAS
@@ -29,8 +29,12 @@ def archives(warehouse: Warehouse) -> dict[str, PartitionedTable]:
 
 
 def tables_with_addresses(warehouse: Warehouse) -> dict[str, PartitionedTable]:
-    """The archives, and the visit table and the device ledger if the warehouse has them."""
-    derived = {"visits": warehouse.visits, "device_ledger": ledger_table(warehouse)}
+    """The archives, and the scan table, visit table and device ledger if there are any."""
+    derived = {
+        "scan_table": warehouse.scans.table,
+        "visits": warehouse.visits,
+        "device_ledger": ledger_table(warehouse),
+    }
     return archives(warehouse) | {name: table for name, table in derived.items() if table.exists()}
 
 
@@ -52,21 +56,28 @@ def _count_rows(rows: DataFrame, opted_out: DataFrame, *by: str) -> DataFrame:
     return marked.groupBy(*by, "address", spelling).agg(F.sum("rows").alias("rows"))
 
 
-def _erase_from(table: PartitionedTable, opted_out: DataFrame) -> DataFrame:
-    """Rewrite the partitions that hold opted-out devices, check them, and count per store."""
+def _per_store(counts: DataFrame, source: str) -> DataFrame:
+    erased = F.col("address").isNotNull()
+    return counts.groupBy(F.lit(source).alias("source"), "store").agg(
+        sum_if(erased, "rows").alias("erased_rows"),
+        sum_if(~erased, "rows").alias("remaining_rows"),
+        F.count_distinct("address").alias("erased_devices"),
+    )
+
+
+def _stored_counts(table: PartitionedTable, opted_out: DataFrame) -> DataFrame:
     table.recover()
-    counts = materialize(_count_rows(table.read(), opted_out, "store", table.by))
+    return materialize(_count_rows(table.read(), opted_out, "store", table.by))
+
+
+def _erase_from(table: PartitionedTable, counts: DataFrame, opted_out: DataFrame) -> None:
+    """Rewrite the partitions that hold opted-out devices, and check them."""
     erased = F.col("address").isNotNull()
     affected = distinct_values(counts.where(erased), table.by)
     spellings = counts.where(erased).select("mac").distinct()
     table.rewrite(affected, lambda rows: join_summary(rows, spellings, ["mac"], "left_anti"))
     if _count_rows(table.read(affected), opted_out).where(erased).count():
         raise ErasureIncomplete(table.path)
-    return counts.groupBy("store").agg(
-        sum_if(erased, "rows").alias("erased_rows"),
-        sum_if(~erased, "rows").alias("remaining_rows"),
-        F.count_distinct("address").alias("erased_devices"),
-    )
 
 
 def erase_opt_outs(
@@ -74,25 +85,29 @@ def erase_opt_outs(
 ) -> DataFrame:
     """Delete all rows of opted-out devices, in any spelling, from the named tables.
 
-    Returns what this run erased and kept per ``source`` table and store. A request for an
-    invalid address, or for the placeholder that many devices share, erases nothing and is listed
-    in ``quarantine/opt_outs``.
+    Returns what was erased and kept per ``source`` table and store. Only these counts outlast the
+    run, and one that finishes a stopped run of the same requests returns the same. A request for
+    an invalid address, or for the placeholder that many devices share, erases nothing and is
+    listed in ``quarantine/opt_outs``.
     """
     spark = warehouse.spark
     usable = F.coalesce(clean_address() != CLEAN_PLACEHOLDER, F.lit(False))
     addresses = opt_outs.where(usable).select(clean_address().alias("address")).distinct()
-    opted_out, _ = in_parallel(
-        spark,
-        lambda: materialize(addresses),
-        lambda: warehouse.save("quarantine/opt_outs", opt_outs.where(~usable)),
-    )
-    erasures = [functools.partial(_erase_from, table, opted_out) for table in tables.values()]
-    reports = [
-        counts.select(F.lit(name).alias("source"), "*")
-        for name, counts in zip(tables, in_parallel(spark, *erasures))
-    ]
-    warehouse.refresh()
-    return functools.reduce(DataFrame.unionByName, reports)
+    with working_space(spark):
+        opted_out, requests, _ = in_parallel(
+            spark,
+            lambda: materialize(addresses),
+            lambda: str(opt_outs.agg(F.bit_xor(F.xxhash64("opt_out_id"))).first()[0]),
+            lambda: warehouse.save("quarantine/opt_outs", opt_outs.where(~usable)),
+        )
+        counting = (functools.partial(_stored_counts, t, opted_out) for t in tables.values())
+        counts = in_parallel(spark, *counting)
+        per_store = functools.reduce(DataFrame.union, map(_per_store, counts, tables))
+        with warehouse.counted_before("erasure", requests, per_store) as report:
+            pairs = zip(tables.values(), counts)
+            in_parallel(spark, *(functools.partial(_erase_from, *p, opted_out) for p in pairs))
+            warehouse.refresh()
+    return report
 
 
 def export_pseudonymous(warehouse: Warehouse, visits: DataFrame, secret: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storetide.functions.times import date_of
+from storetide.jobs.visit_table import merge_visits, stored_scans
 from storetide.operators import metrics, quality
 from storetide.operators.crossover import listed_only
 from storetide.operators.visits import compact, has_unreadable_time, same_day_scans, with_times
@@ -31,27 +32,27 @@ def _publish(
 
 
 def run_daily(
-    warehouse: Warehouse, raw_scans: DataFrame, stores: Stores, run_day: datetime.date
+    warehouse: Warehouse, raw_scans: DataFrame | None, stores: Stores, run_day: datetime.date
 ) -> DataFrame:
     """Store the visits of the day before ``run_day``, then publish the daily report from them.
 
-    A scan with an unreadable time belongs to no day. It goes to ``quarantine/unreadable_scans``
+    The visits come from that day's folder of the scan table, and from ``raw_scans`` if given. A
+    raw scan with an unreadable time belongs to no day. It goes to ``quarantine/unreadable_scans``
     with the run that covers the day on which it was received.
     """
     spark, day = warehouse.spark, run_day - datetime.timedelta(1)
     listed, days = store_list(spark, stores), [str(day)]
-
-    # Looking for the date in the text spares the parsing of all other days.
-    of_day = with_times(raw_scans.where(F.col("first_seen").contains(str(day))))
-    visits = listed_only(compact(same_day_scans(of_day).where(F.col("dt") == day)), listed)
-    received = raw_scans.withColumn("dt", date_of("received_at")).where(F.col("dt") == day)
-    unreadable = listed_only(received.where(has_unreadable_time()), listed)
-    quarantine = warehouse.partitioned("quarantine/unreadable_scans", unreadable.schema)
-    in_parallel(
-        spark,
-        lambda: warehouse.visits.replace(days, listed, visits),
-        lambda: quarantine.replace(days, listed, unreadable),
-    )
+    dated, steps = stored_scans(warehouse, days), []
+    if raw_scans is not None:
+        # Looking for the date in the text spares the parsing of all other days.
+        of_day = with_times(raw_scans.where(F.col("first_seen").contains(str(day))))
+        dated = dated.union(same_day_scans(of_day).where(F.col("dt") == day).select(dated.columns))
+        received = raw_scans.withColumn("dt", date_of("received_at")).where(F.col("dt") == day)
+        unreadable = listed_only(received.where(has_unreadable_time()), listed)
+        quarantine = warehouse.partitioned("quarantine/unreadable_scans", unreadable.schema)
+        steps.append(lambda: quarantine.replace(days, listed, unreadable))
+    visits = listed_only(compact(dated), listed)
+    in_parallel(spark, lambda: warehouse.visits.replace(days, listed, visits), *steps)
 
     stored = warehouse.visits.read(days)
     values = metrics.daily_metrics(stored, metrics.store_days(listed, day))
@@ -63,6 +64,24 @@ def run_daily(
     return published
 
 
+def run_nights(
+    warehouse: Warehouse, stores: Stores, run_days: Iterable[datetime.date] | None = None
+) -> DataFrame:
+    """Publish the daily report from the scan table, for today or several run days in one pass.
+
+    Each night sees only the scans that were received before it was due, so making up for missed
+    nights gives what they would have given. Stored visits are widened and never dropped.
+    """
+    listed = store_list(warehouse.spark, stores)
+    run_days = [datetime.date.today()] if run_days is None else run_days
+    days = sorted({str(run_day - datetime.timedelta(1)) for run_day in run_days})
+    scans = same_day_scans(warehouse.scans.of_days(days))
+    merge_visits(warehouse, listed_only(scans.where(~quality.misses_daily_run("dt")), listed))
+    wanted = listed.select("store", F.explode(F.lit(days).cast("array<date>")).alias("dt"))
+    values = metrics.daily_metrics(warehouse.visits.read(days), wanted)
+    return publish_metrics(warehouse, DAILY, values, wanted, days)
+
+
 def run_weekly(
     warehouse: Warehouse,
     visits: DataFrame,

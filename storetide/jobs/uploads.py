@@ -5,29 +5,19 @@ import datetime
 from pyspark.sql import DataFrame
 
 from storetide.jobs.reporting import Stores
+from storetide.jobs.scan_table import pass_on_new_scans
 from storetide.jobs.visit_table import merge_visits
 from storetide.operators.metrics import WEEK_DAYS, fill_missing, period_figures, store_days
-from storetide.operators.visits import same_day_scans
 from storetide.sinks.warehouse import Warehouse
 from storetide.sources.tables import store_list
 from storetide.sources.uploads import stream_upload_lines
-from storetide.streaming.uploads import scan_table, start_scan_loader
+from storetide.streaming.uploads import start_scan_loader
 
-COMPACTED_BATCH = "compacted_batch"
 
-
-def ingest_uploads(warehouse: Warehouse, inbox: str) -> None:
+def ingest_uploads(warehouse: Warehouse, inbox: str, header_by_name: bool = False) -> None:
     """Load the inbox's new files into the scan table and the quarantine, each file once."""
-    start_scan_loader(warehouse, stream_upload_lines(warehouse.spark, inbox)).awaitTermination()
-
-
-def compact_new_scans(warehouse: Warehouse) -> None:
-    """Merge the batches of the scan table that are not in the visit table yet."""
-    scans = scan_table(warehouse)
-    done = int(warehouse.progress(COMPACTED_BATCH) or -1)
-    if waiting := [batch for batch in scans.batch_ids() if batch > done]:
-        merge_visits(warehouse, same_day_scans(scans.batches(waiting)))
-        warehouse.note_progress(COMPACTED_BATCH, str(waiting[-1]))
+    lines = stream_upload_lines(warehouse.spark, inbox)
+    start_scan_loader(warehouse, lines, header_by_name=header_by_name).awaitTermination()
 
 
 def report_week(warehouse: Warehouse, stores: Stores, run_day: datetime.date) -> DataFrame:
@@ -46,5 +36,5 @@ def report_from_uploads(
 ) -> DataFrame:
     """Run all three stages. Each reads what the one before stored, and skips finished work."""
     ingest_uploads(warehouse, inbox)
-    compact_new_scans(warehouse)
+    pass_on_new_scans(warehouse, merge_visits)
     return report_week(warehouse, stores, run_day)

@@ -18,8 +18,8 @@ from storetide.operators.visits import (
     visit_changes,
     with_times,
 )
-from storetide.session import in_parallel, materialize
-from storetide.sinks.tables import distinct_values
+from storetide.session import cached, in_parallel, materialize
+from storetide.sinks.tables import distinct_values, matching, not_matching
 from storetide.sinks.warehouse import Warehouse
 from storetide.sources.locations import is_side_file
 from storetide.sources.visit_folders import read_visit_folders, store_folders
@@ -27,6 +27,19 @@ from storetide.sources.visit_folders import read_visit_folders, store_folders
 BACKFILL = "backfill"
 
 
+def stored_scans(warehouse: Warehouse, days: list[str]) -> DataFrame:
+    """What the warehouse itself holds towards the visits of some days, shaped like visits.
+
+    These are the days' folders of the scan table. Where scans have expired from one, the stored
+    visits stand in for them.
+    """
+    warehouse.visits.recover()
+    scans = same_day_scans(warehouse.scans.of_days(days)).select(warehouse.visits.columns)
+    if not warehouse.expired_days.exists():
+        return scans
+    return scans.union(matching(warehouse.visits.read(days), warehouse.expired_days.read(), ["dt"]))
+
+
 def backfill_visits(
     warehouse: Warehouse, raw_scans: DataFrame, days_per_step: int = 61
 ) -> DataFrame:
@@ -35,7 +48,7 @@ def backfill_visits(
     The scans are compacted in one pass. Days are then stored ``days_per_step`` at a time and noted
     as finished, so a backfill that was stopped goes on with the other days. One that ran to its end
     leaves no such note, and the next replaces all days. Scans that fit no day go to
-    ``quarantine/dropped_scans`` with the reason.
+    ``quarantine/dropped_scans`` with the reason. What was uploaded for the same days is kept.
     """
     written_day = F.substring(F.trim("first_seen"), 1, len("yyyy-MM-dd"))
 
@@ -46,6 +59,8 @@ def backfill_visits(
         for step in itertools.batched(distinct_values(visits), days_per_step):
             days = list(step)
             of_days = visits.where(F.col("dt").between(days[0], days[-1]))
+            if not set(days).isdisjoint(warehouse.scans.days()):
+                of_days = materialize(compact(of_days.unionByName(stored_scans(warehouse, days))))
             warehouse.visits.overwrite(of_days)
             warehouse.register(of_days, days)
             finished += days
@@ -76,13 +91,29 @@ def merge_visits(warehouse: Warehouse, dated: DataFrame) -> DataFrame:
 
     incoming = materialize(compact(dated))
     days = distinct_values(incoming)
-    changes = materialize(visit_changes(table.read(days), incoming))
+    changes = materialize(visit_changes(matching(table.read(days), incoming, VISIT_KEY), incoming))
     if changed_days := distinct_values(changes):
         table.replace(changed_days, changes.select(VISIT_KEY), changes)
     warehouse.register(incoming, days)
     return changes
 
 
+def upsert_visits(warehouse: Warehouse, dated: DataFrame) -> None:
+    """Like :func:`merge_visits`, for the small batches of a stream, which must not rewrite days.
+
+    ``warehouse.visits`` reads the new visits at once. The catalog's table shows them once their
+    day has gathered enough to be rewritten, or any other job writes visits.
+    """
+    with cached(compact(dated)) as incoming:
+        days = distinct_values(incoming)
+        warehouse.visits.upsert(incoming)
+        warehouse.register(incoming, days)
+
+
+def _sound_visits(history: DataFrame) -> DataFrame:
+    return with_times(history.where(~is_side_file())).where(lies_on_its_day())
+
+
 def import_history(warehouse: Warehouse, history: DataFrame) -> DataFrame:
     """Merge text visit rows into the visit table, and return the table.
 
@@ -94,7 +125,7 @@ def import_history(warehouse: Warehouse, history: DataFrame) -> DataFrame:
     damaged = rows.select("*", times).where(~lies_on_its_day("began", "ended")).select(rows.columns)
     in_parallel(
         warehouse.spark,
-        lambda: merge_visits(warehouse, with_times(rows).where(lies_on_its_day())),
+        lambda: merge_visits(warehouse, _sound_visits(history)),
         lambda: warehouse.save("quarantine/damaged_visits", damaged),
     )
     return warehouse.visits.read()
@@ -112,7 +143,12 @@ def import_folders(warehouse: Warehouse, root: str, stores_per_step: int = 1_000
 
 
 def audit_history(warehouse: Warehouse, history: DataFrame) -> DataFrame:
-    """Audit the day folders of the text history, and register those that are not known yet."""
+    """Audit the day folders of the text history, and register those that are not known yet.
+
+    Registering makes a folder readable: its sound rows enter the visit table, one per address.
+    """
     audit = warehouse.save("folder_audit", audit_folders(history))
+    unknown = not_matching(history, warehouse.visit_days.read(), ["store", "dt"])
+    merge_visits(warehouse, _sound_visits(unknown))
     warehouse.register(audit, distinct_values(audit))
     return audit

@@ -19,11 +19,15 @@ COMPARE_ALL = "compareAll"
 RETURN_DAYS = 28
 
 
+def with_dates(campaigns: DataFrame) -> DataFrame:
+    """The requests with ``start`` and ``end``; null where unreadable."""
+    dates = {"start": parse_date("campaign_start"), "end": parse_date("campaign_end")}
+    return campaigns.withColumns(dates)
+
+
 def dated_requests(campaigns: DataFrame) -> DataFrame:
-    """The requests of the served type, with ``start`` and ``end``; null where unreadable."""
-    return campaigns.where(F.col("campaign_type") == COMPARE_ALL).withColumns(
-        {"start": parse_date("campaign_start"), "end": parse_date("campaign_end")}
-    )
+    """The requests of the served type, :func:`with_dates`."""
+    return with_dates(campaigns.where(F.col("campaign_type") == COMPARE_ALL))
 
 
 def has_dates() -> Column:
@@ -55,6 +59,35 @@ def hourly_series(requests: DataFrame, hourly: DataFrame) -> DataFrame:
     return hours.select("campaign_id", F.explode(series).alias("series"), "hour", "time", "visits")
 
 
+def target_series(campaigns: DataFrame, visits: DataFrame) -> DataFrame:
+    """Only the ``target`` of :func:`hourly_series`. Visits on other days are not even counted."""
+    periods = campaign_periods(campaigns)
+    spans = periods.groupBy(F.col("store").alias("host"), "start").agg(F.max("end").alias("end"))
+    dated = visits.withColumn("time", date_of("first_seen"))
+    covers = (F.col("store") == F.col("host")) & during("time")
+    hourly = hourly_visits(dated.join(spans.hint("rebalance"), covers, "left_semi"))
+    hours = salted_join(periods, hourly.withColumn("time", date_of("hour")), ["store"])
+    return hours.where(during("time")).select("campaign_id", "hour", "time", "visits")
+
+
+def request_status(campaigns: DataFrame, hourly: DataFrame) -> DataFrame:
+    """Each request with its ``status`` and, if ``served``, the visits and hours of its series."""
+    sums = (
+        F.coalesce(total(F.when(F.col("series") == series, F.col("visits"))), F.lit(0))
+        .alias(f"{series}_{name}")
+        for name, total in (("visits", F.sum), ("hours", F.count))
+        for series in ("target", "compare")
+    )
+    totals = hourly_series(dated_requests(campaigns), hourly).groupBy("campaign_id").agg(*sums)
+    status = (
+        F.when(~F.col("campaign_type").eqNullSafe(COMPARE_ALL), "other_type")
+        .when(~has_dates(), "bad_dates")
+        .when(F.col("compare_hours").isNull(), "unknown_store")
+        .otherwise("served")
+    )
+    return with_dates(campaigns).join(totals, "campaign_id", "left").withColumn("status", status)
+
+
 def latest_per_name(requests: DataFrame) -> DataFrame:
     """Of the requests for one store and campaign name, the one made last."""
     latest = F.max_by(F.struct(*requests.columns), F.struct("requested_at", "campaign_id"))
@@ -65,7 +98,7 @@ def running_totals(periods: DataFrame, daily: DataFrame) -> DataFrame:
     """From ``visits`` per store and day: each campaign's days, with the ``visits_so_far``."""
     days = salted_join(periods, daily, ["store"]).where(during())
     so_far = F.sum("visits").over(Window.partitionBy("campaign_id").orderBy("dt"))
-    return days.select("campaign_id", "store", "dt", "visits", so_far.alias("visits_so_far"))
+    return days.withColumn("visits_so_far", so_far)
 
 
 def lift(campaigns: DataFrame, visits: DataFrame) -> DataFrame:

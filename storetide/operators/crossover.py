@@ -16,13 +16,13 @@ def listed_only(rows: DataFrame, listed: DataFrame) -> DataFrame:
     return rows.join(listed, "store", "left_semi")
 
 
-def crosses_over(list_size: Column, *scope: str) -> Column:
-    """On distinct (scope, store, mac) rows: whether another store in the scope has the address.
+def crosses_over(list_size: Column, *scope: str, address: str = "mac") -> Column:
+    """On distinct (scope, store, address) rows: whether another store in the scope has it too.
 
     A store that is alone on its list has nothing to compare with, and counts all its addresses.
     """
-    stores = F.count("*").over(Window.partitionBy(*scope, "mac"))
-    return F.col("mac").isNotNull() & ((stores > 1) | (list_size == 1))
+    stores = F.count("*").over(Window.partitionBy(*scope, address))
+    return F.col(address).isNotNull() & ((stores > 1) | (list_size == 1))
 
 
 def mark_crossover(pairs: DataFrame, listed: DataFrame, *period: str) -> DataFrame:

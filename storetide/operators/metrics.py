@@ -14,6 +14,7 @@ from storetide.operators.crossover import crossover, listed_only, mark_crossover
 from storetide.operators.visits import visit_minutes
 
 WEEK_DAYS = 7
+ADDRESS_SUMS = ("visits", "minutes", "timed")
 
 
 def week_before(run_day: datetime.date) -> tuple[datetime.date, datetime.date]:
@@ -47,17 +48,28 @@ def mean_duration(visits: DataFrame, *period: str) -> DataFrame:
     return visits.groupBy("store", *period).agg(F.avg(visit_minutes()).alias("duration"))
 
 
+def address_sums(visits: DataFrame, *period: str) -> DataFrame:
+    """Per store, period and address: the ``ADDRESS_SUMS``, which add up over periods."""
+    return visits.groupBy("store", *period, "mac").agg(
+        F.count("*").alias("visits"),
+        F.sum(visit_minutes()).alias("minutes"),
+        F.count(visit_minutes()).alias("timed"),
+    )
+
+
 def period_figures(visits: DataFrame, *period: str, listed: DataFrame | None = None) -> DataFrame:
     """Per store and period: visits, devices, repeat_customers and duration, all in one pass.
 
     Visits without an address are no device, but several of them make one repeat customer. With
     a store list, only its stores are kept and their ``crossover`` is added.
     """
-    addresses = visits.groupBy("store", *period, "mac").agg(
-        F.count("*").alias("visits"),
-        F.sum(visit_minutes()).alias("minutes"),
-        F.count(visit_minutes()).alias("timed"),
-    )
+    return figures_of_addresses(address_sums(visits, *period), *period, listed=listed)
+
+
+def figures_of_addresses(
+    addresses: DataFrame, *period: str, listed: DataFrame | None = None
+) -> DataFrame:
+    """The :func:`period_figures`, from :func:`address_sums`."""
     figures = [
         F.sum("visits").alias("visits"),
         F.count("mac").alias("devices"),

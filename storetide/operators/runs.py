@@ -2,23 +2,39 @@
 
 Many requests ask for the same store and period, or the same list. Each distinct question is
 answered once, and the answers are handed back to the requests at the end.
+
+A daily run covers the day before, a weekly run the seven days before, and a monthly run the run
+day's month in any year. Visits are filed in *slots*: a day number, or a month of the year.
 """
 
+import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storetide.functions.times import date_of
+from storetide.functions.times import date_of, hour_start, monday_of
 from storetide.operators.crossover import crosses_over
-from storetide.operators.metrics import WEEK_DAYS, fill_missing, period_figures
+from storetide.operators.metrics import (
+    ADDRESS_SUMS,
+    WEEK_DAYS,
+    address_sums,
+    arrivals,
+    figures_of_addresses,
+    fill_missing,
+    week_before,
+)
+from storetide.operators.skew import salted_join
 
 JOBS = ("daily", "weekly", "monthly")
+QUESTION = ["store", "job", "period"]
+SLOT = ["store", "by_month", "slot"]
 
 
 def checked_requests(requests: DataFrame) -> DataFrame:
     """Each request once, with its run day, its distinct stores and its ``problem``, if any."""
     stores = F.array_sort(F.array_distinct(F.array_compact("store_list")))
     runs = requests.select(
-        "run_id", "job", date_of("fired_at").alias("run_day"), stores.alias("stores")
+        "run_id", "job", "fired_at", date_of("fired_at").alias("run_day"), stores.alias("stores")
     ).distinct()
     known_job = F.coalesce(F.col("job").isin(*JOBS), F.lit(False))
     no_stores = F.col("stores").isNull() | (F.size("stores") == 0)
@@ -26,69 +42,113 @@ def checked_requests(requests: DataFrame) -> DataFrame:
     return runs.withColumn("problem", problem)
 
 
-def _days_before(run_day: Column, count: int) -> Column:
-    return F.sequence(run_day - count, run_day - 1)
-
-
-def run_figures(runs: DataFrame, visits: DataFrame) -> DataFrame:
-    """Visits, devices and mean duration for each store of each valid run.
-
-    A daily run covers the day before, a weekly run the seven days before, and a monthly run the
-    run day's month in any year.
-    """
+def asked_stores(runs: DataFrame) -> DataFrame:
+    """Each store of each valid run, with the run's ``period`` and the ``output_day`` it goes by."""
     job, run_day = F.col("job"), F.col("run_day")
-    asked = runs.select(
+    return runs.select(
         "run_id",
+        "fired_at",
         F.explode("stores").alias("store"),
         "job",
         F.when(job == "daily", F.date_sub(run_day, 1)).otherwise(run_day).alias("output_day"),
         F.when(job == "monthly", F.month(run_day)).otherwise(F.unix_date(run_day)).alias("period"),
     )
-    question = ["store", "job", "period"]
 
-    # A slot is a day number or a month of the year. At most eight questions share one.
+
+def in_slots(of_days: DataFrame, of_months: DataFrame) -> DataFrame:
+    """The visits for daily and weekly runs and those for monthly ones, each with its slot."""
+    days = of_days.withColumns({"by_month": F.lit(False), "slot": F.unix_date("dt")})
+    months = of_months.withColumns({"by_month": F.lit(True), "slot": F.month("first_seen")})
+    return days.unionByName(months)
+
+
+def _days_before(run_day: Column, count: int) -> Column:
+    return F.sequence(run_day - count, run_day - 1)
+
+
+def _covered_slots(asked: DataFrame) -> DataFrame:
+    """Each distinct question with its slots. At most eight questions share one."""
+    job, period = F.col("job"), F.col("period")
     slots = (
-        F.when(job == "daily", _days_before(F.col("period"), 1))
-        .when(job == "weekly", _days_before(F.col("period"), WEEK_DAYS))
-        .otherwise(F.array("period"))
-    )
-    questions = asked.select(*question, (job == "monthly").alias("by_month")).distinct()
-    covered = questions.withColumn("slot", F.explode(slots))
-    own_slots = F.create_map(F.lit(False), F.unix_date("dt"), F.lit(True), F.month("first_seen"))
-    slotted = visits.select("*", F.explode(own_slots).alias("by_month", "slot"))
-
-    figures = period_figures(slotted.join(covered, ["store", "by_month", "slot"]), "job", "period")
-    return fill_missing(asked, figures, question).select(
-        "run_id", "store", "job", "output_day", "visits", "devices", "duration"
+        F.when(job == "daily", _days_before(period, 1))
+        .when(job == "weekly", _days_before(period, WEEK_DAYS))
+        .otherwise(F.array(period))
     )
+    questions = asked.select(*QUESTION, (job == "monthly").alias("by_month")).distinct()
+    return questions.withColumn("slot", F.explode(slots))
 
 
-def _list_crossover(pairs: DataFrame, name: str, *scope: str) -> DataFrame:
-    marked = pairs.withColumn("crosses", crosses_over(F.col("list_size"), *scope))
-    return marked.groupBy(*scope, "store").agg(F.count_if("crosses").alias(name))
+def run_figures(runs: DataFrame, slotted: DataFrame) -> DataFrame:
+    """Visits, devices, repeat customers and mean duration for each store of each valid run."""
+    asked = asked_stores(runs)
+    by_slot = address_sums(slotted, "by_month", "slot").join(_covered_slots(asked), SLOT)
+    sums = (F.sum(name).alias(name) for name in ADDRESS_SUMS)
+    addresses = by_slot.groupBy(*QUESTION, "mac").agg(*sums)
+    return fill_missing(asked, figures_of_addresses(addresses, "job", "period"), QUESTION)
 
 
-def crossover_by_list(requests: DataFrame, visits: DataFrame) -> DataFrame:
-    """Weekly and all-time crossover for each store of each weekly request, within its list."""
-    runs = checked_requests(requests.where(F.col("job") == "weekly"))
-    asked = runs.select(
-        "run_id",
-        "run_day",
-        F.unhex(F.md5(F.to_json("stores"))).alias("list_id"),
-        F.size("stores").alias("list_size"),
-        "stores",
+def _run_series(runs: DataFrame, slotted: DataFrame) -> DataFrame:
+    """The ``visits`` of each run and store by hour, day or week, as its job has them."""
+    asked, job, day = asked_stores(runs), F.col("job"), date_of("hour")
+    start = F.when(job == "weekly", day).otherwise(monday_of(day)).cast("timestamp_ntz")
+    bucket = F.when(job == "daily", F.col("hour")).otherwise(start).alias("bucket")
+    hourly = arrivals(slotted, "by_month", "slot", hour_start("first_seen").alias("hour"))
+    series = hourly.join(_covered_slots(asked), SLOT).groupBy(*QUESTION, bucket)
+    return asked.join(series.agg(F.sum("visits").alias("visits")), QUESTION)
+
+
+def run_reports(runs: DataFrame, slotted: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Every value of each valid run's report: run_id, store, metric, bucket and value."""
+
+    def long_form(rows: DataFrame, *buckets: str, **metrics: str) -> DataFrame:
+        values = [F.col(column).cast("double").alias(name) for name, column in metrics.items()]
+        return rows.unpivot(["run_id", "store", *buckets], values, "metric", "value")
+
+    figures = {"unique": "devices", "repeat": "repeat_customers", "duration": "duration"}
+    singles = long_form(run_figures(runs, slotted), "job", **figures)
+    singles = singles.where((F.col("job") != "daily") | (F.col("metric") != "repeat")).drop("job")
+    crossover = crossover_by_list(runs, sightings)
+    shared = long_form(crossover, crossover="weekly_crossover", total_crossover="total_crossover")
+    series = long_form(_run_series(runs, slotted), "bucket", visits="visits")
+    return series.unionByName(singles.union(shared), allowMissingColumns=True)
+
+
+def _set_id(stores: Column | str) -> Column:
+    return F.unhex(F.md5(F.to_json(stores)))
+
+
+def _list_crossover(sightings: DataFrame, lists: DataFrame, name: str, *scope: str) -> DataFrame:
+    """Addresses that were at the same stores are counted together before they meet any list."""
+    stores = F.sort_array(F.collect_set("store")).alias("stores")
+    reach = sightings.groupBy(*scope, "mac").agg(stores)
+    alike = reach.groupBy(*scope, "stores").agg(F.count("*").alias("addresses"))
+    members = alike.withColumn("set_id", _set_id("stores")).select(
+        *scope, "set_id", "addresses", F.explode("stores").alias("store")
+    )
+    lists = lists.select(*scope, "list_id", "list_size", "store").distinct()
+    crosses = crosses_over(F.col("list_size"), *scope, "list_id", address="set_id")
+    shared = salted_join(lists, members, [*scope, "store"]).withColumn("crosses", crosses)
+    by_store = shared.where("crosses").groupBy(*scope, "list_id", "store")
+    return by_store.agg(F.sum("addresses").alias(name))
+
+
+def crossover_by_list(runs: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Weekly and all-time crossover for each store of each checked weekly run, within its list."""
+    runs = runs.where(F.col("job") == "weekly")
+    lists = {"list_id": _set_id("stores"), "list_size": F.size("stores")}
+    asked = runs.withColumns(lists).select(
+        "run_id", "run_day", *lists, F.explode("stores").alias("store")
     )
-    asked = asked.withColumn("store", F.explode("stores")).drop("stores")
-    lists = asked.select("list_id", "list_size", "store").distinct()
-    list_days = asked.drop("run_id").distinct()
-    list_days = list_days.withColumn("dt", F.explode(_days_before(F.col("run_day"), WEEK_DAYS)))
-
-    addressed = visits.where(F.col("mac").isNotNull())
-    ever = addressed.select("store", "mac").distinct().join(lists, "store")
-    in_week = addressed.select("store", "mac", "dt").join(list_days, ["store", "dt"])
-    that_week = in_week.drop("dt").distinct()
-    weekly = _list_crossover(that_week, "weekly_crossover", "list_id", "run_day")
-    total = _list_crossover(ever, "total_crossover", "list_id")
+    weeks = asked.select("store", "run_day").distinct()
+    weeks = weeks.withColumn("dt", F.explode(_days_before(F.col("run_day"), WEEK_DAYS)))
+    bounds = runs.agg(F.min("run_day"), F.max("run_day")).first()
+    first_week, last_week = (week_before(day or datetime.date.max) for day in bounds)
+
+    addressed = sightings.where(F.col("mac").isNotNull()).select("store", "mac", "dt")
+    recent = addressed.where(F.col("dt").between(first_week[0], last_week[1]))
+    in_week = recent.join(weeks, ["store", "dt"])
+    weekly = _list_crossover(in_week, asked, "weekly_crossover", "run_day")
+    total = _list_crossover(addressed, asked, "total_crossover")
 
     answered = fill_missing(asked, weekly, ["list_id", "run_day", "store"])
     return fill_missing(answered, total, ["list_id", "store"]).select(

@@ -6,9 +6,12 @@ make a single visit.
 """
 
 import datetime
+import functools
+import operator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from storetide.functions.addresses import is_device
 from storetide.functions.columns import evaluated_once, same_key
@@ -18,13 +21,27 @@ VISIT_KEY = ["store", "mac", "dt"]
 TIMES = ["first_seen", "last_seen"]
 
 
+def _has_text(rows: DataFrame, column: str) -> bool:
+    return isinstance(rows.schema[column].dataType, StringType)
+
+
 def with_times(rows: DataFrame, times: list[str] = TIMES) -> DataFrame:
-    """Turn the text columns ``times`` into times, null where they cannot be read."""
+    """Turn the columns ``times`` from text into times, if need be; null where unreadable."""
+    if not _has_text(rows, times[0]):
+        return rows
     others = [name for name in rows.columns if name not in times]
     parsed = evaluated_once(**{name: parse_time(name) for name in times})
     return rows.select(*others, parsed).select(rows.columns)
 
 
+def arriving_in_months(visits: DataFrame, months: list[int]) -> DataFrame:
+    """The visits that begin in some months of any year. Text that spells others is not parsed."""
+    if _has_text(visits, "first_seen"):
+        spellings = (F.col("first_seen").contains(f"-{month:02}-") for month in months)
+        visits = visits.where(functools.reduce(operator.or_, spellings, F.lit(False)))
+    return with_times(visits).where(F.month("first_seen").isin(months))
+
+
 def has_unreadable_time() -> Column:
     """True for a raw scan whose first or last time cannot be read."""
     return parse_time("first_seen").isNull() | parse_time("last_seen").isNull()

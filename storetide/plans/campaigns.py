@@ -1,14 +1,19 @@
 """Answers for those who ran a marketing campaign."""
 
+import functools
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storetide.jobs.campaigns import run_campaigns
+from storetide.jobs.campaigns import answer_request, run_campaigns
 from storetide.operators import campaigns
 from storetide.operators.controls import compare_with_controls
-from storetide.plans.inputs import stored_sightings, stored_visits
+from storetide.plans.inputs import campaign_requests, stored_sightings, stored_visits
 from storetide.sinks.warehouse import Warehouse
+from storetide.sources.feed import replay
 from storetide.sources.tables import read_table
+from storetide.streaming.campaign_requests import request_outcomes, start_campaign_desk
 
 
 def campaign_job(
@@ -16,35 +21,50 @@ def campaign_job(
 ) -> DataFrame:
     """Publish each request's hourly visits: during the campaign, and over all history."""
     warehouse = warehouse or Warehouse.fresh(spark)
-    requests = read_table(spark, data_dir, "campaigns")
+    requests = campaign_requests(spark, data_dir)
     return run_campaigns(warehouse, requests, stored_visits(spark, data_dir))
 
 
-def _series(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    requests = campaigns.dated_requests(read_table(spark, data_dir, "campaigns"))
-    hourly = campaigns.hourly_visits(stored_visits(spark, data_dir))
-    return campaigns.hourly_series(requests, hourly).where(F.col("series") == name).drop("series")
+def campaign_on_request(
+    spark: SparkSession,
+    data_dir: str,
+    request: Sequence[str] | None = None,
+    batches: int = 2,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Answer requests as they come, or just one given as store, name, type, start and end."""
+    warehouse, visits = warehouse or Warehouse.fresh(spark), stored_visits(spark, data_dir)
+    if request:
+        return answer_request(warehouse, visits, *request)
+    requests, feed = campaign_requests(spark, data_dir), warehouse.path("feeds/campaigns")
+    start = functools.partial(start_campaign_desk, warehouse, visits=visits)
+    replay(requests, feed, start, batches, time="requested_at")
+    return request_outcomes(warehouse)
 
 
 def campaign_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store's visits per hour on the dates of each campaign, without publishing."""
-    return _series(spark, data_dir, "target")
+    requests = campaign_requests(spark, data_dir)
+    return campaigns.target_series(requests, stored_visits(spark, data_dir))
 
 
 def campaign_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store's visits per hour over all history for each campaign, without publishing."""
-    return _series(spark, data_dir, "compare")
+    requests = campaigns.dated_requests(campaign_requests(spark, data_dir))
+    hourly = campaigns.hourly_visits(stored_visits(spark, data_dir))
+    series = campaigns.hourly_series(requests, hourly)
+    return series.where(F.col("series") == "compare").drop("series")
 
 
 def campaign_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily devices during each campaign, as a multiple of the store's usual number."""
-    requests = read_table(spark, data_dir, "campaigns")
+    requests = campaign_requests(spark, data_dir)
     return campaigns.lift(requests, stored_sightings(spark, data_dir))
 
 
 def campaign_acquisition(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newcomers of each campaign: how many, from where, and whether they came again."""
-    requests = read_table(spark, data_dir, "campaigns")
+    requests = campaign_requests(spark, data_dir)
     return campaigns.acquisition(requests, stored_sightings(spark, data_dir))
 
 

@@ -1,7 +1,6 @@
 """The input tables in the forms from which queries start."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from storetide.operators.visits import compact, same_day_scans, with_times
 from storetide.sinks.warehouse import Warehouse
@@ -20,24 +19,19 @@ def scan_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return compact(same_day_scans(timed_scans(spark, data_dir)))
 
 
-def _stored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def text_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visit history without its side files, for those who parse only a part of it."""
     return read_table(spark, data_dir, "visit_history").where(~is_side_file()).drop("file_path")
 
 
 def stored_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visit history without its side files, with its times read."""
-    return with_times(_stored_rows(spark, data_dir))
-
-
-def stored_visits_in_month(spark: SparkSession, data_dir: str, month: int) -> DataFrame:
-    """Like :func:`stored_visits`, but skips other months by their text before any is parsed."""
-    spelled_so = F.col("first_seen").contains(f"-{month:02}-")
-    return with_times(_stored_rows(spark, data_dir).where(spelled_so))
+    return with_times(text_visits(spark, data_dir))
 
 
 def stored_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only store, address and day of the stored visits, so that no time is read or parsed."""
-    return _stored_rows(spark, data_dir).select("store", "mac", "dt")
+    return text_visits(spark, data_dir).select("store", "mac", "dt")
 
 
 def listed_stores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +39,11 @@ def listed_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stores").select("store")
 
 
+def campaign_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The campaign requests, as they were typed."""
+    return read_table(spark, data_dir, "campaigns")
+
+
 def filled_inbox(warehouse: Warehouse, data_dir: str) -> str:
     """The warehouse's inbox, once the uploads kept in ``scan_files`` lie in it as files."""
     land_uploads(read_table(warehouse.spark, data_dir, "scan_files"), warehouse.inbox)

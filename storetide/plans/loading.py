@@ -1,10 +1,12 @@
 """Filling the scan table, the visit table and the device ledger."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storetide.functions.columns import same_key
-from storetide.jobs import device_ledger, visit_table
+from storetide.jobs import device_ledger, scan_table, visit_table
 from storetide.jobs.uploads import ingest_uploads
 from storetide.operators.visits import VISIT_KEY, same_day_scans, with_times
 from storetide.plans.inputs import filled_inbox, stored_sightings, timed_scans
@@ -13,7 +15,7 @@ from storetide.sources.feed import receipt_slices
 from storetide.sources.tables import read_table
 from storetide.sources.uploads import FIELDS
 from storetide.sources.visit_folders import write_visit_folders
-from storetide.streaming.uploads import bad_lines, scan_table
+from storetide.streaming.uploads import bad_lines
 
 
 def scan_file_ingest(
@@ -21,12 +23,25 @@ def scan_file_ingest(
 ) -> DataFrame:
     """Load the sensors' uploads, and list every line as stored or as quarantined."""
     warehouse = warehouse or Warehouse.fresh(spark)
-    ingest_uploads(warehouse, filled_inbox(warehouse, data_dir))
-    loaded = scan_table(warehouse).read().withColumn("status", F.lit("ok"))
+    ingest_uploads(warehouse, filled_inbox(warehouse, data_dir), header_by_name=True)
+    loaded = warehouse.scans.read().dropna(subset="file_path").withColumn("status", F.lit("ok"))
     lines = loaded.unionByName(bad_lines(warehouse).read(), allowMissingColumns=True)
     return lines.select("file_path", "store", "status", *FIELDS)
 
 
+def scan_retention(
+    spark: SparkSession,
+    data_dir: str,
+    run_day: date = date(2024, 4, 28),
+    keep_days: int = 30,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Delete old scans from the scan table, once the visits that they belong to are stored."""
+    warehouse = warehouse or Warehouse.fresh(spark)
+    scan_table.add_earlier_scans(warehouse, read_table(spark, data_dir, "scans"))
+    return scan_table.expire_scans(warehouse, run_day, keep_days)
+
+
 def visit_backfill(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -59,12 +74,18 @@ def late_scan_merge(
 
 
 def device_ledger_merge(
-    spark: SparkSession, data_dir: str, batches: int = 2, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    batches: int = 2,
+    buckets: int | None = None,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Start the device ledger from the history, and add the scans in order of receipt."""
     warehouse = warehouse or Warehouse.fresh(spark)
     history, scans = stored_sightings(spark, data_dir), read_table(spark, data_dir, "scans")
-    warehouse.once("history_in_ledger", lambda: device_ledger.record_sightings(warehouse, history))
+    warehouse.once(
+        "history_in_ledger", lambda: device_ledger.record_sightings(warehouse, history, buckets)
+    )
     for in_batch in receipt_slices(scans, batches):
         device_ledger.record_sightings(warehouse, same_day_scans(with_times(scans.where(in_batch))))
     return device_ledger.read_ledger(warehouse)

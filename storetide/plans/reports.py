@@ -1,27 +1,32 @@
 """The scheduled reports, and the requests that ask for them.
 
-Weekly and monthly reports read the visit history. With ``from_warehouse`` they read the visit table
-instead, which the daily job fills and of which they open only the days that they need.
+The daily report reads the raw scans and the others the visit history. With ``from_warehouse`` they
+read only the warehouse's scan table or visit table, and of that only the days that they need.
 """
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from storetide.jobs import reporting
-from storetide.jobs.dispatch import dispatch_runs
-from storetide.jobs.uploads import report_from_uploads
-from storetide.operators.runs import crossover_by_list
+from storetide.jobs.dispatch import dispatch_runs, publish_runs
+from storetide.jobs.scan_table import add_earlier_scans
+from storetide.jobs.uploads import ingest_uploads, report_from_uploads
+from storetide.operators.runs import checked_requests, crossover_by_list
+from storetide.operators.visits import arriving_in_months
 from storetide.plans.inputs import (
     filled_inbox,
     listed_stores,
     stored_sightings,
     stored_visits,
-    stored_visits_in_month,
+    text_visits,
 )
 from storetide.sinks.warehouse import Warehouse
 from storetide.sources.tables import read_table
 
+UPLOAD_NIGHTS = tuple(date(2024, 4, 28) + timedelta(night) for night in range(8))
+
 
 def _chosen(spark: SparkSession, data_dir: str, stores: list[str] | None) -> reporting.Stores:
     return listed_stores(spark, data_dir) if stores is None else stores
@@ -33,13 +38,28 @@ def daily_job(
     run_day: date = date(2024, 3, 11),
     stores: list[str] | None = None,
     warehouse: Warehouse | None = None,
+    from_warehouse: bool = False,
 ) -> DataFrame:
     """Store yesterday's visits, then publish arrivals per hour, devices and mean minutes."""
     warehouse = warehouse or Warehouse.fresh(spark)
-    scans = read_table(spark, data_dir, "scans")
+    scans = None if from_warehouse else read_table(spark, data_dir, "scans")
     return reporting.run_daily(warehouse, scans, _chosen(spark, data_dir, stores), run_day)
 
 
+def nightly_upload_job(
+    spark: SparkSession,
+    data_dir: str,
+    run_days: Sequence[date] = UPLOAD_NIGHTS,
+    stores: list[str] | None = None,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Load new uploads into the scan table, and publish each night's daily report from it."""
+    warehouse = warehouse or Warehouse.fresh(spark)
+    add_earlier_scans(warehouse, read_table(spark, data_dir, "scans"))
+    ingest_uploads(warehouse, filled_inbox(warehouse, data_dir), header_by_name=True)
+    return reporting.run_nights(warehouse, _chosen(spark, data_dir, stores), run_days)
+
+
 def weekly_job(
     spark: SparkSession,
     data_dir: str,
@@ -71,7 +91,7 @@ def monthly_job(
         days = map(date.fromisoformat, warehouse.visits.partitions())
         visits = warehouse.visits.read(str(day) for day in days if day.month == run_day.month)
     else:
-        visits = stored_visits_in_month(spark, data_dir, run_day.month)
+        visits = arriving_in_months(text_visits(spark, data_dir), [run_day.month])
     return reporting.run_monthly(warehouse, visits, chosen, run_day, same_year)
 
 
@@ -81,13 +101,22 @@ def scheduled_run_dispatch(
     """Serve each scheduler event once, for its own stores and period."""
     warehouse = warehouse or Warehouse.fresh(spark)
     requests = read_table(spark, data_dir, "run_requests")
-    return dispatch_runs(warehouse, requests, stored_visits(spark, data_dir))
+    return dispatch_runs(warehouse, requests, text_visits(spark, data_dir))
+
+
+def scheduled_report_publishing(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Have each scheduler event publish its job's full report, for its own stores."""
+    warehouse = warehouse or Warehouse.fresh(spark)
+    requests = read_table(spark, data_dir, "run_requests")
+    return publish_runs(warehouse, requests, text_visits(spark, data_dir))
 
 
 def crossover_by_store_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each weekly request, the devices that its stores share among themselves."""
     requests = read_table(spark, data_dir, "run_requests")
-    return crossover_by_list(requests, stored_sightings(spark, data_dir))
+    return crossover_by_list(checked_requests(requests), stored_sightings(spark, data_dir))
 
 
 def files_to_weekly_report(

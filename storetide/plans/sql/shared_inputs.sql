@@ -76,24 +76,25 @@ ever_shared AS (
         OR EXISTS (FROM listed_visits o WHERE o.mac = v.mac AND o.store <> v.store)
 ),
 upload_fields AS (
-    SELECT file_path, store, [trim(field, ' ') FOR field IN string_split(line, ',')] AS fields,
+    SELECT file_path, store, received_at,
+        [trim(field, ' ') FOR field IN string_split(line, ',')] AS fields,
         fields[2] AS first_seen, fields[3] AS last_seen
     FROM (
-        SELECT file_path, store, unnest(regexp_split_to_array(body, '[\r\n]')) AS line
+        SELECT file_path, store, received_at, unnest(regexp_split_to_array(body, '[\r\n]')) AS line
         FROM scan_files
         WHERE NOT ends_with(file_path, 'metadata')
     )
-    WHERE trim(line, ' ') <> '' AND fields[1] <> 'mac'
+    WHERE trim(line, ' ') <> ''
 ),
 upload_lines AS (
-    SELECT file_path, store,
+    SELECT file_path, store, received_at,
         CASE WHEN len(fields) <> 4 THEN 'bad_fields'
             WHEN first_seen IS NULL OR last_seen IS NULL THEN 'bad_time'
             ELSE 'ok' END AS status,
         nullif(fields[1], '') AS mac, first_seen, last_seen,
         CASE WHEN regexp_full_match(fields[4], '-?\d{1,9}') THEN fields[4]::INT END AS power
     FROM (
-        SELECT file_path, store, fields,
+        SELECT file_path, store, received_at, fields,
             try_strptime(
                 regexp_extract(COLUMNS('_seen'), '^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d$'),
                 '%Y-%m-%d %H:%M:%S'

@@ -1,81 +1,151 @@
-"""Parquet tables that streams write, with one folder per micro-batch.
+"""Parquet tables that streams add to, one micro-batch at a time.
 
-A batch that is replayed after a stop sees the same earlier batches and replaces its own folder,
-so every batch takes effect exactly once.
+Each row is stored with the number of its batch. A batch that is replayed after a stop sees the same
+earlier batches and replaces its own rows, so every batch takes effect exactly once.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from storetide import filesystem
-from storetide.functions.columns import same_key
 from storetide.session import cached
-from storetide.sinks.tables import Table, distinct_values, overwrite_partitions
+from storetide.sinks.tables import (
+    SMALL_FILES,
+    PartitionedTable,
+    clustered,
+    distinct_values,
+    matching,
+    not_matching,
+)
 
+Fold = Callable[[DataFrame], DataFrame]
 
-def _with_batch(schema: StructType) -> StructType:
-    return StructType([*schema.fields, StructField("batch", LongType())])
+BATCHES_PER_FOLDER = 1024
+# Marks the files that batches added since their folder was last compacted.
+ADDED = "added-"
 
 
-class BatchLog(Table):
-    """Rows under ``batch=N``."""
+def newest(*keys: str) -> Fold:
+    """A fold that keeps, for each key, the row of the last batch that wrote it."""
+
+    def fold(entries: DataFrame) -> DataFrame:
+        last = (F.max_by(name, "batch").alias(name) for name in entries.columns if name not in keys)
+        return entries.groupBy(*keys).agg(*last)
+
+    return fold
+
+
+def summed(amount: str) -> Fold:
+    """A fold that adds up the rows that differ only in an amount, and drops sums of zero."""
+
+    def fold(entries: DataFrame) -> DataFrame:
+        groups = entries.groupBy(entries.drop(amount, "batch").columns)
+        total = F.sum(amount).cast(entries.schema[amount].dataType).alias(amount)
+        return groups.agg(total, F.max("batch").alias("batch")).where(F.col(amount) != 0)
+
+    return fold
+
+
+class Log:
+    """A batch adds files to the folders of a ``table`` and rewrites nothing.
+
+    Only when a folder has gathered more such files than it had before, and enough to matter, is it
+    compacted. ``fold`` may then merge the rows of its batches as well.
+    """
+
+    def __init__(self, table: PartitionedTable, columns: list[str], fold: Fold | None):
+        self.table, self.columns = table, columns
+        self._fold = fold or (lambda entries: entries)
+        self._arriving, self._last_batch = f"{table.path}.arriving", f"{table.path}.last_batch"
+
+    def read(self) -> DataFrame:
+        """All rows, folded."""
+        return self._fold(self.table.read()).select(self.columns)
+
+    def _is_cluttered(self, folder: str) -> bool:
+        added = [name.startswith(ADDED) for name in self.table.file_sizes(folder)]
+        return added.count(True) > max(SMALL_FILES, added.count(False))
+
+    def _add(self, rows: DataFrame, batch_id: int) -> list[str]:
+        table, spark = self.table, self.table.spark
+        numbered = rows.withColumn("batch", F.lit(batch_id).cast("long"))
+        writer = numbered.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(table.by).parquet(self._arriving)
+        folders = filesystem.partition_values(spark, self._arriving, table.by)
+
+        last, _, touched = filesystem.read_note(spark, self._last_batch).partition(":")
+        if last == str(batch_id):
+            table.rewrite(touched.split(), lambda stored: stored.where(F.col("batch") != batch_id))
+        table.rewrite(list(filter(self._is_cluttered, folders)), self._fold)
+
+        filesystem.write_note(spark, self._last_batch, f"{batch_id}:{' '.join(folders)}")
+        for value in folders:
+            source, target = (f"{root}/{table.by}={value}" for root in (self._arriving, table.path))
+            filesystem.move_files(spark, source, target, ADDED)
+        return folders
+
+
+class BatchLog(Log):
+    """Rows in the order of their batches, for output and for what only recent batches need."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, fold: Fold | None = None):
+        table = PartitionedTable(spark, path, f"{schema}, batch bigint, part bigint", by="part")
+        super().__init__(table, table.columns[:-2], fold)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store one batch."""
-        rows.select(self.columns).write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
-
-    def batch_ids(self) -> list[int]:
-        """The batches written so far, in order."""
-        return sorted(map(int, filesystem.partition_values(self.spark, self.path, "batch")))
+        part = F.lit(batch_id // BATCHES_PER_FOLDER).alias("part")
+        self._add(rows.select(*self.columns, part), batch_id)
 
-    def batches(self, batch_ids: Iterable[int]) -> DataFrame:
-        """The rows of some batches."""
-        return self._load(self._folders("batch", map(str, batch_ids)), self.schema)
+    def since(self, batch_id: int) -> DataFrame:
+        """The rows from a batch on, each with its ``batch``."""
+        self.table.recover()
+        first = batch_id // BATCHES_PER_FOLDER
+        recent = self.table.read(part for part in self.table.partitions() if int(part) >= first)
+        return recent.where(F.col("batch") >= batch_id).drop("part")
 
-    def latest(self, *keys: str) -> DataFrame:
-        """For each key, the row of the last batch that wrote it."""
-        folders = self._folders("batch", map(str, self.batch_ids()))
-        newest = [F.max_by(name, "batch").alias(name) for name in self.columns if name not in keys]
-        rows = self._load(folders, _with_batch(self.schema))
-        return rows.groupBy(*keys).agg(*newest).select(self.columns)
+    def of_batch(self, batch_id: int) -> DataFrame:
+        """What one batch wrote."""
+        return self.since(batch_id).where(F.col("batch") == batch_id).drop("batch")
 
 
-class DayLog(Table):
-    """Rows under ``dt=DAY/batch=N``, for a stream that must remember every day for good.
+class DayLog(Log):
+    """Rows under ``dt=DAY``, for a stream that must remember every day for good.
 
     A scan may come any number of days late, so no watermark could ever empty a state store.
     Kept here, old days cost nothing until a batch brings a scan for them.
     """
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store one batch."""
-        numbered = rows.select(*self.columns, F.lit(batch_id).alias("batch"))
-        overwrite_partitions(numbered, self.path, "dt", "batch")
+    def __init__(self, spark: SparkSession, path: str, schema: str, fold: Fold | None = None):
+        table = PartitionedTable(spark, path, f"{schema}, batch bigint")
+        super().__init__(table, table.columns[:-1], fold)
+
+    def write(self, rows: DataFrame, batch_id: int) -> list[str]:
+        """Store one batch, and return its days."""
+        return self._add(clustered(rows.select(self.columns), "dt"), batch_id)
 
     def write_unseen(self, rows: DataFrame, keys: list[str], batch_id: int) -> list[str]:
-        """Store the rows whose key no earlier batch wrote, and return the days of all the rows."""
+        """Store the rows whose key no earlier batch wrote, and return their days."""
         with cached(rows):
-            days = distinct_values(rows)
-            known = self.before(batch_id, days).alias("known")
-            unseen = rows.alias("new").join(known, same_key("new", "known", keys), "left_anti")
-            self.write(unseen, batch_id)
-        return days
+            known = matching(self.before(batch_id, distinct_values(rows)), rows, keys)
+            return self.write(not_matching(rows, known, keys), batch_id)
 
     def days(self) -> list[str]:
-        """The days that have rows, in order."""
-        return filesystem.partition_values(self.spark, self.path, "dt")
+        """The days that have a folder, in order."""
+        self.table.recover()
+        return self.table.partitions()
 
-    def _of_days(self, days: Iterable[str], batches: Column) -> DataFrame:
-        rows = self._load(self._folders("dt", days), _with_batch(self.schema))
-        return rows.where(batches).drop("batch")
+    def of_days(self, days: Iterable[str]) -> DataFrame:
+        """The rows of some days, each with its ``batch``."""
+        self.table.recover()
+        return self.table.read(days)
 
     def of_batch(self, batch_id: int, days: Iterable[str]) -> DataFrame:
-        """What one batch wrote for some days."""
-        return self._of_days(days, F.col("batch") == batch_id)
+        """What the current batch wrote for some days."""
+        return self.of_days(days).where(F.col("batch") == batch_id).drop("batch")
 
     def before(self, batch_id: int, days: Iterable[str]) -> DataFrame:
         """What the batches before this one wrote for some days."""
-        return self._of_days(days, F.col("batch") < batch_id)
+        return self.of_days(days).where(F.col("batch") < batch_id).drop("batch")

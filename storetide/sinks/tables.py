@@ -3,6 +3,7 @@
 Each table expects one writer at a time.
 """
 
+import hashlib
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,47 @@ from pyspark.sql.types import StructType
 from storetide import filesystem
 from storetide.functions.columns import same_key
 
+# So many small files may gather in a folder before it is worth compacting.
+SMALL_FILES = 32
+FILTER_STORES = 200
+
+
+def catalog_name(kind: str, path: str) -> str:
+    """A table name that no other path gets."""
+    return f"{kind}_{hashlib.sha256(path.encode()).hexdigest()[:12]}"
+
+
+def sql_text(text: str) -> str:
+    """The text as an SQL literal."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
+def _filtered(rows: DataFrame, others: DataFrame, keys: list[str], how: str) -> DataFrame:
+    return rows.alias("rows").join(others.alias("others"), same_key("rows", "others", keys), how)
+
+
+def matching(stored: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """The stored rows with a wanted key, null included.
+
+    Spark broadcasts the keys if they are few, and then none of the stored rows are shuffled.
+    """
+    return _filtered(stored, wanted.select(keys), keys, "left_semi")
+
+
+def not_matching(rows: DataFrame, known: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows whose key, null included, is not among the known ones."""
+    return _filtered(rows, known.select(keys), keys, "left_anti")
+
+
+def at_stores_of(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """The stored rows of the same stores. A few become a filter that skips parts of files."""
+    stores = rows.select("store").distinct()
+    named = [row.store for row in stores.limit(FILTER_STORES + 1).collect()]
+    if len(named) > FILTER_STORES:
+        return matching(stored, stores, ["store"])
+    return stored.where(F.col("store").isin(named))
+
 
 def distinct_values(rows: DataFrame, column: str = "dt") -> list[str]:
     """The values of a partition column, such as days or buckets, as sorted text."""
@@ -20,11 +62,12 @@ def distinct_values(rows: DataFrame, column: str = "dt") -> list[str]:
 
 
 def clustered(rows: DataFrame, *by: str) -> DataFrame:
-    """The rows arranged for writing into folders, sorted by store within each.
+    """The rows arranged for writing into folders, sorted by store, if they have one, within each.
 
     Rebalancing gives a small folder one file and shares a large one between many tasks.
     """
-    return rows.hint("rebalance", *by).sortWithinPartitions(*by, "store")
+    order = [name for name in (*by, "store") if name in rows.columns]
+    return rows.hint("rebalance", *by).sortWithinPartitions(*order)
 
 
 def overwrite_partitions(rows: DataFrame, path: str, *by: str) -> None:
@@ -75,12 +118,15 @@ class Ledger(Table):
 
     def unrecorded(self, rows: DataFrame) -> DataFrame:
         """The rows whose key has not been recorded."""
-        return rows.join(super().read(), self.keys, "left_anti").select(rows.columns)
+        if not self.exists():
+            return rows
+        return not_matching(rows, matching(super().read(), rows, self.keys), self.keys)
 
     def record(self, rows: DataFrame) -> None:
         """Add those of ``rows`` that are not there yet."""
         new = self.unrecorded(rows.select(self.columns).distinct())
-        new.write.mode("append").parquet(self.path)
+        if not (self.exists() and new.isEmpty()):
+            new.write.mode("append").parquet(self.path)
 
 
 class PartitionedTable(Table):
@@ -104,18 +150,36 @@ class PartitionedTable(Table):
         """All rows, or those of some partitions without listing the files of the others."""
         if partitions is None:
             return super().read()
-        return self._load(self._folders(self.by, partitions), self.schema)
+        chosen = sorted(partitions)
+        rows = self._load(self._folders(self.by, chosen), self.schema)
+        return rows.where(f"{self.by} IN ({', '.join(map(sql_text, chosen))})") if chosen else rows
+
+    def file_sizes(self, partition: str) -> dict[str, int]:
+        """The bytes of each file of a partition, by name."""
+        return filesystem.file_sizes(self.spark, f"{self.path}/{self.by}={partition}")
+
+    def _write(self, rows: DataFrame, replacing: bool) -> None:
+        if replacing:
+            overwrite_partitions(rows.select(self.columns), self.path, self.by)
+        else:
+            writer = clustered(rows.select(self.columns), self.by).write.mode("append")
+            writer.partitionBy(self.by).parquet(self.path)
+
+    def clear(self, partitions: Iterable[str] | None = None) -> None:
+        """Overwrite some partitions, or the whole table, with no rows."""
+        for folder in [self.path] if partitions is None else self._folders(self.by, partitions):
+            writer = self._load([], self.schema).write.mode("overwrite").partitionBy(self.by)
+            writer.option("partitionOverwriteMode", "static").parquet(folder)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in. The rows must come from elsewhere."""
         self.recover()
-        overwrite_partitions(rows.select(self.columns), self.path, self.by)
+        self._write(rows, replacing=True)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to the partitions that they fall in."""
         self.recover()
-        writer = clustered(rows.select(self.columns), self.by).write.mode("append")
-        writer.partitionBy(self.by).parquet(self.path)
+        self._write(rows, replacing=False)
 
     def replace(self, partitions: list[str], keys: DataFrame, rows: DataFrame) -> None:
         """In some partitions, put ``rows`` in place of the stored rows that match ``keys``."""
@@ -125,9 +189,7 @@ class PartitionedTable(Table):
             return
 
         def swap(stored: DataFrame) -> DataFrame:
-            matching = same_key("stored", "keys", keys.columns)
-            kept = stored.alias("stored").join(keys.alias("keys"), matching, "left_anti")
-            return kept.unionByName(rows.select(self.columns))
+            return not_matching(stored, keys, keys.columns).unionByName(rows.select(self.columns))
 
         self.rewrite(partitions, swap)
 
@@ -151,8 +213,6 @@ class PartitionedTable(Table):
 
     def _publish_staged(self, partitions: list[str]) -> None:
         staged = self._staged.read()
-        overwrite_partitions(staged, self.path, self.by)
-        emptied = set(partitions).difference(distinct_values(staged, self.by))
-        for folder in self._folders(self.by, emptied):
-            staged.limit(0).drop(self.by).write.mode("overwrite").parquet(folder)
+        self._write(staged, replacing=True)
+        self.clear(set(partitions).difference(distinct_values(staged, self.by)))
         filesystem.write_note(self.spark, self._rewriting, "")

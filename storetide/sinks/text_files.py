@@ -10,7 +10,11 @@ import itertools
 import operator
 import posixpath
 import uuid
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +28,6 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-ROWS_PER_WRITE = 10_000
 BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -42,28 +45,34 @@ def keeping_leading_mark(text: Column) -> Column:
 def write_files(pieces: DataFrame, root: str) -> None:
     """Write each ``path`` below ``root`` as the concatenation of its ``text`` rows.
 
-    The rows of a file must be adjacent within one partition. They are streamed, never
-    gathered.
+    The rows of a file must be adjacent within one partition. They are streamed as they lie in
+    Arrow's buffers, so Python works per file and not per row.
     """
     location = filesystem.qualified(pieces.sparkSession, root)
 
+    def stretches(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Buffer]]:
+        paths, texts = pc.run_end_encode(batch["path"]), batch["text"].cast(pa.large_binary())
+        _, offsets, data = texts.buffers()
+        ends = np.frombuffer(offsets, np.int64)[texts.offset :][[0, *paths.run_ends.to_pylist()]]
+        parts = (data[start:end] for start, end in itertools.pairwise(ends))
+        return zip(paths.values.to_pylist(), parts)
+
     def write_partition(batches):
         if location.startswith("file:"):
             files, base = LocalFileSystem(), location.removeprefix("file:")
         else:
             files, base = FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
-        rows = itertools.chain.from_iterable(
-            zip(batch["path"].to_pylist(), batch["text"].to_pylist()) for batch in batches
-        )
-        draft_name = f".{uuid.uuid4().hex}.draft"
-        for path, group in itertools.groupby(rows, key=operator.itemgetter(0)):
+        parts = itertools.chain.from_iterable(map(stretches, filter(len, batches)))
+        draft_name, made = f".{uuid.uuid4().hex}.draft", None
+        for path, group in itertools.groupby(parts, key=operator.itemgetter(0)):
             target = f"{base}/{path}"
             folder = posixpath.dirname(target)
-            files.create_dir(folder)
+            if folder != made:
+                files.create_dir(made := folder)
             draft = f"{folder}/{draft_name}"
             with files.open_output_stream(draft, compression=None) as stream:
-                for chunk in itertools.batched(group, ROWS_PER_WRITE):
-                    stream.write(b"".join(text for _, text in chunk))
+                for _, part in group:
+                    stream.write(part)
             files.move(draft, target)
         yield from ()
 

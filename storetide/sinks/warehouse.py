@@ -1,22 +1,25 @@
 """The folder that holds everything the jobs write."""
 
-import hashlib
+import contextlib
 import itertools
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from storetide import filesystem
+from storetide.operators.visits import compact
 from storetide.session import in_parallel, list_files_in_bulk, new_folder
-from storetide.sinks.logs import BatchLog, DayLog
-from storetide.sinks.tables import Ledger, PartitionedTable, Table
+from storetide.sinks.logs import BatchLog, DayLog, Fold
+from storetide.sinks.tables import Ledger, PartitionedTable, Table, catalog_name, sql_text
+from storetide.sinks.upserts import MergingTable
 
 VISIT_SCHEMA = (
     "store string, mac string, dt date, first_seen timestamp_ntz, last_seen timestamp_ntz, "
     "power int"
 )
+SCAN_SCHEMA = f"{VISIT_SCHEMA}, received_at timestamp_ntz, file_path string"
 DAYS_PER_STATEMENT = 500
 
 
@@ -30,14 +33,15 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, visit_table: str | None = None):
         self.spark = spark
         self.root = filesystem.qualified(spark, root)
-        digest = hashlib.sha256(self.root.encode()).hexdigest()
-        self.visit_table = visit_table or f"visits_{digest[:12]}"
+        self.visit_table = visit_table or catalog_name("visits", self.root)
         if not re.fullmatch(r"\w+(\.\w+){0,2}", self.visit_table):
             raise ValueError(f"not a table name: {self.visit_table!r}")
         list_files_in_bulk(spark)
         self.inbox = self.path("inbox")
-        self.visits = self.partitioned("visits", VISIT_SCHEMA)
+        self.scans = self.day_log("scans", SCAN_SCHEMA)
+        self.visits = MergingTable(spark, self.path("visits"), VISIT_SCHEMA, compact)
         self.visit_days = self.ledger("visit_days", "store string, dt date")
+        self.expired_days = self.ledger("expired_days", "dt date")
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> "Warehouse":
@@ -56,13 +60,13 @@ class Warehouse:
         """A table that records each key once."""
         return Ledger(self.spark, self.path(name), schema, keys)
 
-    def batch_log(self, name: str, schema: str | StructType) -> BatchLog:
+    def batch_log(self, name: str, schema: str, fold: Fold | None = None) -> BatchLog:
         """A table that a stream writes batch by batch."""
-        return BatchLog(self.spark, self.path(name), schema)
+        return BatchLog(self.spark, self.path(name), schema, fold)
 
-    def day_log(self, name: str, schema: str | StructType) -> DayLog:
+    def day_log(self, name: str, schema: str, fold: Fold | None = None) -> DayLog:
         """A table that a stream writes batch by batch and reads back by day."""
-        return DayLog(self.spark, self.path(name), schema)
+        return DayLog(self.spark, self.path(name), schema, fold)
 
     def save(self, name: str, rows: DataFrame, *by: str) -> DataFrame:
         """Replace a whole table with ``rows`` and return them as stored."""
@@ -84,6 +88,19 @@ class Warehouse:
             step()
             self.note_progress(name, "finished")
 
+    @contextlib.contextmanager
+    def counted_before(self, job: str, request: str, counts: DataFrame) -> Iterator[DataFrame]:
+        """Store the counts of what the block is about to delete, and give them as stored.
+
+        If the block is stopped, the next one for the same ``request`` gets the first one's counts,
+        since part of what they count is gone by then.
+        """
+        if self.progress(job) != request:
+            self.save(f"{job}_counts", counts)
+            self.note_progress(job, request)
+        yield Table(self.spark, self.path(f"{job}_counts"), counts.schema).read()
+        self.note_progress(job, "")
+
     def register(self, store_days: DataFrame, days: list[str]) -> None:
         """Make store days visible to readers of the visit table; known ones are skipped.
 
@@ -102,10 +119,9 @@ class Warehouse:
     def _catalog_days(self, days: list[str]) -> None:
         if not self.spark.catalog.tableExists(self.visit_table):
             filesystem.make_folder(self.spark, self.visits.path)
-            location = self.visits.path.replace("\\", "\\\\").replace("'", "\\'")
             self.spark.sql(
                 f"CREATE TABLE {self.visit_table} ({VISIT_SCHEMA}) "
-                f"USING parquet PARTITIONED BY (dt) LOCATION '{location}'"
+                f"USING parquet PARTITIONED BY (dt) LOCATION {sql_text(self.visits.path)}"
             )
             days = sorted({*days, *self.visits.partitions()})
         for some_days in itertools.batched(days, DAYS_PER_STATEMENT):

@@ -6,28 +6,41 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from storetide import filesystem
 from storetide.functions.times import date_of
 from storetide.sources.tables import SCHEMAS
 
 ROWS_PER_SLICE = 10_000_000_000
+BYTES_PER_BATCH = 100 << 30
 
 
-def stream_scans(spark: SparkSession, feed: str) -> DataFrame:
-    """The scans of a feed folder as a stream."""
+def _stream(spark: SparkSession, feed: str, schema: str | StructType, **options) -> DataFrame:
     filesystem.make_folder(spark, feed)
-    reader = spark.readStream.schema(SCHEMAS["scans"]).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **options)
     return reader.parquet(feed)
 
 
-def receipt_slices(scans: DataFrame, count: int, max_rows: float = math.inf) -> list[Column]:
+def stream_scans(spark: SparkSession, feed: str, batch_bytes: int = BYTES_PER_BATCH) -> DataFrame:
+    """The scans of a feed folder as a stream. A backlog is taken in batches, oldest files first."""
+    return _stream(spark, feed, SCHEMAS["scans"], maxBytesPerTrigger=batch_bytes)
+
+
+def stream_campaign_requests(spark: SparkSession, feed: str) -> DataFrame:
+    """The campaign requests of such a folder as a stream."""
+    return _stream(spark, feed, SCHEMAS["campaigns"])
+
+
+def receipt_slices(
+    scans: DataFrame, count: int, max_rows: float = math.inf, time: str = "received_at"
+) -> list[Column]:
     """Conditions that cut the scans into ``count`` slices of similar size, in order of receipt.
 
     A slice holds whole days, so there may be fewer. There are more if they would otherwise exceed
     ``max_rows``.
     """
-    per_day = scans.groupBy(date_of("received_at").alias("day")).count()
+    per_day = scans.groupBy(date_of(time).alias("day")).count()
     days = sorted(per_day.select(F.col("day").cast("string"), "count").collect())
     total = sum(rows for _, rows in days)
     wanted = max(count, math.ceil(total / max_rows))
@@ -35,25 +48,30 @@ def receipt_slices(scans: DataFrame, count: int, max_rows: float = math.inf) ->
     for day, rows in days:
         first_days.setdefault((earlier + rows // 2) * wanted // total, day)
         earlier += rows
-    received = F.col("received_at")
+    received = F.col(time)
     begun = [received >= F.lit(day).cast("timestamp_ntz") for day in first_days.values()]
     return [this & ~following for this, following in zip(begun, [*begun[1:], F.lit(False)])]
 
 
 def replay(
-    scans: DataFrame, feed: str, start: Callable[[DataFrame], StreamingQuery], slices: int
+    scans: DataFrame,
+    feed: str,
+    start: Callable[[DataFrame], StreamingQuery],
+    slices: int,
+    time: str = "received_at",
 ) -> None:
     """Run stored scans through a streaming job, oldest first, to bring a new job up to date.
 
     The scans are copied once, in :func:`receipt_slices`. Each slice enters the feed when the job
     has caught up with the one before, so the job sees scans in order however many files a slice
-    has. Called again with the same feed, a replay goes on where it stopped.
+    has. Called again with the same feed, a replay goes on where it stopped. Other rows than scans
+    can be replayed by another ``time`` column.
     """
     spark = scans.sparkSession
     waiting, copied = f"{feed}.waiting", f"{feed}.copied"
     if filesystem.read_note(spark, copied):
-        start(stream_scans(spark, feed)).awaitTermination()
-    elif conditions := receipt_slices(scans, slices, ROWS_PER_SLICE):
+        start(_stream(spark, feed, scans.schema)).awaitTermination()
+    elif conditions := receipt_slices(scans, slices, ROWS_PER_SLICE, time):
         numbers = (F.when(condition, number) for number, condition in enumerate(conditions))
         sliced = scans.withColumn("slice", F.coalesce(*numbers))
         sliced.write.mode("overwrite").partitionBy("slice").parquet(waiting)
@@ -61,4 +79,4 @@ def replay(
         filesystem.write_note(spark, copied, "yes")
     for number in sorted(filesystem.partition_values(spark, waiting, "slice"), key=int):
         filesystem.move(spark, f"{waiting}/slice={number}", f"{feed}/replay-{number}")
-        start(stream_scans(spark, feed)).awaitTermination()
+        start(_stream(spark, feed, scans.schema)).awaitTermination()

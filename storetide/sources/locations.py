@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from storetide import filesystem
 from storetide.functions.columns import evaluated_once
 from storetide.functions.names import NAME_SEPARATOR, unescape_name
+from storetide.functions.times import epoch_micros, from_epoch_micros
 
 # Side files describe the data file beside them and hold no scans or visits.
 SIDE_FILE_SUFFIX = "metadata"
+# A file that was received before it was put here says when: wall-clock microseconds since 1970.
+RECEIPT_STAMP = r"received=(-?\d+)_"
 
 
 def is_side_file(path: Column | str = "file_path") -> Column:
@@ -18,6 +21,18 @@ def is_side_file(path: Column | str = "file_path") -> Column:
     return F.endswith(path, F.lit(SIDE_FILE_SUFFIX))
 
 
+def receipt_stamp(received_at: Column | str) -> Column:
+    """What to put before a name in a store's folder, for :func:`receipt_time` to find."""
+    return F.format_string("received=%d_", epoch_micros(received_at))
+
+
+def receipt_time() -> Column:
+    """When the file of a row was received: by its stamp, or else when it was written."""
+    stamp = F.regexp_extract("_metadata.file_path", f"/{RECEIPT_STAMP}", 1).try_cast("long")
+    written = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    return F.coalesce(from_epoch_micros(stamp), written)
+
+
 def with_location(rows: DataFrame, root: str) -> DataFrame:
     """Add ``store``, and ``file_path`` within its folder, to rows read from below ``root``."""
     folders = urlsplit(filesystem.qualified(rows.sparkSession, root), allow_fragments=False).path
@@ -25,6 +40,7 @@ def with_location(rows: DataFrame, root: str) -> DataFrame:
     prefix = rf"\A\w+:(?://[^/]*+)?(?:/[^/]++){{{depth}}}/"
     encoded = F.split("_metadata.file_path", prefix, 2)[1]
     below_root = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    located = rows.select("*", evaluated_once(parts=F.split(below_root, NAME_SEPARATOR, 2)))
+    parts = F.split(below_root, f"(?:{NAME_SEPARATOR})(?:{RECEIPT_STAMP})?", 2)
+    located = rows.select("*", evaluated_once(parts=parts))
     store, file_path = (unescape_name(F.get("parts", place)) for place in (0, 1))
     return located.select(*rows.columns, evaluated_once(store=store, file_path=file_path))

@@ -9,7 +9,7 @@ from storetide.functions.names import escape_name
 from storetide.functions.times import parse_time
 from storetide.session import list_files_in_bulk
 from storetide.sinks.text_files import keeping_leading_mark, write_files
-from storetide.sources.locations import is_side_file, with_location
+from storetide.sources.locations import is_side_file, receipt_stamp, receipt_time, with_location
 
 # The fields of a line, in order. Sensors never quote them.
 FIELDS = ("mac", "first_seen", "last_seen", "power")
@@ -18,9 +18,10 @@ FILES_PER_BATCH = 100_000
 
 
 def land_uploads(uploads: DataFrame, inbox: str) -> None:
-    """Put uploads that were kept in a table (file_path, store, body) into the inbox."""
+    """Put uploads that were kept in a table into the inbox, under their time of receipt."""
     text = keeping_leading_mark(F.coalesce("body", F.lit("")))
-    path = F.concat_ws("/", escape_name(F.col("store")), escape_name(F.col("file_path")))
+    name = F.concat(receipt_stamp("received_at"), escape_name(F.col("file_path")))
+    path = F.concat_ws("/", escape_name(F.col("store")), name)
     write_files(uploads.select(path.alias("path"), text.alias("text")), inbox)
 
 
@@ -36,16 +37,18 @@ def stream_upload_lines(
     reader = spark.readStream.options(
         recursiveFileLookup=True, maxFileAge="36500d", maxFilesPerTrigger=files_per_batch
     )
-    landed = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    lines = reader.text(inbox).select(F.col("value").alias("line"), landed.alias("received_at"))
+    received = receipt_time().alias("received_at")
+    lines = reader.text(inbox).select(F.col("value").alias("line"), received)
     return with_location(lines, inbox).where(~is_side_file())
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, header_by_name: bool = False) -> DataFrame:
     """Add each ``line``'s status and, if that is ``ok``, its typed fields.
 
     A line is ``bad_fields`` unless it has exactly four, and ``bad_time`` unless both times can
-    be read. Blank lines and headers are dropped. An unreadable power only becomes null.
+    be read. An unreadable power only becomes null. Blank lines and headers are dropped. A header
+    has ``mac`` as its first field and is no readable scan; with ``header_by_name``, the first
+    field alone decides.
     """
     split = lines.select("*", evaluated_once(fields=F.split("line", ",", len(FIELDS) + 1)))
     mac, first_seen, last_seen, power = (F.trim(F.get("fields", i)) for i in range(len(FIELDS)))
@@ -55,11 +58,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         last_seen=parse_time(last_seen),
         power=F.when(power.rlike(POWER_SHAPE), power.try_cast("int")),
     )
-    parsed = split.where((F.trim("line") != "") & (mac != FIELDS[0])).select("*", typed)
+    parsed = split.where(F.trim("line") != "").select("*", typed)
     status = (
         F.when(F.size("fields") != len(FIELDS), "bad_fields")
         .when(F.col("first_seen").isNull() | F.col("last_seen").isNull(), "bad_time")
         .otherwise("ok")
     )
     values = [F.when(status == "ok", F.col(field)).alias(field) for field in FIELDS]
-    return parsed.select(*lines.columns, status.alias("status"), *values)
+    header = (mac == FIELDS[0]) & ((status != "ok") | header_by_name)
+    return parsed.where(~header).select(*lines.columns, status.alias("status"), *values)

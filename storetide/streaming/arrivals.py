@@ -8,7 +8,8 @@ from storetide.functions.columns import same_key
 from storetide.functions.times import at_hour
 from storetide.operators.visits import VISIT_KEY, same_day_scans, with_times
 from storetide.session import cached
-from storetide.sinks.tables import PartitionedTable, distinct_values
+from storetide.sinks.logs import DayLog, summed
+from storetide.sinks.tables import distinct_values, matching
 from storetide.sinks.warehouse import Warehouse
 from storetide.streaming.runner import start_stream
 
@@ -16,14 +17,15 @@ from storetide.streaming.runner import start_stream
 BOOKING_SCHEMA = "store string, mac string, dt date, hour int, change int"
 
 
-def _counts(warehouse: Warehouse) -> PartitionedTable:
-    schema = "store string, dt date, time timestamp_ntz, visits bigint"
-    return warehouse.partitioned("hourly_arrivals", schema)
+def _counts(warehouse: Warehouse) -> DayLog:
+    schema = "store string, dt date, hour int, visits bigint"
+    return warehouse.day_log("hourly_arrivals", schema, summed("visits"))
 
 
 def hourly_counts(warehouse: Warehouse) -> DataFrame:
     """The current arrivals per store and hour."""
-    return _counts(warehouse).read().drop("dt")
+    time = at_hour("dt", F.col("hour")).alias("time")
+    return _counts(warehouse).read().select("store", time, "visits")
 
 
 def _new_bookings(earliest: DataFrame, bookings: DataFrame) -> DataFrame:
@@ -41,17 +43,17 @@ def _new_bookings(earliest: DataFrame, bookings: DataFrame) -> DataFrame:
 def start_hourly_arrivals(
     warehouse: Warehouse, scans: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """After each batch, store the hourly counts of the days that it touched."""
+    """After each batch, add what it changes to the stored hourly counts."""
     bookings = warehouse.day_log("arrival_bookings", BOOKING_SCHEMA)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         earliest = batch.groupBy(VISIT_KEY).agg(F.hour(F.min("first_seen")).alias("hour"))
         with cached(earliest):
-            days = distinct_values(earliest)
-            bookings.write(_new_bookings(earliest, bookings.before(batch_id, days)), batch_id)
-        counts = bookings.before(batch_id + 1, days).groupBy("store", "dt", "hour")
-        counts = counts.agg(F.sum("change").alias("visits")).where(F.col("visits") > 0)
-        _counts(warehouse).overwrite(counts.withColumn("time", at_hour("dt", F.col("hour"))))
+            earlier = bookings.before(batch_id, distinct_values(earliest))
+            booked = matching(earlier, earliest, VISIT_KEY)
+            days = bookings.write(_new_bookings(earliest, booked), batch_id)
+        changes = bookings.of_batch(batch_id, days).groupBy("store", "dt", "hour")
+        _counts(warehouse).write(changes.agg(F.sum("change").alias("visits")), batch_id)
 
     dated = same_day_scans(with_times(scans)).select(*VISIT_KEY, "first_seen")
     return start_stream(warehouse, "hourly_arrivals", dated, store_batch, interval)

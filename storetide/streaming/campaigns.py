@@ -8,43 +8,68 @@ from storetide.operators.campaigns import campaign_periods, during, running_tota
 from storetide.operators.metrics import arrivals
 from storetide.operators.skew import join_summary
 from storetide.operators.visits import VISIT_KEY, same_day_scans, with_times
-from storetide.sinks.logs import BatchLog
+from storetide.session import cached, materialize, scratch_scope
+from storetide.sinks.logs import DayLog, newest, summed
+from storetide.sinks.tables import matching
 from storetide.sinks.warehouse import Warehouse
 from storetide.streaming.runner import start_stream
 
 
-def _figures(warehouse: Warehouse) -> BatchLog:
+def _figures(warehouse: Warehouse) -> DayLog:
     schema = "campaign_id bigint, dt date, visits bigint, visits_so_far bigint"
-    return warehouse.batch_log("campaign_progress", schema)
+    return warehouse.day_log("campaign_progress", schema, newest("campaign_id", "dt"))
 
 
 def campaign_progress(warehouse: Warehouse) -> DataFrame:
     """The latest figures of every campaign and day."""
-    return _figures(warehouse).latest("campaign_id", "dt")
+    return _figures(warehouse).read()
+
+
+def _in_season(visits: DataFrame, periods: DataFrame) -> DataFrame:
+    """The visits between their store's first and last campaign day."""
+    own = matching(periods, visits.select("store").distinct(), ["store"]).groupBy("store")
+    seasons = own.agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    return join_summary(visits, seasons, ["store"]).where(during()).select(VISIT_KEY)
+
+
+def _affected(periods: DataFrame, gained: DataFrame) -> DataFrame:
+    """The campaigns that may run on a day on which their store gained, and the ``first_gain``."""
+    spans = gained.groupBy("store").agg(F.min("dt").alias("first_gain"), F.max("dt").alias("last"))
+    overlapping = (F.col("end") >= F.col("first_gain")) & (F.col("start") <= F.col("last"))
+    return join_summary(periods, spans, ["store"]).where(overlapping).drop("last")
+
+
+def _new_figures(affected: DataFrame, gains: DayLog) -> DataFrame:
+    """The figures of some campaigns from their first gain on, from only their stores and days."""
+    first, last = map(str, affected.agg(F.min("start"), F.max("end")).first())
+    days = gains.of_days(day for day in gains.days() if first <= day <= last)
+    own = matching(days, affected, ["store"]).groupBy("store", "dt")
+    totals = running_totals(affected, own.agg(F.sum("visits").alias("visits")))
+    return totals.where(F.col("dt") >= F.col("first_gain"))
 
 
 def start_campaign_monitor(
     warehouse: Warehouse, scans: DataFrame, campaigns: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """After each batch, write the figures of the campaigns that run on its days.
+    """After each batch, write the figures that its new visits change.
 
     A scan counts however late it is, so visits are remembered by day, though only those between a
     store's first and last campaign day.
     """
     periods = campaign_periods(campaigns)
-    seasons = periods.groupBy("store").agg(F.min("start").alias("start"), F.max("end").alias("end"))
     visits = warehouse.day_log("campaign_visits", "store string, mac string, dt date")
-    gains = warehouse.batch_log("campaign_gains", "store string, dt date, visits bigint")
+    gain_schema = "store string, dt date, visits bigint"
+    gains = warehouse.day_log("campaign_gains", gain_schema, summed("visits"))
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        in_season = join_summary(batch.distinct(), seasons, ["store"]).where(during())
-        days = visits.write_unseen(in_season.select(VISIT_KEY), VISIT_KEY, batch_id)
+        with scratch_scope(warehouse.spark):
+            heard = materialize(batch.distinct())
+            days = visits.write_unseen(_in_season(heard, periods), VISIT_KEY, batch_id)
         if not days:
             return
         gains.write(arrivals(visits.of_batch(batch_id, days), "dt"), batch_id)
-        running = periods.where((F.col("end") >= days[0]) & (F.col("start") <= days[-1]))
-        daily = gains.read().groupBy("store", "dt").agg(F.sum("visits").alias("visits"))
-        _figures(warehouse).write(running_totals(running, daily), batch_id)
+        with cached(_affected(periods, gains.of_batch(batch_id, days))) as affected:
+            _figures(warehouse).write(_new_figures(affected, gains), batch_id)
 
     dated = same_day_scans(with_times(scans)).select(VISIT_KEY)
     return start_stream(warehouse, "campaign_monitor", dated, store_batch, interval)

@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from storetide.operators.crossover import listed_only, sharing_moments
 from storetide.operators.visits import same_day_scans, with_times
-from storetide.session import cached
 from storetide.sinks.logs import BatchLog
 from storetide.sinks.warehouse import Warehouse
 from storetide.streaming.runner import start_stream
@@ -18,19 +17,29 @@ def shared_addresses(warehouse: Warehouse) -> BatchLog:
     return warehouse.batch_log("shared_addresses", schema)
 
 
-def _with_earlier(firsts: DataFrame, stored: DataFrame) -> DataFrame:
-    """All first sightings of a batch's addresses, and whether each was ``known`` before it."""
-    earlier = stored.join(firsts, "mac", "left_semi").withColumn("known", F.lit(True))
-    both = firsts.withColumn("known", F.lit(False)).unionByName(earlier)
-    return both.groupBy("store", "mac").agg(
-        F.min("since").alias("since"), F.bool_or("known").alias("known")
+def _remembered(scans: DataFrame) -> DataFrame:
+    """The state: an entry per address and store, and one per address, whose ``scope`` is null.
+
+    An entry has its ``first`` sighting and its number of ``stores``. It is ``new`` if all its scans
+    came in one batch, for the current time is the same throughout a batch.
+    """
+    scope = F.explode(F.array("store", F.lit(None))).alias("scope")
+    entries = scans.select("*", scope, F.current_timestamp().alias("batch_time"))
+    return entries.groupBy("mac", "scope").agg(
+        F.min(F.struct(F.col("received_at").alias("since"), "store")).alias("first"),
+        F.size(F.collect_set("store")).alias("stores"),
+        (F.min("batch_time") == F.max("batch_time")).alias("new"),
     )
 
 
-def _newly_shared(sightings: DataFrame) -> DataFrame:
-    """The new sightings that are shared, and known ones that were alone until now."""
-    reported = F.col("known") & (F.count_if("known").over(Window.partitionBy("mac")) > 1)
-    return sharing_moments(sightings).withColumn("reported", reported).where(~F.col("reported"))
+def _newly_shared(entries: DataFrame) -> DataFrame:
+    """The new sightings that are shared, and first ones that were alone until now."""
+    overall, new = F.col("scope").isNull(), F.col("new")
+    # An address that is not new brings its first store along, which the batch may not hold.
+    sightings = entries.where(overall != new).select("mac", "first.*", "stores", "new")
+    stores_before = F.col("stores") - F.count_if(new).over(Window.partitionBy("mac"))
+    judged = sightings.withColumn("unreported", new | (stores_before == 1))
+    return sharing_moments(judged).where("unreported")
 
 
 def start_crossover(
@@ -38,20 +47,13 @@ def start_crossover(
 ) -> StreamingQuery:
     """Report each listed store and address when a second listed store has it.
 
-    An address can turn up elsewhere years later, so first sightings are kept for good, in a table
-    with one row per store and address. A batch scans it once for its own addresses.
+    An address can turn up elsewhere years later, so first sightings stay in Spark's state store
+    for good. That lies on disk, and a batch touches only the entries of its own addresses.
     """
-    log = warehouse.batch_log("first_sightings", "store string, mac string, since timestamp_ntz")
 
-    def store_batch(batch: DataFrame, batch_id: int) -> None:
-        firsts = batch.groupBy("store", "mac").agg(F.min("received_at").alias("since"))
-        with (
-            cached(listed_only(firsts, listed)) as new,
-            cached(_with_earlier(new, log.batches(range(batch_id)))) as sightings,
-        ):
-            log.write(sightings.where(~F.col("known")), batch_id)
-            shared_addresses(warehouse).write(_newly_shared(sightings), batch_id)
+    def store_batch(entries: DataFrame, batch_id: int) -> None:
+        shared_addresses(warehouse).write(_newly_shared(entries), batch_id)
 
     addressed = same_day_scans(with_times(scans.where(F.col("mac").isNotNull())))
-    rows = addressed.select("store", "mac", "received_at")
-    return start_stream(warehouse, "crossover", rows, store_batch, interval)
+    entries = _remembered(listed_only(addressed.select("store", "mac", "received_at"), listed))
+    return start_stream(warehouse, "crossover", entries, store_batch, interval, "update")

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from storetide.functions.addresses import is_device
 from storetide.functions.times import event_time, from_event_time
 from storetide.operators.visits import received_within, with_times
-from storetide.sinks.logs import BatchLog
+from storetide.sinks.logs import BatchLog, newest
 from storetide.sinks.warehouse import Warehouse
 from storetide.streaming.runner import start_stream
 
@@ -21,12 +21,12 @@ SHARDS = 64
 
 def _log(warehouse: Warehouse) -> BatchLog:
     schema = "store string, window_start timestamp_ntz, shard bigint, devices bigint"
-    return warehouse.batch_log("live_devices", schema)
+    return warehouse.batch_log("live_devices", schema, newest("store", "window_start", "shard"))
 
 
 def window_counts(warehouse: Warehouse) -> DataFrame:
     """The latest count of every store and window, open windows included."""
-    shards = _log(warehouse).latest("store", "window_start", "shard")
+    shards = _log(warehouse).read()
     return shards.groupBy("store", "window_start").agg(F.sum("devices").alias("devices"))
 
 

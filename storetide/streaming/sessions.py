@@ -16,7 +16,8 @@ from storetide.functions.times import date_of
 from storetide.operators.stays import SESSION_GAP, merge_spans, sessions
 from storetide.operators.visits import device_spans, received_within, with_times
 from storetide.session import cached, in_parallel
-from storetide.sinks.logs import BatchLog, DayLog
+from storetide.sinks.logs import BatchLog, DayLog, summed
+from storetide.sinks.tables import at_stores_of
 from storetide.sinks.warehouse import Warehouse
 from storetide.streaming.runner import start_stream
 
@@ -30,6 +31,7 @@ def _log(warehouse: Warehouse) -> DayLog:
         "sessions",
         "store string, mac string, session_start timestamp_ntz, session_end timestamp_ntz, "
         "scans bigint, dt date",
+        summed("scans"),
     )
 
 
@@ -40,7 +42,7 @@ def _balance(entries: DataFrame) -> DataFrame:
 
 def current_sessions(warehouse: Warehouse) -> DataFrame:
     """All sessions as they stand, open ones included."""
-    return _balance(_log(warehouse).read())
+    return _log(warehouse).read().drop("dt")
 
 
 def untimely_scans(warehouse: Warehouse) -> BatchLog:
@@ -53,13 +55,21 @@ def untimely_scans(warehouse: Warehouse) -> BatchLog:
 
 
 def _within_reach(log: DayLog, new: DataFrame, batch_id: int) -> DataFrame:
-    """The stored sessions that end late enough for one of the new ones to join them."""
+    """The stored sessions that end late enough for one of the new ones to join them.
+
+    Most reach back a day at most. Older days are searched only for the stores that reach further.
+    """
     reach = F.min("session_start") - F.lit(SESSION_GAP)
-    first_day = new.agg(date_of(reach).cast("string")).first()[0]
-    days = [day for day in log.days() if first_day and day >= first_day]
+    bounds = new.agg(date_of(reach), date_of(F.min("session_end")) - 1).first()
+    first_day, recent_day = map(str, bounds)
+    days = [day for day in log.days() if bounds[0] and day >= first_day]
     devices = new.groupBy(DEVICE).agg(reach.alias("reach"))
-    entries = log.before(batch_id, days).join(devices, DEVICE)
-    return _balance(entries.where(F.col("session_end") >= F.col("reach")))
+    entries = log.before(batch_id, [day for day in days if day >= recent_day])
+    if old_days := [day for day in days if day < recent_day]:
+        far_reaching = devices.where(date_of("reach") < recent_day)
+        entries = entries.union(at_stores_of(log.before(batch_id, old_days), far_reaching))
+    within_reach = F.col("session_end") >= F.col("reach")
+    return _balance(entries.join(devices, DEVICE).where(within_reach))
 
 
 def _add_scans(log: DayLog, scans: DataFrame, batch_id: int) -> None:

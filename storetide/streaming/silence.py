@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from storetide.functions.times import date_of
-from storetide.session import cached, in_parallel
-from storetide.sinks.logs import BatchLog
+from storetide.session import cached
+from storetide.sinks.logs import BatchLog, newest
 from storetide.sinks.warehouse import Warehouse
 from storetide.streaming.runner import start_stream
 
@@ -21,12 +21,12 @@ MAX_SILENCE = datetime.timedelta(hours=24)
 
 def _alert_log(warehouse: Warehouse) -> BatchLog:
     schema = "store string, silent_since timestamp_ntz, resumed_at timestamp_ntz"
-    return warehouse.batch_log("silence_alerts", schema)
+    return warehouse.batch_log("silence_alerts", schema, newest("store", "silent_since"))
 
 
 def alerts(warehouse: Warehouse) -> DataFrame:
     """All alerts as they stand. ``resumed_at`` is null while the silence lasts."""
-    return _alert_log(warehouse).latest("store", "silent_since")
+    return _alert_log(warehouse).read()
 
 
 def _silent_until(time: Column) -> Column:
@@ -57,15 +57,11 @@ def start_silence_watch(
         days = batch.groupBy("store", date_of("received_at").alias("day")).agg(
             F.min("received_at").alias("first"), F.max("received_at").alias("last")
         )
-        before = last_heard.batches([batch_id - 1])
+        before = last_heard.of_batch(batch_id - 1)
         carried = before.withColumn("first", F.col("last"))
         with cached(days.drop("day").unionByName(carried)) as spans:
-            latest = spans.groupBy("store").agg(F.max("last").alias("last"))
-            in_parallel(
-                warehouse.spark,
-                lambda: _alert_log(warehouse).write(_alert_changes(spans, before), batch_id),
-                lambda: last_heard.write(latest, batch_id),
-            )
+            _alert_log(warehouse).write(_alert_changes(spans, before), batch_id)
+            last_heard.write(spans.groupBy("store").agg(F.max("last").alias("last")), batch_id)
 
     signs_of_life = scans.select("store", "received_at")
     return start_stream(warehouse, "silence_watch", signs_of_life, store_batch, interval)

@@ -1,4 +1,7 @@
-"""Streams over the sensors' uploads. Both take the lines of ``stream_upload_lines``."""
+"""Streams over the sensors' uploads. Both take the lines of ``stream_upload_lines``.
+
+Both fill the scan table and share one checkpoint, so a file is loaded once whichever of them runs.
+"""
 
 from collections.abc import Callable
 
@@ -6,68 +9,55 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from storetide.jobs.visit_table import merge_visits
-from storetide.operators.visits import same_day_scans
-from storetide.session import cached, in_parallel, scratch_scope
+from storetide.jobs.scan_table import add_scans, pass_on_new_scans
+from storetide.jobs.visit_table import upsert_visits
+from storetide.session import cached, in_parallel
 from storetide.sinks.logs import BatchLog
 from storetide.sinks.warehouse import Warehouse
 from storetide.sources.uploads import parse_lines
 from storetide.streaming.runner import start_stream
 
-SCAN_LOADER = "scan_loader"
-VISIT_UPDATER = "visit_updater"
-
-
-def scan_table(warehouse: Warehouse) -> BatchLog:
-    """The scans read from uploads, typed."""
-    return warehouse.batch_log(
-        "scans",
-        "file_path string, store string, mac string, first_seen timestamp_ntz, "
-        "last_seen timestamp_ntz, power int, received_at timestamp_ntz",
-    )
 
-
-def bad_lines(warehouse: Warehouse, job: str = SCAN_LOADER) -> BatchLog:
-    """The lines that a job could not read, with their file and the reason in ``status``."""
+def bad_lines(warehouse: Warehouse) -> BatchLog:
+    """The lines that could not be read, with their file and the reason in ``status``."""
     schema = "file_path string, store string, status string, line string"
-    return warehouse.batch_log(f"quarantine/{job}_lines", schema)
+    return warehouse.batch_log("quarantine/upload_lines", schema)
 
 
 def _start(
-    warehouse: Warehouse,
-    job: str,
-    lines: DataFrame,
-    store_scans: Callable[[DataFrame, int], None],
-    interval: str | None,
+    warehouse: Warehouse, parsed: DataFrame, after_loading: Callable[[], None], interval: str | None
 ) -> StreamingQuery:
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         readable = F.col("status") == "ok"
-        with cached(batch.withColumn("line", F.when(~readable, F.col("line")))) as parsed:
+        with cached(batch.withColumn("line", F.when(~readable, F.col("line")))) as lines:
             # Thousands of small uploads must not become thousands of small Parquet files.
-            good, bad = (parsed.where(kept).hint("rebalance") for kept in (readable, ~readable))
+            bad = lines.where(~readable).hint("rebalance")
             in_parallel(
                 warehouse.spark,
-                lambda: store_scans(good, batch_id),
-                lambda: bad_lines(warehouse, job).write(bad, batch_id),
+                lambda: add_scans(warehouse, lines.where(readable), batch_id),
+                lambda: bad_lines(warehouse).write(bad, batch_id),
             )
+        after_loading()
 
-    return start_stream(warehouse, job, parse_lines(lines), store_batch, interval)
+    return start_stream(warehouse, "uploads", parsed, store_batch, interval)
 
 
 def start_scan_loader(
-    warehouse: Warehouse, lines: DataFrame, interval: str | None = None
+    warehouse: Warehouse,
+    lines: DataFrame,
+    interval: str | None = None,
+    header_by_name: bool = False,
 ) -> StreamingQuery:
-    """Append the readable lines to the scan table, and quarantine the others."""
-    return _start(warehouse, SCAN_LOADER, lines, scan_table(warehouse).write, interval)
+    """Add the readable lines to the scan table, and quarantine the others."""
+    return _start(warehouse, parse_lines(lines, header_by_name), lambda: None, interval)
 
 
 def start_visit_updater(
     warehouse: Warehouse, lines: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Upsert the readable lines into the visit table, and quarantine the others."""
+    """Like :func:`start_scan_loader`, and upsert each batch into the visit table."""
 
-    def upsert(scans: DataFrame, _batch_id: int) -> None:
-        with scratch_scope(warehouse.spark):
-            merge_visits(warehouse, same_day_scans(scans))
+    def upsert() -> None:
+        pass_on_new_scans(warehouse, upsert_visits)
 
-    return _start(warehouse, VISIT_UPDATER, lines, upsert, interval)
+    return _start(warehouse, parse_lines(lines), upsert, interval)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from storetide.jobs.campaigns import run_campaigns
+from storetide.jobs.campaigns import answer_request, answer_requests, run_campaigns
 from storetide.operators.visits import with_times
 from tests.support import lines_of, rows_of
 from tests.tables import moment, visit
@@ -49,3 +49,22 @@ def test_requests_that_cannot_be_served_are_reported(spark, serve, warehouse):
     problems = [(1, "bad_dates"), (2, "unknown_store"), (3, "reversed_dates")]
     assert rows_of(refused, "campaign_id", "problem") == problems
     assert set(rows_of(series, "campaign_id", "series")) == {(3, "compare")}
+
+
+def test_one_campaign_is_served_and_the_others_stay_untouched(serve, warehouse, frame, root):
+    serve(request(1), request(2, "other"))
+    others = {path: path.stat().st_mtime_ns for path in root.glob("reports/a/campaigns/other/*")}
+    visits = with_times(frame("visit_history", HISTORY))
+    outcome = answer_request(warehouse, visits, "a", "sale", "compareAll", *["2024-02-01"] * 2)
+    assert rows_of(outcome.drop("campaign_id")) == [("served", 1, 3, 1, 3, True)]
+    target = lines_of(root / "reports/a/campaigns/sale/target.csv")
+    assert target[1:] == ["2024-02-01 10:00:00,2024-02-01,1"]
+    assert len(others) == 2 and others == {path: path.stat().st_mtime_ns for path in others}
+
+
+def test_a_request_that_was_overtaken_is_answered_but_not_published(warehouse, frame, root):
+    visits, earlier = with_times(frame("visit_history", HISTORY)), None
+    for row in (request(2), request(1, start="2024-02-01")):
+        earlier = answer_requests(warehouse, frame("campaigns", [row]), visits, earlier)
+    assert rows_of(earlier, "status", "target_visits") == [("served", 3)]
+    assert len(lines_of(root / "reports/a/campaigns/sale/target.csv")) == 1 + 2

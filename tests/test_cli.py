@@ -1,13 +1,15 @@
 """The command line."""
 
+import datetime
+
 import pyarrow.parquet as pq
 import pytest
 
-from storetide.cli import main
+from storetide.cli import TODAY, main
 from storetide.sources.tables import SCHEMAS
 from storetide.streaming.crossover import shared_addresses
 from tests.support import lines_of, rows_of
-from tests.tables import arrow_table, scan
+from tests.tables import arrow_table, scan, visit
 
 
 def test_a_job_takes_its_day_stores_and_folders(spark, data, root, tmp_path):
@@ -27,6 +29,20 @@ def test_weekly_and_monthly_jobs_can_follow_the_daily_one(spark, data, root):
         assert lines_of(root / f"reports/a/{period}_total_unique/2025-01-02.csv") == ["visits", "1"]
 
 
+def test_the_run_day_is_today_unless_given(spark, data, root):
+    yesterday = TODAY - datetime.timedelta(1)
+    tables = data(scans=[scan("a", "x", f"{yesterday} 10:00")], stores=[("a", None, None)])
+    main(["daily_job", "--data", tables, "--warehouse", str(root)])
+    assert lines_of(root / f"reports/a/daily_total_unique/{yesterday}.csv") == ["visits", "1"]
+
+
+def test_one_campaign_can_be_asked_for(spark, data, root):
+    tables = data(visit_history=[visit("a", "x", "2025-01-01 10:00")])
+    request = ["--request", "a", "sale", "compareAll", "2025-01-01", "2025-01-02"]
+    main(["campaign_on_request", "--data", tables, "--warehouse", str(root), *request])
+    assert len(lines_of(root / "reports/a/campaigns/sale/target.csv")) == 2
+
+
 def test_a_stream_can_be_watched(data, warehouse, root, tmp_path):
     feed, scans = tmp_path / "feed", [scan(store, "x", "2025-01-01 10:00") for store in "ab"]
     feed.mkdir()
@@ -39,7 +55,7 @@ def test_a_stream_can_be_watched(data, warehouse, root, tmp_path):
 @pytest.mark.parametrize(
     ("words", "complaint"),
     [
-        ("daily_job --data d --warehouse w", "--run-day"),
+        ("daily_job --data d", "--warehouse"),
         ("daily_job --data d --warehouse w --run-day 2025-02-30", "invalid day"),
         ("pseudonymous_visit_export --data d --warehouse w", "--secret"),
         ("watch crossover --source s --warehouse w", "needs --data"),

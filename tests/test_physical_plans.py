@@ -4,13 +4,16 @@ import inspect
 import re
 
 import pytest
+from pyspark.sql import Row
 
+from storetide.jobs import device_ledger
+from storetide.jobs.dispatch import visits_needed
 from storetide.jobs.visit_table import backfill_visits
 from storetide.operators.metrics import weekly_metrics
 from storetide.plans import inputs
 from storetide.plans.catalog import named_queries
 from storetide.plans.statements import stated_queries
-from tests.tables import day, scan
+from tests.tables import day, moment, scan
 
 QUERIES = named_queries()
 READ_ONLY = [
@@ -64,3 +67,34 @@ def test_sql_users_read_only_the_days_they_ask_for(spark, plan_of, warehouse, fr
     plan = plan_of(spark.table(warehouse.visit_table).where("dt = '2024-03-01' AND store = 'a'"))
     assert re.search(r"PartitionFilters: .*= 2024-03-01", plan)
     assert "EqualTo(store,a)" in plan
+
+
+def test_a_monthly_request_does_not_stop_the_days_from_being_pushed_down(
+    spark, plan_of, empty_data
+):
+    run_days = [Row(run_day=day("2024-03-01"), monthly=True)]
+    plan = plan_of(visits_needed(inputs.text_visits(spark, empty_data), run_days))
+    of_days, of_months = re.findall("PushedFilters: (.*)", plan)
+    assert "GreaterThanOrEqual(dt,2024-02-23), LessThanOrEqual(dt,2024-02-29)" in of_days
+    assert "StringContains(first_seen,-03-)" in of_months
+
+
+def test_the_weeks_of_store_lists_are_pushed_down(spark, plan_of, data):
+    data_dir = data(run_requests=[(1, "weekly", moment("2024-03-03 04:00"), ["a"])])
+    plan = plan_of(QUERIES["crossover_by_store_list"](spark, data_dir))
+    assert "GreaterThanOrEqual(dt,2024-02-25), LessThanOrEqual(dt,2024-03-02)" in plan
+
+
+def test_campaign_targets_build_no_rows_to_compare_with(spark, plan_of, empty_data):
+    assert "compare]" not in plan_of(QUERIES["campaign_target"](spark, empty_data))
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_an_upsert_shuffles_the_batch_and_not_the_ledger(plan_of, warehouse, frame):
+    rows = [("a", mac, day("2024-03-01")) for mac in "xy"]
+    seen = frame("store string, mac string, dt date", rows)
+    device_ledger.record_sightings(warehouse, seen, buckets=16)
+    plan = plan_of(device_ledger.new_entries(device_ledger.ledger_table(warehouse).read(), seen))
+    tree = plan.split("\n\n")[0]
+    ledger_side = tree[tree.rindex("+- Sort") :]
+    assert "Scan parquet" in ledger_side and "Exchange" not in ledger_side

@@ -1,13 +1,17 @@
 """Erasure and the pseudonymous export. Addresses and secrets are made up for the tests."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
 from storetide.jobs import privacy
 from storetide.jobs.device_ledger import record_sightings
+from storetide.jobs.scan_table import add_earlier_scans
 from storetide.jobs.visit_table import import_history
 from storetide.operators.visits import with_times
 from storetide.plans.privacy import opt_out_erasure
+from storetide.session import shared_folder
 from storetide.sinks import tables
 from tests.support import data_files, rows_of, stopped_at
 from tests.tables import moment, scan, visit
@@ -43,7 +47,10 @@ def test_erasure_leaves_no_spelling_in_any_file(spark, warehouse, erase, root):
     assert rows_of(refused, "opt_out_id") == [(1,), (2,)]
 
 
-def test_erasure_reaches_the_visit_table_and_the_ledger(warehouse, erase, root):
+def test_erasure_reaches_the_scan_table_the_visit_table_and_the_ledger(
+    warehouse, frame, erase, root
+):
+    add_earlier_scans(warehouse, frame("scans", [scan("a", GONE, "2024-03-01 10:00")]))
     visits = import_history(warehouse, privacy.archives(warehouse)["visit_history"].read())
     record_sightings(warehouse, visits)
     assert warehouse.spark.table(warehouse.visit_table).count() == 2
@@ -52,11 +59,14 @@ def test_erasure_reaches_the_visit_table_and_the_ledger(warehouse, erase, root):
     assert rows_of(warehouse.spark.table(warehouse.visit_table), "mac") == [(KEPT,)]
 
 
-def test_a_stopped_erasure_is_finished_by_the_next(erase, root):
+def test_a_stopped_erasure_is_finished_and_reported_by_the_next(spark, erase, root):
+    shared = Path(shared_folder(spark))
+    before = data_files(shared)
     with stopped_at(tables, "overwrite_partitions"):
         erase()
-    assert rows_of(erase(), "source", "remaining_rows") == [("scans", 2), ("visit_history", 1)]
+    assert rows_of(erase()) == [("scans", "a", 2, 2, 1), ("visit_history", "a", 1, 1, 1)]
     assert GONE not in all_stored_text(root).upper()
+    assert data_files(shared) == before
 
 
 def test_a_second_run_does_not_copy_erased_rows_in_again(spark, data, warehouse):

@@ -113,3 +113,24 @@ def test_after_a_stop_only_unfinished_runs_are_carried_out(spark, warehouse, fra
     assert published == ["visits,devices,duration", "1,1,10.0"]
     refused = spark.read.parquet(warehouse.path("quarantine/run_requests"))
     assert rows_of(refused, "run_id", "problem") == [(3, "unknown_job"), (4, "no_stores")]
+
+
+def test_a_weekly_request_publishes_six_metrics_and_the_latest_owns_them(warehouse, frame, root):
+    history = frame("visit_history", [visit(store, "x", "2024-03-01 10:00") for store in "ab"])
+    lists = {"05:00": ["a", "c"], "04:00": ["a", "b"]}
+    requests = [
+        (number, "weekly", moment(f"2024-03-03 {time}"), stores)
+        for number, (time, stores) in enumerate(lists.items())
+    ]
+    for delivered in (requests[:1], requests * 2):
+        values = dispatch.publish_runs(warehouse, frame("run_requests", delivered), history)
+    crossover = values.where("store = 'a' AND metric = 'crossover'")
+    assert rows_of(crossover, "run_id", "value") == [(0, 0), (1, 1)]
+    assert {path.parent.name: lines_of(path)[1] for path in root.glob("reports/a/*/*.csv")} == {
+        "unique_per_day_by_week": "2024-03-01,1",
+        "weekly_total_unique": "1",
+        "weekly_total_repeat_customers": "0",
+        "weekly_avg_duration": "10.0",
+        "weekly_crossover": "0",
+        "total_crossover": "0",
+    }

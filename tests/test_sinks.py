@@ -5,8 +5,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from storetide.session import materialize, scratch_scope, shared_folder
-from storetide.sinks import tables
+from storetide.session import materialize, scratch_scope, shared_folder, working_space
+from storetide.sinks import logs, tables
 from storetide.sinks.text_files import csv_line, write_csv_files
 from storetide.sinks.warehouse import Warehouse
 from tests.support import data_files, lines_of, rows_of, stopped_at
@@ -60,7 +60,23 @@ def test_a_repeated_batch_replaces_itself(warehouse, frame):
     for batch_id, value in [(0, 1), (1, 2), (1, 3)]:
         log.write(frame(SCHEMA, [("a", FIRST, value)]), batch_id)
     assert rows_of(log.read(), "value") == [(1,), (3,)]
-    assert rows_of(log.latest("store", "dt")) == [("a", FIRST, 3)]
+    latest = warehouse.batch_log("log", SCHEMA, logs.newest("store", "dt"))
+    assert rows_of(latest.read()) == [("a", FIRST, 3)]
+
+
+def test_a_log_is_compacted_and_survives_a_stop_in_that(warehouse, frame, root, monkeypatch):
+    monkeypatch.setattr(logs, "SMALL_FILES", 2)
+    log = warehouse.day_log("log", SCHEMA, logs.summed("value"))
+    one = frame(SCHEMA, [("a", FIRST, 1)])
+    for batch_id in range(3):
+        log.write(one, batch_id)
+    with stopped_at(tables, "overwrite_partitions"):
+        log.write(one, 3)
+    for batch_id in (3, 3, 4):
+        log.write(one, batch_id)
+    assert rows_of(log.read()) == [("a", FIRST, 5)]
+    assert rows_of(log.table.read(), "value", "batch") == [(1, 3), (1, 4), (3, 2)]
+    assert len(data_files(root / "log")) == 3
 
 
 def test_a_repeated_batch_does_not_take_its_own_rows_for_seen(warehouse, frame):
@@ -88,6 +104,14 @@ def test_scratch_results_lie_in_the_shared_folder_until_their_scope_ends(spark):
     assert not stored.exists()
 
 
+def test_only_the_result_outlives_a_working_space(spark):
+    with working_space(spark) as keep:
+        step = materialize(spark.range(3))
+        result = keep(step.where("id > 0"))
+    assert not Path(step.inputFiles()[0].removeprefix("file://")).exists()
+    assert rows_of(result) == [(1,), (2,)]
+
+
 def test_a_table_name_cannot_carry_sql(spark, root):
     with pytest.raises(ValueError, match="not a table name"):
         Warehouse(spark, str(root), "visits; select 1")

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql.streaming import DataStreamWriter
 
 from storetide.plans import streams
+from storetide.plans.campaigns import campaign_on_request
 from storetide.sources.feed import stream_scans
 from storetide.sources.tables import SCHEMAS
 from storetide.streaming import arrivals, live_devices, sessions, silence
@@ -21,6 +22,7 @@ REPLAYED = [
     streams.stream_crossover,
     streams.stream_campaign_monitor,
     streams.stream_sensor_silence,
+    campaign_on_request,
 ]
 
 

@@ -7,7 +7,7 @@ import pytest
 from storetide.jobs import uploads
 from storetide.sinks.logs import BatchLog
 from storetide.sources.uploads import land_uploads, stream_upload_lines
-from storetide.streaming.uploads import VISIT_UPDATER, bad_lines, scan_table, start_visit_updater
+from storetide.streaming.uploads import bad_lines, start_visit_updater
 from tests.odd_rows import ODD_STORES
 from tests.support import data_files, rows_of, stopped_at
 from tests.tables import day, moment
@@ -37,7 +37,7 @@ def test_bad_lines_are_quarantined_and_side_files_skipped(warehouse, upload):
     upload("a/2024-05-01/1.csv.metadata", line("y", 10))
     inbox = upload("a/2024-05-01/1.csv", line("x", 10), "", CUT, BAD_TIME)
     uploads.ingest_uploads(warehouse, inbox)
-    assert rows_of(scan_table(warehouse).read(), "store", "mac", "power") == [("a", "x", -60)]
+    assert rows_of(warehouse.scans.read(), "store", "mac", "power") == [("a", "x", -60)]
     assert rows_of(bad_lines(warehouse).read()) == [
         ("2024-05-01/1.csv", "a", "bad_fields", CUT),
         ("2024-05-01/1.csv", "a", "bad_time", BAD_TIME),
@@ -49,7 +49,7 @@ def test_any_store_and_file_name_survives_the_inbox(warehouse, frame):
     files = [(name, store, moment("2024-05-02"), line("x", 10)) for store, name in names]
     land_uploads(frame("scan_files", files), warehouse.inbox)
     uploads.ingest_uploads(warehouse, warehouse.inbox)
-    assert rows_of(scan_table(warehouse).read(), "store", "file_path") == names
+    assert rows_of(warehouse.scans.read(), "store", "file_path") == names
 
 
 def test_no_file_is_loaded_twice(warehouse, upload):
@@ -57,7 +57,7 @@ def test_no_file_is_loaded_twice(warehouse, upload):
         uploads.ingest_uploads(warehouse, upload("a/1.csv", line("x", 10)))
     for _ in range(2):
         uploads.ingest_uploads(warehouse, upload("a/2.csv", line("y", 11)))
-    assert rows_of(scan_table(warehouse).read(), "mac") == [("x",), ("y",)]
+    assert rows_of(warehouse.scans.read(), "mac") == [("x",), ("y",)]
 
 
 def test_the_chain_goes_on_from_its_last_finished_stage(warehouse, upload, root):
@@ -89,4 +89,4 @@ def test_visits_follow_the_uploads_file_by_file_across_a_stop(spark, warehouse,
     catch_up()
     visit = (moment("2024-05-01 10:00"), moment("2024-05-01 14:30"))
     assert rows_of(warehouse.visits.read(), "first_seen", "last_seen") == [visit]
-    assert rows_of(bad_lines(warehouse, VISIT_UPDATER).read(), "line") == [(CUT,)]
+    assert rows_of(bad_lines(warehouse).read(), "line") == [(CUT,)]

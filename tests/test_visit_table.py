@@ -96,6 +96,7 @@ def test_an_audit_registers_each_folder_once(spark, warehouse, frame):
         visit_table.audit_history(warehouse, frame("visit_history", rows))
     assert rows_of(spark.read.parquet(warehouse.visit_days.path), "store") == [("a",), ("b",)]
     assert spark.sql(f"SHOW PARTITIONS {warehouse.visit_table}").count() == 2
+    assert rows_of(spark.table(warehouse.visit_table), "store", "mac") == [("a", "x"), ("b", "x")]
 
 
 def test_a_new_catalog_learns_of_the_days_that_were_stored_before(spark, warehouse, frame):
@@ -118,3 +119,13 @@ def test_the_ledger_takes_days_twice_and_out_of_order(warehouse, frame):
     device_ledger.consolidate(warehouse)
     assert rows_of(device_ledger.read_ledger(warehouse)) == expected
     assert device_ledger.ledger_table(warehouse).read().count() == 2
+
+
+def test_the_ledger_consolidates_itself_and_keeps_its_buckets(warehouse, frame, monkeypatch):
+    monkeypatch.setattr(device_ledger, "FILES_PER_BUCKET", 2)
+    for number in (1, 2, 3):
+        seen = frame("store string, mac string, dt date", [("a", "x", day(f"2024-03-0{number}"))])
+        device_ledger.record_sightings(warehouse, seen, buckets=number)
+    table = device_ledger.ledger_table(warehouse)
+    assert table.buckets == 1
+    assert rows_of(table.read()) == [("a", "x", day("2024-03-01"), day("2024-03-03"), 0)]

@@ -17,18 +17,23 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def small_data():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def samples():
+    return os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR names no sample tables")
 
 
 @pytest.fixture(scope="session")
-def medium_data():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_data(samples):
+    return f"{samples}/sf0.001"
 
 
 @pytest.fixture(scope="session")
-def large_data():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+def medium_data(samples):
+    return f"{samples}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_data(samples):
+    return f"{samples}/sf0.1"
 
 
 @pytest.fixture(scope="session")

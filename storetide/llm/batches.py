@@ -52,6 +52,14 @@ def sizes_of(values: pa.Array) -> np.ndarray:
     return measure(values).fill_null(0).to_numpy()
 
 
+def packed(id_lists: pa.ListArray) -> pa.Array:
+    """Each list of ids as bytes: little-endian unsigned 32-bit integers, as trainers read them."""
+    ids = id_lists.flatten().to_numpy().astype("<u4")
+    buffers = map(pa.py_buffer, (offsets_of(sizes_of(id_lists)) * ids.itemsize, ids))
+    wide = pa.Array.from_buffers(pa.large_binary(), len(id_lists), [None, *buffers])
+    return wide.cast(pa.binary())
+
+
 def slices(values: pa.Array, limit: int = SLICE_SIZE) -> Iterator[slice]:
     """Consecutive rows that hold about ``limit`` bytes or elements. No row is ever cut."""
     firsts = np.flatnonzero(run_starts(offsets_of(sizes_of(values))[:-1] // limit))

@@ -13,6 +13,7 @@ from array import array
 from collections.abc import Mapping, Sequence
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -21,7 +22,7 @@ from tokenizers import Tokenizer
 
 from storetide.llm.batches import as_lists, offsets_of, sizes_of, sliced_udf
 from storetide.llm.columns import or_empty
-from storetide.llm.wordwise import WordwiseEncoder
+from storetide.llm.wordwise import SLICE_BYTES, WordwiseEncoder
 
 GONE = -1
 CACHED_PIECES = 100_000
@@ -82,9 +83,10 @@ class BytePairEncoder(WordwiseEncoder):
         definition = json.loads(self.definition)
         _check_supported(definition)
         model = definition["model"]
-        self._ids, self._suffix = model["vocab"], model["end_of_word_suffix"] or ""
+        ids = self._vocabulary = model["vocab"]
+        self._suffix = model["end_of_word_suffix"] or ""
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        self._merges = [(self._ids[a], self._ids[b], self._ids[a + b]) for a, b in pairs]
+        self._merges = [(ids[a], ids[b], ids[a + b]) for a, b in pairs]
         self._ranks = {merge[:2]: rank for rank, merge in enumerate(self._merges)}
         self._added = {token["content"]: token["id"] for token in definition["added_tokens"]}
         longest_first = map(re.escape, sorted(self._added, key=len, reverse=True))
@@ -94,13 +96,13 @@ class BytePairEncoder(WordwiseEncoder):
     def _encode_piece(self):
         @functools.lru_cache(CACHED_PIECES)
         def encode(piece: str) -> bytes:
-            letters = map(self._ids.get, [*piece[:-1], piece[-1] + self._suffix])
+            letters = map(self._vocabulary.get, [*piece[:-1], piece[-1] + self._suffix])
             known = [letter for letter in letters if letter is not None]
             return array("i", merge_symbols(known, self._ranks, self._merges)).tobytes()
 
         return encode
 
-    def encode_words(self, words: list[str]) -> list[bytes]:
+    def encode_words(self, words: list[str]) -> pa.ListArray:
         normalizer, cut = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer.pre_tokenize_str
 
         def encode(part: str) -> bytes:
@@ -109,7 +111,9 @@ class BytePairEncoder(WordwiseEncoder):
             pieces = cut(normalizer.normalize_str(part) if normalizer else part)
             return b"".join([self._encode_piece(piece) for piece, _ in pieces])
 
-        return [b"".join(map(encode, self._added_pattern.split(word))) for word in words]
+        each = [b"".join(map(encode, self._added_pattern.split(word))) for word in words]
+        ids = np.frombuffer(b"".join(each), np.int32)
+        return as_lists(ids, offsets_of(list(map(len, each))) // ids.itemsize)
 
 
 class BytePairDecoder:
@@ -143,7 +147,7 @@ def encoded(tokenizer_path: str, text: Column | str = "text") -> Column:
 
     The spelling of a special token in the text becomes that token; none is added.
     """
-    return sliced_udf(BytePairEncoder(tokenizer_path), "array<int>")(or_empty(text))
+    return sliced_udf(BytePairEncoder(tokenizer_path), "array<int>", SLICE_BYTES)(or_empty(text))
 
 
 def decoded(tokenizer_path: str, token_ids: Column | str = "token_ids") -> Column:

@@ -7,7 +7,6 @@ outputs are reported as checksums, so that two runs can be compared.
 
 import hashlib
 import itertools
-import zlib
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -86,11 +85,11 @@ def token_shard_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place, size and checksum, as read back from newly written token shards."""
     documents = read_table(spark, data_dir, "documents")
     shards = write_token_shards(documents, scratch_path(spark), tokenizer_file(TOKENIZER), END_ID)
-    return shards.documents().select(
+    return shards.documents(as_bytes=True).select(
         "doc_id",
         "start",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        _checksum_of_ids(zlib.crc32, "long").alias("ids_crc32"),
+        (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("token_ids").alias("ids_crc32"),
     )
 
 

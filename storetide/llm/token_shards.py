@@ -8,7 +8,7 @@ even if its task is run again.
 """
 
 import itertools
-from array import array
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -17,28 +17,35 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storetide.llm.batches import as_lists, offsets_of, sizes_of, slices
+from storetide.llm.batches import as_lists, offsets_of, packed, sizes_of, slices
 from storetide.llm.columns import or_empty
 from storetide.llm.wavelet import WaveletMatrix
-from storetide.llm.wordwise import WordwiseEncoder
-from storetide.session import task_count, working_space
+from storetide.llm.wordwise import ID_LISTS, SLICE_BYTES, WordwiseEncoder
+from storetide.session import working_space
 
 SHARD_TOKENS = 1 << 21
 SHARD_SCHEMA = """offset long, n_tokens long, doc_ids array<long>, doc_sizes array<long>,
     alphabet array<int>, planes binary"""
 STARTS_SCHEMA = "task int, task_start long"
-WORDS_PER_CALL = 1024
+# The more text a task has, the more of its words it has seen before.
+TASK_BYTES = 1 << 28
 
 
 class LibraryEncoder(WordwiseEncoder):
     """Encodes with the tokenizers library, adding no special tokens."""
 
-    def encode_words(self, words: list[str]) -> list[bytes]:
-        return [
-            array("i", encoding.ids).tobytes()
-            for some in itertools.batched(words, WORDS_PER_CALL)
-            for encoding in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-        ]
+    def _encode(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def encode_words(self, words: list[str]) -> pa.ListArray:
+        """The words share one call, with a special token between them that none of them holds."""
+        marks = self.tokenizer.get_added_tokens_decoder() if self.discards_white_space else {}
+        for mark_id, mark in marks.items():
+            ids = np.array(self._encode(mark.content.join(["", *words, ""])), np.int32)
+            ends = np.flatnonzero(ids == mark_id)
+            if len(ends) == len(words) + 1:
+                return as_lists(np.delete(ids, ends), ends - np.arange(len(ends)))
+        return pa.array(list(map(self._encode, words)), ID_LISTS)
 
 
 class Shard(NamedTuple):
@@ -106,17 +113,22 @@ class TokenShards:
 
         return self._shards.where(relevant).mapInArrow(answer, schema)
 
-    def documents(self) -> DataFrame:
-        """Each ``doc_id`` with its ``start`` in the stream and ``token_ids``, end id included."""
+    def documents(self, as_bytes: bool = False) -> DataFrame:
+        """Each ``doc_id`` with its ``start`` in the stream and ``token_ids``, end id included.
+
+        The ids are a list, or ``as_bytes`` little-endian unsigned 32-bit integers.
+        """
 
         def unpack(shard: Shard) -> dict:
+            id_lists = as_lists(shard.matrix.tokens(), shard.offsets)
             return {
                 "doc_id": shard.doc_ids,
                 "start": shard.start + shard.offsets[:-1],
-                "token_ids": as_lists(shard.matrix.tokens(), shard.offsets),
+                "token_ids": packed(id_lists) if as_bytes else id_lists,
             }
 
-        return self._ask(unpack, "doc_id long, start long, token_ids array<int>")
+        ids_type = "binary" if as_bytes else "array<int>"
+        return self._ask(unpack, f"doc_id long, start long, token_ids {ids_type}")
 
     def tokens_at(self, positions: Sequence[int]) -> DataFrame:
         """The ``token_id`` at each ``position``; no row for one outside the stream."""
@@ -175,7 +187,7 @@ def write_token_shards(
             pa.record_batch({"doc_id": batch["doc_id"][rows], "token_ids": encode(texts[rows])})
             for batch in batches
             for texts in [batch["text"]]
-            for rows in slices(texts)
+            for rows in slices(texts, SLICE_BYTES)
         )
         offset = 0
         for shard in _in_shards(tokenized, shard_tokens):
@@ -185,7 +197,9 @@ def write_token_shards(
 
     order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
     texts = documents.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
-    in_order = texts.repartitionByRange(task_count(spark), *order).sortWithinPartitions(*order)
+    cores, size = spark.sparkContext.defaultParallelism, F.sum(F.octet_length("text") + 1)
+    tasks = cores * math.ceil((texts.agg(size).first()[0] or 1) / TASK_BYTES / cores)
+    in_order = texts.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     shards = in_order.mapInArrow(build, SHARD_SCHEMA).withColumn("task", F.spark_partition_id())
     with working_space(spark):
         shards.write.option("maxRecordsPerFile", 1).parquet(f"{path}/shards", compression="zstd")

@@ -5,11 +5,13 @@ counting one and finding its occurrences each take one step per bit, without unp
 """
 
 import functools
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 BLOCK_BITS = 512
+PIECE_BITS = 1 << 15
 # Row k has the first k bits of a block set.
 _PREFIX_MASKS = np.packbits(np.tri(BLOCK_BITS, k=-1, dtype=bool), axis=1).view(np.uint64)
 
@@ -50,8 +52,11 @@ class BitPlane:
         return bit * self.zeros + self.rank(bit, positions)
 
 
-def _zeros_first(bits: np.ndarray) -> np.ndarray:
-    return np.concatenate([np.flatnonzero(~bits), np.flatnonzero(bits)])
+def _zeros_first(bits: np.ndarray) -> Iterator[np.ndarray]:
+    """The positions of the zeros, then of the ones, in pieces that stay in the CPU's cache."""
+    for side in (~bits, bits):
+        for start in range(0, len(bits), PIECE_BITS):
+            yield start + np.flatnonzero(side[start : start + PIECE_BITS])
 
 
 def _plane_bytes(length: int) -> int:
@@ -76,7 +81,7 @@ class WaveletMatrix:
         for shift in reversed(range(max(len(alphabet) - 1, 0).bit_length())):
             bits = codes & (1 << shift) != 0
             planes.append(np.packbits(bits).tobytes().ljust(_plane_bytes(len(tokens)), b"\0"))
-            codes = codes.take(_zeros_first(bits))
+            codes = np.concatenate(list(map(codes.take, _zeros_first(bits))))
         return cls(len(tokens), alphabet, b"".join(planes))
 
     @property
@@ -127,6 +132,7 @@ class WaveletMatrix:
             bits = np.unpackbits(packed, count=self.length).view(bool)
             codes[self.length - np.count_nonzero(bits) :] |= 1 << shift
             above = np.empty_like(codes)
-            above[_zeros_first(bits)] = codes
+            for positions in _zeros_first(bits):
+                above[positions], codes = codes[: len(positions)], codes[len(positions) :]
             codes = above
         return self.alphabet.take(codes)

@@ -2,16 +2,20 @@
 
 import functools
 import os
-from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from storetide.llm.batches import Words, as_lists, offsets_of, split_words
+from storetide.llm.batches import as_lists, slices, split_words
 
-CACHED_WORDS = 500_000
+ID_LISTS = pa.list_(pa.int32())
+CACHED_WORDS = 1_000_000
+# Each slice of texts is compared with all cached words, so slices are large.
+SLICE_BYTES = 1 << 23
+CALL_BYTES = 1 << 12
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -28,7 +32,7 @@ class WordwiseEncoder:
 
     def __init__(self, tokenizer_path: str):
         self.definition = Path(tokenizer_path).read_text("utf-8")
-        self._known: dict[str, bytes] = {}
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], ID_LISTS)
 
     @functools.cached_property
     def tokenizer(self) -> Tokenizer:
@@ -39,31 +43,37 @@ class WordwiseEncoder:
         return tokenizer
 
     @functools.cached_property
-    def _discards_white_space(self) -> bool:
+    def discards_white_space(self) -> bool:
+        """Whether white space only separates words, and is part of no token."""
         added = self.tokenizer.get_added_tokens_decoder().values()
         blank = self.tokenizer.encode(" \t\n\v\f\r", add_special_tokens=False)
         return not blank.ids and all(len(token.content.split()) == 1 for token in added)
 
-    def encode_words(self, words: list[str]) -> list[bytes]:
-        """The ids of each word, as 32-bit integers."""
+    def encode_words(self, words: list[str]) -> pa.ListArray:
+        """The ids of each word."""
         raise NotImplementedError
 
-    def _remembered(self, words: list[str]) -> list[bytes]:
-        if len(self._known) > CACHED_WORDS:
-            self._known.clear()
-        new = [word for word in words if word not in self._known]
-        self._known.update(zip(new, self.encode_words(new)))
-        return list(map(self._known.__getitem__, words))
+    def _encoded(self, words: pa.Array) -> list[pa.ListArray]:
+        parts = (words[rows].to_numpy(zero_copy_only=False) for rows in slices(words, CALL_BYTES))
+        return [self.encode_words(part.tolist()) for part in parts]
+
+    def _places(self, words: pa.Array) -> np.ndarray:
+        """Where distinct words are in the cache, after encoding and adding the new ones."""
+        if len(self._words) > CACHED_WORDS:
+            # The words that came first include the frequent ones.
+            self._words, self._ids = self._words[:CACHED_WORDS], self._ids[:CACHED_WORDS]
+        found, places = pc.index_in(self._words, words), np.full(len(words), -1)
+        places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid())
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, *self._encoded(new)])
+        return places
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        if self._discards_white_space:
-            return _assemble(split_words(texts), self._remembered)
-        whole = Words(np.arange(len(texts)), np.arange(len(texts) + 1), texts)
-        return _assemble(whole, self.encode_words)
-
-
-def _assemble(words: Words, encode: Callable[[list[str]], list[bytes]]) -> pa.ListArray:
-    encoded = encode(words.vocabulary.to_numpy(zero_copy_only=False).tolist())
-    offsets = offsets_of(np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4)
-    by_word = as_lists(np.frombuffer(b"".join(encoded), np.int32), offsets).take(words.codes)
-    return as_lists(by_word.values, by_word.offsets.to_numpy()[words.offsets])
+        if not self.discards_white_space:
+            return pa.concat_arrays(self._encoded(texts))
+        codes, offsets, words = split_words(texts.cast(pa.string()))
+        places = self._places(words)
+        by_word = self._ids.take(places).take(codes)
+        return as_lists(by_word.values, by_word.offsets.to_numpy()[offsets])

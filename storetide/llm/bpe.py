@@ -20,12 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from storetide.llm.batches import as_lists, offsets_of, sizes_of, sliced_udf
+from storetide.llm.batches import as_lists, offsets_of, packed, sizes_of, sliced_udf, slices
 from storetide.llm.columns import or_empty
 from storetide.llm.wordwise import SLICE_BYTES, WordwiseEncoder
 
 GONE = -1
-CACHED_PIECES = 100_000
+CACHED_PIECES = 400_000
+DECODED_IDS = 1 << 18
 UNSUPPORTED_MODEL_OPTIONS = (
     "dropout",
     "unk_token",
@@ -91,16 +92,16 @@ class BytePairEncoder(WordwiseEncoder):
         self._added = {token["content"]: token["id"] for token in definition["added_tokens"]}
         longest_first = map(re.escape, sorted(self._added, key=len, reverse=True))
         self._added_pattern = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
+        self._pieces: dict[str, bytes] = {}
 
-    @functools.cached_property
-    def _encode_piece(self):
-        @functools.lru_cache(CACHED_PIECES)
-        def encode(piece: str) -> bytes:
+    def _encode_piece(self, piece: str) -> bytes:
+        if (ids := self._pieces.get(piece)) is None:
             letters = map(self._vocabulary.get, [*piece[:-1], piece[-1] + self._suffix])
             known = [letter for letter in letters if letter is not None]
-            return array("i", merge_symbols(known, self._ranks, self._merges)).tobytes()
-
-        return encode
+            ids = array("i", merge_symbols(known, self._ranks, self._merges)).tobytes()
+            if len(self._pieces) < CACHED_PIECES:
+                self._pieces[piece] = ids
+        return ids
 
     def encode_words(self, words: list[str]) -> pa.ListArray:
         normalizer, cut = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer.pre_tokenize_str
@@ -156,7 +157,7 @@ def decoded(tokenizer_path: str, token_ids: Column | str = "token_ids") -> Colum
     The strings are joined by spaces, unless the file names a decoder that restores the original
     bytes. A null or empty list gives the empty text.
     """
-    return sliced_udf(BytePairDecoder(tokenizer_path), "string")(token_ids)
+    return sliced_udf(BytePairDecoder(tokenizer_path), "string", DECODED_IDS)(token_ids)
 
 
 def encode_documents(documents: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -166,3 +167,22 @@ def encode_documents(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     """
     tokens = documents.select("doc_id", encoded(tokenizer_path).alias("token_ids"))
     return tokens.withColumn("n_tokens", F.size("token_ids").cast("long"))
+
+
+def round_trip(documents: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Like :func:`encode_documents`, with the ``decoded_text`` that shows what a tokenizer loses.
+
+    The ids come as ``id_bytes``, little-endian unsigned 32-bit integers. Both directions share
+    one Python worker per task, where :func:`decoded` after :func:`encoded` takes two.
+    """
+    encode, decode = BytePairEncoder(tokenizer_path), BytePairDecoder(tokenizer_path)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = encode(texts)
+        text = pa.concat_arrays([decode(ids[rows]) for rows in slices(ids, DECODED_IDS)])
+        columns = {"n_tokens": sizes_of(ids).astype(np.int64), "id_bytes": packed(ids)}
+        return pa.record_batch(columns | {"decoded_text": text}).to_struct_array()
+
+    fields = "struct<n_tokens: long, id_bytes: binary, decoded_text: string>"
+    both = sliced_udf(there_and_back, fields, SLICE_BYTES)(or_empty("text"))
+    return documents.select("doc_id", both.alias("both")).select("doc_id", "both.*")

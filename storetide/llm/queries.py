@@ -5,16 +5,10 @@ The tables are ``documents`` (doc_id, text, ...), ``labels`` (doc_id, quality, t
 outputs are reported as checksums, so that two runs can be compared.
 """
 
-import hashlib
-import itertools
-from collections.abc import Callable
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storetide.llm import bpe, web_archive
-from storetide.llm.batches import offsets_of, sizes_of, sliced_udf
 from storetide.llm.columns import words
 from storetide.llm.decontamination import find_contamination
 from storetide.llm.examples import in_fold
@@ -40,17 +34,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def _checksum_of_ids(checksum: Callable, return_type: str) -> Column:
-    """A checksum of ``token_ids``, taken as little-endian unsigned 32-bit integers."""
-
-    def each(id_lists: pa.ListArray) -> pa.Array:
-        ids = id_lists.flatten().to_numpy().astype("<u4")
-        bounds = itertools.pairwise(offsets_of(sizes_of(id_lists)))
-        return pa.array([checksum(ids[start:end]) for start, end in bounds])
-
-    return sliced_udf(each, return_type)("token_ids")
-
-
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document declares."""
     return scan_licenses(read_table(spark, data_dir, "documents")).drop("matches")
@@ -71,13 +54,12 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checksums of each document's token ids, and of the text that they decode to."""
-    tokenizer = tokenizer_file(TOKENIZER)
-    tokens = bpe.encode_documents(read_table(spark, data_dir, "documents"), tokenizer)
-    return tokens.select(
+    documents = read_table(spark, data_dir, "documents")
+    return bpe.round_trip(documents, tokenizer_file(TOKENIZER)).select(
         "doc_id",
         "n_tokens",
-        _checksum_of_ids(lambda ids: hashlib.sha256(ids).hexdigest(), "string").alias("ids_sha256"),
-        F.sha2(bpe.decoded(tokenizer), 256).alias("decoded_sha256"),
+        F.sha2("id_bytes", 256).alias("ids_sha256"),
+        F.sha2("decoded_text", 256).alias("decoded_sha256"),
     )
 
 

@@ -90,6 +90,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextlib.contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give one of the session's SQL settings a value for the length of the block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before != value:
+            spark.conf.set(key, before)
+
+
 @contextlib.contextmanager
 def working_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A :func:`scratch_scope` for a job of several large steps, which then needs disk for one.
@@ -97,15 +109,9 @@ def working_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
     Shuffle files are freed as each step ends. The block is given a form of :func:`materialize`
     for its result, which outlives it.
     """
-    outside, releasing = contextvars.copy_context(), spark.conf.get(RELEASE_SHUFFLES) == "true"
-    if not releasing:
-        spark.conf.set(RELEASE_SHUFFLES, "true")
-    try:
-        with scratch_scope(spark):
-            yield lambda rows: outside.run(materialize, rows)
-    finally:
-        if not releasing:
-            spark.conf.set(RELEASE_SHUFFLES, "false")
+    outside = contextvars.copy_context()
+    with setting(spark, RELEASE_SHUFFLES, "true"), scratch_scope(spark):
+        yield lambda rows: outside.run(materialize, rows)
 
 
 @contextlib.contextmanager
@@ -129,9 +135,9 @@ def list_files_in_bulk(spark: SparkSession) -> None:
 
     By default Spark starts a task for every path, which takes longer than reading the files.
     """
-    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, task_count(spark))
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, task_count(spark))
 
 
 def in_parallel(spark: SparkSession, *steps: Callable) -> list:

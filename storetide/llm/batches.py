@@ -1,5 +1,6 @@
 """Running NumPy and Arrow code over texts, a few megabytes at a time."""
 
+import contextlib
 import itertools
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
@@ -7,10 +8,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from storetide.session import setting
+
 SLICE_SIZE = 1 << 21
+BATCH_BYTES = 8_000_000
 # 2**64 divided by the golden ratio, the customary multiplier for hashing.
 HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -84,6 +88,11 @@ def sliced_udf(
     return F.arrow_udf(run, return_type).asNondeterministic()
 
 
+def small_batches(spark: SparkSession) -> contextlib.AbstractContextManager:
+    """Within the block, Spark sends Python a few megabytes at a time, and so buffers less too."""
+    return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def split_words(texts: pa.Array) -> Words:
     """Split texts at ASCII white space and number the distinct words. Null has no words."""
     pieces = pc.ascii_split_whitespace(texts)

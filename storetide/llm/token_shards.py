@@ -7,8 +7,11 @@ Each file is a Parquet file of one row. Spark thus commits it, on any file syste
 even if its task is run again.
 """
 
+import functools
 import itertools
 import math
+import re
+import string
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -17,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storetide.llm.batches import as_lists, offsets_of, packed, sizes_of, slices
+from storetide.llm.batches import as_lists, offsets_of, packed, sizes_of, slices, small_batches
 from storetide.llm.columns import or_empty
 from storetide.llm.wavelet import WaveletMatrix
 from storetide.llm.wordwise import ID_LISTS, SLICE_BYTES, WordwiseEncoder
@@ -28,7 +31,9 @@ SHARD_SCHEMA = """offset long, n_tokens long, doc_ids array<long>, doc_sizes arr
     alphabet array<int>, planes binary"""
 STARTS_SCHEMA = "task int, task_start long"
 # The more text a task has, the more of its words it has seen before.
-TASK_BYTES = 1 << 28
+TASK_BYTES = 1 << 27
+PLAIN_WORD = re.compile("[a-z]+")
+LETTER_PAIRS = [one + other for one in string.ascii_lowercase for other in string.ascii_lowercase]
 
 
 class LibraryEncoder(WordwiseEncoder):
@@ -37,7 +42,27 @@ class LibraryEncoder(WordwiseEncoder):
     def _encode(self, text: str) -> list[int]:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
+    @functools.cached_property
+    def _passes_plain_words(self) -> bool:
+        """Whether a run of the letters a-z reaches the model whole and unchanged."""
+        tokenizer = self.tokenizer
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        return not any(map(PLAIN_WORD.fullmatch, map(str.lower, added))) and all(
+            self._encode(probe) == [token.id for token in tokenizer.model.tokenize(probe)]
+            for probe in ("".join(LETTER_PAIRS), *LETTER_PAIRS, *string.ascii_lowercase)
+        )
+
     def encode_words(self, words: list[str]) -> pa.ListArray:
+        """Plain words go straight to the library's model, if that gives the same ids."""
+        if not self._passes_plain_words:
+            return self._encode_together(words)
+        plain = np.array([PLAIN_WORD.fullmatch(word) is not None for word in words])
+        tokens = map(self.tokenizer.model.tokenize, itertools.compress(words, plain))
+        direct = pa.array([[token.id for token in word] for word in tokens], ID_LISTS)
+        others = self._encode_together(list(itertools.compress(words, ~plain)))
+        return pa.concat_arrays([others, direct]).take(np.argsort(np.argsort(plain, stable=True)))
+
+    def _encode_together(self, words: list[str]) -> pa.ListArray:
         """The words share one call, with a special token between them that none of them holds."""
         marks = self.tokenizer.get_added_tokens_decoder() if self.discards_white_space else {}
         for mark_id, mark in marks.items():
@@ -201,7 +226,7 @@ def write_token_shards(
     tasks = cores * math.ceil((texts.agg(size).first()[0] or 1) / TASK_BYTES / cores)
     in_order = texts.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     shards = in_order.mapInArrow(build, SHARD_SCHEMA).withColumn("task", F.spark_partition_id())
-    with working_space(spark):
+    with working_space(spark), small_batches(spark):
         shards.write.option("maxRecordsPerFile", 1).parquet(f"{path}/shards", compression="zstd")
 
     written = spark.read.schema(shards.schema).parquet(f"{path}/shards")

@@ -4,19 +4,20 @@ Everything is computed within a row by Spark's own functions, so nothing is shuf
 """
 
 import functools
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storetide.functions.columns import evaluated_once
-from storetide.llm.columns import WORD, or_empty, places_where, words
+from storetide.llm.columns import WORD, or_empty, words
 
 SYMBOL = r"[#*$%&|<>]"
 MENU_SEPARATOR = r"[|»›·•]| [>/] "
 REPEATED_MARKS = r"[!?]{2,}"
 # The end of a sentence, after which at most three words follow, such as a link or a signature.
-FINISHED = r"""(?:[.!?…؟।]["'”’»)\]]{0,3}(?!\S)|[。！？])(?:\s*+\S++){0,3}+\s*+\z"""
+FINISHED = r"""[.!?…؟।。！？](?:(?<=[。！？])|["'”’»)\]]{0,3}(?!\S))(?:\s*+\S++){0,3}+\s*+\z"""
 
 # What web pages say around their content, in lower case.
 BOILERPLATE = (
@@ -35,6 +36,7 @@ BOILERPLATE = (
 )
 
 FAULTS = ("navigation", "boilerplate", "punctuation")
+START_BITS = 32
 
 
 @dataclass(frozen=True)
@@ -86,26 +88,40 @@ def _judged_lines(text: Column, rules: Rules) -> Column:
     )
 
 
-def _sorted_windows(all_words: Column) -> Column:
-    """All windows of three words with their starts, sorted so that equal ones are neighbours."""
+def _hashed_windows(all_words: Column) -> Column:
+    """Each window of three words as one long, its hash above its start, in sorted order."""
 
     def window(first: Column, at: Column) -> Column:
-        text = F.concat_ws(" ", first, all_words[at + 1], all_words[at + 2])
-        return F.struct(text.alias("text"), at.alias("start"))
+        hashed = F.hash(first, all_words[at + 1], all_words[at + 2]).cast("long")
+        return F.shiftleft(hashed, START_BITS) + at
 
     firsts = F.slice(all_words, 1, F.greatest(F.size(all_words) - 2, F.lit(0)))
     return F.sort_array(F.transform(firsts, window))
 
 
-def _words_in_repeats(windows: Column) -> Column:
-    """How many words lie in a window that equals its neighbour in sorted order."""
+def _like_a_neighbour(ordered: Column, trait: Callable[[Column], Column]) -> Column:
+    def is_alike(one: Column, at: Column) -> Column:
+        return trait(one).isin(trait(F.get(ordered, at - 1)), trait(F.get(ordered, at + 1)))
 
-    def covered(at: Column) -> Column:
-        starts = windows[at]["start"], windows[at + 1]["start"]
-        return F.array(*(start + step for start in starts for step in range(3)))
+    return F.filter(ordered, is_alike)
 
-    twins = places_where(windows, lambda one, at: one["text"] == F.get(windows, at + 1)["text"])
-    return F.size(F.array_distinct(F.flatten(F.transform(twins, covered))))
+
+def _suspects(all_words: Column, hashed: Column) -> Column:
+    """The ``text`` and ``start`` of the few windows that share a hash, sorted by their words."""
+
+    def spelled_out(window: Column) -> Column:
+        start = F.pmod(window, F.lit(1 << START_BITS)).cast("int")
+        text = F.array_join(F.slice(all_words, start + 1, 3), " ")
+        return F.struct(text.alias("text"), start.alias("start"))
+
+    sharing = _like_a_neighbour(hashed, lambda window: F.shiftright(window, START_BITS))
+    return F.sort_array(F.transform(sharing, spelled_out))
+
+
+def _words_in_repeats(suspects: Column) -> Column:
+    starts = _like_a_neighbour(suspects, lambda window: window["text"])["start"]
+    covered = F.transform(starts, lambda start: F.array(start, start + 1, start + 2))
+    return F.size(F.array_distinct(F.flatten(covered)))
 
 
 def _characters(texts: Column) -> Column:
@@ -138,12 +154,13 @@ def clean_lines(documents: DataFrame, rules: Rules = Rules()) -> DataFrame:
         "word_chars": _characters(all_words),
         "n_symbols": _count(text, SYMBOL),
         "n_dup_lines": F.size(worded) - F.size(F.array_distinct(worded)),
-        "n_repeat_words": _words_in_repeats(F.col("windows")),
+        "n_repeat_words": _words_in_repeats(F.col("suspects")),
     }
     removals = {f"n_{fault}_lines": failing(fault) for fault in FAULTS}
     steps = (
         {"words": words(text), "lines": _judged_lines(text, rules)},
-        {"windows": _sorted_windows(all_words)},
+        {"hashed": _hashed_windows(all_words)},
+        {"suspects": _suspects(all_words, F.col("hashed"))},
         {name: count.cast("long") for name, count in (counts | removals).items()}
         | {"lost_share": _characters(failed["text"]) / F.greatest(_characters(worded), F.lit(1))},
     )

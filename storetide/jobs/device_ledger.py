@@ -5,6 +5,8 @@ over the whole ledger, so an upsert does not rewrite it. It appends the entries
 wider, and reading takes the widest. :func:`consolidate` folds those in from time to time.
 """
 
+import zlib
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ SCHEMA = "store string, mac string, first_day date, last_day date"
 KEY = ["store", "mac"]
 # Each upsert adds a file to each bucket. With more than these, the ledger is consolidated.
 FILES_PER_BUCKET = 16
+RECORDED_DAYS = "visit_days_in_ledger"
 
 
 def ledger_table(warehouse: Warehouse, buckets: int | None = None) -> BucketedTable:
@@ -51,6 +54,18 @@ def record_sightings(
         consolidate(warehouse)
 
 
+def follow_visits(warehouse: Warehouse) -> DataFrame:
+    """The ledger's entries, once the visit table's new and rewritten days are recorded."""
+    visits = warehouse.visits
+    visits.recover()
+    files = {day: " ".join(sorted(visits.file_sizes(day))) for day in visits.partitions()}
+    versions = {f"{day}:{zlib.crc32(names.encode())}": day for day, names in files.items()}
+    if unrecorded := versions.keys() - warehouse.progress(RECORDED_DAYS).split():
+        record_sightings(warehouse, visits.read(versions[version] for version in unrecorded))
+        warehouse.note_progress(RECORDED_DAYS, " ".join(versions))
+    return ledger_table(warehouse).read()
+
+
 def consolidate(warehouse: Warehouse) -> None:
     """Rewrite the ledger with one entry per store and address, one folder at a time."""
     table = ledger_table(warehouse)

@@ -2,6 +2,7 @@
 
 The daily report reads the raw scans and the others the visit history. With ``from_warehouse`` they
 read only the warehouse's scan table or visit table, and of that only the days that they need.
+All-time crossover then comes from the device ledger.
 """
 
 from collections.abc import Sequence
@@ -10,6 +11,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from storetide.jobs import reporting
+from storetide.jobs.device_ledger import follow_visits
 from storetide.jobs.dispatch import dispatch_runs, publish_runs
 from storetide.jobs.scan_table import add_earlier_scans
 from storetide.jobs.uploads import ingest_uploads, report_from_uploads
@@ -71,8 +73,9 @@ def weekly_job(
     """Publish last week's visits per day, devices, repeaters, mean minutes and crossover."""
     warehouse, chosen = warehouse or Warehouse.fresh(spark), _chosen(spark, data_dir, stores)
     if from_warehouse:
-        return reporting.run_weekly(warehouse, warehouse.visits.read(), chosen, run_day)
-    visits, ever_seen = stored_visits(spark, data_dir), stored_sightings(spark, data_dir)
+        ever_seen, visits = follow_visits(warehouse), warehouse.visits.read()
+    else:
+        ever_seen, visits = stored_sightings(spark, data_dir), stored_visits(spark, data_dir)
     return reporting.run_weekly(warehouse, visits, chosen, run_day, ever_seen)
 
 

@@ -129,3 +129,15 @@ def test_the_ledger_consolidates_itself_and_keeps_its_buckets(warehouse, frame,
     table = device_ledger.ledger_table(warehouse)
     assert table.buckets == 1
     assert rows_of(table.read()) == [("a", "x", day("2024-03-01"), day("2024-03-03"), 0)]
+
+
+def test_the_ledger_follows_only_the_days_that_changed(warehouse, frame, monkeypatch):
+    visit_table.backfill_visits(warehouse, frame("scans", SCANS))
+    assert rows_of(device_ledger.follow_visits(warehouse), "store", "mac") == [("a", "x")]
+    late = same_day_scans(with_times(frame("scans", [scan("b", "x", "2024-03-01 08:00")])))
+    visit_table.merge_visits(warehouse, late)
+    recorded = []
+    monkeypatch.setattr(device_ledger, "record_sightings", lambda _, rows: recorded.append(rows))
+    for _ in range(2):
+        device_ledger.follow_visits(warehouse)
+    assert [set(rows_of(rows, "dt")) for rows in recorded] == [{(day("2024-03-01"),)}]

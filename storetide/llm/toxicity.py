@@ -9,20 +9,20 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from storetide.llm.additive_model import logistic
-from storetide.llm.batches import as_lists, offsets_of, sliced_udf, slices
+from storetide.llm.batches import as_lists, offsets_of, sliced_udf, slices, small_batches
 from storetide.llm.character_grams import GramSet, all_grams
 from storetide.llm.columns import or_empty
 from storetide.llm.examples import MAX_EXAMPLES, labelled_texts, with_verdict
 from storetide.session import materialize, working_space
 
-# Weights of two featureless examples, by label. They let the fit do without a class, or both.
+# Weights of two empty examples, by label. They let the fit do without a class, or both.
 PRIOR_WEIGHTS = {0.0: 0.9, 1.0: 0.1}
 # N-grams take about a hundred bytes of memory per character, so they are made in small slices.
 SLICE_BYTES = 1 << 19
@@ -99,12 +99,13 @@ def _training_rows(examples: DataFrame, grams: GramSet, ratios: np.ndarray) -> D
     def vectorize(batches):
         for batch in batches:
             for part in map(batch.__getitem__, slices(batch["text"], SLICE_BYTES)):
-                columns = [part["label"], np.ones(len(part)), vectors(part["text"])]
+                columns = [part["label"], part["weight"], vectors(part["text"])]
                 yield pa.record_batch(columns, arrow_schema.names).cast(arrow_schema)
 
-    prior = [(label, weight, Vectors.sparse(size, {})) for label, weight in PRIOR_WEIGHTS.items()]
-    rows = examples.select("text", "label").mapInArrow(vectorize, ROW_SCHEMA)
-    return rows.union(examples.sparkSession.createDataFrame(prior, ROW_SCHEMA).repartition(1))
+    weights = F.create_map(*(F.lit(value) for entry in PRIOR_WEIGHTS.items() for value in entry))
+    prior = examples.sparkSession.range(1, numPartitions=1).select(F.lit(""), F.explode(weights))
+    weighted = examples.select("text", "label", F.lit(1.0).alias("weight")).union(prior)
+    return weighted.mapInArrow(vectorize, ROW_SCHEMA)
 
 
 def train_toxicity_model(
@@ -122,7 +123,7 @@ def train_toxicity_model(
     reaches ``min_evidence``, by default the 0.1% level, up to the ``max_features`` that bound the
     model. See :func:`labelled_texts` for odd labels. Without any example, every text scores 0.1.
     """
-    with working_space(documents.sparkSession):
+    with working_space(documents.sparkSession), small_batches(documents.sparkSession):
         examples = labelled_texts(documents, labels, label, max_examples)
         telling = _telling_grams(examples, max_features, min_evidence)
         grams, ratios = GramSet(telling["gram"].to_numpy()), telling["ratio"].to_numpy()

@@ -1,15 +1,16 @@
 """Column expressions on documents, which are rows with a ``doc_id`` and a ``text``."""
 
-import string
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from storetide.functions.columns import as_column
 
-# Words are split at ASCII white space; terms also at ASCII punctuation and control characters.
+# Words are split at ASCII white space. The terms of a text in lower case are split at ASCII
+# punctuation and control characters as well.
 WORD = r"[^\x20\x09-\x0D]+"
-TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_SEPARATORS = (*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80))
+# Java looks single characters up in a table, which is several times faster than testing ranges.
+TERM = "[^" + "".join(rf"\x{code:02X}" for code in _SEPARATORS) + "]+"
 
 
 def or_empty(text: Column | str) -> Column:
@@ -22,12 +23,6 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)
 
 
-def terms(text: Column | str) -> Column:
-    """The terms of a text, with A-Z in lower case."""
-    lowered = F.translate(or_empty(text), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(TERM), 0)
-
-
 def document_key() -> Column:
     """A join key that tells documents apart even where ids are null or used twice."""
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storetide.llm.batches import sliced_udf
-from storetide.llm.columns import TERM, document_key, or_empty, terms
+from storetide.llm.columns import TERM, document_key, or_empty
 from storetide.session import materialize
 
 WINDOW_WORDS = 10
@@ -103,7 +103,7 @@ class Scanner:
 def _scans(benchmark: DataFrame, window_words: int, automaton_words: int) -> list[Column]:
     """The findings in ``text``: one column, or more if the benchmark outgrows one automaton."""
     items = benchmark.select(F.col("item_id").cast("string"), or_empty("text").alias("text"))
-    size = items.agg(F.sum(F.size(terms("text")) + 1)).first()[0] or 1
+    size = items.agg(F.sum(F.regexp_count(F.lower("text"), F.lit(TERM)) + 1)).first()[0] or 1
     blocks = math.ceil(size / automaton_words)
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
     scanners = (

@@ -14,9 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storetide.functions.columns import evaluated_once
-from storetide.llm.columns import TERM, places_where, terms
+from storetide.llm.columns import TERM, or_empty, places_where
 from storetide.llm.license_templates import TEMPLATES, Template
 
+# The one character besides A-Z whose lower case is an ASCII letter, and a stand-in for it.
+KELVIN_SIGN = ("\N{KELVIN SIGN}", "\N{REPLACEMENT CHARACTER}")
 INDEX_TYPE = "map<string, array<struct<template: int, position: int>>>"
 CATALOG_TYPE = """array<struct<label: string, base: boolean, length: int, slack: int,
     key_phrases: array<string>,
@@ -24,7 +26,12 @@ CATALOG_TYPE = """array<struct<label: string, base: boolean, length: int, slack:
 
 
 def _terms(text: str) -> list[str]:
-    return re.findall(TERM, text.encode().lower().decode())
+    return re.findall(TERM, text.replace(*KELVIN_SIGN).lower())
+
+
+def _document_terms() -> Column:
+    lowered = F.lower(F.replace(or_empty("text"), *map(F.lit, KELVIN_SIGN)))
+    return F.regexp_extract_all(lowered, F.lit(TERM), 0)
 
 
 def _constant(value, data_type: str) -> Column:
@@ -34,7 +41,7 @@ def _constant(value, data_type: str) -> Column:
 def word_rarity(documents: DataFrame, templates: Sequence[Template] = TEMPLATES) -> dict:
     """The inverse document frequency of each word of the templates, over all documents."""
     vocabulary = sorted({word for template in templates for word in _terms(template.text)})
-    found = F.array_intersect(terms("text"), _constant(vocabulary, "array<string>"))
+    found = F.array_intersect(_document_terms(), _constant(vocabulary, "array<string>"))
     # No word is empty, so the empty one can count the documents in the same pass.
     counted = documents.select(F.explode(F.array_append(found, "")).alias("word"))
     counts = defaultdict(int, counted.groupBy("word").count().collect())
@@ -142,7 +149,7 @@ def scan_licenses(
     )
     accepted = F.filter(compared, lambda match: match["verified"] & (match["score"] >= min_score))
     in_order = F.sort_array(F.transform(accepted, lambda match: match.dropFields("verified")))
-    scanned = documents.select("doc_id", evaluated_once(words=terms("text"))).select(
+    scanned = documents.select("doc_id", evaluated_once(words=_document_terms())).select(
         "doc_id", evaluated_once(n_words=F.size(words).cast("long"), matches=in_order)
     )
     base = F.filter(matches, lambda match: match["base"])

@@ -68,6 +68,12 @@ def test_rewording_is_tolerated_but_key_phrases_are_not_optional(documents):
     ]
 
 
+def test_only_a_real_k_is_a_k(documents):
+    texts = documents(numbered(["KEEP Écrit", "\N{KELVIN SIGN}eep écrit"]))
+    found = scan_licenses(texts, [Template("keep", "keep écrit")])
+    assert rows_of(found, "doc_id", "labels") == [(0, "keep"), (1, "")]
+
+
 def test_rarity_comes_from_all_documents(documents):
     rarity = word_rarity(documents(numbered(["the the mit", "The", "the", None])))
     assert rarity["the"] < rarity["mit"] < rarity["apache"]

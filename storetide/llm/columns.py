@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from storetide.functions.columns import as_column
-
 # Words are split at ASCII white space. The terms of a text in lower case are split at ASCII
 # punctuation and control characters as well.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -14,8 +12,8 @@ TERM = "[^" + "".join(rf"\x{code:02X}" for code in _SEPARATORS) + "]+"
 
 
 def or_empty(text: Column | str) -> Column:
-    """The text, with null read as empty."""
-    return F.coalesce(as_column(text), F.lit(""))
+    """The text, with null read as empty and bytes that are not UTF-8 as U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
 def words(text: Column | str) -> Column:

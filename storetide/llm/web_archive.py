@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storetide.functions.columns import evaluated_once
-from storetide.llm.columns import or_empty
 from storetide.operators.skew import join_summary
 from storetide.session import materialize, working_space
 
@@ -116,7 +115,7 @@ def archive_pages(
     breaks in a URL are percent-encoded. An empty table gives an empty archive, and other columns
     are ignored.
     """
-    payload = or_empty("html").cast("binary")
+    payload = F.coalesce("html", F.lit("")).cast("binary")
     uri = F.coalesce("url", F.lit("about:blank"))
     uri = F.replace(F.replace(uri, F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
     record_id = F.format_string(f"{PAGE_URN}%s:%016x>", "page_id", F.xxhash64("url", "html"))

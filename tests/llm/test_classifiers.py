@@ -1,4 +1,7 @@
-"""The quality and toxicity classifiers: held-out accuracy, what they learn from, and odd input."""
+"""The quality and toxicity classifiers: held-out accuracy, what they learn from, and odd input.
+
+The junk and the insults are made up for the tests.
+"""
 
 import zlib
 

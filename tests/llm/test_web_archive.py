@@ -1,4 +1,7 @@
-"""The web archive: who revisits whom, exact round trips, and damage."""
+"""The web archive: who revisits whom, exact round trips, and damage.
+
+All pages and records are made up for the tests, the hostile ones included.
+"""
 
 import gzip
 import hashlib

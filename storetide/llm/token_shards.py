@@ -39,16 +39,11 @@ LETTER_PAIRS = [one + other for one in string.ascii_lowercase for other in strin
 class LibraryEncoder(WordwiseEncoder):
     """Encodes with the tokenizers library, adding no special tokens."""
 
-    def _encode(self, text: str) -> list[int]:
-        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
     @functools.cached_property
     def _passes_plain_words(self) -> bool:
         """Whether a run of the letters a-z reaches the model whole and unchanged."""
-        tokenizer = self.tokenizer
-        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
-        return not any(map(PLAIN_WORD.fullmatch, map(str.lower, added))) and all(
-            self._encode(probe) == [token.id for token in tokenizer.model.tokenize(probe)]
+        return not any(map(str.isalpha, self.added_tokens.values())) and all(
+            self.library_ids(probe) == [token.id for token in self.tokenizer.model.tokenize(probe)]
             for probe in ("".join(LETTER_PAIRS), *LETTER_PAIRS, *string.ascii_lowercase)
         )
 
@@ -64,13 +59,12 @@ class LibraryEncoder(WordwiseEncoder):
 
     def _encode_together(self, words: list[str]) -> pa.ListArray:
         """The words share one call, with a special token between them that none of them holds."""
-        marks = self.tokenizer.get_added_tokens_decoder() if self.discards_white_space else {}
-        for mark_id, mark in marks.items():
-            ids = np.array(self._encode(mark.content.join(["", *words, ""])), np.int32)
+        for mark_id, mark in self.added_tokens.items() if self.discards_white_space else ():
+            ids = np.array(self.library_ids(mark.join(["", *words, ""])), np.int32)
             ends = np.flatnonzero(ids == mark_id)
             if len(ends) == len(words) + 1:
                 return as_lists(np.delete(ids, ends), ends - np.arange(len(ends)))
-        return pa.array(list(map(self._encode, words)), ID_LISTS)
+        return pa.array(list(map(self.library_ids, words)), ID_LISTS)
 
 
 class Shard(NamedTuple):

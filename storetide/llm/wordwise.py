@@ -2,6 +2,7 @@
 
 import functools
 import os
+import string
 from pathlib import Path
 
 import numpy as np
@@ -9,13 +10,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from storetide.llm.batches import as_lists, slices, split_words
+from storetide.llm.batches import Words, as_lists, slices, split_words
 
 ID_LISTS = pa.list_(pa.int32())
 CACHED_WORDS = 1_000_000
 # Each slice of texts is compared with all cached words, so slices are large.
 SLICE_BYTES = 1 << 23
 CALL_BYTES = 1 << 12
+CLOSING_MARKS = ".,;:!?"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -23,6 +25,18 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _respelled(words: pa.Array) -> pa.Array:
+    """Words such as ``Shop,`` as ``shop ,``, which leaves far fewer distinct ones."""
+    stems, marks = pc.ascii_rtrim(words, CLOSING_MARKS), pc.ascii_ltrim(words, string.ascii_letters)
+    apart = pc.binary_join_element_wise(pc.ascii_lower(stems), marks, " ")
+    return pc.if_else(pc.ascii_is_alpha(stems), apart, words)
+
+
+def _assembled(texts: Words, ids_by_word: pa.ListArray) -> pa.ListArray:
+    in_order = ids_by_word.take(texts.codes)
+    return as_lists(in_order.values, in_order.offsets.to_numpy()[texts.offsets])
+
+
 class WordwiseEncoder:
     """Turns texts into lists of token ids; subclasses say how to encode words.
 
@@ -42,12 +56,30 @@ class WordwiseEncoder:
         tokenizer.no_padding()
         return tokenizer
 
+    def library_ids(self, text: str) -> list[int]:
+        """The ids that the tokenizers library gives a text."""
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    @property
+    def added_tokens(self) -> dict[int, str]:
+        """The spelling of each token that is looked for before a text is cut into pieces."""
+        added = self.tokenizer.get_added_tokens_decoder()
+        return {token_id: token.content for token_id, token in added.items()}
+
     @functools.cached_property
     def discards_white_space(self) -> bool:
         """Whether white space only separates words, and is part of no token."""
-        added = self.tokenizer.get_added_tokens_decoder().values()
-        blank = self.tokenizer.encode(" \t\n\v\f\r", add_special_tokens=False)
-        return not blank.ids and all(len(token.content.split()) == 1 for token in added)
+        unspaced = all(len(token.split()) == 1 for token in self.added_tokens.values())
+        return unspaced and not self.library_ids(string.whitespace)
+
+    @functools.cached_property
+    def _respells(self) -> bool:
+        """Whether the tokenizer itself ignores case and sets closing marks apart."""
+        ordinary = string.ascii_letters + CLOSING_MARKS
+        unlike_words = all(token.strip(ordinary) for token in self.added_tokens.values())
+        probes = [2 * letter + mark for letter in string.ascii_letters for mark in CLOSING_MARKS]
+        written, respelled = (" ".join(form) for form in (probes, _respelled(probes).to_pylist()))
+        return unlike_words and self.library_ids(written) == self.library_ids(respelled)
 
     def encode_words(self, words: list[str]) -> pa.ListArray:
         """The ids of each word."""
@@ -73,7 +105,7 @@ class WordwiseEncoder:
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         if not self.discards_white_space:
             return pa.concat_arrays(self._encoded(texts))
-        codes, offsets, words = split_words(texts.cast(pa.string()))
-        places = self._places(words)
-        by_word = self._ids.take(places).take(codes)
-        return as_lists(by_word.values, by_word.offsets.to_numpy()[offsets])
+        words = split_words(texts.cast(pa.string()))
+        parts = split_words(_respelled(words.vocabulary) if self._respells else words.vocabulary)
+        places = self._places(parts.vocabulary)
+        return _assembled(words, _assembled(parts, self._ids.take(places)))

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from storetide.llm import bpe, queries
+from storetide.llm.token_shards import LibraryEncoder
 from storetide.llm.wordwise import tokenizer_file
 from tests.llm.corpus import odd_rows, sample_rows
 from tests.support import in_order, rows_of
@@ -42,11 +43,14 @@ def test_odd_rows_encode_and_decode_as_in_the_library(documents, name):
     assert found == by_the_library(path, rows)
 
 
-def test_any_text_encodes_as_in_the_library(tokenizer_path):
-    encode, library = bpe.BytePairEncoder(tokenizer_path), Tokenizer.from_file(tokenizer_path)
+@pytest.mark.parametrize("name", [queries.TOKENIZER, "byte_bpe_50k.json"])
+@pytest.mark.parametrize("encoder", [bpe.BytePairEncoder, LibraryEncoder])
+def test_any_text_encodes_word_by_word_as_it_does_whole_in_the_library(encoder, name):
+    encode, library = encoder(tokenizer_file(name)), Tokenizer.from_file(tokenizer_file(name))
+    parts = st.text() | st.text("aJs.,!' \n\N{COMBINING CARON}") | st.just("<|endoftext|>")
 
     @settings(max_examples=500, deadline=None, database=None)
-    @given(st.lists(st.text() | st.sampled_from([" ", "\n", "'s", "<|endoftext|>"])).map("".join))
+    @given(st.lists(parts).map("".join))
     def check(text):
         expected = library.encode(text, add_special_tokens=False).ids
         assert encode(pa.array([text])).to_pylist() == [expected]

@@ -23,6 +23,8 @@ from storetide.session import materialize, task_count, working_space
 
 WINDOW_WORDS = 35
 BLOCK_PASSAGES = 4096
+# The most of a block that the passages of one seed may fill.
+SEED_SHARE = 1 / 8
 WORD_AND_GAP = rf"{WORD}[\x20\x09-\x0D]*"
 
 
@@ -119,9 +121,10 @@ def _duplicate_spans(documents: DataFrame, window_words: int, block_passages: in
     """The stored ``spans`` of each document ``key`` that has any."""
     spark = documents.sparkSession
     texts = documents.select(document_key().alias("key"), or_empty("text").alias("text"))
+    crowd = math.ceil(SEED_SHARE * block_passages)
     with working_space(spark) as keep:
         outlines = _shared_outlines(texts, window_words)
-        passages = materialize(_passages(texts, outlines, window_words, block_passages))
+        passages = materialize(_passages(texts, outlines, window_words, crowd))
         blocks = max(math.ceil(outlines.count() / block_passages), 4 * task_count(spark))
         pieces = passages.join(_factored(passages, window_words, blocks), "digest").select(
             "key",

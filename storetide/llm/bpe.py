@@ -169,20 +169,25 @@ def encode_documents(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     return tokens.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
-def round_trip(documents: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Like :func:`encode_documents`, with the ``decoded_text`` that shows what a tokenizer loses.
+def round_trip(documents: DataFrame, tokenizer_path: str, as_bytes: bool = False) -> DataFrame:
+    """Like :func:`encode_documents`, with the ``decoded_text`` that shows what a model will see.
 
-    The ids come as ``id_bytes``, little-endian unsigned 32-bit integers. Both directions share
-    one Python worker per task, where :func:`decoded` after :func:`encoded` takes two.
+    The ids are a list, or ``as_bytes`` little-endian unsigned 32-bit integers. Both directions
+    share one Python worker per task, where :func:`decoded` after :func:`encoded` takes two.
     """
     encode, decode = BytePairEncoder(tokenizer_path), BytePairDecoder(tokenizer_path)
 
     def there_and_back(texts: pa.Array) -> pa.Array:
         ids = encode(texts)
-        text = pa.concat_arrays([decode(ids[rows]) for rows in slices(ids, DECODED_IDS)])
-        columns = {"n_tokens": sizes_of(ids).astype(np.int64), "id_bytes": packed(ids)}
-        return pa.record_batch(columns | {"decoded_text": text}).to_struct_array()
-
-    fields = "struct<n_tokens: long, id_bytes: binary, decoded_text: string>"
+        parts = [decode(ids[rows]) for rows in slices(ids, DECODED_IDS)]
+        columns = {
+            "token_ids": packed(ids) if as_bytes else ids,
+            "n_tokens": sizes_of(ids).astype(np.int64),
+            "decoded_text": pa.concat_arrays(parts),
+        }
+        return pa.record_batch(columns).to_struct_array()
+
+    ids_type = "binary" if as_bytes else "array<int>"
+    fields = f"struct<token_ids: {ids_type}, n_tokens: long, decoded_text: string>"
     both = sliced_udf(there_and_back, fields, SLICE_BYTES)(or_empty("text"))
     return documents.select("doc_id", both.alias("both")).select("doc_id", "both.*")

@@ -55,10 +55,10 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checksums of each document's token ids, and of the text that they decode to."""
     documents = read_table(spark, data_dir, "documents")
-    return bpe.round_trip(documents, tokenizer_file(TOKENIZER)).select(
+    return bpe.round_trip(documents, tokenizer_file(TOKENIZER), as_bytes=True).select(
         "doc_id",
         "n_tokens",
-        F.sha2("id_bytes", 256).alias("ids_sha256"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded_text", 256).alias("decoded_sha256"),
     )
 

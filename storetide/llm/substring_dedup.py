@@ -174,9 +174,20 @@ def find_repeats(
 
 
 def remove_repeats(
-    documents: DataFrame, window_words: int = WINDOW_WORDS, block_passages: int = BLOCK_PASSAGES
+    documents: DataFrame,
+    window_words: int = WINDOW_WORDS,
+    block_passages: int = BLOCK_PASSAGES,
+    length_column: str = "n_chars",
 ) -> DataFrame:
-    """The rows with ``text`` cleaned by :func:`find_repeats`, less those that lose all words."""
+    """The rows with ``text`` cleaned by :func:`find_repeats`, less those that lose all words.
+
+    Where a text changes, so does the ``length_column``, if there is one. All else stays as it is.
+    """
+    row = F.col("row").withField("text", F.col("clean_text"))
+    if length_column in documents.columns:
+        new = F.length("clean_text").cast(documents.schema[length_column].dataType)
+        length = F.when(F.col("n_removed") > 0, new).otherwise(F.col("row")[length_column])
+        row = row.withField(length_column, length)
     removals = _with_removals(documents, window_words, block_passages)
     left = removals.where(F.col("n_removed") < F.greatest("n_words", F.lit(1)))
-    return left.select(F.inline(F.array(F.col("row").withField("text", F.col("clean_text")))))
+    return left.select(row.alias("row")).select("row.*")

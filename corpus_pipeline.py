@@ -10,10 +10,9 @@ empty and repeated rows are treated as the stage's operator describes, and no ro
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from storetide import filesystem
-from storetide.llm.bpe import encode_documents
+from storetide.llm.bpe import round_trip
 from storetide.llm.decontamination import drop_contaminated
 from storetide.llm.examples import in_fold
 from storetide.llm.quality_model import keep_good, train_quality_model
@@ -37,10 +36,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages that stand in several places, and drop documents that were nothing else."""
-    cleaned = remove_repeats(docs)
-    if "n_chars" not in docs.columns:
-        return cleaned
-    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return remove_repeats(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,8 +45,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ``doc_id``, ``token_ids`` and ``n_tokens``."""
-    return encode_documents(docs, tokenizer_file(TOKENIZER))
+    """Each ``doc_id`` with its ``token_ids``, ``n_tokens``, and the ``decoded_text`` of those."""
+    return round_trip(docs, tokenizer_file(TOKENIZER))
 
 
 STAGES = [
@@ -58,7 +54,7 @@ STAGES = [
     ("simhash_near_dedup", keep_one_of_near_duplicates),
     ("substring_dedup", cut_repeated_passages),
     ("benchmark_decontamination", drop_benchmark_leaks),
-    ("bpe_encoding", tokenize),
+    ("bpe_encoding_and_decoding", tokenize),
 ]
 
 

@@ -57,6 +57,7 @@ def test_each_stage_removes_its_fault_and_a_stopped_run_goes_on(
     assert rows_of(tokens, "doc_id", "token_ids") == [
         (number, library.encode(text).ids) for number, text in expected[-1].items()
     ]
+    assert all(row.decoded_text == library.decode(row.token_ids) for row in tokens.collect())
 
 
 def test_odd_rows_pass_through_all_stages(spark, corpus):
@@ -67,4 +68,5 @@ def test_odd_rows_pass_through_all_stages(spark, corpus):
 
 def test_no_documents_give_no_tokens(spark, corpus):
     tokens = corpus_pipeline.run(spark, corpus([]))
-    assert tokens.columns == ["doc_id", "token_ids", "n_tokens"] and tokens.count() == 0
+    assert tokens.columns == ["doc_id", "token_ids", "n_tokens", "decoded_text"]
+    assert tokens.count() == 0

@@ -58,6 +58,7 @@ def follow_visits(warehouse: Warehouse) -> DataFrame:
     """The ledger's entries, once the visit table's new and rewritten days are recorded."""
     visits = warehouse.visits
     visits.recover()
+    warehouse.refresh()
     files = {day: " ".join(sorted(visits.file_sizes(day))) for day in visits.partitions()}
     versions = {f"{day}:{zlib.crc32(names.encode())}": day for day, names in files.items()}
     if unrecorded := versions.keys() - warehouse.progress(RECORDED_DAYS).split():

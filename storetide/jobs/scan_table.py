@@ -35,8 +35,11 @@ def _loaded_days(warehouse: Warehouse) -> BatchLog:
 
 def add_earlier_scans(warehouse: Warehouse, raw_scans: DataFrame) -> None:
     """Copy a flat table of raw scans into the scan table, unless that was done before."""
-    scans = _by_day(with_times(raw_scans)).withColumn("file_path", F.lit(None).cast("string"))
-    warehouse.once("earlier_scans", lambda: warehouse.scans.write(scans, EARLIER_SCANS))
+    table, batch = warehouse.scans.table, F.lit(EARLIER_SCANS).cast("long").alias("batch")
+    no_file = F.lit(None).cast("string").alias("file_path")
+    scans = _by_day(with_times(raw_scans)).select("*", no_file, batch)
+    own = warehouse.spark.range(1).select(batch)
+    warehouse.once("earlier_scans", lambda: table.replace(warehouse.scans.days(), own, scans))
 
 
 def add_scans(warehouse: Warehouse, scans: DataFrame, batch_id: int) -> None:

@@ -215,11 +215,16 @@ def write_token_shards(
             yield row
 
     order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
-    texts = documents.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
-    cores, size = spark.sparkContext.defaultParallelism, F.sum(F.octet_length("text") + 1)
-    tasks = cores * math.ceil((texts.agg(size).first()[0] or 1) / TASK_BYTES / cores)
-    in_order = texts.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-    shards = in_order.mapInArrow(build, SHARD_SCHEMA).withColumn("task", F.spark_partition_id())
+    cores, size = spark.sparkContext.defaultParallelism, F.sum(F.octet_length("text"))
+    tasks = cores * math.ceil((documents.agg(size).first()[0] or 1) / TASK_BYTES / cores)
+    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    shards = (
+        texts.repartitionByRange(tasks, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("text", or_empty("text"))
+        .mapInArrow(build, SHARD_SCHEMA)
+        .withColumn("task", F.spark_partition_id())
+    )
     with working_space(spark), small_batches(spark):
         shards.write.option("maxRecordsPerFile", 1).parquet(f"{path}/shards", compression="zstd")
 

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 
 BLOCK_BITS = 512
-PIECE_BITS = 1 << 15
+PIECE_BITS = 1 << 16
 # Row k has the first k bits of a block set.
 _PREFIX_MASKS = np.packbits(np.tri(BLOCK_BITS, k=-1, dtype=bool), axis=1).view(np.uint64)
 
@@ -52,11 +52,12 @@ class BitPlane:
         return bit * self.zeros + self.rank(bit, positions)
 
 
-def _zeros_first(bits: np.ndarray) -> Iterator[np.ndarray]:
-    """The positions of the zeros, then of the ones, in pieces that stay in the CPU's cache."""
+def _zeros_first(bits: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """The places of the zeros, then of the ones, within pieces that stay in the CPU's cache."""
     for side in (~bits, bits):
         for start in range(0, len(bits), PIECE_BITS):
-            yield start + np.flatnonzero(side[start : start + PIECE_BITS])
+            piece = slice(start, start + PIECE_BITS)
+            yield piece, side[piece].nonzero()[0]
 
 
 def _plane_bytes(length: int) -> int:
@@ -81,7 +82,7 @@ class WaveletMatrix:
         for shift in reversed(range(max(len(alphabet) - 1, 0).bit_length())):
             bits = codes & (1 << shift) != 0
             planes.append(np.packbits(bits).tobytes().ljust(_plane_bytes(len(tokens)), b"\0"))
-            codes = np.concatenate(list(map(codes.take, _zeros_first(bits))))
+            codes = np.concatenate([codes[piece].take(at) for piece, at in _zeros_first(bits)])
         return cls(len(tokens), alphabet, b"".join(planes))
 
     @property
@@ -132,7 +133,7 @@ class WaveletMatrix:
             bits = np.unpackbits(packed, count=self.length).view(bool)
             codes[self.length - np.count_nonzero(bits) :] |= 1 << shift
             above = np.empty_like(codes)
-            for positions in _zeros_first(bits):
-                above[positions], codes = codes[: len(positions)], codes[len(positions) :]
+            for piece, at in _zeros_first(bits):
+                above[piece][at], codes = codes[: len(at)], codes[len(at) :]
             codes = above
         return self.alphabet.take(codes)

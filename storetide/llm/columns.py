@@ -23,7 +23,9 @@ def words(text: Column | str) -> Column:
 
 def document_key() -> Column:
     """A join key that tells documents apart even where ids are null or used twice."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    # Stored fields are nullable. If this one were not, joins would cast it and shuffle once more.
+    text_hash = F.when(F.col("text").isNotNull(), F.xxhash64("text"))
+    return F.struct("doc_id", text_hash.alias("text_hash"))
 
 
 def places_where(values: Column, condition) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storetide.llm import bpe, web_archive
+from storetide.llm.batches import small_batches
 from storetide.llm.columns import words
 from storetide.llm.decontamination import find_contamination
 from storetide.llm.examples import in_fold
@@ -20,7 +21,7 @@ from storetide.llm.substring_dedup import find_repeats
 from storetide.llm.token_shards import write_token_shards
 from storetide.llm.toxicity import score_toxicity, train_toxicity_model
 from storetide.llm.wordwise import tokenizer_file
-from storetide.session import scratch_path
+from storetide.session import materialize, scratch_path
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
@@ -105,7 +106,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's learned toxicity, and whether its label was held out from learning."""
     documents, held_out = read_table(spark, data_dir, "documents"), in_fold(*TOXICITY_HOLDOUT)
     model = train_toxicity_model(documents, read_table(spark, data_dir, "labels").where(~held_out))
-    scores = score_toxicity(documents, model)
+    # Fitting has filled the executors' heaps, which leaves little room for large batches.
+    with small_batches(spark):
+        scores = materialize(score_toxicity(documents, model))
     return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

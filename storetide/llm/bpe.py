@@ -4,14 +4,12 @@ The tokenizers library only normalises text and cuts it into pieces, as the file
 that both follow its Unicode tables. Merging and decoding are done here.
 """
 
-import functools
 import heapq
 import itertools
 import json
 import re
 from array import array
 from collections.abc import Mapping, Sequence
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +20,7 @@ from tokenizers import Tokenizer
 
 from storetide.llm.batches import as_lists, offsets_of, packed, sizes_of, sliced_udf, slices
 from storetide.llm.columns import or_empty
-from storetide.llm.wordwise import SLICE_BYTES, WordwiseEncoder
+from storetide.llm.wordwise import WordwiseEncoder
 
 GONE = -1
 CACHED_PIECES = 400_000
@@ -121,26 +119,20 @@ class BytePairDecoder:
     """Turns lists of ids into text by concatenating their vocabulary strings."""
 
     def __init__(self, tokenizer_path: str):
-        self._definition = Path(tokenizer_path).read_text("utf-8")
-
-    @functools.cached_property
-    def _tokenizer(self) -> Tokenizer:
-        return Tokenizer.from_str(self._definition)
-
-    @functools.cached_property
-    def _vocabulary(self) -> tuple[pa.Array, pa.Array]:
-        ids = self._tokenizer.get_vocab()
-        return pa.array(list(ids.values()), pa.int32()), pa.array(list(ids))
+        tokenizer = Tokenizer.from_file(tokenizer_path)
+        strings, ids = zip(*tokenizer.get_vocab().items())
+        self._strings, self._ids = pa.array(strings), pa.array(ids, pa.int32())
+        self._restorer = tokenizer.decoder
 
     def __call__(self, id_lists: pa.ListArray) -> pa.Array:
-        ids, strings = self._vocabulary
-        entries, offsets = pc.index_in(id_lists.flatten(), ids), offsets_of(sizes_of(id_lists))
+        entries = pc.index_in(id_lists.flatten(), self._ids)
+        offsets = offsets_of(sizes_of(id_lists))
         if entries.null_count:
             offsets = offsets_of(entries.is_valid().to_numpy(zero_copy_only=False))[offsets]
-        tokens = as_lists(strings.take(entries.drop_null()), offsets)
-        if self._tokenizer.decoder is None:
+        tokens = as_lists(self._strings.take(entries.drop_null()), offsets)
+        if self._restorer is None:
             return pc.binary_join(tokens, " ")
-        return pa.array(list(map(self._tokenizer.decoder.decode, tokens.to_pylist())), pa.string())
+        return pa.array(list(map(self._restorer.decode, tokens.to_pylist())), pa.string())
 
 
 def encoded(tokenizer_path: str, text: Column | str = "text") -> Column:
@@ -148,7 +140,7 @@ def encoded(tokenizer_path: str, text: Column | str = "text") -> Column:
 
     The spelling of a special token in the text becomes that token; none is added.
     """
-    return sliced_udf(BytePairEncoder(tokenizer_path), "array<int>", SLICE_BYTES)(or_empty(text))
+    return sliced_udf(BytePairEncoder(tokenizer_path), "array<int>")(or_empty(text))
 
 
 def decoded(tokenizer_path: str, token_ids: Column | str = "token_ids") -> Column:
@@ -189,5 +181,5 @@ def round_trip(documents: DataFrame, tokenizer_path: str, as_bytes: bool = False
 
     ids_type = "binary" if as_bytes else "array<int>"
     fields = f"struct<token_ids: {ids_type}, n_tokens: long, decoded_text: string>"
-    both = sliced_udf(there_and_back, fields, SLICE_BYTES)(or_empty("text"))
+    both = sliced_udf(there_and_back, fields)(or_empty("text"))
     return documents.select("doc_id", both.alias("both")).select("doc_id", "both.*")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from storetide.llm.batches import as_lists, offsets_of, packed, sizes_of, slices, small_batches
 from storetide.llm.columns import or_empty
 from storetide.llm.wavelet import WaveletMatrix
-from storetide.llm.wordwise import ID_LISTS, SLICE_BYTES, WordwiseEncoder
+from storetide.llm.wordwise import ID_LISTS, WordwiseEncoder
 from storetide.session import working_space
 
 SHARD_TOKENS = 1 << 21
@@ -32,6 +32,8 @@ SHARD_SCHEMA = """offset long, n_tokens long, doc_ids array<long>, doc_sizes arr
 STARTS_SCHEMA = "task int, task_start long"
 # The more text a task has, the more of its words it has seen before.
 TASK_BYTES = 1 << 27
+# Each slice of texts is compared with all those words, so slices are large too.
+SLICE_BYTES = 1 << 23
 PLAIN_WORD = re.compile("[a-z]+")
 LETTER_PAIRS = [one + other for one in string.ascii_lowercase for other in string.ascii_lowercase]
 
@@ -121,8 +123,7 @@ class TokenShards:
     def __init__(self, spark: SparkSession, path: str):
         shards = spark.read.schema(f"{SHARD_SCHEMA}, task int").parquet(f"{path}/shards")
         starts = spark.read.schema(STARTS_SCHEMA).parquet(f"{path}/starts")
-        # There is one start per writing task, however large the corpus.
-        placed = shards.join(F.broadcast(starts), "task")
+        placed = shards.join(starts, "task")
         self._shards = placed.withColumn("start", F.col("task_start") + F.col("offset"))
 
     def _ask(self, question: Callable[[Shard], dict], schema: str, relevant="true") -> DataFrame:
@@ -202,11 +203,10 @@ def write_token_shards(
     spark, encode = documents.sparkSession, LibraryEncoder(tokenizer_path)
 
     def build(batches):
+        parts = (batch[rows] for batch in batches for rows in slices(batch["text"], SLICE_BYTES))
         tokenized = (
-            pa.record_batch({"doc_id": batch["doc_id"][rows], "token_ids": encode(texts[rows])})
-            for batch in batches
-            for texts in [batch["text"]]
-            for rows in slices(texts, SLICE_BYTES)
+            pa.record_batch({"doc_id": part["doc_id"], "token_ids": encode(part["text"])})
+            for part in parts
         )
         offset = 0
         for shard in _in_shards(tokenized, shard_tokens):
@@ -228,6 +228,7 @@ def write_token_shards(
     with working_space(spark), small_batches(spark):
         shards.write.option("maxRecordsPerFile", 1).parquet(f"{path}/shards", compression="zstd")
 
+    # One number per task is collected, less than Spark itself keeps about each.
     written = spark.read.schema(shards.schema).parquet(f"{path}/shards")
     totals = written.groupBy("task").agg(F.sum("n_tokens").alias("size")).toArrow().sort_by("task")
     starts = {"task": totals["task"], "task_start": offsets_of(totals["size"].to_numpy())[:-1]}

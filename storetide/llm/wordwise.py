@@ -14,8 +14,6 @@ from storetide.llm.batches import Words, as_lists, slices, split_words
 
 ID_LISTS = pa.list_(pa.int32())
 CACHED_WORDS = 1_000_000
-# Each slice of texts is compared with all cached words, so slices are large.
-SLICE_BYTES = 1 << 23
 CALL_BYTES = 1 << 12
 CLOSING_MARKS = ".,;:!?"
 

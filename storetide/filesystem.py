@@ -61,7 +61,6 @@ def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
 
 def move_files(spark: SparkSession, source: str, target: str, prefix: str) -> None:
     """Move a folder's Parquet files into another, with a prefix before each name."""
-    make_folder(spark, target)
     for name in file_sizes(spark, source):
         move(spark, f"{source}/{name}", f"{target}/{prefix}{name}")
 

@@ -23,7 +23,7 @@ from storetide.sinks.tables import (
 Fold = Callable[[DataFrame], DataFrame]
 
 BATCHES_PER_FOLDER = 1024
-# Marks the files that batches added since their folder was last compacted.
+# Marks the files that batches added since their folder was made or last compacted.
 ADDED = "added-"
 
 
@@ -78,12 +78,18 @@ class Log:
         last, _, touched = filesystem.read_note(spark, self._last_batch).partition(":")
         if last == str(batch_id):
             table.rewrite(touched.split(), lambda stored: stored.where(F.col("batch") != batch_id))
-        table.rewrite(list(filter(self._is_cluttered, folders)), self._fold)
+        table.recover()
+        known = set(table.partitions()).intersection(folders)
+        table.rewrite(sorted(filter(self._is_cluttered, known)), self._fold)
 
         filesystem.write_note(spark, self._last_batch, f"{batch_id}:{' '.join(folders)}")
+        filesystem.make_folder(spark, table.path)
         for value in folders:
             source, target = (f"{root}/{table.by}={value}" for root in (self._arriving, table.path))
-            filesystem.move_files(spark, source, target, ADDED)
+            if value in known:
+                filesystem.move_files(spark, source, target, ADDED)
+            else:
+                filesystem.move(spark, source, target)
         return folders
 
 

@@ -65,7 +65,7 @@ def test_a_repeated_batch_replaces_itself(warehouse, frame):
 
 
 def test_a_log_is_compacted_and_survives_a_stop_in_that(warehouse, frame, root, monkeypatch):
-    monkeypatch.setattr(logs, "SMALL_FILES", 2)
+    monkeypatch.setattr(logs, "SMALL_FILES", 1)
     log = warehouse.day_log("log", SCHEMA, logs.summed("value"))
     one = frame(SCHEMA, [("a", FIRST, 1)])
     for batch_id in range(3):

@@ -11,10 +11,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storetide import filesystem
+from storetide.llm.batches import small_batches
 from storetide.llm.web_archive import BLANK_LINE
+from storetide.sinks.text_files import write_files
 
 GZIP_MAGIC = b"\x1f\x8b"
 RECORDS_PER_BATCH = 64
+FILE_BYTES = 1 << 27
 
 
 def _records_in(stream: BinaryIO) -> Iterator[bytes]:
@@ -49,9 +53,32 @@ def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
     return files.select("content").mapInArrow(split, "record binary")
 
 
-def write_warc_files(records: DataFrame, path: str, compression: str = "gzip") -> None:
-    """Write a ``record`` column to a new folder, one WARC file per partition."""
-    # The text writer passes bytes through unchecked, and adds each record's last line break.
-    unended = F.substring("record", 1, F.length("record") - 1).cast("string")
-    present = records.where(F.col("record").isNotNull())
-    present.select(unended).write.text(path, compression=compression, lineSep="\n")
+def write_warc_files(
+    records: DataFrame, path: str, compressed: bool = True, file_bytes: int = FILE_BYTES
+) -> None:
+    """Write a ``record`` column to a new folder of ``.warc.gz`` or plain ``.warc`` files.
+
+    Each record is compressed by itself, as tools that index or replay archives require. A file
+    ends with the record that fills its ``file_bytes``, and ``_SUCCESS`` is written after all of
+    them. Null records are skipped, no records give no files, and other columns are ignored.
+    """
+    spark, suffix = records.sparkSession, ".warc.gz" if compressed else ".warc"
+    if filesystem.exists(spark, path):
+        raise FileExistsError(path)
+
+    def lay_out(batches):
+        number = filled = 0
+        for batch in filter(len, batches):
+            names, members = [], []
+            for task, record in zip(*(column.to_pylist() for column in batch.columns)):
+                if filled >= file_bytes:
+                    number, filled = number + 1, 0
+                names.append(f"part-{task:05}-{number:03}{suffix}")
+                members.append(gzip.compress(record, 6, mtime=0) if compressed else record)
+                filled += len(members[-1])
+            yield pa.record_batch({"path": names, "text": members})
+
+    present = records.where(F.col("record").isNotNull()).select(F.spark_partition_id(), "record")
+    with small_batches(spark):
+        write_files(present.mapInArrow(lay_out, "path string, text binary"), path)
+    filesystem.write_note(spark, f"{path}/_SUCCESS", "")

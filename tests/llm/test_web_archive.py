@@ -5,6 +5,7 @@ All pages and records are made up for the tests, the hostile ones included.
 
 import gzip
 import hashlib
+import zlib
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -88,6 +89,30 @@ def test_foreign_records_are_restored_byte_for_byte(spark, tmp_path):
     assert pq.read_table(tmp_path / "archive/payloads").num_rows == 4
 
 
+def test_each_written_record_can_be_unpacked_by_itself(spark, tmp_path):
+    records = [record(b"resource", b"text/plain", prose(seed, 50).encode()) for seed in range(30)]
+    rows = spark.createDataFrame([(None,), *zip(records)], "record binary").repartition(3)
+    write_warc_files(rows, f"{tmp_path}/files", file_bytes=1000)
+    files, members = list(tmp_path.glob("files/*.warc.gz")), []
+    for rest in (file.read_bytes() for file in files):
+        while rest:
+            unpacker = zlib.decompressobj(16 + zlib.MAX_WBITS)
+            members.append(unpacker.decompress(rest))
+            rest = unpacker.unused_data
+    assert sorted(members) == sorted(records)
+    assert max(file.stat().st_size for file in files) < 1500
+    with pytest.raises(FileExistsError):
+        write_warc_files(rows, f"{tmp_path}/files")
+
+
+@pytest.mark.parametrize("count", [0, 5])
+def test_uncompressed_files_are_read_back(spark, tmp_path, count):
+    rows = [(record(b"resource", b"text/plain", b"%d" % number),) for number in range(count)]
+    records = spark.createDataFrame(rows, "record binary")
+    write_warc_files(records, f"{tmp_path}/files", compressed=False)
+    assert rows_of(read_warc_files(spark, f"{tmp_path}/files")) == rows
+
+
 def test_a_damaged_payload_is_noticed(spark, table, tmp_path):
     archive_pages(table(PAGES, [(1, "http://example.org/", "intact")]), f"{tmp_path}/good")
     spark.read.parquet(f"{tmp_path}/good/headers").write.parquet(f"{tmp_path}/bad/headers")

@@ -3,9 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Words are split at ASCII white space. The terms of a text in lower case are split at ASCII
-# punctuation and control characters as well.
-WORD = r"[^\x20\x09-\x0D]+"
+# Words are split at ASCII white space, which is all that Java's \s matches. The terms of a text in
+# lower case are split at ASCII punctuation and control characters as well.
+WORD = r"\S+"
 _SEPARATORS = (*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80))
 # Java looks single characters up in a table, which is several times faster than testing ranges.
 TERM = "[^" + "".join(rf"\x{code:02X}" for code in _SEPARATORS) + "]+"
@@ -18,7 +18,9 @@ def or_empty(text: Column | str) -> Column:
 
 def words(text: Column | str) -> Column:
     """The words of a text, as written."""
-    return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)
+    # Splitting at one character takes about half as long as matching each word.
+    spaced = F.regexp_replace(or_empty(text), r"[\x09-\x0D]", " ")
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def document_key() -> Column:

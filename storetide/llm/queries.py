@@ -115,7 +115,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words lie in repeated windows, and a checksum of the others."""
     repeats = find_repeats(read_table(spark, data_dir, "documents"))
-    kept = F.sha2(F.array_join(words("clean_text"), " "), 256)
+    kept = F.sha2(F.concat_ws(" ", words("clean_text")), 256)
     return repeats.select("doc_id", "n_words", "n_removed", kept.alias("kept_sha256"))
 
 

@@ -23,7 +23,7 @@ from storetide.session import materialize, task_count, working_space
 
 WINDOW_WORDS = 35
 BLOCK_PASSAGES = 4096
-WORD_AND_GAP = rf"{WORD}[\x20\x09-\x0D]*"
+WORD_AND_GAP = rf"{WORD}\s*"
 
 
 def _shared_outlines(texts: DataFrame, window_words: int) -> DataFrame:
@@ -63,7 +63,7 @@ def _passages(texts: DataFrame, outlines: DataFrame, window_words: int, limit: i
 
     def with_words(cut: Column) -> Column:
         own = F.slice("words", cut["first_word"] + 1, cut["n_words"])
-        return cut.withField("passage", F.array_join(own, " "))
+        return cut.withField("passage", F.concat_ws(" ", own))
 
     split = texts.join(wanted.hint("rebalance"), "key").select(
         "key", "cuts", evaluated_once(words=words("text"))
@@ -94,27 +94,34 @@ def _factored(passages: DataFrame, window_words: int, blocks: int) -> DataFrame:
     return filed.groupBy("block").applyInArrow(factor, "digest binary, skip int, stop int")
 
 
-def _positions(spans: Column | str) -> Column:
-    each = F.transform(spans, lambda span: F.sequence(span.first_word, span.end_word - 1))
-    return F.flatten(each)
-
-
 def _merged_by_document(pieces: DataFrame) -> DataFrame:
-    """For each ``key``, the ``spans`` that its overlapping pieces make up together."""
-    covered = F.col("covered")
-    firsts = F.filter(covered, lambda word, at: ~F.get(covered, at - 1).eqNullSafe(word - 1))
-    lasts = F.filter(covered, lambda word, at: ~F.get(covered, at + 1).eqNullSafe(word + 1))
-    spans = F.zip_with(
-        firsts, lasts, lambda a, b: F.struct(a.alias("first_word"), (b + 1).alias("end_word"))
+    """For each ``key``, the ``spans`` that its overlapping or touching pieces make up together.
+
+    With starts and ends each in order, a word is free only between an end and the next start.
+    """
+    firsts, ends = F.col("firsts"), F.col("ends")
+    opening = F.filter(firsts, lambda first, at: first > F.coalesce(F.get(ends, at - 1), first - 1))
+    closing = F.filter(ends, lambda end, at: end < F.coalesce(F.get(firsts, at + 1), end + 1))
+    spans = F.arrays_zip(opening.alias("first_word"), closing.alias("end_word"))
+    in_order = evaluated_once(
+        firsts=F.sort_array("pieces.first_word"), ends=F.sort_array("pieces.end_word")
     )
     return (
         pieces.groupBy("key")
         .agg(F.collect_set(F.struct("first_word", "end_word")).alias("pieces"))
-        .select("key", evaluated_once(covered=F.sort_array(F.array_distinct(_positions("pieces")))))
+        .select("key", in_order)
         .select("key", spans.alias("spans"))
     )
 
 
+def _outside(pieces: Column, spans: Column) -> Column:
+    """The text of the pieces before, between and after the spans."""
+    firsts = F.array_prepend(spans["end_word"], 0)
+    ends = F.array_append(spans["first_word"], F.size(pieces))
+    kept = F.zip_with(firsts, ends, lambda a, b: F.concat_ws("", F.slice(pieces, a + 1, b - a)))
+    return F.concat_ws("", kept)
+
+
 def _duplicate_spans(documents: DataFrame, window_words: int, block_passages: int) -> DataFrame:
     """The stored ``spans`` of each document ``key`` that has any."""
     spark = documents.sparkSession
@@ -136,8 +143,8 @@ def _with_removals(documents: DataFrame, window_words: int, block_passages: int)
     spans = _duplicate_spans(documents, window_words, block_passages)
     rows = documents.select(document_key().alias("key"), F.struct("*").alias("row"))
     pieces, touched = F.col("pieces"), F.col("spans").isNotNull()
-    kept = F.array_except(F.sequence(F.lit(0), F.size(pieces) - 1), _positions("spans"))
-    remainder = F.array_join(F.transform(kept, lambda at: pieces[at]), "")
+    removed = F.aggregate("spans", F.lit(0), lambda n, span: n + span.end_word - span.first_word)
+    remainder = _outside(pieces, F.col("spans"))
     split = rows.join(spans, "key", "left").select(
         "row",
         "spans",
@@ -146,7 +153,7 @@ def _with_removals(documents: DataFrame, window_words: int, block_passages: int)
     return split.select(
         "row",
         F.size(pieces).cast("long").alias("n_words"),
-        F.when(touched, F.size(_positions("spans"))).otherwise(0).cast("long").alias("n_removed"),
+        F.coalesce(removed, F.lit(0)).cast("long").alias("n_removed"),
         F.coalesce("spans", F.array()).alias("spans"),
         F.when(touched, remainder).otherwise(F.col("row.text")).alias("clean_text"),
     )

@@ -91,6 +91,13 @@ def test_a_passage_in_a_third_of_all_documents(documents):
     assert found_in(find_repeats(documents(rows), block_passages=50)) == counted(rows)
 
 
+def test_spans_that_overlap_or_touch_are_one_and_those_a_word_apart_are_two(documents):
+    texts = ["a b c d e f x g h i j y", "a b c", "d e f", "g h i", "h i j", "no repeat here"]
+    found = find_repeats(documents(numbered(texts)), window_words=3).where("doc_id IN (0, 5)")
+    assert rows_of(found) == [(0, 12, 10, [(0, 6), (7, 11)], "x y"), (5, 3, 0, [], texts[5])]
+    assert found.select("spans.first_word", "spans.end_word").count() == 2
+
+
 def test_cleaning_keeps_layout_and_columns_and_drops_emptied_rows(documents):
     rows = documents([(1, "Keep\tme.\na b c\nAnd  me."), (2, "a b c"), (3, " as\n is "), (4, None)])
     cleaned = remove_repeats(rows, window_words=3)

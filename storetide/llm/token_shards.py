@@ -214,14 +214,17 @@ def write_token_shards(
             offset += row["n_tokens"][0].as_py()
             yield row
 
-    order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
+    # Copies of one row are told apart by the partition that they come from, so that they can go to
+    # several tasks. Unlike a row number, that stays the same if the partition is computed again.
+    order = F.asc_nulls_last("doc_id"), F.xxhash64("text"), "origin"
     cores, size = spark.sparkContext.defaultParallelism, F.sum(F.octet_length("text"))
     tasks = cores * math.ceil((documents.agg(size).first()[0] or 1) / TASK_BYTES / cores)
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     shards = (
-        texts.repartitionByRange(tasks, *order)
+        texts.withColumn("origin", F.spark_partition_id())
+        .repartitionByRange(tasks, *order)
         .sortWithinPartitions(*order)
-        .withColumn("text", or_empty("text"))
+        .select("doc_id", or_empty("text").alias("text"))
         .mapInArrow(build, SHARD_SCHEMA)
         .withColumn("task", F.spark_partition_id())
     )

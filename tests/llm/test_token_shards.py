@@ -71,6 +71,14 @@ def test_shards_are_searched_as_they_lie(spark, documents, tmp_path, tokenizer_p
         assert rows_of(shards.occurrences(token)) == places
 
 
+def test_copies_of_one_row_are_written_by_several_tasks(documents, tmp_path, tokenizer_path):
+    rows = [(7, prose(7, 20))] * 300
+    shards = write_token_shards(documents(rows), str(tmp_path), tokenizer_path, 1)
+    [(_, ids)] = tokenized(tokenizer_path, rows[:1])
+    assert rows_of(shards.documents()) == [(7, copy * len(ids), ids) for copy in range(300)]
+    assert len(pq.read_table(tmp_path / "starts")) == 3
+
+
 def test_an_empty_table_gives_an_empty_stream(documents, tmp_path, tokenizer_path):
     shards = write_token_shards(documents([]), str(tmp_path), tokenizer_path, 1)
     assert shards.documents().collect() == shards.counts([1]).collect() == []

@@ -11,7 +11,6 @@ import functools
 import itertools
 import math
 import re
-import string
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 from storetide.llm.batches import as_lists, offsets_of, packed, sizes_of, slices, small_batches
 from storetide.llm.columns import or_empty
 from storetide.llm.wavelet import WaveletMatrix
-from storetide.llm.wordwise import ID_LISTS, WordwiseEncoder
+from storetide.llm.wordwise import ID_LISTS, LETTERS, WordwiseEncoder
 from storetide.session import working_space
 
 SHARD_TOKENS = 1 << 21
@@ -34,28 +33,43 @@ STARTS_SCHEMA = "task int, task_start long"
 TASK_BYTES = 1 << 27
 # Each slice of texts is compared with all those words, so slices are large too.
 SLICE_BYTES = 1 << 23
-PLAIN_WORD = re.compile("[a-z]+")
-LETTER_PAIRS = [one + other for one in string.ascii_lowercase for other in string.ascii_lowercase]
+SMALL_LETTERS = "".join(filter(str.islower, LETTERS))
+PLAIN_WORD = re.compile(f"[{SMALL_LETTERS}]+")
+LETTER_PAIRS = [one + other for one in SMALL_LETTERS for other in SMALL_LETTERS]
 
 
 class LibraryEncoder(WordwiseEncoder):
     """Encodes with the tokenizers library, adding no special tokens."""
 
+    @functools.cached_property
+    def _spellings(self) -> dict[int, str]:
+        """Each small letter as the model gets it, which may be a character for each byte."""
+        cutter = self.tokenizer.pre_tokenizer
+        return {
+            ord(letter): "".join(piece for piece, _ in cutter.pre_tokenize_str(letter))
+            for letter in (SMALL_LETTERS if cutter else "")
+        }
+
+    def _encode_plain(self, words: Iterable[str]) -> pa.ListArray:
+        spelled = " ".join(words).translate(self._spellings).split()
+        tokens = map(self.tokenizer.model.tokenize, spelled)
+        return pa.array([[token.id for token in word] for word in tokens], ID_LISTS)
+
     @functools.cached_property
     def _passes_plain_words(self) -> bool:
-        """Whether a run of the letters a-z reaches the model whole and unchanged."""
-        return not any(map(str.isalpha, self.added_tokens.values())) and all(
-            self.library_ids(probe) == [token.id for token in self.tokenizer.model.tokenize(probe)]
-            for probe in ("".join(LETTER_PAIRS), *LETTER_PAIRS, *string.ascii_lowercase)
-        )
+        """Whether a run of small letters reaches the model whole, spelled letter by letter."""
+        if not self.discards_white_space or any(map(str.isalpha, self.added_tokens.values())):
+            return False
+        probes = ["".join(LETTER_PAIRS), *LETTER_PAIRS, *SMALL_LETTERS]
+        direct = self._encode_plain(probes).flatten()
+        return direct.to_pylist() == self.library_ids(" ".join(probes))
 
     def encode_words(self, words: list[str]) -> pa.ListArray:
         """Plain words go straight to the library's model, if that gives the same ids."""
         if not self._passes_plain_words:
             return self._encode_together(words)
         plain = np.array([PLAIN_WORD.fullmatch(word) is not None for word in words])
-        tokens = map(self.tokenizer.model.tokenize, itertools.compress(words, plain))
-        direct = pa.array([[token.id for token in word] for word in tokens], ID_LISTS)
+        direct = self._encode_plain(itertools.compress(words, plain))
         others = self._encode_together(list(itertools.compress(words, ~plain)))
         return pa.concat_arrays([others, direct]).take(np.argsort(np.argsort(plain, stable=True)))
 

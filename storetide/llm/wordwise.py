@@ -15,7 +15,10 @@ from storetide.llm.batches import Words, as_lists, slices, split_words
 ID_LISTS = pa.list_(pa.int32())
 CACHED_WORDS = 1_000_000
 CALL_BYTES = 1 << 12
-CLOSING_MARKS = ".,;:!?"
+# ASCII punctuation, less the marks that contractions and special tokens are spelled with.
+CLOSING_MARKS = "".join(mark for mark in string.punctuation if mark not in "'<|>")
+# The letters of western European languages, none of which changes with its neighbours.
+LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -25,9 +28,9 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 def _respelled(words: pa.Array) -> pa.Array:
     """Words such as ``Shop,`` as ``shop ,``, which leaves far fewer distinct ones."""
-    stems, marks = pc.ascii_rtrim(words, CLOSING_MARKS), pc.ascii_ltrim(words, string.ascii_letters)
-    apart = pc.binary_join_element_wise(pc.ascii_lower(stems), marks, " ")
-    return pc.if_else(pc.ascii_is_alpha(stems), apart, words)
+    stems, marks = pc.ascii_rtrim(words, CLOSING_MARKS), pc.utf8_ltrim(words, LETTERS)
+    apart = pc.binary_join_element_wise(pc.utf8_lower(stems), marks, " ")
+    return pc.if_else(pc.equal(pc.ascii_rtrim(marks, CLOSING_MARKS), ""), apart, words)
 
 
 def _assembled(texts: Words, ids_by_word: pa.ListArray) -> pa.ListArray:
@@ -73,9 +76,9 @@ class WordwiseEncoder:
     @functools.cached_property
     def _respells(self) -> bool:
         """Whether the tokenizer itself ignores case and sets closing marks apart."""
-        ordinary = string.ascii_letters + CLOSING_MARKS
+        ordinary = LETTERS + CLOSING_MARKS
         unlike_words = all(token.strip(ordinary) for token in self.added_tokens.values())
-        probes = [2 * letter + mark for letter in string.ascii_letters for mark in CLOSING_MARKS]
+        probes = [2 * letter + mark for letter in LETTERS for mark in CLOSING_MARKS]
         written, respelled = (" ".join(form) for form in (probes, _respelled(probes).to_pylist()))
         return unlike_words and self.library_ids(written) == self.library_ids(respelled)
 

@@ -1,17 +1,21 @@
 """Token shards: an exact round trip, and lookups against the plain stream of ids."""
 
+import random
 import struct
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
 from storetide.llm import queries
-from storetide.llm.token_shards import TokenShards, write_token_shards
+from storetide.llm.bpe import BytePairEncoder
+from storetide.llm.token_shards import LibraryEncoder, TokenShards, write_token_shards
 from storetide.llm.wavelet import WaveletMatrix
+from storetide.llm.wordwise import CLOSING_MARKS, LETTERS
 from tests.llm.corpus import numbered, odd_rows, prose, sample_rows
 from tests.support import in_order, rows_of
 
@@ -39,6 +43,19 @@ def test_a_wavelet_matrix_takes_only_the_bits_of_its_alphabet():
     assert len(matrix.planes) * 8 / matrix.length == pytest.approx(10, abs=0.1)
 
 
+@pytest.mark.parametrize("encoder", [LibraryEncoder, BytePairEncoder])
+def test_accents_capitals_and_closing_marks_get_the_ids_of_the_library(tokenizer_path, encoder):
+    chance, others = random.Random(1), ["'s", "'", "<|endoftext|>", "7", "×", "İ", "Σ", "\u0301"]
+
+    def word() -> str:
+        kinds = (LETTERS, 5), (others, 1), (CLOSING_MARKS, 2), (LETTERS, 1)
+        return "".join("".join(chance.choices(kind, k=chance.randint(0, n))) for kind, n in kinds)
+
+    texts = [" ".join(word() for _ in range(20)) for _ in range(1000)]
+    found = encoder(tokenizer_path)(pa.array(texts)).to_pylist()
+    assert found == [ids[:-1] for _, ids in tokenized(tokenizer_path, numbered(texts))]
+
+
 def test_odd_rows_come_back_end_to_end_in_order_of_id(documents, tmp_path, tokenizer_path):
     rows = odd_rows()
     shards = write_token_shards(documents(rows), str(tmp_path), tokenizer_path, 1, shard_tokens=99)

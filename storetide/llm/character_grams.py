@@ -17,25 +17,40 @@ from storetide.llm.batches import (
     offsets_of,
     ranges,
     run_starts,
+    slices,
     split_words,
 )
 
 GRAM_LENGTHS = range(3, 9)
-FILTER_BITS = 22
-
-
-def _word_grams(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The word number and the hash of each n-gram of some words."""
-    padded = f" {'  '.join(vocabulary.to_numpy(zero_copy_only=False))} "
-    owners = np.repeat(np.arange(len(vocabulary)), pc.utf8_length(vocabulary).to_numpy() + 2)
-    characters = np.frombuffer(padded.encode("utf-32-le"), "<u4", len(owners))
-    hashes, words, grams = characters * HASH_MULTIPLIER, [], []
-    for length in range(2, max(GRAM_LENGTHS) + 1):
-        hashes = (hashes[:-1] ^ characters[length - 1 :]) * HASH_MULTIPLIER
-        if length in GRAM_LENGTHS:
-            within = np.flatnonzero(owners[: len(hashes)] == owners[length - 1 :])
-            words.append(owners[within].astype(np.int32))
-            grams.append(hashes[within].view(np.int64))
+FILTER_BITS = 20
+# The characters of so many bytes of words, and their hashes, stay in the CPU's cache.
+PIECE_BYTES = 1 << 14
+
+
+def _leading_bits(hashes: np.ndarray) -> np.ndarray:
+    return (hashes.view(np.uint64) >> 64 - FILTER_BITS).view(np.int64)
+
+
+def _word_grams(
+    vocabulary: pa.Array, wanted: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The word number and the hash of each n-gram, or of those with ``wanted`` leading bits."""
+    words, grams = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
+    spellings, sizes = vocabulary.to_numpy(False), pc.utf8_length(vocabulary).to_numpy() + 2
+    for piece in slices(vocabulary, PIECE_BYTES):
+        owners = np.repeat(np.arange(piece.start, piece.stop, dtype=np.int32), sizes[piece])
+        padded = f" {'  '.join(spellings[piece])} ".encode("utf-32-le")
+        characters = np.frombuffer(padded, "<u4").astype(np.uint64)
+        hashes = characters * HASH_MULTIPLIER
+        for length in range(2, max(GRAM_LENGTHS) + 1):
+            hashes = (hashes[:-1] ^ characters[length - 1 :]) * HASH_MULTIPLIER
+            if length in GRAM_LENGTHS:
+                taken = owners[: len(hashes)] == owners[length - 1 :]
+                if wanted is not None:
+                    taken &= wanted.take(_leading_bits(hashes))
+                places = np.flatnonzero(taken)
+                words.append(owners.take(places))
+                grams.append(hashes.take(places).view(np.int64))
     return np.concatenate(words), np.concatenate(grams)
 
 
@@ -49,10 +64,11 @@ def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray,
 def _by_text(texts: Words, words: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Turn pairs of word and n-gram number into sorted, distinct pairs of text and n-gram."""
     owners = np.repeat(np.arange(len(texts.offsets) - 1), np.diff(texts.offsets))
-    owners, codes = _distinct_pairs(owners, texts.codes)
     counts = np.bincount(words, minlength=len(texts.vocabulary))
-    by_word = numbers.astype(np.int32)[np.argsort(words, kind="stable")]
-    held = by_word[ranges(offsets_of(counts)[codes], counts[codes])]
+    telling = np.flatnonzero(counts.astype(bool).take(texts.codes))
+    owners, codes = _distinct_pairs(owners.take(telling), texts.codes.take(telling))
+    by_word = numbers.astype(np.int32).take(np.argsort(words, kind="stable"))
+    held = by_word.take(ranges(offsets_of(counts)[codes], counts[codes]))
     return _distinct_pairs(np.repeat(owners, counts[codes]), held)
 
 
@@ -60,8 +76,11 @@ def all_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """Pairs of text number and n-gram number, and the hashes of the n-grams so numbered."""
     split = split_words(pc.utf8_lower(texts))
     words, hashes = _word_grams(split.vocabulary)
-    numbered = pa.array(hashes).dictionary_encode()
-    return *_by_text(split, words, numbered.indices.to_numpy()), numbered.dictionary
+    order, numbers = np.argsort(hashes), np.empty(len(hashes), np.int32)
+    hashes = hashes.take(order)
+    firsts = run_starts(hashes)
+    numbers[order] = np.cumsum(firsts, dtype=np.int32) - 1
+    return *_by_text(split, words, numbers), pa.array(hashes.compress(firsts))
 
 
 @dataclass
@@ -74,14 +93,13 @@ class GramSet:
     def _filter(self) -> np.ndarray:
         """Which leading bits occur, to spare most other n-grams the search."""
         occurs = np.zeros(1 << FILTER_BITS, bool)
-        occurs[self.hashes >> 64 - FILTER_BITS] = True
+        occurs[_leading_bits(self.hashes)] = True
         return occurs
 
     def found_in(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Sorted, distinct pairs of text number and n-gram number."""
         split = split_words(pc.utf8_lower(texts))
-        words, hashes = _word_grams(split.vocabulary)
-        likely = np.flatnonzero(self._filter[hashes >> 64 - FILTER_BITS])
-        numbers = np.searchsorted(self.hashes, hashes[likely])
-        chosen = self.hashes.take(numbers, mode="clip") == hashes[likely]
-        return _by_text(split, words[likely][chosen], numbers[chosen])
+        words, hashes = _word_grams(split.vocabulary, self._filter)
+        numbers = np.searchsorted(self.hashes, hashes)
+        chosen = self.hashes.take(numbers, mode="clip") == hashes
+        return _by_text(split, words[chosen], numbers[chosen])

@@ -1,7 +1,9 @@
 """The few folder operations that DataFrames lack, on whatever file system a path names."""
 
 import uuid
+from collections.abc import Callable
 
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
 
@@ -17,6 +19,18 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def opener(spark: SparkSession, path: str) -> Callable[[], tuple[FileSystem, str]]:
+    """A function that gives a task the path's file system in pyarrow, and the path within it."""
+    location = qualified(spark, path)
+
+    def open_in_task() -> tuple[FileSystem, str]:
+        if location.startswith("file:"):
+            return LocalFileSystem(), location.removeprefix("file:")
+        return FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
+
+    return open_in_task
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     filesystem, location = _resolve(spark, path)

@@ -131,14 +131,17 @@ def import_history(warehouse: Warehouse, history: DataFrame) -> DataFrame:
     return warehouse.visits.read()
 
 
-def import_folders(warehouse: Warehouse, root: str, stores_per_step: int = 1_000) -> DataFrame:
+def import_folders(
+    warehouse: Warehouse, root: str, stores_per_step: int | None = None
+) -> DataFrame:
     """Like :func:`import_history`, from CSV day folders, whose many files are read only once.
 
-    Spark keeps the list of a query's files in one process, so stores are read a number at a time.
+    Tasks list and read the files of all stores in one pass, or of ``stores_per_step`` at a time.
     """
-    spark = warehouse.spark
-    steps = list(itertools.batched(store_folders(spark, root), stores_per_step)) or [()]
-    parts = [materialize(read_visit_folders(spark, root, step).hint("rebalance")) for step in steps]
+    spark, steps = warehouse.spark, []
+    if stores_per_step is not None:
+        steps = list(itertools.batched(store_folders(spark, root), stores_per_step))
+    parts = [materialize(read_visit_folders(spark, root, step)) for step in steps or [()]]
     return import_history(warehouse, functools.reduce(DataFrame.unionByName, parts))
 
 

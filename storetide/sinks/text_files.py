@@ -15,7 +15,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,7 +47,7 @@ def write_files(pieces: DataFrame, root: str) -> None:
     The rows of a file must be adjacent within one partition. They are streamed as they lie in
     Arrow's buffers, so Python works per file and not per row.
     """
-    location = filesystem.qualified(pieces.sparkSession, root)
+    open_root = filesystem.opener(pieces.sparkSession, root)
 
     def stretches(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Buffer]]:
         paths, texts = pc.run_end_encode(batch["path"]), batch["text"].cast(pa.large_binary())
@@ -58,10 +57,7 @@ def write_files(pieces: DataFrame, root: str) -> None:
         return zip(paths.values.to_pylist(), parts)
 
     def write_partition(batches):
-        if location.startswith("file:"):
-            files, base = LocalFileSystem(), location.removeprefix("file:")
-        else:
-            files, base = FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
+        files, base = open_root()
         parts = itertools.chain.from_iterable(map(stretches, filter(len, batches)))
         draft_name, made = f".{uuid.uuid4().hex}.draft", None
         for path, group in itertools.groupby(parts, key=operator.itemgetter(0)):

@@ -39,7 +39,11 @@ def with_location(rows: DataFrame, root: str) -> DataFrame:
     depth = len([name for name in folders.split("/") if name])
     prefix = rf"\A\w+:(?://[^/]*+)?(?:/[^/]++){{{depth}}}/"
     encoded = F.split("_metadata.file_path", prefix, 2)[1]
-    below_root = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return located_at(rows, F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))))
+
+
+def located_at(rows: DataFrame, below_root: Column | str) -> DataFrame:
+    """Like :func:`with_location`, for rows that know their file's path below the root."""
     parts = F.split(below_root, f"(?:{NAME_SEPARATOR})(?:{RECEIPT_STAMP})?", 2)
     located = rows.select("*", evaluated_once(parts=parts))
     store, file_path = (unescape_name(F.get("parts", place)) for place in (0, 1))

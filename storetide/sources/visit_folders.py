@@ -1,6 +1,5 @@
 """Visits kept as text: ``ROOT/STORE/dt=DATE/NAME.csv``, with side files in between."""
 
-import re
 import uuid
 from collections.abc import Iterable
 
@@ -8,15 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storetide import filesystem
+from storetide.functions.columns import evaluated_once
 from storetide.functions.names import escape_name, folder_name
 from storetide.functions.times import parse_date
-from storetide.session import list_files_in_bulk
 from storetide.sinks.text_files import CSV_OPTIONS, csv_line, keeping_leading_mark, write_files
-from storetide.sources.locations import SIDE_FILE_SUFFIX, is_side_file, with_location
+from storetide.sources.locations import SIDE_FILE_SUFFIX, is_side_file, located_at
+from storetide.sources.text_files import list_files, read_records
 
 FIELDS = ("mac", "first_seen", "last_seen", "power")
-# Characters. Most files are tiny, and the CSV reader allocates its buffer anew for each.
-READ_BUFFER = 16_384
+# The character that ``from_csv`` takes for the end of a line.
+PARSER_LINE_END = "\uffff"
 
 
 def write_visit_folders(history: DataFrame, root: str) -> None:
@@ -45,6 +45,19 @@ def store_folders(spark: SparkSession, root: str) -> list[str]:
     return sorted(name for name in filesystem.child_names(spark, root) if name[0] not in "._")
 
 
+def _with_fields(records: DataFrame) -> DataFrame:
+    """Replace each CSV ``record`` by its fields, exactly as they are written."""
+    line_end, stand_in = F.lit(PARSER_LINE_END), F.lit(f"<{uuid.uuid4().hex}>")
+    # An empty first field keeps the parser from dropping a byte order mark before an address.
+    line = F.concat(F.lit(","), F.replace("record", line_end, stand_in))
+    schema = ", ".join(f"{field} string" for field in ("padding", *FIELDS))
+    # With a null marker that no field holds, a quoted empty address stays apart from a missing one.
+    parsed = F.from_csv(line, schema, CSV_OPTIONS | {"nullValue": uuid.uuid4().hex})
+    fields = {name: F.replace(f"parsed.{name}", stand_in, line_end) for name in FIELDS}
+    rows = records.select("*", evaluated_once(parsed=parsed))
+    return rows.withColumns(fields).drop("record", "parsed")
+
+
 def read_visit_folders(spark: SparkSession, root: str, folders: Iterable[str] = ()) -> DataFrame:
     """The rows in some of the :func:`store_folders`, or in all, shaped like ``visit_history``.
 
@@ -52,25 +65,19 @@ def read_visit_folders(spark: SparkSession, root: str, folders: Iterable[str] =
     through as text, for the caller to tell apart.
     """
     filesystem.make_folder(spark, root)
-    list_files_in_bulk(spark)
-    # With a null marker that no field holds, a quoted empty address stays apart from a missing one.
-    reader = spark.read.schema(", ".join(f"{field} string" for field in FIELDS)).options(
-        **CSV_OPTIONS,
-        nullValue=uuid.uuid4().hex,
-        multiLine=True,
-        lineSep="\n",
-        recursiveFileLookup=True,
-        inputBufferSize=READ_BUFFER,
+    data_files = list_files(spark, root, folders).where(~is_side_file("path"))
+    origin = evaluated_once(
+        dt=parse_date(F.regexp_extract("file_path", r"\Adt=([^/]*)/", 1)),
+        file_path=F.concat_ws("/", "store", "file_path"),
     )
-    paths = [f"{root}/{name}" for name in folders] or [root]
-    not_patterns = [re.sub(r"[][*?{}\\]", r"\\\g<0>", path) for path in paths]
-    data = reader.csv(not_patterns).where(~is_side_file("_metadata.file_name"))
-    return with_location(data, root).select(
+    blocks = located_at(read_records(data_files, root), "path").select("store", "records", origin)
+    records = blocks.select("store", "dt", "file_path", F.explode("records").alias("record"))
+    return _with_fields(records).select(
         "store",
-        parse_date(F.regexp_extract("file_path", r"\Adt=([^/]*)/", 1)).alias("dt"),
+        "dt",
         "mac",
         "first_seen",
         "last_seen",
         F.trim("power").try_cast("int").alias("power"),
-        F.concat_ws("/", "store", "file_path").alias("file_path"),
+        "file_path",
     )

@@ -2,6 +2,7 @@
 
 import contextlib
 import itertools
+import uuid
 from pathlib import Path
 
 import duckdb
@@ -27,14 +28,31 @@ def local_session(folder: Path) -> SparkSession:
     return build_session("storetide tests", settings)
 
 
-def rows_moved(spark: SparkSession, job_group: str) -> int:
-    """The rows that a group of finished jobs shuffled or wrote, by their stages' metrics."""
+def stages_of(spark: SparkSession, job_group: str) -> list:
+    """The metrics of each stage of a group of finished jobs."""
     context = spark.sparkContext
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(job_group))
     ids = {stage for job in jobs for stage in job.stageIds}
-    stages = map(store.lastStageAttempt, filter(tracker.getStageInfo, ids))
+    return list(map(store.lastStageAttempt, filter(tracker.getStageInfo, ids)))
+
+
+@contextlib.contextmanager
+def watched_stages(spark: SparkSession):
+    """Gives a list that holds the metrics of the block's stages once the block has ended."""
+    group, stages = uuid.uuid4().hex, []
+    spark.sparkContext.setJobGroup(group, group)
+    try:
+        yield stages
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    stages += stages_of(spark, group)
+
+
+def rows_moved(spark: SparkSession, job_group: str) -> int:
+    """The rows that a group of finished jobs shuffled or wrote, by their stages' metrics."""
+    stages = stages_of(spark, job_group)
     return sum(stage.shuffleWriteRecords() + stage.outputRecords() for stage in stages)
 
 

@@ -22,7 +22,7 @@ from storetide.operators.runs import (
     run_reports,
 )
 from storetide.operators.visits import arriving_in_months, with_times
-from storetide.session import in_parallel, materialize
+from storetide.session import bounded_tasks, in_parallel, materialize
 from storetide.sinks.reports import (
     DAILY,
     MONTHLY,
@@ -96,7 +96,8 @@ def _serve(
     )
     for step in itertools.batched(sorted(run_days), days_per_step):
         runs = pending.where(F.col("run_day").between(step[0].run_day, step[-1].run_day))
-        carry_out(runs, visits_needed(visits, step))
+        with bounded_tasks(visits):
+            carry_out(runs, visits_needed(visits, step))
         finished.record(runs)
 
 

@@ -3,6 +3,7 @@
 import contextlib
 import contextvars
 import functools
+import re
 import tempfile
 import threading
 import uuid
@@ -25,6 +26,16 @@ SESSION_DEFAULTS = {
 
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Compressed rows take some twenty times their size in a sort or a hash table.
+TASK_BYTES = 16 << 20
+TASK_SIZES = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+)
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# Rows are several times as large in a shuffle as in Parquet.
+PARTITIONS_PER_SPLIT = 6
+
 _scratch_parent = contextvars.ContextVar("scratch_parent", default=None)
 _making_folder = threading.Lock()
 
@@ -93,15 +104,41 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextlib.contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Give one of the session's SQL settings a value for the length of the block."""
-    before = spark.conf.get(key)
+    before = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
         yield
     finally:
-        if before != value:
+        if before is None:
+            spark.conf.unset(key)
+        elif before != value:
             spark.conf.set(key, before)
 
 
+def _byte_count(size: str) -> int:
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+
+
+@contextlib.contextmanager
+def bounded_tasks(source: DataFrame) -> Iterator[None]:
+    """Have the block's work on a stored table take more tasks as that grows, not larger ones.
+
+    Adaptive execution merges small partitions of an aggregate but never splits large ones, so
+    shuffles start with partitions in proportion to the table. Finer settings of the session stay.
+    """
+    spark = source.sparkSession
+    with contextlib.ExitStack() as settings:
+        for key in TASK_SIZES:
+            size = min(TASK_BYTES, _byte_count(spark.conf.get(key)))
+            settings.enter_context(setting(spark, key, str(size)))
+        # A DataFrame keeps the splits that it was first planned with, hence the new one.
+        needed = PARTITIONS_PER_SPLIT * source.select("*").rdd.getNumPartitions()
+        usual = spark.conf.get(INITIAL_PARTITIONS, spark.conf.get("spark.sql.shuffle.partitions"))
+        settings.enter_context(setting(spark, INITIAL_PARTITIONS, str(max(needed, int(usual)))))
+        yield
+
+
 @contextlib.contextmanager
 def working_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A :func:`scratch_scope` for a job of several large steps, which then needs disk for one.

@@ -50,7 +50,7 @@ def rows_per_task(stages: list) -> float:
 
 
 @pytest.mark.usefixtures("outgrown_session")
-@pytest.mark.parametrize("name", ["scheduled_run_dispatch"])
+@pytest.mark.parametrize("name", ["scheduled_run_dispatch", "scheduled_report_publishing"])
 def test_scheduled_runs_spread_their_visits_over_tasks(spark, data, name):
     data_dir = data(visit_history=[visit(*seen) for seen in SIGHTINGS], run_requests=REQUESTS)
     with watched_stages(spark) as stages:

@@ -85,8 +85,11 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _walk(scores: DataFrame, shares: DataFrame) -> DataFrame:
-    """One step of score = 1 + inflow."""
-    carried = shares.join(scores.withColumnRenamed("node", "source"), "source")
+    """One step of score = 1 + inflow.
+
+    The join stays on the executors. A broadcast is gathered in one process, anew for every step.
+    """
+    carried = shares.join(scores.withColumnRenamed("node", "source").hint("shuffle_hash"), "source")
     inflow = F.sum(F.col("share") * F.col("score"))
     return carried.groupBy(F.col("target").alias("node")).agg((1 + inflow).alias("score"))
 
@@ -113,7 +116,7 @@ def pagerank(
         scores, earlier = nodes.select("node", F.lit(1 / (1 - damping)).alias("score")), None
         while True:
             stepped = functools.reduce(_walk, [shares] * STEPS_PER_CHECKPOINT, scores)
-            previous = scores.withColumnRenamed("score", "previous")
+            previous = scores.withColumnRenamed("score", "previous").hint("shuffle_hash")
             folder = ScratchFolder(spark, scratch_path(spark))
             stepped.write.parquet(f"{folder.path}/scores")
             scores = spark.read.schema(stepped.schema).parquet(f"{folder.path}/scores")

@@ -1,6 +1,7 @@
 """Components and PageRank against plain versions."""
 
 import collections
+import itertools
 import random
 from pathlib import Path
 
@@ -9,8 +10,8 @@ import pytest
 
 from storetide.operators.graphs import connected_components, pagerank
 from storetide.plans.network import store_flow_rank
-from storetide.session import shared_folder
-from tests.support import ask, data_files, rows_of
+from storetide.session import materialize, shared_folder
+from tests.support import ask, data_files, rows_of, watched_stages
 
 
 def plain_components(links):
@@ -65,6 +66,20 @@ def test_pagerank_converges_and_keeps_only_its_result(spark, frame):
     assert len(data_files(shared) - before) == len(scores.inputFiles())
 
 
+def test_pagerank_leaves_its_edges_on_the_executors(spark, frame):
+    nodes = [f"store{number}" for number in range(300)]
+    edges = [(*pair, 1) for pair in itertools.permutations(nodes, 2)]
+    graph = (
+        frame("node string", [(node,) for node in nodes]),
+        frame("source string, target string, weight bigint", edges),
+    )
+    stored = [materialize(rows) for rows in graph]
+    with watched_stages(spark) as stages:
+        scores = pagerank(*stored)
+    assert dict(scores.collect()) == pytest.approx(dict.fromkeys(nodes, 1 / len(nodes)))
+    assert max(stage.resultSize() for stage in stages) < len(edges)
+
+
 @pytest.mark.parametrize("tables", ["medium_data", "odd_data"])
 def test_store_flow_rank_is_the_converged_pagerank(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

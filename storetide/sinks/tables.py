@@ -5,6 +5,7 @@ Each table expects one writer at a time.
 
 import hashlib
 from collections.abc import Callable, Iterable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +13,12 @@ from pyspark.sql.types import StructType
 
 from storetide import filesystem
 from storetide.functions.columns import same_key
+from storetide.session import setting
 
 # So many small files may gather in a folder before it is worth compacting.
 SMALL_FILES = 32
 FILTER_STORES = 200
+OPEN_FILES = 16
 
 
 def catalog_name(kind: str, path: str) -> str:
@@ -70,6 +73,14 @@ def clustered(rows: DataFrame, *by: str) -> DataFrame:
     return rows.hint("rebalance", *by).sortWithinPartitions(*order)
 
 
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let each task of the block stream its rows into a few folders at once.
+
+    By default a task holds and sorts all its rows, just to write one folder after the other.
+    """
+    return setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_FILES))
+
+
 def overwrite_partitions(rows: DataFrame, path: str, *by: str) -> None:
     """Replace the folders that ``rows`` fall in, and leave the others alone."""
     writer = clustered(rows, *by).write.mode("overwrite").partitionBy(*by)

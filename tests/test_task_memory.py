@@ -5,10 +5,10 @@ import itertools
 
 import pytest
 
-from storetide.plans import reports
+from storetide.plans import quality, reports
 from storetide.session import setting
 from tests.support import assert_as_stated, watched_stages
-from tests.tables import moment, visit
+from tests.tables import moment, scan, visit
 
 STORES = [f"store{number}" for number in range(20)]
 SIGHTINGS = [
@@ -56,3 +56,18 @@ def test_scheduled_runs_spread_their_visits_over_tasks(spark, data, name):
     with watched_stages(spark) as stages:
         assert_as_stated(getattr(reports, name)(spark, data_dir), name, data_dir)
     assert 0 < rows_per_task(stages) < len(SIGHTINGS) / 4
+
+
+def memory_for_copying(stages: list) -> list[int]:
+    """The bytes held by each stage that copied all scans from files to files."""
+    copies = (s for s in stages if s.inputRecords() == s.outputRecords() == len(SIGHTINGS))
+    return [stage.peakExecutionMemory() for stage in copies]
+
+
+@pytest.mark.usefixtures("outgrown_session")
+def test_validation_streams_scans_apart_and_spreads_their_counting(spark, data):
+    data_dir = data(scans=[scan(*seen) for seen in SIGHTINGS])
+    with watched_stages(spark) as stages:
+        assert_as_stated(quality.scan_validation(spark, data_dir), "scan_validation", data_dir)
+    assert memory_for_copying(stages) == [0]
+    assert 0 < rows_per_task(stages) < len(SIGHTINGS) / 4

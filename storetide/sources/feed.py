@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from storetide import filesystem
 from storetide.functions.times import date_of
+from storetide.session import bounded_tasks
+from storetide.sinks.tables import unsorted_writes
 from storetide.sources.tables import SCHEMAS
 
 ROWS_PER_SLICE = 10_000_000_000
@@ -69,14 +71,17 @@ def replay(
     """
     spark = scans.sparkSession
     waiting, copied = f"{feed}.waiting", f"{feed}.copied"
-    if filesystem.read_note(spark, copied):
-        start(_stream(spark, feed, scans.schema)).awaitTermination()
-    elif conditions := receipt_slices(scans, slices, ROWS_PER_SLICE, time):
-        numbers = (F.when(condition, number) for number, condition in enumerate(conditions))
-        sliced = scans.withColumn("slice", F.coalesce(*numbers))
-        sliced.write.mode("overwrite").partitionBy("slice").parquet(waiting)
-        filesystem.make_folder(spark, feed)
-        filesystem.write_note(spark, copied, "yes")
-    for number in sorted(filesystem.partition_values(spark, waiting, "slice"), key=int):
-        filesystem.move(spark, f"{waiting}/slice={number}", f"{feed}/replay-{number}")
-        start(_stream(spark, feed, scans.schema)).awaitTermination()
+    # A stream copies the session's settings as it starts, so its batches get bounded tasks too.
+    with bounded_tasks(scans):
+        if filesystem.read_note(spark, copied):
+            start(_stream(spark, feed, scans.schema)).awaitTermination()
+        elif conditions := receipt_slices(scans, slices, ROWS_PER_SLICE, time):
+            numbers = (F.when(condition, number) for number, condition in enumerate(conditions))
+            sliced = scans.withColumn("slice", F.coalesce(*numbers))
+            with unsorted_writes(spark):
+                sliced.write.mode("overwrite").partitionBy("slice").parquet(waiting)
+            filesystem.make_folder(spark, feed)
+            filesystem.write_note(spark, copied, "yes")
+        for number in sorted(filesystem.partition_values(spark, waiting, "slice"), key=int):
+            filesystem.move(spark, f"{waiting}/slice={number}", f"{feed}/replay-{number}")
+            start(_stream(spark, feed, scans.schema)).awaitTermination()

@@ -4,10 +4,11 @@ import contextlib
 import itertools
 
 import pytest
+from pyspark.sql.streaming import DataStreamWriter
 
-from storetide.plans import quality, reports
+from storetide.plans import quality, reports, streams
 from storetide.session import setting
-from tests.support import assert_as_stated, watched_stages
+from tests.support import assert_as_stated, stages_of, watched_stages
 from tests.tables import moment, scan, visit
 
 STORES = [f"store{number}" for number in range(20)]
@@ -19,6 +20,9 @@ REQUESTS = [
     (number, job, moment("2024-03-05 04:00"), STORES)
     for number, job in enumerate(["daily", "weekly", "monthly"])
 ]
+REPLAYED = [
+    "stream_campaign_monitor",
+]
 # One shuffle partition, and sizes at which the rows above make a large table.
 OUTGROWN = {
     "spark.sql.shuffle.partitions": "1",
@@ -71,3 +75,26 @@ def test_validation_streams_scans_apart_and_spreads_their_counting(spark, data):
         assert_as_stated(quality.scan_validation(spark, data_dir), "scan_validation", data_dir)
     assert memory_for_copying(stages) == [0]
     assert 0 < rows_per_task(stages) < len(SIGHTINGS) / 4
+
+
+@pytest.mark.usefixtures("outgrown_session")
+@pytest.mark.parametrize("name", REPLAYED)
+def test_a_replay_holds_no_slice_in_one_task(spark, data, monkeypatch, name):
+    sale = "sale", "compareAll", "2024-03-01", "2024-03-09", moment("2024-02-01")
+    data_dir = data(
+        scans=[scan(*seen) for seen in SIGHTINGS],
+        stores=[(store, None, None) for store in STORES],
+        campaigns=[(number, store, *sale) for number, store in enumerate(STORES)],
+    )
+    start, started = DataStreamWriter.start, []
+
+    def start_and_note(writer):
+        started.append(start(writer))
+        return started[-1]
+
+    monkeypatch.setattr(DataStreamWriter, "start", start_and_note)
+    with watched_stages(spark) as stages:
+        assert_as_stated(getattr(streams, name)(spark, data_dir), name, data_dir)
+    assert memory_for_copying(stages) == [0]
+    batches = [stage for query in started for stage in stages_of(spark, query.runId)]
+    assert 0 < rows_per_task(batches) < len(SIGHTINGS) / 3

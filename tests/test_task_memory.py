@@ -22,6 +22,7 @@ REQUESTS = [
 ]
 REPLAYED = [
     "stream_campaign_monitor",
+    "stream_crossover",
 ]
 # One shuffle partition, and sizes at which the rows above make a large table.
 OUTGROWN = {

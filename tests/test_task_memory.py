@@ -23,6 +23,7 @@ REQUESTS = [
 REPLAYED = [
     "stream_campaign_monitor",
     "stream_crossover",
+    "stream_hourly_arrivals",
 ]
 # One shuffle partition, and sizes at which the rows above make a large table.
 OUTGROWN = {

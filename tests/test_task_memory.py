@@ -24,6 +24,7 @@ REPLAYED = [
     "stream_campaign_monitor",
     "stream_crossover",
     "stream_hourly_arrivals",
+    "stream_scan_dedup",
 ]
 # One shuffle partition, and sizes at which the rows above make a large table.
 OUTGROWN = {

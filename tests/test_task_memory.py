@@ -25,6 +25,7 @@ REPLAYED = [
     "stream_crossover",
     "stream_hourly_arrivals",
     "stream_scan_dedup",
+    "stream_sensor_silence",
 ]
 # One shuffle partition, and sizes at which the rows above make a large table.
 OUTGROWN = {

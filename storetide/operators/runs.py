@@ -42,10 +42,15 @@ def checked_requests(requests: DataFrame) -> DataFrame:
     return runs.withColumn("problem", problem)
 
 
+def _never_broadcast(by_store: DataFrame) -> DataFrame:
+    """Spark takes exploded store lists to be as small as the requests, however long they are."""
+    return by_store.hint("merge")
+
+
 def asked_stores(runs: DataFrame) -> DataFrame:
     """Each store of each valid run, with the run's ``period`` and the ``output_day`` it goes by."""
     job, run_day = F.col("job"), F.col("run_day")
-    return runs.select(
+    asked = runs.select(
         "run_id",
         "fired_at",
         F.explode("stores").alias("store"),
@@ -53,6 +58,7 @@ def asked_stores(runs: DataFrame) -> DataFrame:
         F.when(job == "daily", F.date_sub(run_day, 1)).otherwise(run_day).alias("output_day"),
         F.when(job == "monthly", F.month(run_day)).otherwise(F.unix_date(run_day)).alias("period"),
     )
+    return _never_broadcast(asked)
 
 
 def in_slots(of_days: DataFrame, of_months: DataFrame) -> DataFrame:
@@ -146,7 +152,7 @@ def crossover_by_list(runs: DataFrame, sightings: DataFrame) -> DataFrame:
 
     addressed = sightings.where(F.col("mac").isNotNull()).select("store", "mac", "dt")
     recent = addressed.where(F.col("dt").between(first_week[0], last_week[1]))
-    in_week = recent.join(weeks, ["store", "dt"])
+    in_week = recent.join(_never_broadcast(weeks), ["store", "dt"])
     weekly = _list_crossover(in_week, asked, "weekly_crossover", "run_day")
     total = _list_crossover(addressed, asked, "total_crossover")
 

@@ -31,12 +31,14 @@ TASK_BYTES = 16 << 20
 TASK_SIZES = (
     "spark.sql.files.maxPartitionBytes",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes",
 )
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 # Rows are several times as large in a shuffle as in Parquet.
 PARTITIONS_PER_SPLIT = 6
 
 _scratch_parent = contextvars.ContextVar("scratch_parent", default=None)
+_least_tasks = contextvars.ContextVar("least_tasks", default=0)
 _making_folder = threading.Lock()
 
 
@@ -125,7 +127,8 @@ def bounded_tasks(source: DataFrame) -> Iterator[None]:
     """Have the block's work on a stored table take more tasks as that grows, not larger ones.
 
     Adaptive execution merges small partitions of an aggregate but never splits large ones, so
-    shuffles start with partitions in proportion to the table. Finer settings of the session stay.
+    shuffles start with partitions in proportion to the table, and :func:`task_count` follows it
+    too. Finer settings of the session stay.
     """
     spark = source.sparkSession
     with contextlib.ExitStack() as settings:
@@ -136,6 +139,7 @@ def bounded_tasks(source: DataFrame) -> Iterator[None]:
         needed = PARTITIONS_PER_SPLIT * source.select("*").rdd.getNumPartitions()
         usual = spark.conf.get(INITIAL_PARTITIONS, spark.conf.get("spark.sql.shuffle.partitions"))
         settings.enter_context(setting(spark, INITIAL_PARTITIONS, str(max(needed, int(usual)))))
+        settings.callback(_least_tasks.reset, _least_tasks.set(max(needed, _least_tasks.get())))
         yield
 
 
@@ -164,7 +168,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use for work whose cost cannot be told from its input's size."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return max(spark.sparkContext.defaultParallelism, int(configured or 0))
+    return max(spark.sparkContext.defaultParallelism, int(configured or 0), _least_tasks.get())
 
 
 def list_files_in_bulk(spark: SparkSession) -> None:

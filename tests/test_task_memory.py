@@ -2,12 +2,19 @@
 
 import contextlib
 import itertools
+import re
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from storetide.operators.runs import checked_requests, in_slots, run_reports
+from storetide.operators.skew import salted_join
 from storetide.plans import quality, reports, streams
-from storetide.session import setting
+from storetide.plans.inputs import stored_visits
+from storetide.session import bounded_tasks, in_parallel, setting, task_count
+from storetide.sinks.text_files import csv_line, write_csv_files
+from storetide.sources.tables import read_table
 from tests.support import assert_as_stated, stages_of, watched_stages
 from tests.tables import moment, scan, visit
 
@@ -66,6 +73,43 @@ def test_scheduled_runs_spread_their_visits_over_tasks(spark, data, name):
     assert 0 < rows_per_task(stages) < len(SIGHTINGS) / 4
 
 
+def test_no_task_is_sent_the_stores_of_all_requests(spark, data, capsys):
+    data_dir = data(visit_history=[visit(*seen) for seen in SIGHTINGS], run_requests=REQUESTS)
+    runs = checked_requests(read_table(spark, data_dir, "run_requests"))
+    visits = stored_visits(spark, data_dir)
+    run_reports(runs, in_slots(visits, visits), visits).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join [" in line]
+    by_day_or_period = [line for line in joins if re.search(r"\b(slot|period|dt)#", line)]
+    assert len(by_day_or_period) == 5
+    assert not [line for line in by_day_or_period if "Broadcast" in line]
+
+
+def join_with_itself(rows, _folder) -> None:
+    assert sorted(salted_join(rows, rows, ["id"]).collect()) == sorted(rows.collect())
+
+
+def write_as_reports(rows, folder) -> None:
+    path = (F.col("id") % 100).cast("string").alias("path")
+    lines = rows.select(path, csv_line("id").alias("text"), F.col("id").alias("position"))
+    files = lines.select("path", F.lit("id").alias("header")).distinct()
+    in_parallel(rows.sparkSession, lambda: write_csv_files(files, lines, str(folder)))
+
+
+@pytest.mark.parametrize("step", [join_with_itself, write_as_reports])
+def test_the_sorts_of_publishing_take_more_tasks_for_a_larger_table(spark, tmp_path, step):
+    def rows_sorted_per_task(files: int) -> float:
+        table = str(tmp_path / f"table{files}")
+        spark.range(1000 * files, numPartitions=files).write.parquet(table)
+        rows = spark.read.parquet(table)
+        with bounded_tasks(rows), watched_stages(spark) as stages:
+            step(rows, tmp_path / f"reports{files}")
+        return rows_per_task([max(stages, key=lambda stage: stage.shuffleReadRecords())])
+
+    usual = task_count(spark)
+    assert 0 < rows_sorted_per_task(8) <= rows_sorted_per_task(2)
+    assert task_count(spark) == usual
+
+
 def memory_for_copying(stages: list) -> list[int]:
     """The bytes held by each stage that copied all scans from files to files."""
     copies = (s for s in stages if s.inputRecords() == s.outputRecords() == len(SIGHTINGS))

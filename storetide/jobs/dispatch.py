@@ -22,7 +22,7 @@ from storetide.operators.runs import (
     run_reports,
 )
 from storetide.operators.visits import arriving_in_months, with_times
-from storetide.session import bounded_tasks, in_parallel, materialize
+from storetide.session import FILE_ROWS, bounded_tasks, in_parallel, materialize
 from storetide.sinks.reports import (
     DAILY,
     MONTHLY,
@@ -108,7 +108,7 @@ def dispatch_runs(
     results = warehouse.ledger("run_results", RESULT_SCHEMA, ["run_id", "store"])
 
     def carry_out(runs: DataFrame, slotted: DataFrame) -> None:
-        figures = materialize(run_figures(runs, slotted).select(results.columns))
+        figures = materialize(run_figures(runs, slotted).select(results.columns), FILE_ROWS)
         in_parallel(
             warehouse.spark,
             lambda: results.record(figures),
@@ -141,8 +141,8 @@ def publish_runs(
     owners = folders.agg(F.max(F.struct("fired_at", "run_id"))["run_id"].alias("run_id"))
 
     def carry_out(runs: DataFrame, slotted: DataFrame) -> None:
-        reports = materialize(run_reports(runs, slotted, visits))
-        owned = materialize(reports.join(owners, ["run_id", "store"]))
+        reports = materialize(run_reports(runs, slotted, visits), FILE_ROWS)
+        owned = materialize(reports.join(owners, ["run_id", "store"]), FILE_ROWS)
         in_parallel(
             warehouse.spark,
             lambda: values.record(reports),

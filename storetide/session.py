@@ -3,6 +3,7 @@
 import contextlib
 import contextvars
 import functools
+import math
 import re
 import tempfile
 import threading
@@ -36,6 +37,10 @@ TASK_SIZES = (
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 # Rows are several times as large in a shuffle as in Parquet.
 PARTITIONS_PER_SPLIT = 6
+# Rows that are much alike take a few bytes each in Parquet, so they are dealt out by number. A task
+# reads up to four files, since Spark counts each as at least a quarter of ``TASK_BYTES``.
+TASK_ROWS = 400_000
+FILE_ROWS = TASK_ROWS // 4
 
 _scratch_parent = contextvars.ContextVar("scratch_parent", default=None)
 _least_tasks = contextvars.ContextVar("least_tasks", default=0)
@@ -92,14 +97,16 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{parent}/{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, file_rows: int | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor.
 
     Later joins are planned by the size of the files, not by an estimate. The files last as long
-    as the application, or the enclosing :func:`scratch_scope`.
+    as the application, or the enclosing :func:`scratch_scope`. A task that has written
+    ``file_rows`` rows goes on in a new file, so that several tasks can share what one wrote.
     """
     path = scratch_path(rows.sparkSession)
-    rows.write.parquet(path)
+    options = {"maxRecordsPerFile": file_rows} if file_rows else {}
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -171,6 +178,14 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(configured or 0), _least_tasks.get())
 
 
+def spread_by(stored: DataFrame, keys: list[str]) -> DataFrame:
+    """Deal a Parquet table out by key, to as many tasks as the number of its rows calls for."""
+    needed = math.ceil(stored.count() / TASK_ROWS)
+    if needed <= 1:
+        return stored
+    return stored.repartition(max(needed, task_count(stored.sparkSession)), *keys)
+
+
 def list_files_in_bulk(spark: SparkSession) -> None:
     """Have each task list many small files, unless the session says how many tasks to use.
 

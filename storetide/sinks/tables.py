@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from storetide import filesystem
 from storetide.functions.columns import same_key
-from storetide.session import setting
+from storetide.session import FILE_ROWS, setting, spread_by
 
 # So many small files may gather in a folder before it is worth compacting.
 SMALL_FILES = 32
@@ -125,7 +125,7 @@ class Ledger(Table):
 
     def read(self) -> DataFrame:
         """One row per key, even if the files of a killed append were committed by the next."""
-        return super().read().dropDuplicates(self.keys)
+        return spread_by(super().read(), self.keys).dropDuplicates(self.keys)
 
     def unrecorded(self, rows: DataFrame) -> DataFrame:
         """The rows whose key has not been recorded."""
@@ -137,7 +137,7 @@ class Ledger(Table):
         """Add those of ``rows`` that are not there yet."""
         new = self.unrecorded(rows.select(self.columns).distinct())
         if not (self.exists() and new.isEmpty()):
-            new.write.mode("append").parquet(self.path)
+            new.write.mode("append").option("maxRecordsPerFile", FILE_ROWS).parquet(self.path)
 
 
 class PartitionedTable(Table):

@@ -84,6 +84,26 @@ def test_no_task_is_sent_the_stores_of_all_requests(spark, data, capsys):
     assert not [line for line in by_day_or_period if "Broadcast" in line]
 
 
+def test_the_values_of_many_like_requests_are_read_by_many_tasks(spark, data):
+    hours = [f"2024-03-04 {hour:02}:00" for hour in range(24)]
+    requests = [(number, "daily", moment("2024-03-05 04:00"), STORES) for number in range(2000)]
+    visits = [visit(store, "x", hour) for store in STORES for hour in hours]
+    data_dir = data(visit_history=visits, run_requests=requests)
+    with watched_stages(spark) as stages:
+        values = reports.scheduled_report_publishing(spark, data_dir).count()
+    assert values == len(requests) * len(STORES) * (len(hours) + 2)
+    read = (stage.inputRecords() / max(stage.numCompleteTasks(), 1) for stage in stages)
+    assert 0 < max(read) < values / 4
+
+
+def test_a_long_ledger_is_read_by_many_tasks_and_has_each_key_once(spark, warehouse):
+    ledger, keys = warehouse.ledger("long", "id bigint"), 500_000
+    spark.range(keys).union(spark.range(10)).write.parquet(ledger.path)
+    with setting(spark, "spark.sql.shuffle.partitions", "1"), watched_stages(spark) as stages:
+        assert ledger.read().count() == keys
+    assert 0 < rows_per_task(stages) < keys / 4
+
+
 def join_with_itself(rows, _folder) -> None:
     assert sorted(salted_join(rows, rows, ["id"]).collect()) == sorted(rows.collect())
 

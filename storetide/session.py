@@ -34,6 +34,7 @@ TASK_SIZES = (
     "spark.sql.adaptive.advisoryPartitionSizeInBytes",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes",
 )
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 # Rows are several times as large in a shuffle as in Parquet.
 PARTITIONS_PER_SPLIT = 6
@@ -135,7 +136,8 @@ def bounded_tasks(source: DataFrame) -> Iterator[None]:
 
     Adaptive execution merges small partitions of an aggregate but never splits large ones, so
     shuffles start with partitions in proportion to the table, and :func:`task_count` follows it
-    too. Finer settings of the session stay.
+    too. A stream with state runs without adaptive execution, and gets a partition for each split
+    of the table. Finer settings of the session stay.
     """
     spark = source.sparkSession
     with contextlib.ExitStack() as settings:
@@ -143,9 +145,11 @@ def bounded_tasks(source: DataFrame) -> Iterator[None]:
             size = min(TASK_BYTES, _byte_count(spark.conf.get(key)))
             settings.enter_context(setting(spark, key, str(size)))
         # A DataFrame keeps the splits that it was first planned with, hence the new one.
-        needed = PARTITIONS_PER_SPLIT * source.select("*").rdd.getNumPartitions()
-        usual = spark.conf.get(INITIAL_PARTITIONS, spark.conf.get("spark.sql.shuffle.partitions"))
+        splits = source.select("*").rdd.getNumPartitions()
+        needed, unmerged = PARTITIONS_PER_SPLIT * splits, max(splits, task_count(spark))
+        usual = spark.conf.get(INITIAL_PARTITIONS, spark.conf.get(SHUFFLE_PARTITIONS))
         settings.enter_context(setting(spark, INITIAL_PARTITIONS, str(max(needed, int(usual)))))
+        settings.enter_context(setting(spark, SHUFFLE_PARTITIONS, str(unmerged)))
         settings.callback(_least_tasks.reset, _least_tasks.set(max(needed, _least_tasks.get())))
         yield
 
@@ -174,7 +178,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use for work whose cost cannot be told from its input's size."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    configured = spark.conf.get(SHUFFLE_PARTITIONS, None)
     return max(spark.sparkContext.defaultParallelism, int(configured or 0), _least_tasks.get())
 
 

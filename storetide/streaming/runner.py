@@ -10,13 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 from storetide.session import task_count
 from storetide.sinks.warehouse import Warehouse
 
-# State is kept off the heap, and only its changes are saved after a batch. No job here emits
-# anything without input, so batches without data are not run. What a small batch caches is merged
-# into few partitions, and so written as few files.
+# State is kept off the heap, where an executor's partitions share one memory budget, and only its
+# changes are saved after a batch. No job here emits anything without input, so batches without data
+# are not run. What a small batch caches is merged into few partitions, and so written as few files.
 STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",

@@ -2,6 +2,7 @@
 
 import contextlib
 import itertools
+import os
 import re
 
 import pytest
@@ -166,3 +167,16 @@ def test_a_replay_holds_no_slice_in_one_task(spark, data, monkeypatch, name):
     assert memory_for_copying(stages) == [0]
     batches = [stage for query in started for stage in stages_of(spark, query.runId)]
     assert 0 < rows_per_task(batches) < len(SIGHTINGS) / 3
+
+
+def test_the_state_of_a_replay_is_split_like_its_scans(spark, data, warehouse, root):
+    data_dir = data(
+        scans=[scan(*seen) for seen in SIGHTINGS],
+        stores=[(store, None, None) for store in STORES],
+    )
+    splits = 2 * task_count(spark)
+    split_bytes = os.path.getsize(f"{data_dir}/scans.parquet") // splits
+    with setting(spark, "spark.sql.files.maxPartitionBytes", str(split_bytes)):
+        shared = streams.stream_crossover(spark, data_dir, warehouse=warehouse)
+    assert_as_stated(shared, "stream_crossover", data_dir)
+    assert len(list(root.glob("checkpoints/crossover/state/0/[0-9]*"))) >= splits

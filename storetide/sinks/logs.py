@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storetide import filesystem
-from storetide.session import cached
+from storetide.session import cached, spread_by
 from storetide.sinks.tables import (
     SMALL_FILES,
     PartitionedTable,
@@ -41,7 +41,8 @@ def summed(amount: str) -> Fold:
     """A fold that adds up the rows that differ only in an amount, and drops sums of zero."""
 
     def fold(entries: DataFrame) -> DataFrame:
-        groups = entries.groupBy(entries.drop(amount, "batch").columns)
+        keys = entries.drop(amount, "batch").columns
+        groups = spread_by(entries, keys).groupBy(keys)
         total = F.sum(amount).cast(entries.schema[amount].dataType).alias(amount)
         return groups.agg(total, F.max("batch").alias("batch")).where(F.col(amount) != 0)
 

@@ -16,6 +16,7 @@ from storetide.plans.inputs import stored_visits
 from storetide.session import bounded_tasks, in_parallel, setting, task_count
 from storetide.sinks.text_files import csv_line, write_csv_files
 from storetide.sources.tables import read_table
+from storetide.streaming.arrivals import hourly_counts
 from tests.support import assert_as_stated, stages_of, watched_stages
 from tests.tables import moment, scan, visit
 
@@ -180,3 +181,14 @@ def test_the_state_of_a_replay_is_split_like_its_scans(spark, data, warehouse, r
         shared = streams.stream_crossover(spark, data_dir, warehouse=warehouse)
     assert_as_stated(shared, "stream_crossover", data_dir)
     assert len(list(root.glob("checkpoints/crossover/state/0/[0-9]*"))) >= splits
+
+
+def test_many_hourly_counts_are_added_up_by_many_tasks(spark, warehouse):
+    log = warehouse.day_log("hourly_arrivals", "store string, dt date, hour int, visits bigint")
+    stores, hour = 300_000, ("string(id) AS store", "DATE '2024-03-01' AS dt", "10 AS hour")
+    for batch_id, change in enumerate(["1L", "-(id % 2)"]):
+        log.write(spark.range(stores).selectExpr(*hour, f"{change} AS visits"), batch_id)
+    with setting(spark, "spark.sql.shuffle.partitions", "1"), watched_stages(spark) as stages:
+        counts = hourly_counts(warehouse).groupBy("visits").count().collect()
+    assert counts == [(1, stores // 2)]
+    assert 0 < rows_per_task(stages) < stores / 3

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from storetide import filesystem
 from storetide.functions.times import date_of
-from storetide.session import bounded_tasks
+from storetide.session import FILE_ROWS, bounded_tasks
 from storetide.sinks.tables import unsorted_writes
 from storetide.sources.tables import SCHEMAS
 
@@ -78,8 +78,10 @@ def replay(
         elif conditions := receipt_slices(scans, slices, ROWS_PER_SLICE, time):
             numbers = (F.when(condition, number) for number, condition in enumerate(conditions))
             sliced = scans.withColumn("slice", F.coalesce(*numbers))
+            # Tasks cannot share a row group, which holds millions of scans unless files are cut.
+            writer = sliced.write.mode("overwrite").option("maxRecordsPerFile", FILE_ROWS)
             with unsorted_writes(spark):
-                sliced.write.mode("overwrite").partitionBy("slice").parquet(waiting)
+                writer.partitionBy("slice").parquet(waiting)
             filesystem.make_folder(spark, feed)
             filesystem.write_note(spark, copied, "yes")
         for number in sorted(filesystem.partition_values(spark, waiting, "slice"), key=int):

@@ -170,6 +170,34 @@ def test_a_replay_holds_no_slice_in_one_task(spark, data, monkeypatch, name):
     assert 0 < rows_per_task(batches) < len(SIGHTINGS) / 3
 
 
+def test_the_scans_of_one_row_group_are_deduplicated_by_many_tasks(spark, tmp_path, monkeypatch):
+    scans, distinct = 500_000, 300_000
+    spark.range(scans, numPartitions=1).selectExpr(
+        "'a' AS store",
+        f"string(id % {distinct}) AS mac",
+        "'2024-03-01 10:00:00' AS first_seen",
+        "'2024-03-01 10:10:00' AS last_seen",
+        "-60 AS power",
+        f"make_timestamp_ntz(2024, 3, 1, if(id < {distinct}, 12, 11), 0, 0) AS received_at",
+    ).write.parquet(str(tmp_path / "scans.parquet"))
+    foreach_batch, task_rows = DataStreamWriter.foreachBatch, []
+
+    def count_each_batch(writer, store_batch):
+        def count_and_store(batch, batch_id):
+            tasks = batch.groupBy(F.spark_partition_id()).count()
+            task_rows.extend(rows for _, rows in tasks.collect())
+            store_batch(batch, batch_id)
+
+        return foreach_batch(writer, count_and_store)
+
+    monkeypatch.setattr(DataStreamWriter, "foreachBatch", count_each_batch)
+    firsts = streams.stream_scan_dedup(spark, str(tmp_path))
+    per_hour = dict(firsts.groupBy(F.hour("received_at")).count().collect())
+    assert per_hour == {11: scans - distinct, 12: 2 * distinct - scans}
+    assert sum(task_rows) == scans
+    assert max(task_rows) < scans / 4
+
+
 def test_the_state_of_a_replay_is_split_like_its_scans(spark, data, warehouse, root):
     data_dir = data(
         scans=[scan(*seen) for seen in SIGHTINGS],

@@ -32,7 +32,7 @@ def newest(*keys: str) -> Fold:
 
     def fold(entries: DataFrame) -> DataFrame:
         last = (F.max_by(name, "batch").alias(name) for name in entries.columns if name not in keys)
-        return entries.groupBy(*keys).agg(*last)
+        return spread_by(entries, list(keys)).groupBy(*keys).agg(*last)
 
     return fold
 

@@ -17,6 +17,7 @@ from storetide.session import bounded_tasks, in_parallel, setting, task_count
 from storetide.sinks.text_files import csv_line, write_csv_files
 from storetide.sources.tables import read_table
 from storetide.streaming.arrivals import hourly_counts
+from storetide.streaming.silence import alerts
 from tests.support import assert_as_stated, stages_of, watched_stages
 from tests.tables import moment, scan, visit
 
@@ -220,3 +221,16 @@ def test_many_hourly_counts_are_added_up_by_many_tasks(spark, warehouse):
         counts = hourly_counts(warehouse).groupBy("visits").count().collect()
     assert counts == [(1, stores // 2)]
     assert 0 < rows_per_task(stages) < stores / 3
+
+
+def test_many_alerts_are_brought_up_to_date_by_many_tasks(spark, warehouse):
+    schema = "store string, silent_since timestamp_ntz, resumed_at timestamp_ntz"
+    log = warehouse.batch_log("silence_alerts", schema)
+    stores, since = 300_000, ("string(id) AS store", "TIMESTAMP_NTZ '2024-03-01' AS silent_since")
+    for batch_id, (step, resumed) in enumerate([(1, "NULL"), (2, "'2024-03-03'")]):
+        until = f"cast({resumed} AS timestamp_ntz) AS resumed_at"
+        log.write(spark.range(0, stores, step).selectExpr(*since, until), batch_id)
+    with setting(spark, "spark.sql.shuffle.partitions", "1"), watched_stages(spark) as stages:
+        counts = dict(alerts(warehouse).groupBy("resumed_at").count().collect())
+    assert counts == {None: stores // 2, moment("2024-03-03"): stores // 2}
+    assert 0 < rows_per_task(stages) < stores / 3
